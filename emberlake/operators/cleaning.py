@@ -28,12 +28,15 @@ def apply_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return df.withColumns({name: cells.typed(column(name), type_name) for name, type_name in types.items()})
 
 
-def coerce_integer(df: DataFrame, name: str) -> DataFrame:
-    """Make a column a bigint. What is no number becomes null, and a number that is not whole fails the job."""
+def coerce_integer(df: DataFrame, name: str, strict: bool = True) -> DataFrame:
+    """Make a column a bigint, with null for what is no number.
+
+    A fraction, or a number too large for a bigint, fails the job; without ``strict`` it becomes null too.
+    """
     value = column(name)
     whole = value.try_cast("bigint")
     complaint = F.concat(F.lit(f"{name} is not a whole number: "), value.cast("string"))
-    checked = F.when(value.isNull() | (whole == value), whole).otherwise(F.raise_error(complaint))
+    checked = F.when(value.isNull() | (whole == value), whole).otherwise(F.raise_error(complaint) if strict else None)
     return df.withColumn(name, cells.as_number(df, name)).withColumn(name, checked)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -27,6 +27,7 @@ from emberlake.session import side_by_side
 from emberlake.sources.dates import DateLike, NoSnapshotError, as_date, snapshot_of, table_dates
 from emberlake.sources.lake import Lake
 from emberlake.sources.scratch import stage
+from emberlake.sources.snapshots import View
 
 RANKING = "country_year_ranking"
 MEASURES_LONG = "fact_measures_long"
@@ -58,10 +59,13 @@ def run_gold(
     ``silver`` is a table of snapshots that are kept outside this lake; by default the lake's own are read.
     """
     day = as_date(snapshot_date)
-    rows = lake.silver.read(DATASET, day) if silver is None else snapshot_of(silver, day)
-    if silver is not None and rows.isEmpty():
+    if silver is None:
+        stored = lake.silver.view([day])
+        _publish(lake, stored.read(DATASET), [day], tables, progress, _releases(stored))
+    elif snapshot_of(silver, day).isEmpty():
         raise NoSnapshotError(f"The given Silver table has no snapshot for {day}")
-    _publish(lake, rows, [day], tables, progress)
+    else:
+        _publish(lake, snapshot_of(silver, day), [day], tables, progress)
 
 
 def backfill_gold(lake: Lake, silver: DataFrame | None = None, tables: Sequence[str] = GOLD_TABLES) -> None:
@@ -69,24 +73,30 @@ def backfill_gold(lake: Lake, silver: DataFrame | None = None, tables: Sequence[
 
     Snapshots with the same columns are built together, so the number of jobs does not grow with the history.
     """
-    batches = lake.silver.view().read_by_schema(DATASET) if silver is None else [(table_dates(silver), silver)]
+    if silver is not None:
+        _publish(lake, silver, table_dates(silver), tables)
+        return
+    stored = lake.silver.view()
+    batches = stored.read_by_schema(DATASET)
     for _, rows in batches:
         _require_inputs(rows, tables)
     for dates, rows in batches:
-        _publish(lake, rows, dates, tables, progress=None)
-
-
-def member_totals(silver: DataFrame, dimension: DataFrame) -> DataFrame:
-    """The fact's totals per snapshot, member and year, computed without building the fact."""
-    return build_fact(metrics.entity_totals(silver, STAR), dimension, STAR)
+        _publish(lake, rows, dates, tables, sources=_releases(stored))
 
 
 def _publish(
-    lake: Lake, silver: DataFrame, dates: Sequence[date], tables: Sequence[str], progress: Progress | None
+    lake: Lake,
+    silver: DataFrame,
+    dates: Sequence[date],
+    tables: Sequence[str],
+    progress: Progress | None = None,
+    sources: Mapping[date, str] | None = None,
 ) -> None:
-    """Write the tables, and always the dimension too, because keys mean nothing without it."""
+    # Keys are only valid with their own dimension, so it is always written, and so is every table that already uses it.
+    keyed_earlier = [table for table in lake.gold.view(dates).tables() if table in NEEDED_MEASURES]
+    tables = list(dict.fromkeys([DIM_COUNTRY, *tables, *keyed_earlier]))
     _require_inputs(silver, tables)
-    with lake.gold.release(dates) as release:
+    with lake.gold.release(dates, sources) as release:
 
         def write(table: str, rows: DataFrame) -> None:
             release.write(table, rows, partition_by=["year"] if table == FACT_EMISSIONS else [])
@@ -95,13 +105,13 @@ def _publish(
 
         write(DIM_COUNTRY, build_dimension(silver, STAR))
         builders = _builders(silver, release.read(DIM_COUNTRY), tables)
-        others = [table for table in tables if table != DIM_COUNTRY]
-        side_by_side(lake.spark, lambda table: write(table, builders[table]()), others)
+        side_by_side(lake.spark, lambda table: write(table, builders[table]()), tables[1:])
 
 
 def _builders(silver: DataFrame, dimension: DataFrame, tables: Sequence[str]) -> dict[str, Callable[[], DataFrame]]:
+    """How to build each table. The aggregates share one pass over Silver, which sums before it looks up keys."""
     from_totals = [table for table in tables if NEEDED_MEASURES[table]]
-    totals = member_totals(silver, dimension) if from_totals else None
+    totals = build_fact(metrics.entity_totals(silver, STAR), dimension, STAR) if from_totals else None
     if len(from_totals) > 1:
         totals = stage(totals)
     coded = silver.where(F.col("iso_code").isNotNull())
@@ -115,6 +125,10 @@ def _builders(silver: DataFrame, dimension: DataFrame, tables: Sequence[str]) ->
     }
 
 
+def _releases(silver: View) -> dict[date, str]:
+    return {day: silver.release_id(DATASET, day) for day in silver.dates(DATASET)}
+
+
 def _require_inputs(silver: DataFrame, tables: Sequence[str]) -> None:
     measures = (name for table in tables for name in NEEDED_MEASURES[table])
     require_columns(silver, STAR.natural_key, *STAR.attributes, STAR.period, *measures)

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberlake.analytics.inventory import pending_work
 from emberlake.model import DATASET, GOLD_TABLES, SNAPSHOT
 from emberlake.operators.quality import QualityError
 from emberlake.plans.bronze import ingest_downloads, ingest_files
@@ -45,19 +46,14 @@ def run_files(
 
 def refine(lake: Lake, dates: Iterable[date], current_year: int | None = None) -> list[Outcome]:
     """Take Bronze snapshots through Silver and Gold. One that fails a check is reported and stops no other."""
+    return side_by_side(lake.spark, lambda day: _advance(lake, day, "silver", current_year), dates)
 
-    def refine_one(day: date) -> Outcome:
-        reached = "bronze"
-        try:
-            run_silver(lake, day, current_year=current_year)
-            reached = "silver"
-            run_gold(lake, day)
-        except QualityError as failure:
-            log.warning("Snapshot %s stays in %s. %s", day, reached, failure)
-            return Outcome(day, reached, failure)
-        return Outcome(day, "gold")
 
-    return side_by_side(lake.spark, refine_one, dates)
+def catch_up(lake: Lake, current_year: int | None = None) -> list[Outcome]:
+    """Run just the jobs whose output is missing or older than their input, for every landed snapshot."""
+    due = pending_work(lake.objects()).where(F.col("next_job") != "none")
+    jobs = sorted(due.select(SNAPSHOT, "next_job").collect())
+    return side_by_side(lake.spark, lambda job: _advance(lake, job.snapshot_date, job.next_job, current_year), jobs)
 
 
 def resume_backfill(
@@ -77,10 +73,23 @@ def resume_backfill(
 
 
 def dates_awaiting_gold(lake: Lake) -> list[date]:
-    """The Silver snapshots for which a Gold table is unpublished or older than Silver, oldest first."""
+    """The Silver snapshots for which a Gold table is unpublished or was built from other rows, oldest first."""
     silver, gold = lake.silver.view(), lake.gold.view()
     return [
         day
         for day in silver.dates(DATASET)
-        if any((gold.release_id(table, day) or "") < silver.release_id(DATASET, day) for table in GOLD_TABLES)
+        if any(gold.built_from(table, day) != silver.release_id(DATASET, day) for table in GOLD_TABLES)
     ]
+
+
+def _advance(lake: Lake, day: date, first_job: str, current_year: int | None) -> Outcome:
+    reached = "bronze"
+    try:
+        if first_job == "silver":
+            run_silver(lake, day, current_year=current_year)
+        reached = "silver"
+        run_gold(lake, day)
+    except QualityError as failure:
+        log.warning("Snapshot %s stays in %s. %s", day, reached, failure)
+        return Outcome(day, reached, failure)
+    return Outcome(day, "gold")

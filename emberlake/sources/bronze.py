@@ -54,15 +54,11 @@ class BronzeStore:
         A file above ``piece_bytes`` comes as several rows, each holding the header and a run of whole records, so
         one huge export is read by the whole cluster.
         """
-        dates = self.dates(dataset) if dates is None else dates
-        if not dates:
-            raise NoSnapshotError(f"There is no snapshot of {self.root}/{dataset}")
-        folders = [literal(f"{self.root}/{path_segment(dataset)}/{SNAPSHOT}={day}") for day in dates]
-        listing = self.root.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders)
-        pieces = listing.where(F.col("length") <= piece_bytes).select("path", "content")
-        large = listing.where(F.col("length") > piece_bytes).select("path", "length")
-        if not large.isEmpty():
-            pieces = pieces.unionByName(_split_between_records(large, piece_bytes))
+        listed, unlisted = self._files(dataset, dates)
+        pieces = listed.where(F.col("length") <= piece_bytes).select("path", "content")
+        others = listed.where(F.col("length") > piece_bytes).drop("content").unionByName(unlisted)
+        if others.count():
+            pieces = pieces.unionByName(_split_between_records(others, piece_bytes))
         return pieces.select(
             F.lit(dataset).alias("dataset"),
             F.substring("path", len(f"{self.root}/{dataset}/{SNAPSHOT}=") + 1, 10).cast("date").alias(SNAPSHOT),
@@ -70,6 +66,22 @@ class BronzeStore:
             F.col("content").cast("string").alias("body"),
         )
 
+    def listing(self, dataset: str) -> DataFrame:
+        """The ``path``, ``length`` and ``modificationTime`` of the dataset's files that are not empty."""
+        listed, unlisted = self._files(dataset, dates=None)
+        return unlisted.unionByName(listed.drop("content"))
+
+    def _files(self, dataset: str, dates: Sequence[date] | None) -> tuple[DataFrame, DataFrame]:
+        """The files that Spark lists, and those that it would skip for their name although they were landed."""
+        dates = self.dates(dataset) if dates is None else dates
+        if not dates:
+            raise NoSnapshotError(f"There is no snapshot of {self.root}/{dataset}")
+        folders = f"{literal(path_segment(dataset))}/{SNAPSHOT}={{{','.join(map(str, dates))}}}"
+        reader = self.root.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        unlisted = self.root.hidden_files(f"{folders}/[_.]*")
+        is_data = (F.col("length") > 0) & ~F.col("path").endswith(".crc")
+        return reader.load(f"{literal(self.root)}/{folders}"), unlisted.where(is_data)
+
 
 def _split_between_records(files: DataFrame, piece_bytes: int) -> DataFrame:
     """Cut CSV files into pieces. A byte lies inside a quoted cell if an odd number of quotes comes before it."""

@@ -52,12 +52,15 @@ def table_dates(history: DataFrame) -> list[date]:
     return sorted(row[0] for row in history.select(SNAPSHOT).distinct().collect())
 
 
-def latest_date(history: DataFrame) -> date | None:
-    """The greatest snapshot date in a table, or None if it has no rows."""
-    return history.agg(F.max(SNAPSHOT)).first()[0]
+def latest_date(history: DataFrame) -> date:
+    """The greatest snapshot date in a table. Fails if it has no rows."""
+    day = history.agg(F.max(SNAPSHOT)).first()[0]
+    if day is None:
+        raise NoSnapshotError("The table holds no snapshot")
+    return day
 
 
-def snapshot_of(history: DataFrame, day: date | None) -> DataFrame:
+def snapshot_of(history: DataFrame, day: date) -> DataFrame:
     """The rows of one date. The filter is a constant, so the scan skips the other snapshots."""
     return history.where(F.col(SNAPSHOT) == F.lit(day))
 

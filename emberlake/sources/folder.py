@@ -8,7 +8,8 @@ import uuid
 from collections.abc import Iterator
 from typing import Any
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -29,8 +30,20 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The paths inside this folder that match the pattern, relative to it and sorted."""
-        found = self._files.globStatus(self._hadoop_path(f"{literal(self.uri)}/{pattern}")) or []
-        return sorted(status.getPath().toString()[len(self.uri) + 1 :] for status in found)
+        return sorted(status.getPath().toString()[len(self.uri) + 1 :] for status in self._matches(pattern))
+
+    def hidden_files(self, pattern: str) -> DataFrame:
+        """The ``path``, ``length`` and ``modificationTime`` of a few files that Spark's own listing passes over.
+
+        Its file sources ignore every name that starts with an underscore or a dot.
+        """
+        found = [status for status in self._matches(pattern) if status.isFile()]
+        listing = {
+            "path": pa.array([status.getPath().toString() for status in found], pa.string()),
+            "length": pa.array([status.getLen() for status in found], pa.int64()),
+            "modificationTime": pa.array([status.getModificationTime() for status in found], pa.timestamp("ms", "UTC")),
+        }
+        return self.spark.createDataFrame(pa.table(listing))
 
     def make(self) -> None:
         """Create the folder unless it exists."""
@@ -59,6 +72,9 @@ class Folder:
         if not self._files.rename(draft, self._child(name)):
             raise OSError(f"Could not create {self.uri}/{name}")
 
+    def _matches(self, pattern: str) -> list[Any]:
+        return list(self._files.globStatus(self._hadoop_path(f"{literal(self.uri)}/{pattern}")) or [])
+
     def _child(self, name: str) -> Any:
         return self._hadoop_path(f"{self.uri}/{name}")
 

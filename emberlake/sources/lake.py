@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from emberlake.model import DATASET, SNAPSHOT
 from emberlake.sources.bronze import BronzeStore
 from emberlake.sources.folder import Folder
 from emberlake.sources.scratch import scratch_folder
@@ -24,3 +26,15 @@ class Lake:
     def fresh(cls, spark: SparkSession) -> Lake:
         """A new, empty lake in the cluster's shared scratch space."""
         return cls(spark, scratch_folder(spark, "lake"))
+
+    def objects(self, dataset: str = DATASET) -> DataFrame:
+        """A listing of the dataset's Bronze files and of the markers of published tables, for the inventory reports."""
+        markers = self.root.hidden_files(f"{{silver,gold}}/*/{SNAPSHOT}=*/_SUCCESS")
+        parts = F.split(F.substr("path", F.lit(len(self.root.uri) + 2)), "/", 2)
+        return self.bronze.listing(dataset).unionByName(markers).select(
+            F.lit(self.root.uri).alias("lake_id"),
+            parts[0].alias("container"),
+            parts[1].alias("object_path"),
+            F.col("length").alias("size_bytes"),
+            F.col("modificationTime").alias("modified_at"),
+        )

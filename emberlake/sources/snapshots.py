@@ -37,31 +37,37 @@ RELEASE = "release"
 class _Stored(NamedTuple):
     release: str
     schema: StructType
+    built_from: str | None
 
 
 class View:
     """The tables of some snapshot dates as they were at one moment. Later releases do not change it."""
 
-    def __init__(self, root: Folder):
+    def __init__(self, root: Folder, snapshots: dict[tuple[str, date], _Stored]):
         self._root = root
-        self._tables: dict[str, dict[date, _Stored]] = defaultdict(dict)
+        self._snapshots = snapshots
 
     def tables(self) -> list[str]:
         """The names of the tables that have a snapshot."""
-        return sorted(table for table, snapshots in self._tables.items() if snapshots)
+        return sorted({table for table, _ in self._snapshots})
 
     def dates(self, table: str) -> list[date]:
         """The table's snapshot dates, oldest first."""
-        return sorted(self._tables[table])
+        return sorted(day for name, day in self._snapshots if name == table)
 
     def release_id(self, table: str, day: date) -> str | None:
-        """The release that holds this snapshot, if any. Identifiers sort by the time at which their run began."""
-        stored = self._tables[table].get(day)
+        """The release that holds this snapshot, if there is one."""
+        stored = self._snapshots.get((table, day))
         return stored.release if stored else None
 
+    def built_from(self, table: str, day: date) -> str | None:
+        """The release of the layer before from which this snapshot was built, if that is known."""
+        stored = self._snapshots.get((table, day))
+        return stored.built_from if stored else None
+
     def location(self, table: str, day: date) -> str:
         """The plain Parquet folder that holds this snapshot, for tools that read files directly."""
-        return f"{self._root}/{table}/{_release_folder(day, self._tables[table][day].release)}"
+        return f"{self._root}/{table}/{_release_folder(day, self._snapshots[table, day].release)}"
 
     def read(self, table: str, or_empty: str | None = None) -> DataFrame:
         """All snapshots of the table, with their ``snapshot_date``. Columns that a snapshot lacks are null.
@@ -78,7 +84,8 @@ class View:
     def read_by_schema(self, table: str) -> list[tuple[list[date], DataFrame]]:
         """The dates and rows of each set of snapshots that have the same columns and types."""
         alike: dict[StructType, dict[date, str]] = defaultdict(dict)
-        for day, stored in sorted(self._tables[table].items()):
+        for day in self.dates(table):
+            stored = self._snapshots[table, day]
             alike[stored.schema][day] = _release_folder(day, stored.release)
         return [
             (list(folders), parquet.read_folders(self._root.spark, self._root / table, list(folders.values()), schema))
@@ -89,10 +96,10 @@ class View:
 class Release(View):
     """Tables that are being written for some dates. Only its holder can read them until they are published."""
 
-    def __init__(self, root: Folder, dates: Sequence[date]):
-        super().__init__(root)
-        self._dates = dates
-        self.id = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    def __init__(self, root: Folder, dates: Sequence[date], sources: Mapping[date, str]):
+        super().__init__(root, {})
+        self._dates, self._sources = dates, sources
+        self.id = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write the table for all dates of the release in one job; a date without rows gets an empty snapshot.
@@ -108,7 +115,7 @@ class Release(View):
             self._save(wanted, folder, partition_by)
         for day in self._dates:
             (folder / _release_folder(day, self.id)).make()
-        self._tables[table] = dict.fromkeys(self._dates, _Stored(self.id, rows.schema.toNullable()))
+            self._snapshots[table, day] = _Stored(self.id, rows.schema.toNullable(), self._sources.get(day))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Write several independent tables at the same time."""
@@ -117,8 +124,9 @@ class Release(View):
     def publish(self) -> None:
         """Make everything written so far the current content of its dates."""
         for day in self._dates:
-            schemas = {table: self._tables[table][day].schema.jsonValue() for table in self.tables()}
-            _commit_log(self._root, day).add({"release": self.id, "schemas": schemas})
+            schemas = {table: self._snapshots[table, day].schema.jsonValue() for table in self.tables()}
+            note = {"release": self.id, "built_from": self._sources.get(day), "schemas": schemas}
+            _commit_log(self._root, day).add(note)
             for table in schemas:
                 (self._root / f"{table}/{SNAPSHOT}={day}").touch("_SUCCESS")
 
@@ -139,9 +147,12 @@ class SnapshotStore:
         self.root = root
 
     @contextmanager
-    def release(self, dates: Iterable[DateLike]) -> Iterator[Release]:
-        """Write tables inside the block; they are published together when it ends, and not at all if it fails."""
-        release = Release(self.root, sorted({as_date(day) for day in dates}))
+    def release(self, dates: Iterable[DateLike], sources: Mapping[date, str] | None = None) -> Iterator[Release]:
+        """Write tables inside the block; they are published together when it ends, and not at all if it fails.
+
+        ``sources`` records, for each date, the release from which the tables are built.
+        """
+        release = Release(self.root, sorted({as_date(day) for day in dates}), sources or {})
         yield release
         release.publish()
 
@@ -153,12 +164,13 @@ class SnapshotStore:
 
     def view(self, dates: Iterable[DateLike] | None = None) -> View:
         """Pin what is published now for these dates, or for all. Read tables that belong together from one view."""
-        view = View(self.root)
+        snapshots: dict[tuple[str, date], _Stored] = {}
         for day in folder_dates(self.root / "_commits") if dates is None else map(as_date, dates):
             for note in _commit_log(self.root, day).newest_first():
                 for table, schema in note["schemas"].items():
-                    view._tables[table].setdefault(day, _Stored(note["release"], StructType.fromJson(schema)))
-        return view
+                    stored = _Stored(note["release"], StructType.fromJson(schema), note["built_from"])
+                    snapshots.setdefault((table, day), stored)
+        return View(self.root, snapshots)
 
     def dates(self, table: str) -> list[date]:
         """The dates for which the table is published, oldest first."""
