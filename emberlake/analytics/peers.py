@@ -17,5 +17,6 @@ def fuel_mix_clusters(snapshot: DataFrame, clusters: int = 5, seed: int = 1) ->
     points = materialize(mixes).withColumn("shares", array_to_vector(F.array(*FUEL_SHARES)))
     if points.isEmpty():
         return points.drop("shares").withColumn("cluster", F.lit(0))
-    k_means = KMeans(featuresCol="shares", predictionCol="cluster", k=clusters, seed=seed, maxIter=100)
+    # The default block solver fails if there are fewer distinct mixes than clusters.
+    k_means = KMeans(featuresCol="shares", predictionCol="cluster", k=clusters, seed=seed, maxIter=100, solver="row")
     return k_means.fit(points).transform(points).drop("shares")

@@ -23,8 +23,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
+from emberlake.functions.names import column
 from emberlake.model import SNAPSHOT
 from emberlake.session import default_settings, side_by_side
 from emberlake.sources import parquet
@@ -72,11 +73,12 @@ class View:
     def read(self, table: str, or_empty: str | None = None) -> DataFrame:
         """All snapshots of the table, with their ``snapshot_date``. Columns that a snapshot lacks are null.
 
+        A column whose type differs between snapshots is widened if it is numeric in all, and is text otherwise.
         Without any snapshot this fails, unless ``or_empty`` gives the schema of an empty table to return instead.
         """
         parts = [rows for _, rows in self.read_by_schema(table)]
         if parts:
-            return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+            return reduce(_union, parts)
         if or_empty is None:
             raise NoSnapshotError(f"No published snapshot of {self._root}/{table}")
         return parquet.no_rows(self._root.spark, or_empty)
@@ -196,6 +198,15 @@ class SnapshotStore:
         return [folder for folder in written if folder not in current]
 
 
+def _union(left: DataFrame, right: DataFrame) -> DataFrame:
+    def clashes(name: str) -> bool:
+        types = {left.schema[name].dataType, right.schema[name].dataType}
+        return len(types) > 1 and not all(isinstance(kind, NumericType) for kind in types)
+
+    as_text = {name: column(name).cast("string") for name in left.columns if name in right.columns and clashes(name)}
+    return left.withColumns(as_text).unionByName(right.withColumns(as_text), allowMissingColumns=True)
+
+
 def _release_folder(day: date, release_id: str) -> str:
     return f"{SNAPSHOT}={day}/{RELEASE}={release_id}"
 
