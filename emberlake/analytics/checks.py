@@ -52,7 +52,7 @@ def reconcile_layers(raw: DataFrame) -> DataFrame:
     The fact is not built: a code's rows count once for each of its members.
     """
     kept = F.col("kept")
-    code, continent = text(F.col("iso_code")).alias("iso_code"), text(F.col("continent"))
+    code, continent = text("iso_code").alias("iso_code"), text("continent")
     members = (
         gate.parse_checked(raw)
         .groupBy(SNAPSHOT, gate.is_kept().alias("kept"), code, "country", continent)

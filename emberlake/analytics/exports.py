@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberlake.functions.cells import inferred_type, text
+from emberlake.functions.cells import kind, narrowest_type, text
 from emberlake.model import EMISSIONS, GLOBAL_BY_YEAR, PER_CAPITA, REQUIRED_COLUMNS, SNAPSHOT
 from emberlake.operators.cleaning import apply_types
 from emberlake.operators.history import consecutive_pairs, presence_change, snapshot_calendar
@@ -79,7 +79,7 @@ def export_shapes(files: DataFrame) -> DataFrame:
     surplus = csv_text.surplus_cells()
     return records.groupBy(*EXPORT).agg(
         F.count_distinct("file_name").alias("file_count"),
-        F.max(F.size("header")).cast("bigint").alias("column_count"),
+        F.max("width").cast("bigint").alias("column_count"),
         F.count(surplus).alias("row_count"),
         F.count_if(surplus < 0).alias("short_rows"),
         F.count_if(surplus > 0).alias("long_rows"),
@@ -92,7 +92,7 @@ def export_types(files: DataFrame) -> DataFrame:
     by_column = records.select(*EXPORT, "cells", F.posexplode("header").alias("index", "raw_name"))
     cell, position = F.get("cells", "index"), (F.col("index") + 1).cast("bigint")
     return by_column.groupBy(*EXPORT, position.alias("position"), "raw_name").agg(
-        inferred_type(cell, where=F.col("cells").isNotNull()).alias("inferred_type"),
+        narrowest_type(F.bit_or(F.when(F.col("cells").isNotNull(), kind(cell)))).alias("inferred_type"),
         (F.count("cells") - F.count(text(cell))).alias("null_count"),
     )
 

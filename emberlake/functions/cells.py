@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from emberlake.functions.names import column
+from emberlake.functions.names import column, quoted
 from emberlake.functions.numeric import measure
 
 # Cell texts that stand for a missing value. Case and spaces matter.
@@ -19,14 +19,16 @@ BOOLEAN_TOKENS = ("True", "TRUE", "true", "False", "FALSE", "false")
 
 # A plain cast would also accept "2020d", "7f", "0x1p3" and "Infinity".
 NUMBER_PATTERN = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
-INTEGER_PATTERN = r"^ *+[+-]?+[0-9]++ *+\z"
 
 # One bit for each kind of cell, so that a single aggregate collects all the kinds in a column.
 _MISSING, _INTEGER, _DECIMAL, _BOOLEAN, _TEXT = 1, 2, 4, 8, 16
 
 
-def text(cell: Column) -> Column:
-    """The cell unchanged, or null for a missing token."""
+def text(cell: Column | str) -> Column:
+    """The cell, given as an expression or a column name, unchanged; null for a missing token."""
+    if isinstance(cell, str):
+        # One call to the JVM, where ``isin`` makes one per token. Over a wide table that saves seconds.
+        return F.expr(f"CASE WHEN {quoted(cell)} NOT IN {MISSING_TOKENS!r} THEN {quoted(cell)} END")
     return F.when(~cell.isin(*MISSING_TOKENS), cell)
 
 
@@ -42,21 +44,30 @@ def as_number(df: DataFrame, name: str) -> Column:
     return number(column(name).cast("string"))
 
 
-def typed(cell: Column, type_name: str) -> Column:
-    """The cell as a value of the named Spark type, or null if it is missing or not of that type."""
-    return number(cell) if type_name == "double" else text(cell).try_cast(type_name)
+def typed(name: str, type_name: str) -> Column:
+    """A column of cells as values of the named Spark type, null where a cell is missing or not of that type."""
+    return number(column(name)) if type_name == "double" else text(name).try_cast(type_name)
 
 
-def inferred_type(cell: Column, where: Column | None = None) -> Column:
-    """Aggregate: the narrowest of bigint, double, boolean and string that holds every cell, or those ``where``.
+def kind(cell: Column) -> Column:
+    """A bit that tells whether the cell is missing, a whole number, another number, a truth value or text."""
+    is_whole = ~cell.contains(".") & cell.try_cast("bigint").isNotNull()
+    return (
+        F.when(text(cell).isNull(), _MISSING)
+        .when(cell.rlike(NUMBER_PATTERN), F.when(is_whole, _INTEGER).otherwise(_DECIMAL))
+        .when(cell.isin(*BOOLEAN_TOKENS), _BOOLEAN)
+        .otherwise(_TEXT)
+    )
+
+
+def narrowest_type(kinds: Column) -> Column:
+    """The first of bigint, double, boolean and string that holds a column, given the ``bit_or`` of its cells' kinds.
 
     Whole numbers with gaps are doubles, and so is a column with no value at all. Dates stay strings.
     """
-    kind = _kind(cell) if where is None else F.when(where, _kind(cell))
-    kinds = F.coalesce(F.bit_or(kind), F.lit(_MISSING))
 
     def only(allowed: int) -> Column:
-        return kinds.bitwiseAND(~allowed) == 0
+        return F.coalesce(kinds, F.lit(_MISSING)).bitwiseAND(~allowed) == 0
 
     return (
         F.when(only(_INTEGER), "bigint")
@@ -64,13 +75,3 @@ def inferred_type(cell: Column, where: Column | None = None) -> Column:
         .when(only(_MISSING | _BOOLEAN), "boolean")
         .otherwise("string")
     )
-
-
-def _kind(cell: Column) -> Column:
-    return (
-        F.when(text(cell).isNull(), _MISSING)
-        .when(cell.rlike(INTEGER_PATTERN) & cell.try_cast("bigint").isNotNull(), _INTEGER)
-        .when(cell.rlike(NUMBER_PATTERN), _DECIMAL)
-        .when(cell.isin(*BOOLEAN_TOKENS), _BOOLEAN)
-        .otherwise(_TEXT)
-    )

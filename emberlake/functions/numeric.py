@@ -7,7 +7,7 @@ import sys
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.functions.names import column
+from emberlake.functions.names import column, quoted
 
 
 def measure(name: str) -> Column:
@@ -17,8 +17,8 @@ def measure(name: str) -> Column:
 
 def without_nan(df: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column."""
-    floats = {name: kind for name, kind in df.dtypes if kind in ("float", "double")}
-    return df.withColumns({name: F.nanvl(column(name), F.lit(None).cast(kind)) for name, kind in floats.items()})
+    floats = [name for name, kind in df.dtypes if kind in ("float", "double")]
+    return df.withColumns({name: F.expr(f"nanvl({quoted(name)}, NULL)") for name in floats})
 
 
 def total(value: Column | str) -> Column:

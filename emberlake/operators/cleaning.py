@@ -11,7 +11,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from emberlake.functions import cells
 from emberlake.functions.names import column, normalize_name, quoted
-from emberlake.operators.quality import QualityError
+from emberlake.functions.numeric import without_nan
+from emberlake.operators.quality import QualityError, Rule, enforce, first_failure, raise_failure
 
 
 def normalize_columns(df: DataFrame) -> DataFrame:
@@ -25,7 +26,25 @@ def normalize_columns(df: DataFrame) -> DataFrame:
 
 def apply_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Read the named columns of raw cells as the given Spark types. Missing and unreadable cells become null."""
-    return df.withColumns({name: cells.typed(column(name), type_name) for name, type_name in types.items()})
+    return df.withColumns({name: cells.typed(name, type_name) for name, type_name in types.items()})
+
+
+def infer_types(df: DataFrame, names: Sequence[str], rules: Sequence[Rule] = ()) -> dict[str, str]:
+    """The narrowest Spark type that holds all raw cells of each named column. The same pass enforces the rules."""
+    # One row per cell: with code generated for each column, the JVM would compile for minutes on a wide table.
+    by_cell = without_nan(df).select("*", F.posexplode(F.array(*map(quoted, names))).alias("_index", "_cell"))
+    inferred = cells.narrowest_type(F.bit_or(cells.kind(F.col("_cell"))))
+    verdicts = by_cell.groupBy("_index").agg(inferred, first_failure(rules).alias("failed")).collect() if names else []
+    if not verdicts:
+        (of_no_cells,) = enforce(df, rules, also=[cells.narrowest_type(F.lit(None))])
+        return dict.fromkeys(names, of_no_cells)
+    raise_failure(rules, verdicts[0].failed)
+    return {names[index]: type_name for index, type_name, _ in verdicts}
+
+
+def apply_inferred_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """:func:`apply_types` for the outcome of :func:`infer_types`, with which no cell needs to be checked again."""
+    return df.withColumns({name: cells.text(name).cast(type_name) for name, type_name in types.items()})
 
 
 def coerce_integer(df: DataFrame, name: str, strict: bool = True) -> DataFrame:

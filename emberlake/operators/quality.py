@@ -104,11 +104,17 @@ def enforce(df: DataFrame, rules: Sequence[Rule], also: Sequence[Column] = ()) -
     Otherwise return the values of the aggregates in ``also``, which are computed in the same pass.
     """
     failed, values = without_nan(df).agg(first_failure(rules), F.struct(*also)).first()
-    if failed is not None:
-        raise QualityError(failed, next(rule.problem for rule in rules if rule.name == failed))
+    raise_failure(rules, failed)
     return values
 
 
+def raise_failure(rules: Sequence[Rule], failed: str | None) -> None:
+    """Raise :class:`QualityError` if :func:`first_failure` named one of the rules."""
+    for rule in rules:
+        if rule.name == failed:
+            raise QualityError(rule.name, rule.problem)
+
+
 def _count(condition: Column) -> Column:
     return F.count(F.when(condition, True))
 

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.model import DATASET, SNAPSHOT
-from emberlake.operators.joins import with_group_values
 from emberlake.sources.dates import DateLike, as_date
 from emberlake.sources.lake import Lake
 from emberlake.sources.scratch import stage
@@ -55,11 +54,11 @@ def download_order() -> Column:
 def current_files(downloads: DataFrame) -> DataFrame:
     """The last successful download of each file name in each dataset and snapshot.
 
-    Only names and times are shuffled to find the superseded downloads. While those are few, the bodies stay where
-    they are read.
+    Only names and times are shuffled to find the files that were downloaded more than once. While those are few,
+    the bodies stay where they are read.
     """
     successful = successful_downloads(downloads)
-    attempts = successful.select(*FILE_KEY, download_order().alias("attempt"))
-    compared = with_group_values(attempts, FILE_KEY, last=F.max("attempt"))
-    superseded = compared.where(F.col("attempt") < F.col("last")).select("attempt.file_id")
-    return successful.join(stage(superseded), "file_id", "left_anti")
+    attempts = successful.groupBy(*FILE_KEY).agg(F.max(download_order()).alias("last"), F.count("*").alias("count"))
+    repeated = stage(attempts.where(F.col("count") > 1).select(*FILE_KEY, F.col("last.file_id").alias("last_id")))
+    superseded = [*(successful[name] == repeated[name] for name in FILE_KEY), F.col("file_id") != F.col("last_id")]
+    return successful.join(repeated, superseded, "left_anti")

@@ -8,11 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.functions import cells
-from emberlake.functions.names import column
+from emberlake.functions.evaluation import once
 from emberlake.model import DATASET, EMISSIONS, REQUIRED_COLUMNS, SNAPSHOT
-from emberlake.operators.cleaning import apply_types, coerce_integer, drop_incomplete, normalize_columns
-from emberlake.operators.quality import Rule, enforce, first_failure, require_columns
+from emberlake.operators import cleaning
+from emberlake.operators.quality import Rule, first_failure, require_columns
 from emberlake.plans import gate
 from emberlake.sources import csv_table
 from emberlake.sources.dates import DateLike, table_dates
@@ -63,16 +62,12 @@ def to_silver(
     String columns count as raw cells. Those without a known type or an entry in ``types`` have theirs inferred, in
     the same pass that runs the checks.
     """
-    raw = normalize_columns(raw)
+    raw = cleaning.normalize_columns(raw)
     require_columns(raw, *REQUIRED_COLUMNS)
     declared = {name: kind for name, kind in {**(types or {}), **KNOWN_TYPES}.items() if name in _text_columns(raw)}
     undeclared = [name for name in _text_columns(raw) if name not in declared]
-    inferred = enforce(
-        gate.parse_checked(raw),
-        [*first_rules, *gate.raw_rules(current_year)],
-        also=[cells.inferred_type(column(name)) for name in undeclared],
-    )
-    return clean(raw, {**declared, **dict(zip(undeclared, inferred))})
+    inferred = cleaning.infer_types(gate.parse_checked(raw), undeclared, [*first_rules, *gate.raw_rules(current_year)])
+    return cleaning.apply_inferred_types(clean(raw, declared), inferred)
 
 
 def clean(raw: DataFrame, types: Mapping[str, str] | None = None) -> DataFrame:
@@ -82,7 +77,8 @@ def clean(raw: DataFrame, types: Mapping[str, str] | None = None) -> DataFrame:
     """
     if types is None:
         types = {name: KNOWN_TYPES.get(name, "double") for name in _text_columns(raw)}
-    return coerce_integer(drop_incomplete(apply_types(raw, types), REQUIRED_COLUMNS), "year")
+    complete = cleaning.drop_incomplete(cleaning.apply_types(raw, types), REQUIRED_COLUMNS)
+    return cleaning.coerce_integer(complete, "year")
 
 
 def backfill_silver(lake: Lake, raw: DataFrame, dataset: str = DATASET, current_year: int | None = None) -> DataFrame:
@@ -110,7 +106,7 @@ def publish_with_quarantine(
 
     The others go to the Silver table :func:`quarantine_table`, with their raw cells and a ``reason``.
     """
-    judged = gate.restore_raw(gate.parse_checked(raw).withColumn("reason", gate.record_fault(current_year)))
+    judged = gate.restore_raw(gate.parse_checked(raw).withColumn("reason", once(gate.record_fault(current_year))))
     tables = {
         dataset: clean(judged.where(F.col("reason").isNull()).drop("reason")),
         quarantine_table(dataset): judged.where(F.col("reason").isNotNull()),

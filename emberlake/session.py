@@ -13,7 +13,11 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# The JVM only interprets methods above this size. Wide tables generate such methods unless Spark is told the limit.
+WIDE_TABLES = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 RECOMMENDED_SETTINGS = {
+    **WIDE_TABLES,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs one more shuffle.

@@ -16,7 +16,8 @@ from emberlake.sources.folder import Folder, literal, path_segment
 from emberlake.sources.scratch import materialize
 
 # No task holds more of a file than this, give or take one record.
-PIECE_BYTES = 16 << 20
+PIECE_BYTES = 4 << 20
+_PIECES_PER_TASK = 32
 
 _RECEIPT = "dataset string, snapshot_date date, file_name string, object_path string, size_bytes bigint, sha256 string"
 
@@ -57,8 +58,8 @@ class BronzeStore:
         listed, unlisted = self._files(dataset, dates)
         pieces = listed.where(F.col("length") <= piece_bytes).select("path", "content")
         others = listed.where(F.col("length") > piece_bytes).drop("content").unionByName(unlisted)
-        if others.count():
-            pieces = pieces.unionByName(_split_between_records(others, piece_bytes))
+        if other_bytes := others.agg(F.sum("length")).first()[0]:
+            pieces = pieces.unionByName(_split_between_records(others, other_bytes, piece_bytes))
         return pieces.select(
             F.lit(dataset).alias("dataset"),
             F.substring("path", len(f"{self.root}/{dataset}/{SNAPSHOT}=") + 1, 10).cast("date").alias(SNAPSHOT),
@@ -83,9 +84,9 @@ class BronzeStore:
         return reader.load(f"{literal(self.root)}/{folders}"), unlisted.where(is_data)
 
 
-def _split_between_records(files: DataFrame, piece_bytes: int) -> DataFrame:
+def _split_between_records(files: DataFrame, total_bytes: int, piece_bytes: int) -> DataFrame:
     """Cut CSV files into pieces. A byte lies inside a quoted cell if an odd number of quotes comes before it."""
-    tasks = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, total_bytes // (PIECE_BYTES * _PIECES_PER_TASK))
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(piece_bytes)))
     spans = files.withColumn("start", starts).select(
         "path", "start", F.least(F.col("start") + piece_bytes, "length").alias("end")

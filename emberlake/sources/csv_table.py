@@ -7,10 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.functions import cells
-from emberlake.functions.names import column
-from emberlake.operators.cleaning import apply_types, normalize_columns
-from emberlake.operators.quality import QualityError, Rule, enforce, no_row
+from emberlake.operators.cleaning import apply_inferred_types, apply_types, infer_types, normalize_columns
+from emberlake.operators.quality import QualityError, Rule, no_row
 from emberlake.sources import csv_text
 
 # The column in which :func:`raw_cells` tells how each record fits the header.
@@ -26,8 +24,8 @@ def read_csv(files: DataFrame, types: Mapping[str, str] | None = None) -> DataFr
     table = raw_cells(files)
     declared = {name: kind for name, kind in (types or {}).items() if name in table.columns}
     undeclared = [name for name in table.columns if name != FIT and name not in declared]
-    inferred = enforce(table, fit_rules(), also=[cells.inferred_type(column(name)) for name in undeclared])
-    return apply_types(table.drop(FIT), {**declared, **dict(zip(undeclared, inferred))})
+    inferred = infer_types(table, undeclared, fit_rules())
+    return apply_inferred_types(apply_types(table.drop(FIT), declared), inferred)
 
 
 def raw_cells(files: DataFrame) -> DataFrame:
@@ -38,8 +36,9 @@ def raw_cells(files: DataFrame) -> DataFrame:
         raise QualityError("empty", "there is no file to read")
     compared = headed.withColumn("other_header", F.col("header") != F.lit(any_file.header))
     fit = F.struct("other_header", (csv_text.surplus_cells() > 0).alias("too_long"))
-    columns = [F.get("cells", index).alias(name) for index, name in enumerate(any_file.header)]
-    return normalize_columns(csv_text.records(compared).select(*columns, fit.alias(FIT)))
+    columns = [f"get(cells, {index})" for index in range(len(any_file.header))]
+    table = csv_text.records(compared).withColumn(FIT, fit).selectExpr(*columns, FIT)
+    return normalize_columns(table.toDF(*any_file.header, FIT))
 
 
 def fit_rules() -> list[Rule]:

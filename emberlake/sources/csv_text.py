@@ -11,20 +11,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberlake.functions.evaluation import once
 from emberlake.functions.names import normalized_name
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 # A quote opens a quoted cell only at the start of a cell. A carriage return without a line feed is plain text.
 _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 _CELL_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def with_header(files: DataFrame) -> DataFrame:
-    """Add two arrays to each file: the cells of its ``header``, and their normalized ``names``."""
+    """Add to each file the cells of its ``header``, their normalized ``names``, and their number as ``width``."""
     first_record = F.regexp_extract(_without_mark(F.col("body")), _RECORD, 0)
     headed = files.withColumn("header", first_record).withColumn("header", _cells(F.col("header")))
-    return headed.withColumn("names", F.transform("header", normalized_name))
+    return headed.withColumns({"names": F.transform("header", normalized_name), "width": F.size("header")})
 
 
 def records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
@@ -35,7 +36,8 @@ def records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
     lines = F.regexp_extract_all(_without_mark(F.col("body")), F.lit(_RECORD), 0)
     explode = F.explode_outer if keep_empty_files else F.explode
     after_header = F.slice(lines, 2, F.octet_length("body"))
-    return files.withColumn("cells", explode(after_header)).drop("body").withColumn("cells", _cells(F.col("cells")))
+    rows = files.withColumn("record", explode(after_header))
+    return rows.withColumn("cells", once(_cells(F.col("record")))).drop("body", "record")
 
 
 def named_records(files: DataFrame, names: Sequence[str], keep_empty_files: bool = False) -> DataFrame:
@@ -50,7 +52,7 @@ def named_records(files: DataFrame, names: Sequence[str], keep_empty_files: bool
 
 def surplus_cells() -> Column:
     """How many cells a record has more than its header: negative for a short record, null without a record."""
-    return F.array_size("cells") - F.array_size("header")
+    return F.array_size("cells") - F.col("width")
 
 
 def _cells(record: Column) -> Column:

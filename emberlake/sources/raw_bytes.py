@@ -23,6 +23,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Batches = Iterable[pa.RecordBatch]
 
 _BLOCK_BYTES = 1 << 20
+# The end of a record is seldom far away, so the search for it reads less at a time.
+_SEARCH_BYTES = 1 << 16
 
 
 def store_files(batches: Batches, lake_root: str) -> Batches:
@@ -90,7 +92,7 @@ def _header(files: fs.FileSystem, path: str) -> bytes:
 
 def _record_end(files: fs.FileSystem, path: str, position: int, quoted: bool) -> int:
     """The offset after the first line break outside quotes from this position on, or else the end of the file."""
-    for block in _blocks(files, path, position):
+    for block in _blocks(files, path, position, size=_SEARCH_BYTES):
         for mark in re.finditer(rb'["\n]', block):
             if mark[0] == b'"':
                 quoted = not quoted
@@ -108,11 +110,13 @@ def _fingerprint(blocks: Iterable[bytes]) -> tuple[int, str]:
     return size, digest.hexdigest()
 
 
-def _blocks(files: fs.FileSystem, path: str, start: int = 0, end: int | None = None) -> Iterator[bytes]:
+def _blocks(
+    files: fs.FileSystem, path: str, start: int = 0, end: int | None = None, size: int = _BLOCK_BYTES
+) -> Iterator[bytes]:
     with files.open_input_file(path) as stream:
         end = stream.size() if end is None else end
-        for offset in range(start, end, _BLOCK_BYTES):
-            yield stream.read_at(min(_BLOCK_BYTES, end - offset), offset)
+        for offset in range(start, end, size):
+            yield stream.read_at(min(size, end - offset), offset)
 
 
 def _locate(location: str) -> tuple[fs.FileSystem, str]:

@@ -86,3 +86,16 @@ def test_large_files_are_split_between_records(lake, piece_bytes):
     records = csv_text.records(csv_text.with_header(pieces)).select("file_name", "header", "cells")
     assert max(len(piece.body.encode()) for piece in pieces.collect()) < piece_bytes + 150
     assert_rows(records, [(f"{number}.csv", rows[0], row) for number, rows in enumerate(written) for row in rows[1:]])
+
+
+def test_a_wide_export_is_typed_column_by_column(spark):
+    kinds = [("bigint", "7", 7), ("double", " 1.5 ", 1.5), ("boolean", "TRUE", True), ("string", "7f", "7f")] * 30
+    types, written, values = zip(*kinds)
+    header = ",".join(f"Measure {index}" for index in range(len(kinds)))
+    read = read_csv(files(spark, f"{header}\n{','.join(written)}\n"))
+    assert read.dtypes == [(f"measure_{index}", kind) for index, kind in enumerate(types)]
+    assert_rows(read, [values])
+
+
+def test_columns_without_any_record_are_doubles(spark):
+    assert read_csv(files(spark, "A,B\n")).dtypes == [("a", "double"), ("b", "double")]

@@ -48,7 +48,8 @@ def test_inferred_types(spark):
         (["2025-01-01"], "string"),
     ]
     rows = table(spark, "id int, cell string", [(i, cell) for i, (values, _) in enumerate(columns) for cell in values])
-    found = rows.groupBy("id").agg(cells.inferred_type(F.col("cell"))).orderBy("id").collect()
+    inferred = cells.narrowest_type(F.bit_or(cells.kind(F.col("cell"))))
+    found = rows.groupBy("id").agg(inferred).orderBy("id").collect()
     assert [row[1] for row in found] == [expected for _, expected in columns]
 
 

@@ -18,7 +18,7 @@ from emberlake.queries import inputs, reports, silver
 from emberlake.session import default_settings
 from emberlake.sources import csv_table
 from emberlake.sources.scratch import CHECKPOINT_SETTING, scratch_folder, stage
-from tests.builders import JANUARY, final_plan, local, put_in_bronze
+from tests.builders import JANUARY, final_plan, local, put_in_bronze, table
 
 
 @pytest.fixture
@@ -92,3 +92,9 @@ def test_settings_of_the_session_are_left_as_they_were(spark):
     with default_settings(spark, {chosen: "3", unset: "3"}):
         assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "3")
     assert (spark.conf.get(chosen), spark.conf.get(unset, None)) == ("8", None)
+
+
+def test_a_filter_does_not_split_each_record_again(spark):
+    files = stage(table(spark, "body string", [("country,year,co2\nAland,2020,1\n",)]))
+    plan = final_plan(to_silver(csv_table.raw_cells(files)))
+    assert plan.count("split(record#") == 1
