@@ -2,10 +2,10 @@
 
 from emberlake.model import Star
 from emberlake.operators.quality import QualityError
-from emberlake.plans.bronze import ingest_downloads, ingest_files
+from emberlake.plans.bronze import ingest_downloads, ingest_files, ingest_urls
 from emberlake.plans.gold import backfill_gold, run_gold
 from emberlake.plans.medallion import catch_up, run_downloads, run_files
-from emberlake.plans.silver import backfill_silver, run_silver, to_silver
+from emberlake.plans.silver import backfill_silver, roll_back, run_silver, to_silver
 from emberlake.session import get_session
 from emberlake.sources.dates import NoSnapshotError
 from emberlake.sources.lake import Lake
@@ -21,6 +21,8 @@ __all__ = [
     "get_session",
     "ingest_downloads",
     "ingest_files",
+    "ingest_urls",
+    "roll_back",
     "run_downloads",
     "run_files",
     "run_gold",

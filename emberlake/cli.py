@@ -1,66 +1,121 @@
-"""The command line: ``python -m emberlake --lake <root> <job>``."""
+"""The command line: ``python -m emberlake [--lake <root>] <command>``."""
 
 from __future__ import annotations
 
 import argparse
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from emberlake.model import DATASET
 from emberlake.operators.quality import QualityError
 from emberlake.plans import medallion
-from emberlake.plans.bronze import ingest_files
+from emberlake.plans.bronze import ingest
+from emberlake.plans.corrections import publish_corrected_snapshot
 from emberlake.plans.gold import backfill_gold, run_gold
-from emberlake.plans.silver import run_silver
+from emberlake.plans.silver import roll_back, run_silver
+from emberlake.queries import catalog
 from emberlake.session import get_session
 from emberlake.sources.dates import NoSnapshotError, as_date
 from emberlake.sources.lake import Lake
 
+Arguments = argparse.Namespace
+
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if a snapshot is absent or fails a check."""
-    args = _parser().parse_args(argv)
+    """Run one command. The exit status is 1 if a snapshot is absent or fails a check."""
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.needs_lake and not args.lake:
+        parser.error(f"{args.command} needs --lake")
     try:
-        return args.job(Lake(get_session(args.master), args.lake), args)
+        return args.run(args) or 0
     except (NoSnapshotError, QualityError) as error:
         print(error, file=sys.stderr)
         return 1
 
 
-def _bronze(lake: Lake, args: argparse.Namespace) -> int:
-    """Copy source files unchanged into a Bronze snapshot."""
-    print(f"Landed {ingest_files(lake, args.source, args.dataset, args.snapshot_date).count()} file(s)")
-    return 0
+def _bronze(args: Arguments) -> None:
+    """Download or copy source files unchanged into a Bronze snapshot."""
+    print(f"Landed {ingest(_lake(args), args.source, args.dataset, args.snapshot_date).count()} file(s)")
 
 
-def _silver(lake: Lake, args: argparse.Namespace) -> int:
+def _silver(args: Arguments) -> None:
     """Clean and check a Bronze snapshot, and publish it as Silver."""
-    print(f"Published Silver for {run_silver(lake, args.snapshot_date, args.dataset)}")
-    return 0
+    lake = _lake(args)
+    day = run_silver(lake, args.snapshot_date, args.dataset)
+    stored = lake.silver.read(args.dataset, day)
+    print(f"Published Silver for {day}: {stored.count():,} rows, {len(stored.columns) - 1} columns")
 
 
-def _gold(lake: Lake, args: argparse.Namespace) -> int:
+def _gold(args: Arguments) -> None:
     """Publish the star schema and aggregates of a Silver snapshot."""
-    run_gold(lake, args.snapshot_date)
+    run_gold(_lake(args), args.snapshot_date)
     print(f"Published Gold for {args.snapshot_date}")
-    return 0
 
 
-def _backfill_gold(lake: Lake, args: argparse.Namespace) -> int:
+def _run(args: Arguments) -> int:
+    """Take source files through all three layers."""
+    return _report(medallion.run_files(_lake(args), args.source, args.snapshot_date))
+
+
+def _catch_up(args: Arguments) -> int:
+    """Run the Silver and Gold jobs whose output is missing or out of date."""
+    return _report(medallion.catch_up(_lake(args)))
+
+
+def _backfill_gold(args: Arguments) -> None:
     """Rebuild Gold for every Silver snapshot."""
+    lake = _lake(args)
     backfill_gold(lake)
     print(f"Published Gold for {len(lake.silver.dates(DATASET))} snapshot(s)")
-    return 0
 
 
-def _run(lake: Lake, args: argparse.Namespace) -> int:
-    """Take source files through all three layers."""
-    return _report(medallion.run_files(lake, args.source, args.snapshot_date))
+def _correct(args: Arguments) -> None:
+    """Apply corrections to the latest Silver snapshot, and publish the outcome under a new date."""
+    lake = _lake(args)
+    corrections = lake.spark.read.parquet(args.corrections)
+    publish_corrected_snapshot(lake, lake.silver.read(DATASET), corrections, args.snapshot_date)
+    print(f"Published Silver for {args.snapshot_date}")
 
 
-def _catch_up(lake: Lake, args: argparse.Namespace) -> int:
-    """Run the Silver and Gold jobs whose output is missing or out of date."""
-    return _report(medallion.catch_up(lake))
+def _roll_back(args: Arguments) -> None:
+    """Replace a bad Silver snapshot with the rows of a good one."""
+    roll_back(_lake(args), args.snapshot_date, args.to)
+    print(f"Silver for {args.snapshot_date} now holds the rows of {args.to}")
+
+
+def _status(args: Arguments) -> None:
+    """List the published Silver and Gold tables with the Parquet folders that hold them."""
+    lake = _lake(args)
+    for layer, view in {"silver": lake.silver.view(), "gold": lake.gold.view()}.items():
+        for table in view.tables():
+            for day in view.dates(table):
+                print(layer, table, day, view.location(table, day), sep="\t")
+
+
+def _queries(args: Arguments) -> None:
+    """List the ready-made jobs and reports."""
+    for topic in catalog.TOPICS:
+        print(_summary(topic))
+        for name, query in catalog.queries_of(topic).items():
+            print(f"  {name:<30}{_summary(query)}")
+
+
+def _query(args: Arguments) -> None:
+    """Run a ready-made job or report on a folder of input tables."""
+    result = catalog.all_queries()[args.name](get_session(args.master), args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()
+
+
+def _lake(args: Arguments) -> Lake:
+    return Lake(get_session(args.master), args.lake)
+
+
+def _summary(documented: object) -> str:
+    return documented.__doc__.partition("\n")[0]
 
 
 def _report(outcomes: Sequence[medallion.Outcome]) -> int:
@@ -73,25 +128,38 @@ def _report(outcomes: Sequence[medallion.Outcome]) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="emberlake", description="Bronze, Silver and Gold snapshots of emissions.")
-    parser.add_argument("--lake", required=True, help="path or URI of the lake's root folder")
+    parser.add_argument("--lake", help="path or URI of the lake's root folder")
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit names")
-    commands = parser.add_subparsers(title="jobs", dest="command", required=True)
-    jobs = {
-        "bronze": _bronze,
-        "silver": _silver,
-        "gold": _gold,
-        "backfill-gold": _backfill_gold,
-        "run": _run,
-        "catch-up": _catch_up,
-    }
-    options = {name: commands.add_parser(name, help=job.__doc__, description=job.__doc__) for name, job in jobs.items()}
-    for name, job in jobs.items():
-        options[name].set_defaults(job=job)
-    for name in ("bronze", "run"):
-        options[name].add_argument("source", help="a CSV file, a folder of them, or a pattern")
-        options[name].add_argument("--snapshot-date", type=as_date, help="YYYY-MM-DD; by default today")
-    for name in ("bronze", "silver"):
-        options[name].add_argument("--dataset", default=DATASET, help="by default %(default)s")
-    options["silver"].add_argument("--snapshot-date", type=as_date, help="YYYY-MM-DD; by default the latest in Bronze")
-    options["gold"].add_argument("--snapshot-date", type=as_date, required=True, help="YYYY-MM-DD")
+    commands = parser.add_subparsers(title="commands", dest="command", required=True, metavar="COMMAND")
+
+    def command(name: str, run: Callable[[Arguments], int | None], needs_lake: bool = True) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        options.set_defaults(run=run, needs_lake=needs_lake)
+        return options
+
+    a_date = {"type": as_date, "metavar": "YYYY-MM-DD"}
+    bronze, silver = command("bronze", _bronze), command("silver", _silver)
+    command("gold", _gold).add_argument("--snapshot-date", required=True, **a_date)
+    for landing in (bronze, command("run", _run)):
+        landing.add_argument("source", help="a CSV file, a folder of them, a pattern, or a web address")
+        landing.add_argument("--snapshot-date", help="by default today", **a_date)
+    for layer in (bronze, silver):
+        layer.add_argument("--dataset", default=DATASET, help="by default %(default)s")
+    silver.add_argument("--snapshot-date", help="by default the latest in Bronze", **a_date)
+
+    command("catch-up", _catch_up)
+    command("backfill-gold", _backfill_gold)
+    correct = command("correct", _correct)
+    correct.add_argument("corrections", help="a Parquet file or folder of corrections")
+    correct.add_argument("--snapshot-date", required=True, help="the date of the new snapshot", **a_date)
+    back = command("roll-back", _roll_back)
+    back.add_argument("--snapshot-date", required=True, help="the bad snapshot", **a_date)
+    back.add_argument("--to", required=True, help="the good snapshot", **a_date)
+    command("status", _status)
+
+    command("queries", _queries, needs_lake=False)
+    query = command("query", _query, needs_lake=False)
+    query.add_argument("name", choices=catalog.all_queries(), metavar="NAME", help="as listed by the queries command")
+    query.add_argument("--data", required=True, help="the folder that holds the input tables as <name>.parquet")
+    query.add_argument("--output", help="a new folder for the whole result as Parquet; otherwise a few rows are shown")
     return parser

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,21 +25,34 @@ def ingest_downloads(lake: Lake, downloads: DataFrame) -> DataFrame:
     return lake.bronze.land(current_files(downloads).select(*FILE_KEY, F.col("body").cast("binary").alias("content")))
 
 
+def ingest(lake: Lake, source: str, dataset: str = DATASET, snapshot_date: DateLike | None = None) -> DataFrame:
+    """Land a source with :func:`ingest_urls` if it is a web address, and otherwise with :func:`ingest_files`."""
+    if source.startswith(("http://", "https://")):
+        return ingest_urls(lake, [source], dataset, snapshot_date)
+    return ingest_files(lake, source, dataset, snapshot_date)
+
+
 def ingest_files(lake: Lake, source: str, dataset: str = DATASET, snapshot_date: DateLike | None = None) -> DataFrame:
     """Copy the files at a path, folder or pattern into the snapshot of a date, by default today's.
 
     Files are streamed by the executors, so they may have any size. Returns the path, size and SHA-256 of each.
     """
-    files = lake.spark.read.format("binaryFile").load(source).select(
-        F.lit(dataset).alias("dataset"),
-        F.lit(as_date(snapshot_date or date.today())).alias(SNAPSHOT),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("path").alias("source"),
-    )
-    clash = files.groupBy("file_name").count().where(F.col("count") > 1).first()
-    if clash:
-        raise ValueError(f"More than one file in {source} is named {clash.file_name}")
-    return lake.bronze.land(files)
+    listing = lake.spark.read.format("binaryFile").load(source)
+    files = listing.select(F.substring_index("path", "/", -1).alias("file_name"), F.col("path").alias("source"))
+    return _land_snapshot(lake, files, dataset, snapshot_date)
+
+
+def ingest_urls(
+    lake: Lake, urls: Sequence[str], dataset: str = DATASET, snapshot_date: DateLike | None = None
+) -> DataFrame:
+    """Download files on the executors, straight into the snapshot of a date, by default today's.
+
+    Each is named after the last segment of its address. A download that fails or is cut short fails the job and
+    replaces nothing. Returns the path, size and SHA-256 of each file.
+    """
+    named = [(unquote(urlsplit(url).path.rpartition("/")[2]), url) for url in urls]
+    files = lake.spark.createDataFrame(named, "file_name string, url string")
+    return _land_snapshot(lake, files, dataset, snapshot_date)
 
 
 def successful_downloads(downloads: DataFrame) -> DataFrame:
@@ -62,3 +77,11 @@ def current_files(downloads: DataFrame) -> DataFrame:
     repeated = stage(attempts.where(F.col("count") > 1).select(*FILE_KEY, F.col("last.file_id").alias("last_id")))
     superseded = [*(successful[name] == repeated[name] for name in FILE_KEY), F.col("file_id") != F.col("last_id")]
     return successful.join(repeated, superseded, "left_anti")
+
+
+def _land_snapshot(lake: Lake, files: DataFrame, dataset: str, snapshot_date: DateLike | None) -> DataFrame:
+    day = as_date(snapshot_date or date.today())
+    clash = files.groupBy("file_name").count().where(F.col("count") > 1).first()
+    if clash:
+        raise ValueError(f"More than one source file is named {clash.file_name}")
+    return lake.bronze.land(files.withColumns({"dataset": F.lit(dataset), SNAPSHOT: F.lit(day)}))

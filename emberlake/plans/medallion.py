@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from emberlake.analytics.inventory import pending_work
 from emberlake.model import DATASET, GOLD_TABLES, SNAPSHOT
 from emberlake.operators.quality import QualityError
-from emberlake.plans.bronze import ingest_downloads, ingest_files
+from emberlake.plans.bronze import ingest, ingest_downloads
 from emberlake.plans.gold import Progress, run_gold
 from emberlake.plans.silver import backfill_silver, run_silver
 from emberlake.session import side_by_side
@@ -40,8 +40,8 @@ def run_downloads(lake: Lake, downloads: DataFrame, current_year: int | None = N
 def run_files(
     lake: Lake, source: str, snapshot_date: DateLike | None = None, current_year: int | None = None
 ) -> list[Outcome]:
-    """Land CSV files as the snapshot of a date, by default today's, and take it through Silver and Gold."""
-    return refine(lake, table_dates(ingest_files(lake, source, DATASET, snapshot_date)), current_year)
+    """Land a CSV source as the snapshot of a date, by default today's, and take it through Silver and Gold."""
+    return refine(lake, table_dates(ingest(lake, source, DATASET, snapshot_date)), current_year)
 
 
 def refine(lake: Lake, dates: Iterable[date], current_year: int | None = None) -> list[Outcome]:
@@ -50,10 +50,15 @@ def refine(lake: Lake, dates: Iterable[date], current_year: int | None = None) -
 
 
 def catch_up(lake: Lake, current_year: int | None = None) -> list[Outcome]:
-    """Run just the jobs whose output is missing or older than their input, for every landed snapshot."""
-    due = pending_work(lake.objects()).where(F.col("next_job") != "none")
-    jobs = sorted(due.select(SNAPSHOT, "next_job").collect())
-    return side_by_side(lake.spark, lambda job: _advance(lake, job.snapshot_date, job.next_job, current_year), jobs)
+    """Run just the jobs whose output is missing or older than their input.
+
+    That includes Gold for Silver snapshots that never were in Bronze, such as corrected ones.
+    """
+    jobs = dict.fromkeys(dates_awaiting_gold(lake), "gold")
+    if lake.bronze.dates(DATASET):
+        due = pending_work(lake.objects()).where(F.col("next_job") != "none")
+        jobs.update(due.select(SNAPSHOT, "next_job").collect())
+    return side_by_side(lake.spark, lambda day: _advance(lake, day, jobs[day], current_year), sorted(jobs))
 
 
 def resume_backfill(

@@ -14,7 +14,7 @@ from emberlake.operators import cleaning
 from emberlake.operators.quality import Rule, first_failure, require_columns
 from emberlake.plans import gate
 from emberlake.sources import csv_table
-from emberlake.sources.dates import DateLike, table_dates
+from emberlake.sources.dates import DateLike, choose_date, table_dates
 from emberlake.sources.lake import Lake
 from emberlake.sources.scratch import materialize
 from emberlake.sources.snapshots import RELEASE
@@ -115,6 +115,17 @@ def publish_with_quarantine(
         release.write_all(tables)
 
 
+def roll_back(
+    lake: Lake, snapshot_date: DateLike, to_date: DateLike, dataset: str = DATASET, partition_by: Sequence[str] = ()
+) -> None:
+    """Replace a bad Silver snapshot as a whole with the rows of a good one. No other date is touched.
+
+    Gold for that date is then out of date, and the next catch-up rebuilds it.
+    """
+    choose_date(lake.silver.dates(dataset), snapshot_date, f"{lake.silver.root}/{dataset}")
+    lake.silver.write(dataset, lake.silver.read(dataset, to_date), snapshot_date, partition_by)
+
+
 def quarantine_table(dataset: str = DATASET) -> str:
     """The name of the Silver table that holds a dataset's refused records."""
     return f"{dataset}_quarantine"

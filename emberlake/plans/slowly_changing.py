@@ -40,7 +40,7 @@ def update_stable_dimension(lake: Lake, silver: DataFrame) -> None:
         dimension = lake.gold.read(STABLE_DIMENSION, merged_until)
         silver = silver.where(F.col(SNAPSHOT) >= F.lit(merged_until))
     codes = materialize(code_attributes(silver))
-    for day in table_dates(codes):
+    for day in table_dates(silver):
         lake.gold.write(STABLE_DIMENSION, _merge_codes(dimension.drop(SNAPSHOT), snapshot_of(codes, day), day), day)
         dimension = lake.gold.read(STABLE_DIMENSION, day)
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from emberlake.analytics import exports, inventory
 from emberlake.model import DATASET
@@ -31,7 +30,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan_all_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all Bronze snapshots of emissions as one table, reporting over-long records in a table of their own."""
-    lake = lake_with_emission_files(spark, data_dir)
+    lake = inputs.lake_with_emission_files(spark, data_dir)
     files = lake.bronze.read(DATASET)
     with lake.silver.release(lake.bronze.dates(DATASET)) as release:
         release.write(OVERLONG_RECORDS, exports.overlong_records(files))
@@ -77,10 +76,3 @@ def snapshot_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_pending_work(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job that each landed snapshot needs next."""
     return inventory.pending_work(read_table(spark, data_dir, "lake_objects"))
-
-
-def lake_with_emission_files(spark: SparkSession, data_dir: str) -> Lake:
-    """A fresh lake whose Bronze layer holds the current files of the emissions dataset."""
-    lake = Lake.fresh(spark)
-    ingest_downloads(lake, inputs.downloads(spark, data_dir).where(F.col("dataset") == DATASET))
-    return lake

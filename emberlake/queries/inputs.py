@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from emberlake.model import DATASET
+from emberlake.plans.bronze import ingest_downloads
 from emberlake.sources.dates import latest_snapshot
+from emberlake.sources.lake import Lake
 from emberlake.sources.tables import read_table
 
 # The runs judge years as of this one, so that their results do not change with the calendar.
@@ -16,6 +20,13 @@ def downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "source_files")
 
 
+def lake_with_emission_files(spark: SparkSession, data_dir: str) -> Lake:
+    """A fresh lake whose Bronze layer holds the current files of the emissions dataset."""
+    lake = Lake.fresh(spark)
+    ingest_downloads(lake, downloads(spark, data_dir).where(F.col("dataset") == DATASET))
+    return lake
+
+
 def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of several Bronze snapshots, split into cells but not cleaned."""
     return read_table(spark, data_dir, "raw_emissions")

@@ -13,9 +13,8 @@ from emberlake.model import DATASET, SNAPSHOT
 from emberlake.operators.cleaning import conform
 from emberlake.plans.corrections import publish_corrected_snapshot
 from emberlake.plans.refresh import YearlyTotalsStore, refresh_monthly
-from emberlake.plans.silver import backfill_silver, publish_with_quarantine, quarantine_table, run_silver
+from emberlake.plans.silver import backfill_silver, publish_with_quarantine, quarantine_table, roll_back, run_silver
 from emberlake.queries import inputs
-from emberlake.queries.bronze import lake_with_emission_files
 from emberlake.queries.inputs import CURRENT_YEAR
 from emberlake.sources.dates import latest_date, snapshot_of, table_dates
 from emberlake.sources.lake import Lake
@@ -30,7 +29,7 @@ _MAIN_COLUMNS = (
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the latest Bronze snapshot of emissions as Silver, and return its main columns."""
-    lake = lake_with_emission_files(spark, data_dir)
+    lake = inputs.lake_with_emission_files(spark, data_dir)
     day = run_silver(lake, current_year=CURRENT_YEAR)
     return conform(lake.silver.read(DATASET, day), _MAIN_COLUMNS)
 
@@ -68,13 +67,13 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all Silver snapshots by year, roll the latest back to the one before it, and total what is stored."""
-    store, silver = Lake.fresh(spark).silver, inputs.silver(spark, data_dir)
+    lake, silver = Lake.fresh(spark), inputs.silver(spark, data_dir)
     dates = table_dates(silver)
-    with store.release(dates) as release:
+    with lake.silver.release(dates) as release:
         release.write(DATASET, silver, partition_by=["year"])
     last_good = dates[-2] if len(dates) > 1 else dates[-1]
-    store.write(DATASET, snapshot_of(silver, last_good), dates[-1], partition_by=["year"])
-    years = store.history(DATASET).groupBy(SNAPSHOT, "year")
+    roll_back(lake, dates[-1], last_good, partition_by=["year"])
+    years = lake.silver.history(DATASET).groupBy(SNAPSHOT, "year")
     return years.agg(F.count("*").alias("row_count"), total(measure("co2")).alias("total_co2"))
 
 

@@ -13,7 +13,6 @@ from emberlake.operators.star import build_dimension, lookup_key
 from emberlake.plans import gate
 from emberlake.plans.silver import KNOWN_TYPES, clean, judge_snapshots
 from emberlake.queries import inputs
-from emberlake.queries.bronze import lake_with_emission_files
 from emberlake.queries.inputs import CURRENT_YEAR
 from emberlake.sources.csv_table import read_csv
 from emberlake.sources.dates import latest_date, snapshot_of, table_dates
@@ -23,7 +22,7 @@ from emberlake.sources.scratch import stage
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main columns of the latest Bronze snapshot, typed but not yet cleaned."""
-    bronze = lake_with_emission_files(spark, data_dir).bronze
+    bronze = inputs.lake_with_emission_files(spark, data_dir).bronze
     table = read_csv(bronze.read(DATASET, [bronze.resolve(DATASET)]), KNOWN_TYPES)
     return cleaning.conform(table, "country string, year double, iso_code string, population double, co2 double")
 

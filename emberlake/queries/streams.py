@@ -9,9 +9,10 @@ from emberlake.queries.gold import dim_country
 from emberlake.queries.inputs import CURRENT_YEAR
 from emberlake.sources.scratch import scratch_folder
 from emberlake.sources.tables import stream_table
-from emberlake.streaming.corrections import CorrectedFigures, DailyCorrectionCounts, KeyedChangeLog, TopEmitters
+from emberlake.streaming.corrections import CorrectedFigures, DailyCorrectionCounts, KeyedChangeLog
 from emberlake.streaming.files import FilesToSilver
 from emberlake.streaming.monitors import QualityMonitor, YearlyTotals
+from emberlake.streaming.ranking import TopEmitters
 
 
 def stream_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,14 +40,15 @@ class BronzeStore:
     def land(self, files: DataFrame) -> DataFrame:
         """Store files now, on the executors, and return the path, size and SHA-256 of each.
 
-        A row has a ``dataset``, ``snapshot_date`` and ``file_name``, and either the binary ``content`` or the URI of
-        a ``source`` to copy. It replaces a file of the same name in that snapshot and touches no other.
+        A row has a ``dataset``, ``snapshot_date`` and ``file_name``, and one of: the binary ``content``, the URI of
+        a ``source`` to copy, a ``url`` to download. It replaces that snapshot's file of the same name and no other.
         """
         folder = F.concat(F.lit(f"{SNAPSHOT}="), F.col(SNAPSHOT).cast("string"))
         object_path = F.concat_ws("/", F.lit("bronze"), _segment("dataset"), folder, _segment("file_name"))
-        origin = "content" if "content" in files.columns else "source"
+        (origin,) = set(raw_bytes.ORIGINS).intersection(files.columns)
         planned = files.select("dataset", SNAPSHOT, "file_name", object_path.alias("object_path"), origin)
-        return materialize(planned.mapInArrow(partial(raw_bytes.store_files, lake_root=self._lake_root.uri), _RECEIPT))
+        store = partial(raw_bytes.store_files, lake_root=self._lake_root.uri, origin=origin)
+        return materialize(planned.mapInArrow(store, _RECEIPT))
 
     def read(self, dataset: str, dates: Sequence[date] | None = None, piece_bytes: int = PIECE_BYTES) -> DataFrame:
         """The CSV files of these dates, or of all, as ``dataset``, ``snapshot_date``, ``file_name`` and ``body``.

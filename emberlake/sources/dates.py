@@ -66,5 +66,8 @@ def snapshot_of(history: DataFrame, day: date) -> DataFrame:
 
 
 def latest_snapshot(history: DataFrame) -> DataFrame:
-    """The rows of the greatest snapshot date."""
-    return snapshot_of(history, latest_date(history))
+    """The rows of the greatest snapshot date, which for an empty table are none."""
+    try:
+        return snapshot_of(history, latest_date(history))
+    except NoSnapshotError:
+        return history

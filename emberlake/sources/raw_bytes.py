@@ -12,6 +12,7 @@ import sys
 import uuid
 from collections.abc import Iterable, Iterator
 from urllib.parse import quote
+from urllib.request import urlopen
 
 import pyarrow as pa
 from pyarrow import fs
@@ -22,21 +23,24 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterable[pa.RecordBatch]
 
+# The columns that can say where a file's bytes come from.
+ORIGINS = ("content", "source", "url")
+
+_DOWNLOAD_TIMEOUT_SECONDS = 60
 _BLOCK_BYTES = 1 << 20
 # The end of a record is seldom far away, so the search for it reads less at a time.
 _SEARCH_BYTES = 1 << 16
 
 
-def store_files(batches: Batches, lake_root: str) -> Batches:
-    """Store each row's ``content``, or the file at its ``source``, at its ``object_path`` below the lake's root.
+def store_files(batches: Batches, lake_root: str, origin: str) -> Batches:
+    """Store the bytes that each row's ``origin`` column holds or points to at its ``object_path`` in the lake.
 
     A file is written aside and then moved into place, so a lost executor leaves no partial file in a snapshot. Rows
-    come back with the ``size_bytes`` and ``sha256`` of what storage holds, in place of their content or source.
+    come back with the ``size_bytes`` and ``sha256`` of what storage holds, in place of that column.
     """
     files, root = _locate(lake_root)
     incoming = f"{root}/bronze/_incoming"
     for batch in batches:
-        origin = "content" if "content" in batch.schema.names else "source"
         targets = [f"{root}/{path}" for path in batch["object_path"].to_pylist()]
         for folder in {incoming, *(target.rpartition("/")[0] for target in targets)}:
             files.create_dir(folder)
@@ -44,7 +48,7 @@ def store_files(batches: Batches, lake_root: str) -> Batches:
         for value, target in zip(batch[origin], targets):
             draft = f"{incoming}/{uuid.uuid4().hex}"
             with files.open_output_stream(draft, compression=None) as output:
-                for block in [value.as_buffer()] if origin == "content" else _blocks(*_locate(value.as_py())):
+                for block in _bytes_from(origin, value):
                     output.write(block)
             size, digest = _fingerprint(_blocks(files, draft))
             files.move(draft, target)
@@ -79,6 +83,23 @@ def read_whole_records(batches: Batches) -> Batches:
         yield pa.record_batch({"path": [span["path"]], "content": [content]})
 
 
+def _bytes_from(origin: str, value: pa.Scalar) -> Iterable[bytes]:
+    if origin == "content":
+        return [value.as_buffer()]
+    return _download(value.as_py()) if origin == "url" else _blocks(*_locate(value.as_py()))
+
+
+def _download(url: str) -> Iterator[bytes]:
+    """The body of a response. An error status raises, and so does a body that is shorter than announced."""
+    with urlopen(url, timeout=_DOWNLOAD_TIMEOUT_SECONDS) as response:
+        outstanding = int(response.headers.get("Content-Length", 0))
+        while block := response.read(_BLOCK_BYTES):
+            outstanding -= len(block)
+            yield block
+    if outstanding > 0:
+        raise OSError(f"The download of {url} ended {outstanding} bytes early")
+
+
 def _header(files: fs.FileSystem, path: str) -> bytes:
     """The start of a file, up to the end of its first record that is not an empty line."""
     header = b""

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+import io
 from datetime import date, datetime
+from urllib.response import addinfourl
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
-from emberlake import NoSnapshotError, ingest_downloads, ingest_files
+from emberlake import NoSnapshotError, ingest_downloads, ingest_files, ingest_urls
+from emberlake.sources import raw_bytes
 from emberlake.sources.tables import STREAM_SCHEMAS
 from tests.builders import FEBRUARY, JANUARY, MARCH, file_states, local, put_in_bronze, table
 
@@ -34,6 +38,27 @@ def test_source_files_with_one_name_are_refused(lake, tmp_path):
         ingest_files(lake, str(tmp_path / "*" / "*.csv"))
 
 
+def test_addresses_are_downloaded_under_their_file_names(lake, tmp_path):
+    source = tmp_path / "export 1.csv"
+    source.write_bytes(b"a\r\n1\r\n")
+    stored = local(lake.root) / ingest_urls(lake, [source.as_uri()], snapshot_date=JANUARY).first().object_path
+    assert (stored.name, stored.read_bytes()) == (source.name, source.read_bytes())
+
+    with pytest.raises(PySparkException, match="URLError"):
+        ingest_urls(lake, [(tmp_path / "absent" / source.name).as_uri()], snapshot_date=JANUARY)
+    assert stored.read_bytes() == source.read_bytes()
+
+
+def test_a_download_that_is_cut_short_is_not_landed(lake, monkeypatch):
+    # A made-up response that announces more than it delivers.
+    response = addinfourl(io.BytesIO(b"a\n"), {"Content-Length": "5"}, "https://example.invalid/a.csv")
+    monkeypatch.setattr(raw_bytes, "urlopen", lambda url, timeout: response)
+    wanted = pa.record_batch({"object_path": ["bronze/emissions/a.csv"], "url": [response.url]})
+    with pytest.raises(OSError, match="3 bytes early"):
+        list(raw_bytes.store_files([wanted], lake.root.uri, "url"))
+    assert not file_states(lake.bronze.root / "emissions")
+
+
 def test_a_rerun_replaces_only_the_files_that_it_delivers(spark, lake):
     january, february = datetime(2025, 1, 1, 23, 59), datetime(2025, 2, 1)
     first = [("emissions", name, time, 200, "old") for name in ("a.csv", "b.csv") for time in (january, february)]

@@ -65,3 +65,11 @@ def test_the_stable_dimension_can_be_merged_in_separate_runs(spark, lake, awkwar
         slowly_changing.update_stable_dimension(lake, arrived)
     dimension = lake.gold.read(slowly_changing.STABLE_DIMENSION).drop("snapshot_date")
     assert_matches_sql(dimension, history_sql.DIM_COUNTRY_STABLE_KEYS, awkward_dir)
+
+
+def test_a_snapshot_without_any_code_makes_every_code_inactive(spark, lake):
+    columns = "snapshot_date date, country string, year bigint, iso_code string, continent string"
+    silver = table(spark, columns, [(JANUARY, "Aland", 2020, "ALA", None), (FEBRUARY, "World", 2020, None, None)])
+    slowly_changing.update_stable_dimension(lake, silver)
+    dimension = lake.gold.read(slowly_changing.STABLE_DIMENSION)
+    assert_rows(dimension, [(FEBRUARY, 1, "ALA", "Aland", None, JANUARY, JANUARY, False)])

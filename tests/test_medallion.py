@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
 from emberlake import NoSnapshotError, catch_up, run_silver
 from emberlake.cli import main
 from emberlake.model import DIM_COUNTRY, FACT_EMISSIONS, GLOBAL_BY_YEAR, GOLD_TABLES, PER_CAPITA, TOP_EMITTERS
 from emberlake.plans.medallion import dates_awaiting_gold, refine, resume_backfill
+from emberlake.queries import audits_sql, catalog
+from tests.awkward_tables import write_table
 from tests.builders import FEBRUARY, JANUARY, MARCH, file_states, put_in_bronze, table
-from tests.comparison import assert_rows
+from tests.comparison import assert_matches_sql, assert_rows
 
 # Made-up figures whose Gold tables were worked out by hand. The last three records are dropped in cleaning.
 EXAMPLE = """\
@@ -83,6 +87,37 @@ def test_the_command_line_reports_failures(lake, tmp_path, capsys):
         emberlake(lake, "gold")
 
 
+def test_gold_follows_a_correction_and_its_rollback(spark, lake, tmp_path, capsys):
+    def leader_in_february():
+        assert emberlake(lake, "catch-up") == 0
+        return lake.gold.read(TOP_EMITTERS, FEBRUARY).where("year = 2021 AND rank = 1").first().total_co2
+
+    put_in_bronze(lake, JANUARY, EXAMPLE)
+    assert emberlake(lake, "silver") == 0
+    assert "10 rows, 6 columns" in capsys.readouterr().out
+    issued = datetime(2025, 1, 20)
+    write_table(tmp_path, "emission_corrections", [(1, issued, issued, "upsert", "Cimbria", 2021, "CIM", 500.0, 99.0)])
+    assert emberlake(lake, "correct", tmp_path / "emission_corrections.parquet", "--snapshot-date", FEBRUARY) == 0
+    assert leader_in_february() == 99.0
+
+    assert emberlake(lake, "roll-back", "--snapshot-date", MARCH, "--to", JANUARY) == 1
+    assert emberlake(lake, "roll-back", "--snapshot-date", FEBRUARY, "--to", JANUARY) == 0
+    assert leader_in_february() == 12.0
+
+    assert emberlake(lake, "status") == 0
+    layer, name, day, location = capsys.readouterr().out.splitlines()[-1].split("\t")
+    assert (layer, name, day, spark.read.parquet(location).count()) == ("gold", FACT_EMISSIONS, str(FEBRUARY), 10)
+
+
+def test_ready_made_runs_are_listed_and_run_by_name(spark, awkward_dir, tmp_path, capsys):
+    assert main(["queries"]) == 0
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines() if line.startswith(" ")]
+    assert listed == list(catalog.all_queries())
+    output = str(tmp_path / "conflicts")
+    assert main(["query", "code_conflicts", "--data", awkward_dir, "--output", output]) == 0
+    assert_matches_sql(spark.read.parquet(output), audits_sql.CODE_CONFLICTS, awkward_dir)
+
+
 def test_a_failing_snapshot_stops_no_other(lake):
     put_in_bronze(lake, JANUARY, "country,year\nAland,1500\n")
     put_in_bronze(lake, FEBRUARY, "country,year\nAland,2020\n")

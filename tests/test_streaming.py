@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from unittest.mock import patch
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,10 +13,11 @@ from emberlake.queries import gold, inputs, streams_sql
 from emberlake.queries.inputs_sql import PARSED_RECORDS
 from emberlake.sources.batch_table import BatchTable
 from emberlake.sources.folder import Folder
-from emberlake.sources.tables import stream_table
-from emberlake.streaming.corrections import CorrectedFigures, DailyCorrectionCounts, KeyedChangeLog, TopEmitters
+from emberlake.sources.tables import STREAM_SCHEMAS, stream_table
+from emberlake.streaming.corrections import CorrectedFigures, DailyCorrectionCounts, KeyedChangeLog
 from emberlake.streaming.files import FilesToSilver
 from emberlake.streaming.monitors import QualityMonitor, YearlyTotals
+from emberlake.streaming.ranking import TopEmitters
 from tests.builders import table
 from tests.comparison import assert_matches_sql, assert_rows
 
@@ -73,6 +77,32 @@ def test_top_emitters(spark, feed, awkward_dir):
     assert_matches_sql(feed(make_job, "emission_corrections").result(), streams_sql.STREAM_TOP_EMITTERS, awkward_dir)
 
 
+def test_top_emitters_with_a_reserve_that_runs_out(spark, feed, awkward_dir):
+    def make_job(folder):
+        job = TopEmitters(folder, 2025, n=3, reserve=1)
+        job.begin_with(inputs.latest_silver(spark, awkward_dir))
+        return job
+
+    top_three = f"SELECT * FROM ({streams_sql.STREAM_TOP_EMITTERS}) WHERE rank <= 3"
+    assert_matches_sql(feed(make_job, "emission_corrections").result(), top_three, awkward_dir)
+
+
+def test_all_totals_are_read_only_once_the_reserve_is_used_up(spark, tmp_path):
+    job = TopEmitters(Folder(spark, tmp_path), 2025, n=2, reserve=1)
+    job.begin_with(table(spark, "iso_code string, year bigint, co2 double", [(str(n), 2020, n) for n in range(1, 6)]))
+
+    def correct(batch_id, kind, code, co2):
+        issued = datetime(2025, 5, 1)
+        row = (batch_id, issued, issued, kind, "Aland", 2020, code, None, co2)
+        with patch.object(job, "_all_totals", wraps=job._all_totals) as all_totals:
+            job.apply(job.prepare(table(spark, STREAM_SCHEMAS["emission_corrections"], [row])), batch_id)
+        return all_totals.called, [row.iso_code for row in job.result().orderBy("rank").collect()]
+
+    assert correct(0, "upsert", "5", 1.5) == (False, ["4", "3"])
+    assert correct(1, "delete", "4", None) == (True, ["3", "2"])
+    assert correct(2, "upsert", "1", 9.0) == (False, ["1", "3"])
+
+
 def test_daily_counts_and_late_corrections(feed, awkward_dir):
     job = feed(DailyCorrectionCounts, "emission_corrections")
     late = "SELECT DISTINCT correction_id FROM emission_corrections WHERE received_at > issued_at + INTERVAL 72 HOUR"
