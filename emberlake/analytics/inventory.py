@@ -5,7 +5,7 @@ A listing has one row per object: ``lake_id``, ``container``, ``object_path``, `
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlake.functions.paths import first_segment, label_date, snapshot_labels
@@ -64,6 +64,30 @@ def pending_work(objects: DataFrame) -> DataFrame:
 
     A table is finished when its ``_SUCCESS`` marker was written, and stale if that was before its input was ready.
     """
+    return _snapshot_states(objects).drop("total_bytes")
+
+
+def retention_plan(objects: DataFrame, keep_latest: int = 3) -> DataFrame:
+    """Which landed snapshots could be expired, and the ``total_bytes`` that each holds in all three layers.
+
+    Every snapshot is a full copy, so a lake grows with each run. The ``decision`` is 'pending' while a job still has
+    to read it. Of a lake's fully built snapshots, the 'latest' few and the last of each month, 'month_end', stay; the
+    others are marked 'expire'. Nothing is removed here.
+    """
+    is_built = F.col("next_job") == "none"
+    # At most one row per calendar day.
+    newest_first = Window.partitionBy("lake_id", is_built).orderBy(F.desc(SNAPSHOT))
+    month = F.trunc(SNAPSHOT, "month")
+    decision = (
+        F.when(~is_built, "pending")
+        .when(F.row_number().over(newest_first) <= keep_latest, "latest")
+        .when(F.lag(month).over(newest_first) == month, "expire")
+        .otherwise("month_end")
+    )
+    return _snapshot_states(objects).select("lake_id", SNAPSHOT, "total_bytes", decision.alias("decision"))
+
+
+def _snapshot_states(objects: DataFrame) -> DataFrame:
     parts = F.split("object_path", "/", 3)
     located = objects.where(F.col("object_path").rlike(f"^[^/]*/{SNAPSHOT}=[^/]*/")).withColumns(
         {
@@ -81,6 +105,7 @@ def pending_work(objects: DataFrame) -> DataFrame:
         F.max(time_of("bronze", (DATASET,), F.col("size_bytes") > 0)).alias("landed"),
         F.max(time_of("silver", (DATASET,), F.col("is_marker"))).alias("silver"),
         F.when(F.count(gold_finish) == len(GOLD_TABLES), F.min(gold_finish)).alias("gold"),
+        F.sum(F.when(F.col("name").isin(DATASET, *GOLD_TABLES), F.col("size_bytes"))).alias("total_bytes"),
     )
 
     def due(output: str, source: str) -> Column:
@@ -89,7 +114,7 @@ def pending_work(objects: DataFrame) -> DataFrame:
     silver_due, gold_due = due("silver", "landed"), due("gold", "silver")
     next_job = F.when(silver_due.isNotNull(), "silver").when(gold_due.isNotNull(), "gold").otherwise("none")
     return times.na.drop(subset=[SNAPSHOT, "landed"]).select(
-        "lake_id", SNAPSHOT, next_job.alias("next_job"), F.coalesce(silver_due, gold_due).alias("reason")
+        "lake_id", SNAPSHOT, next_job.alias("next_job"), F.coalesce(silver_due, gold_due).alias("reason"), "total_bytes"
     )
 
 

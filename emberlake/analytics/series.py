@@ -120,5 +120,37 @@ def carbon_intensity(snapshot: DataFrame, over_years: int = 10) -> DataFrame:
     return figures.select("iso_code", "year", ratio("co2", "gdp").alias("co2_per_gdp"), decoupled.alias("decoupled"))
 
 
+def decompose_change(snapshot: DataFrame) -> DataFrame:
+    """Split each total's change from the calendar year before into four effects that add up to it.
+
+    By the Kaya identity, emissions are population times output per person (affluence) times energy per output times
+    emissions per energy. Weighing the log change of each factor by the logarithmic mean of the two totals leaves no
+    residual (Ang, "The LMDI approach to decomposition analysis", 2005). Both years need all four figures above 0.
+    """
+    figures = (
+        snapshot.where(F.col("iso_code").isNotNull())
+        .groupBy("iso_code", "year")
+        .agg(
+            F.avg(measure("population")).alias("population"),
+            F.avg(measure("gdp")).alias("gdp"),
+            F.sum(measure("energy_use")).alias("energy"),
+            F.sum(measure("co2")).alias("co2"),
+        )
+        .where("population > 0 AND gdp > 0 AND energy > 0 AND co2 > 0")
+    )
+    paired = figures.withColumn("before", F.lag(F.struct(*figures.columns)).over(_by_year()))
+    people, output, energy, emitted = (F.col(name) / F.col("before")[name] for name in figures.columns[2:])
+    log_mean = F.col("before.co2") * F.coalesce(ratio(emitted - 1, F.log(emitted)), F.lit(1.0))
+    return paired.where(F.col("before.year") == F.col("year") - 1).select(
+        "iso_code",
+        "year",
+        (F.col("co2") - F.col("before.co2")).alias("change_co2"),
+        (log_mean * F.log(people)).alias("population_effect"),
+        (log_mean * F.log(ratio(output, people))).alias("affluence_effect"),
+        (log_mean * F.log(ratio(energy, output))).alias("energy_intensity_effect"),
+        (log_mean * F.log(ratio(emitted, energy))).alias("carbon_intensity_effect"),
+    )
+
+
 def _by_year() -> WindowSpec:
     return Window.partitionBy("iso_code").orderBy("year")

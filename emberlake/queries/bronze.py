@@ -76,3 +76,8 @@ def snapshot_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_pending_work(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job that each landed snapshot needs next."""
     return inventory.pending_work(read_table(spark, data_dir, "lake_objects"))
+
+
+def snapshot_retention_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshots that each lake could expire, and the storage that this would free."""
+    return inventory.retention_plan(read_table(spark, data_dir, "lake_objects"))

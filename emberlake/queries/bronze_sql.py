@@ -1,5 +1,6 @@
 """The results of the Bronze queries, in DuckDB SQL."""
 
+from emberlake.model import GOLD_TABLES
 from emberlake.queries.inputs_sql import CSV_RECORDS, CURRENT_FILES, PARSED_RECORDS, number, text
 
 BRONZE_INGEST = f"""
@@ -155,3 +156,23 @@ SELECT lake_id, snapshot_date,
             WHEN gold_at IS NULL THEN 'unfinished' WHEN gold_at < silver_at THEN 'stale' END AS reason
 FROM landed LEFT JOIN silver USING (lake_id, snapshot_date) LEFT JOIN gold USING (lake_id, snapshot_date)
 """
+
+SNAPSHOT_RETENTION_PLAN = f"""
+WITH landed AS ({LAKE_PENDING_WORK}),
+sizes AS (
+    SELECT lake_id, split_part(object_path, '/', 2) AS folder, CAST(sum(size_bytes) AS BIGINT) AS total_bytes
+    FROM lake_objects
+    WHERE object_path LIKE '%/%/%' AND split_part(object_path, '/', 1) IN {("emissions", *GOLD_TABLES)!r}
+    GROUP BY ALL
+)
+SELECT own.lake_id, own.snapshot_date, total_bytes,
+       CASE WHEN own.next_job <> 'none' THEN 'pending'
+            WHEN count(later.snapshot_date) < 3 THEN 'latest'
+            WHEN min(later.snapshot_date) > last_day(own.snapshot_date) THEN 'month_end'
+            ELSE 'expire' END AS decision
+FROM landed own
+JOIN sizes ON sizes.lake_id = own.lake_id AND folder = 'snapshot_date=' || own.snapshot_date
+LEFT JOIN landed later
+  ON later.lake_id = own.lake_id AND later.snapshot_date > own.snapshot_date AND later.next_job = 'none'
+GROUP BY own.lake_id, own.snapshot_date, total_bytes, own.next_job
+"""

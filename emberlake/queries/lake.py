@@ -27,6 +27,18 @@ class _PlannedStop(Exception):
     """Ends a job at the moment that a drill has chosen."""
 
 
+def medallion_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the downloads through all layers, and report how far each snapshot got, why, and what it stored."""
+    lake = Lake.fresh(spark)
+    outcomes = run_downloads(lake, inputs.downloads(spark, data_dir), CURRENT_YEAR)
+    verdicts = [(day, reached, failure and failure.rule) for day, reached, failure in outcomes]
+    report = spark.createDataFrame(verdicts, "snapshot_date date, reached string, failed_check string")
+    for name, layer, table in [("silver_rows", lake.silver, DATASET), ("fact_rows", lake.gold, FACT_EMISSIONS)]:
+        stored = layer.view().read(table, or_empty="snapshot_date date")
+        report = report.join(stored.groupBy(SNAPSHOT).agg(F.count("*").alias(name)), SNAPSHOT, "left")
+    return report.na.fill(0)
+
+
 def lake_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the downloads through Bronze, Silver and Gold, and name the top emitters of each snapshot that passed."""
     lake = Lake.fresh(spark)

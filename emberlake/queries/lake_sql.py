@@ -2,6 +2,28 @@
 
 from emberlake.queries.inputs_sql import GATE_FAILURES, LATEST_STAR, PARSED_RECORDS, RANKED, VERDICTS, star
 
+MEDALLION_PIPELINE = f"""
+WITH {PARSED_RECORDS},
+verdicts AS (
+    SELECT dataset, snapshot_date, count(*) FILTER (kept) AS kept_rows,
+           list_has_all(exports.names, ['iso_code', 'co2', 'population']) AS feeds_gold,
+           CASE WHEN list_unique(exports.names) < len(exports.names) THEN 'distinct_columns'
+                WHEN NOT list_has_all(exports.names, ['country', 'year']) THEN 'required_columns'
+                WHEN bool_or(too_long) THEN 'long_record' {GATE_FAILURES} END AS refusal
+    FROM exports LEFT JOIN parsed USING (dataset, snapshot_date)
+    WHERE dataset = 'emissions' GROUP BY dataset, snapshot_date, exports.names
+),
+cleaned AS (
+    SELECT parsed.* FROM parsed JOIN verdicts USING (dataset, snapshot_date) WHERE kept AND refusal IS NULL AND feeds_gold
+),
+{star("cleaned", "co2")}
+SELECT snapshot_date, CASE WHEN refusal IS NOT NULL THEN 'bronze' WHEN feeds_gold THEN 'gold' ELSE 'silver' END AS reached,
+       CASE WHEN reached = 'silver' THEN 'required_columns' ELSE refusal END AS failed_check,
+       CASE WHEN refusal IS NULL THEN kept_rows ELSE 0 END AS silver_rows,
+       (SELECT count(*) FROM fact WHERE fact.snapshot_date = verdicts.snapshot_date) AS fact_rows
+FROM verdicts
+"""
+
 LAKE_END_TO_END = f"""
 WITH {PARSED_RECORDS},
 passing AS (

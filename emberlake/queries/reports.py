@@ -40,6 +40,11 @@ def carbon_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.carbon_intensity(inputs.latest_silver(spark, data_dir))
 
 
+def emissions_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each country's yearly change is due to population, affluence, energy use and the fuel mix."""
+    return series.decompose_change(inputs.latest_silver(spark, data_dir))
+
+
 def top_emitters_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's top emitters by name, with their share and their rank a year earlier."""
     return rankings.top_emitters_report(inputs.latest_silver(spark, data_dir))

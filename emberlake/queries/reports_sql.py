@@ -56,6 +56,23 @@ SELECT f.iso_code, f.year, f.emitted / f.output AS co2_per_gdp, f.output > p.out
 FROM figures f LEFT JOIN figures p ON p.iso_code = f.iso_code AND p.year = f.year - 10
 """
 
+EMISSIONS_DECOMPOSITION = f"""
+WITH {LATEST},
+figures AS (
+    SELECT iso_code, year, avg(population) AS p, avg(gdp) AS g, sum(energy_use) AS e, sum(co2) AS c
+    FROM latest WHERE iso_code IS NOT NULL GROUP BY ALL HAVING p > 0 AND g > 0 AND e > 0 AND c > 0
+),
+factors AS (
+    SELECT now.iso_code, now.year, now.c - old.c AS change_co2,
+           now.p / old.p AS p, now.g / old.g AS g, now.e / old.e AS e, now.c / old.c AS c,
+           CASE WHEN now.c = old.c THEN old.c ELSE old.c * (now.c / old.c - 1) / ln(now.c / old.c) END AS weight
+    FROM figures now JOIN figures old ON old.iso_code = now.iso_code AND old.year = now.year - 1
+)
+SELECT iso_code, year, change_co2, weight * ln(p) AS population_effect, weight * ln(g / p) AS affluence_effect,
+       weight * ln(e / g) AS energy_intensity_effect, weight * ln(c / e) AS carbon_intensity_effect
+FROM factors
+"""
+
 TOP_EMITTERS_REPORT = f"""
 WITH {LATEST_STAR}
 SELECT r.year, r.country_sk, iso_code AS country_id, country, r.total_co2, r.rank,

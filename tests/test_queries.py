@@ -3,24 +3,21 @@
 from __future__ import annotations
 
 import importlib
-import inspect
 
 import pytest
 
-from emberlake.queries import audits, bronze, gold, history, lake, reports, silver, steps, streams
+from emberlake.queries import catalog, estimates
 from tests.comparison import assert_matches_sql
 
 
 def exact_queries() -> list:
     """Each query with the constant of the same name in the SQL module beside it."""
-    cases = []
-    for module in (bronze, silver, gold, lake, history, audits, reports, streams, steps):
-        statements = importlib.import_module(f"{module.__name__}_sql")
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            is_own = query.__module__ == module.__name__ and not name.startswith("_")
-            if is_own and query.__annotations__["return"] == "DataFrame":
-                cases.append(pytest.param(query, getattr(statements, name.upper()), id=name))
-    return cases
+    return [
+        pytest.param(query, getattr(importlib.import_module(f"{topic.__name__}_sql"), name.upper()), id=name)
+        for topic in catalog.TOPICS
+        if topic is not estimates
+        for name, query in catalog.queries_of(topic).items()
+    ]
 
 
 @pytest.mark.parametrize(("query", "sql"), exact_queries())
