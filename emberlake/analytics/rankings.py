@@ -9,7 +9,7 @@ from emberlake.analytics.series import yearly_totals
 from emberlake.functions.numeric import ratio
 from emberlake.operators.metrics import TOP_RANKS, entity_totals, rank_entities
 from emberlake.operators.ordering import top_n_per_group
-from emberlake.operators.star import build_dimension, build_fact, describe_members
+from emberlake.operators.star import build_dimension, describe_members, key_totals
 from emberlake.sources.scratch import stage
 
 
@@ -19,7 +19,8 @@ def top_emitters_report(snapshot: DataFrame, n: int = TOP_RANKS) -> DataFrame:
     leaders = stage(ranked.where(F.col("rank") <= n))
     member_year = ["year", "country_sk"]
     year_before = ranked.select((F.col("year") + 1).alias("year"), "country_sk", F.col("rank").alias("previous_rank"))
-    all_members = ranked.groupBy("year").agg(F.sum("total_co2").alias("all_co2"))
+    # One row per year.
+    all_members = F.broadcast(ranked.groupBy("year").agg(F.sum("total_co2").alias("all_co2")))
     report = (
         describe_members(leaders, dimension)
         .join(all_members, "year")
@@ -54,4 +55,4 @@ def top_spells(snapshot: DataFrame, n: int = TOP_RANKS) -> DataFrame:
 
 def _ranked_members(snapshot: DataFrame) -> tuple[DataFrame, DataFrame]:
     dimension = stage(build_dimension(snapshot))
-    return dimension, rank_entities(build_fact(entity_totals(snapshot), dimension))
+    return dimension, rank_entities(key_totals(entity_totals(snapshot), dimension))

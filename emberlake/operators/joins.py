@@ -1,4 +1,4 @@
-"""Joins between rows and figures about their groups."""
+"""Joins in which one key may hold a large share of the rows."""
 
 from __future__ import annotations
 
@@ -7,6 +7,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key counts as hot if it holds one row in this many, so there are never more hot keys than that.
+HOT_KEYS = 500
+
+_SALT = "_salt"
+
+
+def join_skewed(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An inner, left, semi or anti join of rows that have not been aggregated with a stored table.
+
+    The table is broadcast if its size is within ``spark.sql.autoBroadcastJoinThreshold``. Otherwise a sketch of the
+    key columns finds the hot keys, null among them. Their rows are salted over all tasks, and only the table's rows
+    for those keys are copied to meet them.
+    """
+    if _fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = F.when(key.isin(_frequent_values(rows, key)), tasks).otherwise(1)
+    # Unlike a random salt, this one is the same when a lost task is run again.
+    spread = rows.withColumn(_SALT, F.spark_partition_id() % ways)
+    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return spread.join(copied, [*keys, _SALT], how).drop(_SALT)
+
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on keys that compare as in ``groupBy``, where null equals null. The left side's keys are kept.
@@ -23,3 +46,14 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column
     """Add aggregates of each row's group, as a window would, but without sending a whole group to one task."""
     groups = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
     return join_groups(rows, groups, keys)
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def _frequent_values(rows: DataFrame, value: Column) -> list[int]:
+    sketch = F.call_function("approx_top_k", value, F.lit(HOT_KEYS), F.lit(20 * HOT_KEYS))
+    row_count, leaders = rows.agg(F.count("*"), sketch).first()
+    return [item for item, count in leaders if count * HOT_KEYS >= row_count]

@@ -2,7 +2,8 @@
 
 A plain window sends each group to one task, and one year may hold a third of a table. These operators instead cut
 the sorted rows into range slices, work inside each slice, and correct the outcome with what the slices before it
-contribute. Only that per-slice summary passes through a window over the whole group.
+contribute. Only that per-slice summary passes through a window over the whole group. Rows that adaptive execution
+found small enough for a single partition need no correcting, and skip those jobs.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ def add_surrogate_key(df: DataFrame, order_by: Order, name: str, per_snapshot: b
     scope = [SNAPSHOT] if per_snapshot else []
     ordered = _sliced(df, [*scope, *order_by]).sortWithinPartitions(*scope, *order_by)
     rows = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
+    if _in_one_task(rows):
+        number = F.row_number().over(Window.partitionBy(_SLICE, *scope).orderBy(name))
+        return rows.withColumn(name, number.cast("bigint")).drop(_SLICE)
     slices = rows.groupBy(_SLICE, *scope).agg(F.count("*").alias("size"), F.min(name).alias("first_id"))
     rows_before = F.coalesce(F.sum("size").over(_earlier_slices(scope)), F.lit(0))
     shifts = slices.select(_SLICE, *scope, (rows_before + 1 - F.col("first_id")).alias(_CARRY))
@@ -42,8 +46,10 @@ def add_dense_rank(
 
     ``spread_by`` does not affect ranks. It tells tied rows apart, so that a large tie is shared between tasks.
     """
-    greatest_first = F.desc(measure)
+    df, greatest_first = _settled(df), F.desc(measure)
     in_slice = F.dense_rank().over(Window.partitionBy(_SLICE, *within).orderBy(greatest_first)).cast("bigint")
+    if _in_one_task(df):
+        return _as_one_slice(df, name, in_slice)
     rows = materialize(_sliced(df, [*within, greatest_first, *spread_by]).withColumn(name, in_slice))
     slices = rows.groupBy(_SLICE, *within).agg(
         F.max(name).alias("ranks"), F.min_by(measure, name).alias("head"), F.max_by(measure, name).alias("tail")
@@ -68,6 +74,8 @@ def top_n_per_group(df: DataFrame, within: Sequence[str], measure: str, n: int,
     # Each task prunes its own rows before the shuffle, and ties stay spread over the tasks they came from.
     by_task = df.where(F.col(measure).isNotNull()).withColumn(_SLICE, F.spark_partition_id())
     candidates = materialize(leading(by_task, *within, _SLICE).drop(_SLICE, name))
+    if _in_one_task(candidates):
+        return leading(candidates, *within).withColumn(name, F.col(name).cast("bigint"))
     ranks = leading(candidates.select(*within, measure).distinct(), *within)
     return join_groups(candidates, ranks, [*within, measure]).withColumn(name, F.col(name).cast("bigint"))
 
@@ -92,12 +100,32 @@ def _add_running(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     so_far = Window.partitionBy(_SLICE, *within).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    df = _settled(df)
+    if _in_one_task(df):
+        return _as_one_slice(df, name, aggregate(value).over(so_far))
     rows = materialize(_sliced(df, [*within, *order_by]).withColumn(name, aggregate(value).over(so_far)))
     slices = rows.groupBy(_SLICE, *within).agg(aggregate(value).alias(value))
     carries = slices.withColumn(_CARRY, aggregate(value).over(_earlier_slices(within)))
     return _carry_in(rows, carries, within, name, combine)
 
 
+def _settled(df: DataFrame) -> DataFrame:
+    """Fix the values by which rows are sliced.
+
+    A sum that is recomputed after an executor is lost may differ in its last bit. Its row could then cross the bound
+    between a finished slice and an unfinished one, and be lost or doubled.
+    """
+    return materialize(df)
+
+
+def _in_one_task(materialized: DataFrame) -> bool:
+    return materialized.rdd.getNumPartitions() <= 1
+
+
+def _as_one_slice(df: DataFrame, name: str, in_slice: Column) -> DataFrame:
+    return df.withColumn(_SLICE, F.lit(0)).withColumn(name, in_slice).drop(_SLICE)
+
+
 def _sliced(df: DataFrame, order_by: Order) -> DataFrame:
     """Label rows with their range slice. Bounds are sampled, so the result must be materialized before reuse."""
     return df.repartitionByRange(*order_by).withColumn(_SLICE, F.spark_partition_id())

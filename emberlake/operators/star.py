@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from emberlake.functions.names import quoted
 from emberlake.functions.numeric import without_nan
 from emberlake.model import EMISSIONS, Star
+from emberlake.operators.joins import join_skewed
 from emberlake.operators.ordering import add_surrogate_key
 from emberlake.operators.quality import require_columns
 
@@ -28,21 +29,33 @@ def build_dimension(rows: DataFrame, star: Star = EMISSIONS) -> DataFrame:
 def lookup_key(rows: DataFrame, dimension: DataFrame, star: Star = EMISSIONS) -> DataFrame:
     """Replace the natural key by the surrogate key: one row per matching member, or one with null if there is none.
 
-    Pass a stored dimension where possible. Spark then broadcasts it if its files are small; a larger one is
-    shuffled, and adaptive execution splits the partitions of hot keys.
+    Pass a stored dimension where possible, so that its size is known and a small one is broadcast.
     """
-    keys = dimension.select(*star.scope, F.col(star.id_name).alias(star.natural_key), star.key_name)
-    return rows.join(keys, [*star.scope, star.natural_key], "left").drop(star.natural_key)
+    return join_skewed(rows, _keys(dimension, star), [*star.scope, star.natural_key], "left").drop(star.natural_key)
 
 
 def build_fact(rows: DataFrame, dimension: DataFrame, star: Star = EMISSIONS) -> DataFrame:
     """Every row with its surrogate key and period first, then all its measures, with null for NaN."""
     require_columns(rows, star.natural_key, star.period)
-    keyed = lookup_key(without_nan(rows.drop(*star.attributes, *star.optional_attributes)), dimension, star)
-    leading = [*star.scope, star.key_name, star.period]
-    return keyed.select(*leading, *(quoted(name) for name in keyed.columns if name not in leading))
+    measures = without_nan(rows.drop(*star.attributes, *star.optional_attributes))
+    return _keys_first(lookup_key(measures, dimension, star), star)
+
+
+def key_totals(totals: DataFrame, dimension: DataFrame, star: Star = EMISSIONS) -> DataFrame:
+    """:func:`build_fact` for rows that are already summed per natural key and period, among which no key is hot."""
+    keyed = totals.join(_keys(dimension, star), [*star.scope, star.natural_key], "left")
+    return _keys_first(keyed.drop(star.natural_key), star)
 
 
 def describe_members(rows: DataFrame, dimension: DataFrame, star: Star = EMISSIONS) -> DataFrame:
     """Add the natural key and attributes of each row's member. Rows without a surrogate key are left out."""
     return rows.join(dimension, [*star.scope, star.key_name])
+
+
+def _keys(dimension: DataFrame, star: Star) -> DataFrame:
+    return dimension.select(*star.scope, F.col(star.id_name).alias(star.natural_key), star.key_name)
+
+
+def _keys_first(keyed: DataFrame, star: Star) -> DataFrame:
+    leading = [*star.scope, star.key_name, star.period]
+    return keyed.select(*leading, *(quoted(name) for name in keyed.columns if name not in leading))

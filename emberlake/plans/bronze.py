@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.model import DATASET, SNAPSHOT
+from emberlake.operators.joins import join_skewed
 from emberlake.sources.dates import DateLike, as_date
 from emberlake.sources.lake import Lake
 from emberlake.sources.scratch import stage
@@ -75,8 +76,8 @@ def current_files(downloads: DataFrame) -> DataFrame:
     successful = successful_downloads(downloads)
     attempts = successful.groupBy(*FILE_KEY).agg(F.max(download_order()).alias("last"), F.count("*").alias("count"))
     repeated = stage(attempts.where(F.col("count") > 1).select(*FILE_KEY, F.col("last.file_id").alias("last_id")))
-    superseded = [*(successful[name] == repeated[name] for name in FILE_KEY), F.col("file_id") != F.col("last_id")]
-    return successful.join(repeated, superseded, "left_anti")
+    marked = join_skewed(successful, repeated, FILE_KEY, "left")
+    return marked.where(F.coalesce("last_id", "file_id") == F.col("file_id")).select(*successful.columns)
 
 
 def _land_snapshot(lake: Lake, files: DataFrame, dataset: str, snapshot_date: DateLike | None) -> DataFrame:

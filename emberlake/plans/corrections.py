@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.numeric import measure, without_nan
 from emberlake.model import DATASET, FIRST_YEAR, SNAPSHOT, last_valid_year
+from emberlake.operators.joins import join_skewed
 from emberlake.operators.quality import enforce
 from emberlake.plans import gate
 from emberlake.sources.dates import DateLike, as_date
@@ -44,7 +45,7 @@ def apply_corrections(rows: DataFrame, winners: DataFrame) -> DataFrame:
     The result has the columns of ``rows``; those that the winners lack are null in the added rows.
     """
     added = winners.where(is_upsert()).select(*(name for name in winners.columns if name in rows.columns))
-    untouched = rows.join(winners.select(*KEY), KEY, "left_anti")
+    untouched = join_skewed(rows, winners.select(*KEY), KEY, "left_anti")
     return untouched.unionByName(added, allowMissingColumns=True).to(rows.schema.toNullable())
 
 

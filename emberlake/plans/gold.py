@@ -22,7 +22,7 @@ from emberlake.model import (
 from emberlake.model import EMISSIONS_BY_SNAPSHOT as STAR
 from emberlake.operators import metrics
 from emberlake.operators.quality import require_columns
-from emberlake.operators.star import build_dimension, build_fact
+from emberlake.operators.star import build_dimension, build_fact, key_totals
 from emberlake.session import side_by_side
 from emberlake.sources.dates import DateLike, NoSnapshotError, as_date, snapshot_of, table_dates
 from emberlake.sources.lake import Lake
@@ -111,13 +111,13 @@ def _publish(
 def _builders(silver: DataFrame, dimension: DataFrame, tables: Sequence[str]) -> dict[str, Callable[[], DataFrame]]:
     """How to build each table. The aggregates share one pass over Silver, which sums before it looks up keys."""
     from_totals = [table for table in tables if NEEDED_MEASURES[table]]
-    totals = build_fact(metrics.entity_totals(silver, STAR), dimension, STAR) if from_totals else None
+    totals = key_totals(metrics.entity_totals(silver, STAR), dimension, STAR) if from_totals else None
     if len(from_totals) > 1:
         totals = stage(totals)
     coded = silver.where(F.col("iso_code").isNotNull())
     return {
         FACT_EMISSIONS: lambda: build_fact(silver, dimension, STAR),
-        MEASURES_LONG: lambda: build_fact(metrics.measures_long(coded, STAR, COUNTRY_WIDE_MEASURES), dimension, STAR),
+        MEASURES_LONG: lambda: key_totals(metrics.measures_long(coded, STAR, COUNTRY_WIDE_MEASURES), dimension, STAR),
         GLOBAL_BY_YEAR: lambda: metrics.period_summary(totals, STAR).orderBy(SNAPSHOT, "year"),
         TOP_EMITTERS: lambda: metrics.top_entities(totals, STAR).orderBy(SNAPSHOT, "year", "rank", "country_sk"),
         PER_CAPITA: lambda: metrics.per_capita(totals, STAR).orderBy(SNAPSHOT, "year", "country_sk"),

@@ -11,7 +11,7 @@ from emberlake.analytics.rollups import totals_between_years
 from emberlake.functions.numeric import total
 from emberlake.model import DIM_COUNTRY, FACT_EMISSIONS, GLOBAL_BY_YEAR, PER_CAPITA, SNAPSHOT, TOP_EMITTERS, Star
 from emberlake.operators.metrics import entity_totals, top_entities
-from emberlake.operators.star import build_dimension, build_fact, describe_members
+from emberlake.operators.star import build_dimension, describe_members, key_totals
 from emberlake.plans.gold import MEASURES_LONG, RANKING, backfill_gold, run_gold
 from emberlake.queries import inputs
 from emberlake.sources.dates import latest_date
@@ -124,7 +124,7 @@ def star_on_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("c_custkey").alias("o_custkey"), F.col("c_name").alias("customer_name")
     )
     dimension = stage(build_dimension(orders.select("o_custkey").distinct().join(names, "o_custkey", "left"), ORDERS))
-    leaders = top_entities(build_fact(entity_totals(orders, ORDERS), dimension, ORDERS), ORDERS)
+    leaders = top_entities(key_totals(entity_totals(orders, ORDERS), dimension, ORDERS), ORDERS)
     named = describe_members(leaders, dimension, ORDERS)
     return named.select("year", "customer_sk", "customer_id", "customer_name", "total_price", "rank")
 

@@ -13,15 +13,20 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# The JVM only interprets methods above this size. Wide tables generate such methods unless Spark is told the limit.
-WIDE_TABLES = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+# Jobs apply these while they publish tables, in any session whose owner has not chosen otherwise.
+JOB_SETTINGS = {
+    # The JVM only interprets larger methods, and wide tables generate them unless Spark is told the limit.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Split a hot join key even where that costs one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 RECOMMENDED_SETTINGS = {
-    **WIDE_TABLES,
+    **JOB_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where that costs one more shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2000 shuffle partitions Spark otherwise keeps only average block sizes, which hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression makes plans over wide tables slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -27,7 +27,7 @@ from pyspark.sql.types import NumericType, StructType
 
 from emberlake.functions.names import column
 from emberlake.model import SNAPSHOT
-from emberlake.session import WIDE_TABLES, default_settings, side_by_side
+from emberlake.session import JOB_SETTINGS, default_settings, side_by_side
 from emberlake.sources import parquet
 from emberlake.sources.dates import DateLike, NoSnapshotError, as_date, choose_date, folder_dates
 from emberlake.sources.folder import CommitLog, Folder, path_segment
@@ -155,7 +155,7 @@ class SnapshotStore:
         ``sources`` records, for each date, the release from which the tables are built.
         """
         release = Release(self.root, sorted({as_date(day) for day in dates}), sources or {})
-        with default_settings(self.root.spark, WIDE_TABLES):
+        with default_settings(self.root.spark, JOB_SETTINGS):
             yield release
         release.publish()
 

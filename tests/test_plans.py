@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from emberlake import backfill_gold
 from emberlake.analytics.rollups import totals_between_years
 from emberlake.model import FACT_EMISSIONS
-from emberlake.operators.joins import with_group_values
+from emberlake.operators.joins import join_skewed, with_group_values
 from emberlake.operators.star import build_dimension, build_fact
 from emberlake.plans.corrections import apply_corrections
 from emberlake.plans.silver import to_silver
@@ -19,6 +19,7 @@ from emberlake.session import default_settings
 from emberlake.sources import csv_table
 from emberlake.sources.scratch import CHECKPOINT_SETTING, scratch_folder, stage
 from tests.builders import JANUARY, final_plan, local, put_in_bronze, table
+from tests.comparison import assert_rows
 
 
 @pytest.fixture
@@ -32,6 +33,18 @@ def hot_rows(spark):
     )
 
 
+@pytest.fixture
+def unaided(spark):
+    """Without the splitting of hot keys by adaptive execution."""
+    with default_settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        yield
+
+
+def assert_spread_over_tasks(rows, row_count):
+    sizes = rows.select(F.spark_partition_id().alias("task")).toPandas().value_counts()
+    assert sizes.sum() == row_count and sizes.max() < 0.4 * row_count
+
+
 def test_a_year_range_reads_only_its_folders_and_columns(spark, lake, awkward_dir):
     backfill_gold(lake, inputs.silver(spark, awkward_dir), tables=[FACT_EMISSIONS])
     plan = final_plan(totals_between_years(lake.gold.view(), 2000, 2020))
@@ -60,10 +73,13 @@ def test_a_small_dimension_is_broadcast(hot_rows):
     assert "BroadcastHashJoin" in plan and "ShuffleQueryStage" not in plan
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_a_hot_code_is_split_when_the_dimension_is_too_large_to_broadcast(hot_rows):
-    plan = final_plan(build_fact(hot_rows, stage(build_dimension(hot_rows))))
-    assert "skew=true" in plan and "Broadcast" not in plan
+@pytest.mark.usefixtures("as_if_large", "unaided")
+@pytest.mark.parametrize("hot_code", ["HOT", None])
+def test_a_hot_code_is_split_when_the_dimension_is_too_large_to_broadcast(hot_rows, hot_code):
+    rows = hot_rows.replace("HOT", hot_code, subset=["iso_code"])
+    fact = build_fact(rows, stage(build_dimension(rows)))
+    assert "Broadcast" not in final_plan(fact)
+    assert_spread_over_tasks(fact, 90_000)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -71,10 +87,20 @@ def test_a_hot_group_is_split_when_it_gets_its_own_aggregates(hot_rows):
     assert "skew=true" in final_plan(with_group_values(stage(hot_rows), ["iso_code"], least=F.min("co2")))
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.usefixtures("as_if_large", "unaided")
 def test_a_hot_country_year_is_split_when_it_is_corrected(hot_rows):
     winners = stage(hot_rows.select("iso_code", "year", F.lit("delete").alias("change_kind")).distinct())
-    assert "skew=true" in final_plan(apply_corrections(hot_rows, winners))
+    assert apply_corrections(hot_rows, winners).isEmpty()
+    assert_spread_over_tasks(apply_corrections(hot_rows, winners.where(F.col("iso_code") != "HOT")), 60_000)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, hot_rows, how):
+    rows, keys = hot_rows.replace("3", None, subset=["iso_code"]), ["iso_code", "year"]
+    labels = [("HOT", 2020, "a"), ("HOT", 2020, "b"), ("6", 2006, "c"), (None, 2003, "d"), ("NONE", 2020, "e")]
+    labelled = stage(table(spark, "iso_code string, year int, label string", labels))
+    assert_rows(join_skewed(rows, labelled, keys, how), list(map(tuple, rows.join(labelled, keys, how).collect())))
 
 
 @pytest.mark.usefixtures("as_if_large")
