@@ -16,6 +16,9 @@ from emberlake.sources.folder import CommitLog, Folder
 # The values of the partition columns, as text.
 Partition = tuple[str, ...]
 
+# The last append of each run of this many batches takes in the rows of the others.
+_MERGED_RUNS = (256, 16, 1)
+
 
 class BatchTable:
     """Each batch writes fresh folders and then commits the list of folders that make up the table.
@@ -33,7 +36,7 @@ class BatchTable:
     def read(self, before: int | None = None, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows as they are now or were ``before`` a batch, of the whole table or of some partitions."""
         folders = [name for name in self._folders(before) if partitions is None or _partition(name) in partitions]
-        return parquet.read_folders(self.folder.spark, self.folder, folders, self.schema)
+        return self._read_folders(folders)
 
     def exists(self) -> bool:
         """Whether any batch has been committed."""
@@ -44,14 +47,18 @@ class BatchTable:
         return {tuple(map(str, row)) for row in rows.select(*self._partition_by).distinct().collect()}
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
-        """Add rows, leaving all stored files as they are."""
-        self.replace(batch_id, rows, partitions=())
+        """Add rows. Recent appends are merged now and then, so that a long-lived stream leaves few small files."""
+        run = next(length for length in _MERGED_RUNS if (batch_id + 1) % length == 0)
+        earlier = self._folders(batch_id)
+        recent = [name for name in earlier if _batch_id(name) > batch_id - run]
+        if recent:
+            rows = self._read_folders(recent).union(rows.select(*self.schema.names))
+        self._commit(batch_id, [name for name in earlier if name not in recent], rows)
 
     def replace(self, batch_id: int, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
         """Add rows in place of the content of some partitions, or by default of the whole table."""
         earlier = [] if partitions is None else self._folders(batch_id)
-        kept = [name for name in earlier if _partition(name) not in partitions]
-        self._log.add({"batch": batch_id, "folders": kept + self._write(batch_id, rows)})
+        self._commit(batch_id, [name for name in earlier if _partition(name) not in partitions], rows)
 
     def unreferenced(self) -> list[str]:
         """Batch folders of which the table no longer uses any part; a retention policy may expire the older ones."""
@@ -59,6 +66,12 @@ class BatchTable:
         current = {name.partition("/")[0] for name in self._folders(before=None)}
         return [f"{self.folder}/{name}" for name in written if name not in current]
 
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        return parquet.read_folders(self.folder.spark, self.folder, folders, self.schema)
+
+    def _commit(self, batch_id: int, kept: list[str], rows: DataFrame) -> None:
+        self._log.add({"batch": batch_id, "folders": kept + self._write(batch_id, rows)})
+
     def _write(self, batch_id: int, rows: DataFrame) -> list[str]:
         name = f"batch={batch_id}_{uuid.uuid4().hex[:8]}"
         rows = rows.select(*self.schema.names).to(self.schema)
@@ -75,5 +88,9 @@ class BatchTable:
         return next((note["folders"] for note in notes), [])
 
 
+def _batch_id(folder: str) -> int:
+    return int(folder.removeprefix("batch=").partition("_")[0])
+
+
 def _partition(folder: str) -> Partition:
     return tuple(unquote(segment.partition("=")[2]) for segment in folder.split("/")[1:])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -30,7 +30,12 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The paths inside this folder that match the pattern, relative to it and sorted."""
-        return sorted(status.getPath().toString()[len(self.uri) + 1 :] for status in self._matches(pattern))
+        return sorted(self.glob_backwards(pattern))
+
+    def glob_backwards(self, pattern: str) -> Iterator[str]:
+        """The same paths from the last to the first. Each is fetched from the JVM only when it is asked for."""
+        for status in reversed(self._matches(pattern)):
+            yield status.getPath().toString()[len(self.uri) + 1 :]
 
     def hidden_files(self, pattern: str) -> DataFrame:
         """The ``path``, ``length`` and ``modificationTime`` of a few files that Spark's own listing passes over.
@@ -72,8 +77,9 @@ class Folder:
         if not self._files.rename(draft, self._child(name)):
             raise OSError(f"Could not create {self.uri}/{name}")
 
-    def _matches(self, pattern: str) -> list[Any]:
-        return list(self._files.globStatus(self._hadoop_path(f"{literal(self.uri)}/{pattern}")) or [])
+    def _matches(self, pattern: str) -> Sequence[Any]:
+        """Hadoop's file statuses, which it sorts by path."""
+        return self._files.globStatus(self._hadoop_path(f"{literal(self.uri)}/{pattern}")) or []
 
     def _child(self, name: str) -> Any:
         return self._hadoop_path(f"{self.uri}/{name}")
@@ -90,13 +96,13 @@ class CommitLog:
 
     def newest_first(self) -> Iterator[dict[str, Any]]:
         """The notes from the latest back; each is read only when it is asked for."""
-        for name in reversed(self._folder.glob("*.json")):
+        for name in self._folder.glob_backwards("*.json"):
             yield json.loads(self._folder.read_text(name))
 
     def add(self, note: dict[str, Any]) -> None:
         """Add a note after all present ones. Two writers that race both succeed, in an arbitrary order."""
-        names = self._folder.glob("*.json")
-        sequence = int(names[-1].partition("-")[0]) + 1 if names else 1
+        latest = next(self._folder.glob_backwards("*.json"), "0")
+        sequence = int(latest.partition("-")[0]) + 1
         self._folder.add_text(f"{sequence:010d}-{uuid.uuid4().hex}.json", json.dumps(note))
 
 

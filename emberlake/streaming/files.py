@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.functions.cells import text
-from emberlake.model import REQUIRED_COLUMNS, SNAPSHOT
+from emberlake.model import DATASET, REQUIRED_COLUMNS, SNAPSHOT
 from emberlake.operators.quality import first_failure, no_row
 from emberlake.plans import gate
 from emberlake.plans.bronze import FILE_KEY, download_order, successful_downloads
@@ -72,6 +72,10 @@ class FilesToSilver(StreamJob):
         files = self.files.read().join(stored, "file_id", "left")
         return files.select(*FILE_KEY, "file_id", "outcome", F.coalesce("count", F.lit(0)).alias("rows_written"))
 
+    def snapshots(self, dataset: str = DATASET) -> DataFrame:
+        """The typed columns of one dataset's rows, as the ``silver`` that the Gold jobs and the reports take."""
+        return self.rows.read().where(F.col("dataset") == dataset).select(SNAPSHOT, *TYPED_COLUMNS)
+
     def _judge(self, downloads: DataFrame) -> DataFrame:
         lacks_columns = F.size(F.array_except(F.lit(list(REQUIRED_COLUMNS)), "names")) > 0
         repeats_names = F.size(F.array_distinct("names")) < F.size("names")

@@ -9,6 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from emberlake import backfill_gold
+from emberlake.model import GLOBAL_BY_YEAR
 from emberlake.queries import gold, inputs, streams_sql
 from emberlake.queries.inputs_sql import PARSED_RECORDS
 from emberlake.sources.batch_table import BatchTable
@@ -116,7 +118,7 @@ def test_keyed_change_log(spark, feed, awkward_dir):
     assert_matches_sql(job.result(), streams_sql.STREAM_FACT_LOOKUP, awkward_dir)
 
 
-def test_silver_holds_only_the_rows_of_published_current_files(feed, awkward_dir):
+def test_silver_holds_only_the_rows_of_published_current_files(feed, lake, awkward_dir):
     job = feed(lambda folder: FilesToSilver(folder, 2025), "source_files")
     stored = job.rows.read().select("dataset", "file_id", "country", "year", "co2", "other_cells.note")
     expected = f"""
@@ -127,6 +129,10 @@ def test_silver_holds_only_the_rows_of_published_current_files(feed, awkward_dir
     assert_matches_sql(job.result(), streams_sql.STREAM_FILES_TO_SILVER, awkward_dir)
     assert_matches_sql(stored, expected, awkward_dir)
 
+    backfill_gold(lake, job.snapshots())
+    years = f"SELECT DISTINCT year FROM ({expected}) WHERE dataset = 'emissions'"
+    assert_matches_sql(lake.gold.history(GLOBAL_BY_YEAR).select("year").distinct(), years, awkward_dir)
+
 
 def test_a_repeated_batch_takes_the_place_of_its_first_attempt(spark, tmp_path):
     schema = "name string, amount int"
@@ -140,3 +146,11 @@ def test_a_repeated_batch_takes_the_place_of_its_first_attempt(spark, tmp_path):
     assert_rows(stored.read(), [("a=1%", 4), ("b", 2), ("b", 3)])
     assert_rows(stored.read(before=1), [("a=1%", 1), ("b", 2)])
     assert len(stored.unreferenced()) == 1
+
+
+def test_small_appends_are_merged_without_losing_or_doubling_rows(spark, tmp_path):
+    log = BatchTable(Folder(spark, tmp_path), "number int")
+    for batch_id in [*range(16), 15, 16]:
+        log.append(batch_id, table(spark, "number int", [(batch_id,)]))
+    assert_rows(log.read(), [(number,) for number in range(17)])
+    assert len({path.rpartition("/")[0] for path in log.read().inputFiles()}) == 2
