@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberlake.sources.sizes import fits_broadcast
+
 # A key counts as hot if it holds one row in this many, so there are never more hot keys than that.
 HOT_KEYS = 500
 
@@ -20,7 +22,7 @@ def join_skewed(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     key columns finds the hot keys, null among them. Their rows are salted over all tasks, and only the table's rows
     for those keys are copied to meet them.
     """
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -48,11 +50,6 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column
     return join_groups(rows, groups, keys)
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def _frequent_values(rows: DataFrame, value: Column) -> list[int]:
     sketch = F.call_function("approx_top_k", value, F.lit(HOT_KEYS), F.lit(20 * HOT_KEYS))
     row_count, leaders = rows.agg(F.count("*"), sketch).first()

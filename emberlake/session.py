@@ -57,6 +57,7 @@ def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
 ) -> list[Result]:
     """Submit independent Spark jobs together, so that the tail of one does not leave the cluster idle."""
-    with ThreadPoolExecutor(at_once) as pool:
+    # Held for all of them, or the first job to end would take the settings away from the others.
+    with default_settings(spark, JOB_SETTINGS), ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]

@@ -9,7 +9,6 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from emberlake.session import default_settings
 from emberlake.sources import parquet
 from emberlake.sources.folder import CommitLog, Folder
 
@@ -76,11 +75,8 @@ class BatchTable:
         name = f"batch={batch_id}_{uuid.uuid4().hex[:8]}"
         rows = rows.select(*self.schema.names).to(self.schema)
         if self._partition_by:
-            with default_settings(rows.sparkSession, parquet.MANY_FOLDERS):
-                writer = parquet.clustered(rows, self._partition_by).write.partitionBy(*self._partition_by)
-                writer.parquet(f"{self.folder}/{name}")
-        else:
-            rows.write.parquet(f"{self.folder}/{name}")
+            rows = parquet.clustered(rows, self._partition_by)
+        rows.write.partitionBy(*self._partition_by).parquet(f"{self.folder}/{name}")
         return self.folder.glob("/".join([name, *(f"{column}=*" for column in self._partition_by)]))
 
     def _folders(self, before: int | None) -> list[str]:

@@ -10,13 +10,14 @@ from pyspark.sql.types import StructType
 from emberlake.functions.names import quoted
 from emberlake.session import default_settings
 from emberlake.sources.folder import Folder, literal
-
-# Opening a file costs more than filling a small one, so even few bytes are worth spreading over all cores.
-MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
+from emberlake.sources.sizes import inputs_fit_one_task
 
 
 def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Bring the rows of each partition together; adaptive execution splits large ones and merges small ones."""
+    if inputs_fit_one_task(rows):
+        # Merged into one task, they would wait on each other: opening a file costs more than filling a small one.
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
     return rows.hint("rebalance", *columns)
 
 

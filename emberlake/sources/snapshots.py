@@ -111,10 +111,8 @@ class Release(View):
         folder = self._root / path_segment(table)
         wanted = rows.where(F.col(SNAPSHOT).isin(list(self._dates)))
         if partition_by:
-            with default_settings(rows.sparkSession, parquet.MANY_FOLDERS):
-                self._save(parquet.clustered(wanted, [SNAPSHOT, *partition_by]), folder, partition_by)
-        else:
-            self._save(wanted, folder, partition_by)
+            wanted = parquet.clustered(wanted, [SNAPSHOT, *partition_by])
+        self._save(wanted, folder, partition_by)
         for day in self._dates:
             (folder / _release_folder(day, self.id)).make()
             self._snapshots[table, day] = _Stored(self.id, rows.schema.toNullable(), self._sources.get(day))

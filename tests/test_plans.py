@@ -109,6 +109,12 @@ def test_a_hot_year_is_written_by_several_tasks(lake, hot_rows):
     assert len(list(local(lake.silver.view().location("emissions", JANUARY)).glob("year=2020/*.parquet"))) > 4
 
 
+def test_a_small_table_gets_one_file_per_year_from_several_tasks(lake, hot_rows):
+    lake.silver.write("emissions", stage(hot_rows), JANUARY, partition_by=["year"])
+    files = list(local(lake.silver.view().location("emissions", JANUARY)).glob("year=*/*.parquet"))
+    assert len(files) == 21 and len({path.name for path in files}) > 1
+
+
 def test_scratch_space_lies_in_the_configured_checkpoint_folder(spark):
     assert local(scratch_folder(spark, "test")).parent == local(spark.conf.get(CHECKPOINT_SETTING))
 
