@@ -86,20 +86,29 @@ class BronzeStore:
 
 
 def _split_between_records(files: DataFrame, total_bytes: int, piece_bytes: int) -> DataFrame:
-    """Cut CSV files into pieces. A byte lies inside a quoted cell if an odd number of quotes comes before it."""
+    """Cut CSV files into pieces, never inside a quoted cell. All byte ranges are scanned for quotes side by side."""
     tasks = max(files.sparkSession.sparkContext.defaultParallelism, total_bytes // (PIECE_BYTES * _PIECES_PER_TASK))
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(piece_bytes)))
     spans = files.withColumn("start", starts).select(
         "path", "start", F.least(F.col("start") + piece_bytes, "length").alias("end")
     )
-    counted = spans.repartition(tasks).mapInArrow(
-        raw_bytes.count_quotes, "path string, start bigint, end bigint, quotes bigint"
+    scanned = spans.repartition(tasks).mapInArrow(
+        raw_bytes.scan_quotes, "path string, start bigint, end bigint, from_outside boolean, from_inside boolean"
     )
-    quotes_so_far = F.sum("quotes").over(Window.partitionBy("path").orderBy("start"))
-    placed = counted.withColumns(
-        {"starts_quoted": (quotes_so_far - F.col("quotes")) % 2 == 1, "ends_quoted": quotes_so_far % 2 == 1}
-    )
-    return materialize(placed.repartition(tasks)).mapInArrow(raw_bytes.read_whole_records, "path string, content binary")
+    placed = materialize(_with_quote_states(scanned).repartition(tasks))
+    return placed.mapInArrow(raw_bytes.read_whole_records, "path string, content binary")
+
+
+def _with_quote_states(spans: DataFrame) -> DataFrame:
+    """Chain the ranges of each file, to tell whether each ``starts_quoted`` and ``ends_quoted``.
+
+    A range that ends the same from outside and from inside settles the state. Those after it keep or flip it.
+    """
+    in_file = Window.partitionBy("path").orderBy("start", "end")
+    settled = spans.withColumn("settled", F.count_if(F.col("from_outside") == F.col("from_inside")).over(in_file))
+    flips = F.count_if("from_outside").over(Window.partitionBy("path", "settled").orderBy("start", "end"))
+    ended = settled.withColumn("ends_quoted", flips % 2 == 1)
+    return ended.withColumn("starts_quoted", F.lag("ends_quoted", default=False).over(in_file))
 
 
 def _segment(name: str) -> Column:

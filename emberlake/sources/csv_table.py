@@ -19,7 +19,7 @@ def read_csv(files: DataFrame, types: Mapping[str, str] | None = None) -> DataFr
     """The records of the files under normalized names, with null for missing tokens and absent cells.
 
     Columns without an entry in ``types`` get the type inferred from all their cells. Fails if a record has more
-    cells than the header, or if the headers differ.
+    cells than the header, if the headers differ, or if a file is not UTF-8.
     """
     table = raw_cells(files)
     declared = {name: kind for name, kind in (types or {}).items() if name in table.columns}
@@ -34,16 +34,17 @@ def raw_cells(files: DataFrame) -> DataFrame:
     any_file = headed.select("header").first()
     if any_file is None:
         raise QualityError("empty", "there is no file to read")
-    compared = headed.withColumn("other_header", F.col("header") != F.lit(any_file.header))
-    fit = F.struct("other_header", (csv_text.surplus_cells() > 0).alias("too_long"))
+    faults = {"other_header": F.col("header") != F.lit(any_file.header), "other_encoding": ~F.is_valid_utf8("body")}
+    fit = F.struct(*faults, (csv_text.surplus_cells() > 0).alias("too_long"))
     columns = [f"get(cells, {index})" for index in range(len(any_file.header))]
-    table = csv_text.records(compared).withColumn(FIT, fit).selectExpr(*columns, FIT)
+    table = csv_text.records(headed.withColumns(faults)).withColumn(FIT, fit).selectExpr(*columns, FIT)
     return normalize_columns(table.toDF(*any_file.header, FIT))
 
 
 def fit_rules() -> list[Rule]:
-    """The checks that no cell of :func:`raw_cells` is lost or lands in the wrong column."""
+    """The checks that no cell of :func:`raw_cells` is lost, is garbled or lands in the wrong column."""
     return [
+        no_row("encoding", F.col(FIT)["other_encoding"], "a file is not valid UTF-8"),
         no_row("mixed_headers", F.col(FIT)["other_header"], "the files do not all have the same header"),
         no_row("long_record", F.col(FIT)["too_long"], "a record has more cells than the header"),
     ]

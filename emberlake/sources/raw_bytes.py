@@ -7,9 +7,11 @@ line breaks. Each function here handles one partition of a ``mapInArrow`` call a
 from __future__ import annotations
 
 import hashlib
+import io
 import re
 import sys
 import uuid
+from codecs import BOM_UTF8
 from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 from urllib.request import urlopen
@@ -28,8 +30,7 @@ ORIGINS = ("content", "source", "url")
 
 _DOWNLOAD_TIMEOUT_SECONDS = 60
 _BLOCK_BYTES = 1 << 20
-# The end of a record is seldom far away, so the search for it reads less at a time.
-_SEARCH_BYTES = 1 << 16
+_BUFFER_BYTES = 1 << 16
 
 
 def store_files(batches: Batches, lake_root: str, origin: str) -> Batches:
@@ -58,28 +59,33 @@ def store_files(batches: Batches, lake_root: str, origin: str) -> Batches:
         yield described.append_column("sha256", pa.array(digests, pa.string()))
 
 
-def count_quotes(batches: Batches) -> Batches:
-    """Add to each byte range (``path``, ``start``, ``end``) the number of ``quotes`` in it."""
-    for batch in batches:
-        counts = [
-            sum(block.count(b'"') for block in _blocks(*_locate(span["path"]), span["start"], span["end"]))
-            for span in batch.to_pylist()
-        ]
-        yield batch.append_column("quotes", pa.array(counts, pa.int64()))
+def scan_quotes(batches: Batches) -> Batches:
+    """Move both ends of each byte range (``path``, ``start``, ``end``) forward to the start of a line.
+
+    Whether a range begins inside a quoted cell is not known yet, so both cases are followed: ``from_outside`` and
+    ``from_inside`` tell whether it would then end inside one.
+    """
+    for span in _rows(batches):
+        with _open(span["path"]) as stream:
+            start, end = _line_start(stream, span["start"]), _line_start(stream, span["end"])
+            lines = _read(stream, start, end)
+        outside, inside = _ends_quoted(lines if start else lines.removeprefix(BOM_UTF8))
+        scanned = {**span, "start": start, "end": end, "from_outside": outside, "from_inside": inside}
+        yield pa.RecordBatch.from_pylist([scanned])
 
 
 def read_whole_records(batches: Batches) -> Batches:
-    """Turn each byte range of a CSV file into a small CSV file of its own, as ``path`` and ``content``.
+    """Turn each range of lines of a CSV file into a small CSV file of its own, as ``path`` and ``content``.
 
     Both ends move forward to the next record boundary; ``starts_quoted`` and ``ends_quoted`` tell whether they lie
     inside a quoted cell. Every piece starts with the file's header.
     """
-    for span in (span for batch in batches for span in batch.to_pylist()):
-        files, path = _locate(span["path"])
-        header = _header(files, path)
-        start = _record_end(files, path, span["start"], span["starts_quoted"])
-        end = _record_end(files, path, span["end"], span["ends_quoted"])
-        content = header + b"".join(_blocks(files, path, max(start, len(header)), end))
+    for span in _rows(batches):
+        with _open(span["path"]) as stream:
+            header = _header(stream)
+            start = _record_start(stream, span["start"], span["starts_quoted"])
+            end = _record_start(stream, span["end"], span["ends_quoted"])
+            content = header + _read(stream, max(start, len(header)), end)
         yield pa.record_batch({"path": [span["path"]], "content": [content]})
 
 
@@ -100,27 +106,53 @@ def _download(url: str) -> Iterator[bytes]:
         raise OSError(f"The download of {url} ended {outstanding} bytes early")
 
 
-def _header(files: fs.FileSystem, path: str) -> bytes:
+def _ends_quoted(lines: bytes) -> tuple[bool, bool]:
+    """Whether whole lines end inside a quoted cell: if they begin outside one, and if they begin inside one.
+
+    An even run of quotes changes nothing. An odd run opens or closes a cell if it follows a comma or a line break.
+    Anywhere else it closes a cell or is plain text, so nothing before it matters: hence the search from the end.
+    """
+    flipped = False
+    for run in re.finditer(rb'("+)([^",\n]?)', lines[::-1]):
+        quotes, text_before = run.groups()
+        if len(quotes) % 2:
+            if text_before:
+                return flipped, flipped
+            flipped = not flipped
+    return flipped, not flipped
+
+
+def _header(stream: io.BufferedReader) -> bytes:
     """The start of a file, up to the end of its first record that is not an empty line."""
     header = b""
-    while not header.removeprefix(b"\xef\xbb\xbf").strip(b"\r\n"):
-        end = _record_end(files, path, len(header), quoted=False)
-        if end == len(header):
-            break
-        header += b"".join(_blocks(files, path, len(header), end))
+    while line := stream.readline():
+        header += line
+        if record := header.removeprefix(BOM_UTF8).lstrip(b"\r\n"):
+            continues, _ = _ends_quoted(record)
+            return _read(stream, 0, _record_start(stream, len(header), continues))
     return header
 
 
-def _record_end(files: fs.FileSystem, path: str, position: int, quoted: bool) -> int:
-    """The offset after the first line break outside quotes from this position on, or else the end of the file."""
-    for block in _blocks(files, path, position, size=_SEARCH_BYTES):
-        for mark in re.finditer(rb'["\n]', block):
-            if mark[0] == b'"':
-                quoted = not quoted
-            elif not quoted:
-                return position + mark.end()
-        position += len(block)
-    return position
+def _line_start(stream: io.BufferedReader, position: int) -> int:
+    """The first start of a line at or after the position, or else the end of the file."""
+    if position == 0:
+        return 0
+    stream.seek(position - 1)
+    stream.readline()
+    return stream.tell()
+
+
+def _record_start(stream: io.BufferedReader, line_start: int, quoted: bool) -> int:
+    """The first start of a record from this line on, or else the end of the file."""
+    stream.seek(line_start)
+    while quoted and (line := stream.readline()):
+        _, quoted = _ends_quoted(line)
+    return stream.tell()
+
+
+def _read(stream: io.BufferedReader, start: int, end: int) -> bytes:
+    stream.seek(start)
+    return stream.read(max(end - start, 0))
 
 
 def _fingerprint(blocks: Iterable[bytes]) -> tuple[int, str]:
@@ -131,13 +163,19 @@ def _fingerprint(blocks: Iterable[bytes]) -> tuple[int, str]:
     return size, digest.hexdigest()
 
 
-def _blocks(
-    files: fs.FileSystem, path: str, start: int = 0, end: int | None = None, size: int = _BLOCK_BYTES
-) -> Iterator[bytes]:
-    with files.open_input_file(path) as stream:
-        end = stream.size() if end is None else end
-        for offset in range(start, end, size):
-            yield stream.read_at(min(size, end - offset), offset)
+def _blocks(files: fs.FileSystem, path: str) -> Iterator[bytes]:
+    with files.open_input_stream(path, compression=None) as stream:
+        while block := stream.read(_BLOCK_BYTES):
+            yield block
+
+
+def _rows(batches: Batches) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _open(location: str) -> io.BufferedReader:
+    files, path = _locate(location)
+    return io.BufferedReader(files.open_input_file(path), _BUFFER_BYTES)
 
 
 def _locate(location: str) -> tuple[fs.FileSystem, str]:

@@ -135,7 +135,7 @@ def _csv(rng: random.Random, header: list[str], records: list[list[str]]) -> str
         written = ['"' + cell.replace('"', '""') + '"' if quote else cell for cell, quote in zip(cells, needs_quotes)]
         return ",".join(written) + rng.choice(["\n", "\n", "\r\n", "\n\r\n"])
 
-    text = rng.choice(["", "﻿", "﻿\n"]) + "".join(map(line, [header, *records]))
+    text = rng.choice(["", "\ufeff", "\ufeff\n"]) + "".join(map(line, [header, *records]))
     return text if rng.random() < 0.5 else text.rstrip("\r\n")
 
 

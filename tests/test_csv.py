@@ -8,7 +8,7 @@ import random
 
 import pytest
 
-from emberlake import QualityError
+from emberlake import QualityError, ingest_files
 from emberlake.sources import csv_text
 from emberlake.sources.csv_table import read_csv
 from tests.builders import JANUARY, put_in_bronze, table
@@ -28,7 +28,7 @@ def random_csv(rng, records):
     for row in rows:
         quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         csv.writer(text, quoting=quoting, lineterminator=rng.choice(["\n", "\r\n", "\n\n"])).writerow(row)
-    return rng.choice(["", "﻿", "﻿\r\n"]) + text.getvalue(), rows
+    return rng.choice(["", "\ufeff", "\ufeff\r\n"]) + text.getvalue(), rows
 
 
 def test_written_records_are_read_back_exactly(spark):
@@ -99,3 +99,20 @@ def test_a_wide_export_is_typed_column_by_column(spark):
 
 def test_columns_without_any_record_are_doubles(spark):
     assert read_csv(files(spark, "A,B\n")).dtypes == [("a", "double"), ("b", "double")]
+
+
+@pytest.mark.parametrize("piece_bytes", [7, 200])
+def test_stray_quotes_do_not_move_the_cuts_into_a_quoted_cell(lake, piece_bytes):
+    rng = random.Random(5)
+    cells = ['5" pipe', '"two\nlines"', '"ends with,"', '"\n"', '""', '"""\n"""', 'x""', '"quoted"tail"', "plain"]
+    body = '"a\nb",c\n' + "".join(",".join(rng.choices(cells, k=2)) + "\n" for _ in range(150))
+    put_in_bronze(lake, JANUARY, "\ufeff" + body)
+    records = csv_text.records(lake.bronze.read("emissions", piece_bytes=piece_bytes))
+    assert_rows(records.select("cells"), [(row,) for row in csv.reader(io.StringIO(body))][1:])
+
+
+def test_a_file_in_another_encoding_is_refused(lake, tmp_path):
+    (tmp_path / "export.csv").write_bytes("country\nÖland\n".encode("latin-1"))
+    ingest_files(lake, str(tmp_path / "export.csv"))
+    with pytest.raises(QualityError, match="UTF-8"):
+        read_csv(lake.bronze.read("emissions"))
