@@ -9,6 +9,7 @@ from emberlake.functions.cells import as_number
 from emberlake.functions.names import quoted
 from emberlake.functions.numeric import measure, ratio, total, without_nan
 from emberlake.model import IDENTITY_COLUMNS, SNAPSHOT
+from emberlake.operators.cleaning import with_optional_text
 
 WORLD = "World"
 
@@ -29,7 +30,8 @@ def grain_duplicates(silver: DataFrame) -> DataFrame:
 def code_conflicts(silver: DataFrame) -> DataFrame:
     """The codes with several names or continents, and the rows and emissions that this adds to the fact."""
     members = (
-        silver.where(F.col("iso_code").isNotNull())
+        with_optional_text(silver, "continent")
+        .where(F.col("iso_code").isNotNull())
         .groupBy(SNAPSHOT, "iso_code", "country", "continent")
         .agg(F.count("*").alias("rows"), F.sum(measure("co2")).alias("co2"))
     )

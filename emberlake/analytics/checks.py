@@ -9,6 +9,7 @@ from pyspark.sql.types import NumericType
 from emberlake.functions.cells import text
 from emberlake.functions.numeric import total, without_nan
 from emberlake.model import SNAPSHOT
+from emberlake.operators.cleaning import with_optional_text
 from emberlake.operators.quality import Rule, has_columns, in_range, not_null, quality_report, rule_results
 from emberlake.plans import gate
 from emberlake.sources.parquet import no_rows
@@ -54,7 +55,7 @@ def reconcile_layers(raw: DataFrame) -> DataFrame:
     kept = F.col("kept")
     code, continent = text("iso_code").alias("iso_code"), text("continent")
     members = (
-        gate.parse_checked(raw)
+        gate.parse_checked(with_optional_text(raw, "continent"))
         .groupBy(SNAPSHOT, gate.is_kept().alias("kept"), code, "country", continent)
         .agg(F.count("*").alias("rows"), F.sum("co2").alias("co2"))
     )

@@ -34,7 +34,9 @@ def inequality(silver: DataFrame) -> DataFrame:
     )
 
 
-def per_capita_quantiles(silver: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 1000) -> DataFrame:
+def per_capita_quantiles(
+    silver: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 1000
+) -> DataFrame:
     """Per snapshot and year, percentiles of emissions per person, each off by at most 1/``accuracy`` in rank."""
     rate = ratio(F.coalesce("co2", F.lit(0.0)), "population")
     quantiles = F.percentile_approx(rate, [percentile / 100 for percentile in percentiles], accuracy)

@@ -49,10 +49,12 @@ def forecast(snapshot: DataFrame, held_out_years: int = 3, horizon: int = 5) ->
 
 def _growth_rate(points: Column) -> Column:
     """Theil's estimate: the median log growth per year between each point and the one half a list away."""
+
+    def yearly(new: Column, old: Column) -> Column:
+        return (F.log(new["total_co2"]) - F.log(old["total_co2"])) / (new["year"] - old["year"])
+
     older = F.slice(points, F.shiftright(F.size(points), 1) + 1, GROWTH_TOTALS)
-    rates = F.zip_with(
-        points, older, lambda new, old: (F.log(new["total_co2"]) - F.log(old["total_co2"])) / (new["year"] - old["year"])
-    )
+    rates = F.zip_with(points, older, yearly)
     rate = F.coalesce(array_median(F.array_compact(rates)), F.lit(0.0))
     return F.greatest(F.least(rate, F.lit(MAX_GROWTH)), F.lit(-MAX_GROWTH))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.numeric import differs, measure
 from emberlake.model import EMISSIONS_BY_SNAPSHOT, REVISION_TOLERANCE, SNAPSHOT
+from emberlake.operators.cleaning import with_optional_text
 from emberlake.operators.history import consecutive_pairs, presence_change, snapshot_calendar
 from emberlake.operators.star import build_dimension
 
@@ -29,7 +30,7 @@ def diff_snapshots(silver: DataFrame, tolerance: float = REVISION_TOLERANCE) ->
 def key_drift(silver: DataFrame) -> DataFrame:
     """Each member's surrogate key in a snapshot and the one before, so that saved keys can be translated."""
     member = ["country_id", "country", "continent"]
-    dimensions = build_dimension(silver, EMISSIONS_BY_SNAPSHOT)
+    dimensions = build_dimension(with_optional_text(silver, "continent"), EMISSIONS_BY_SNAPSHOT)
     pairs = consecutive_pairs(dimensions, snapshot_calendar(silver), member, ["country_sk"])
     old, new = F.col("old.country_sk"), F.col("new.country_sk")
     change = presence_change().when(old != new, "shifted").otherwise("same")

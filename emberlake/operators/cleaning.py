@@ -64,6 +64,11 @@ def drop_incomplete(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.na.drop(subset=[quoted(name) for name in names])
 
 
+def with_optional_text(df: DataFrame, name: str) -> DataFrame:
+    """The table with a text column that not every source has, null throughout if this one lacks it."""
+    return df if name in df.columns else df.withColumn(name, F.lit(None).cast("string"))
+
+
 def conform(df: DataFrame, schema: str) -> DataFrame:
     """Select the columns of a fixed schema from a table whose own types were inferred. Absent columns are null."""
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberlake.functions.cells import as_number
 from emberlake.functions.numeric import measure, without_nan
 from emberlake.model import DATASET, FIRST_YEAR, SNAPSHOT, last_valid_year
 from emberlake.operators.joins import join_skewed
@@ -17,8 +18,9 @@ from emberlake.sources.scratch import stage
 KEY = ["iso_code", "year"]
 REJECTED_CORRECTIONS = "rejected_corrections"
 
+_FIGURES = ("population", "co2")
 # What a correction states. The first two fields decide which of two corrections wins.
-_STATEMENT = ("issued_at", "correction_id", "change_kind", "country", "population", "co2")
+_STATEMENT = ("issued_at", "correction_id", "change_kind", "country", *_FIGURES)
 
 
 def is_upsert() -> Column:
@@ -62,7 +64,9 @@ def publish_corrected_snapshot(
     Raises ``QualityError``, with nothing written, if the outcome would break a guarantee of Silver.
     """
     day = as_date(new_date)
-    rows = without_nan(snapshot.drop(SNAPSHOT))
+    # A column that was inferred as whole numbers or as text could not hold a restated figure.
+    restated = {name: as_number(snapshot, name) for name in _FIGURES if name in snapshot.columns}
+    rows = without_nan(snapshot.drop(SNAPSHOT)).withColumns(restated)
     if "correction_id" not in rows.columns:
         rows = rows.withColumn("correction_id", F.lit(None).cast("bigint"))
     winners = winning_corrections(corrections, current_year)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from emberlake.functions import cells
 from emberlake.model import FIRST_YEAR, last_valid_year
+from emberlake.operators.cleaning import with_optional_text
 from emberlake.operators.quality import Rule, in_range, no_row, non_negative, not_empty, not_null
 
 PUBLISHED = "published"
@@ -20,8 +21,7 @@ def parse_checked(raw: DataFrame) -> DataFrame:
 
     ``co2`` is optional, and null if absent. The predicates and rules of this module apply to the result.
     """
-    if "co2" not in raw.columns:
-        raw = raw.withColumn("co2", F.lit(None).cast("string"))
+    raw = with_optional_text(raw, "co2")
     return raw.withColumns(
         {
             _RAW: F.struct(*(F.col(name).cast("string").alias(name) for name in CHECKED_COLUMNS)),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.numeric import differs, measure
 from emberlake.model import REVISION_TOLERANCE, SNAPSHOT
+from emberlake.operators.cleaning import with_optional_text
 from emberlake.operators.history import snapshot_calendar, versions
 from emberlake.operators.ordering import add_surrogate_key
 from emberlake.sources.dates import latest_date, snapshot_of, table_dates
@@ -77,7 +78,8 @@ def publish_value_history(lake: Lake, silver: DataFrame) -> None:
 def code_attributes(silver: DataFrame) -> DataFrame:
     """One name and continent per snapshot and ``country_id``: those of its latest year, and of these the least."""
     members = (
-        silver.where(F.col("iso_code").isNotNull())
+        with_optional_text(silver, "continent")
+        .where(F.col("iso_code").isNotNull())
         .groupBy(SNAPSHOT, F.col("iso_code").alias("country_id"), "country", "continent")
         .agg(F.max("year").alias("year"))
     )

@@ -27,7 +27,8 @@ header_cells AS (
 CSV_SCHEMA_INFERENCE = f"""
 WITH {CSV_RECORDS}, {_HEADER_CELLS},
 cell_values AS (
-    SELECT dataset, snapshot_date, position, raw_name, cells IS NOT NULL AS is_record, {text("cells[position]")} AS value
+    SELECT dataset, snapshot_date, position, raw_name, cells IS NOT NULL AS is_record,
+           {text("cells[position]")} AS value
     FROM header_cells LEFT JOIN records USING (dataset, snapshot_date)
 ),
 counts AS (
@@ -128,7 +129,8 @@ LAKE_PENDING_WORK = f"""
 WITH objects AS (
     SELECT *, CAST(label AS DATE) AS snapshot_date
     FROM (
-        SELECT *, unnest(regexp_extract(object_path, '(?s)^([^/]*)/snapshot_date=([^/]*)/(.*)', ['name', 'label', 'rest']))
+        SELECT *, unnest(regexp_extract(object_path, '(?s)^([^/]*)/snapshot_date=([^/]*)/(.*)',
+                                        ['name', 'label', 'rest']))
         FROM lake_objects
     )
     WHERE {_IS_DATE}

@@ -106,7 +106,9 @@ def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.na.fill(0, counts).select(*year, *counts, "leader_sk")
 
 
-def star_year_range_scan(spark: SparkSession, data_dir: str, first_year: int = 2000, last_year: int = 2020) -> DataFrame:
+def star_year_range_scan(
+    spark: SparkSession, data_dir: str, first_year: int = 2000, last_year: int = 2020
+) -> DataFrame:
     """Store the star of every snapshot, and total each country's emissions over a range of years from it."""
     lake = Lake.fresh(spark)
     backfill_gold(lake, inputs.silver(spark, data_dir), tables=[DIM_COUNTRY, FACT_EMISSIONS])

@@ -57,7 +57,9 @@ FROM earlier o FULL JOIN later n
 
 DIM_COUNTRY_STABLE_KEYS = f"""
 WITH {_ATTRIBUTES},
-spans AS (SELECT country_id, min(snapshot_date) AS first_seen, max(snapshot_date) AS last_seen FROM attributes GROUP BY ALL)
+spans AS (
+    SELECT country_id, min(snapshot_date) AS first_seen, max(snapshot_date) AS last_seen FROM attributes GROUP BY ALL
+)
 SELECT row_number() OVER (ORDER BY first_seen, country_id) AS country_sk, country_id, country, continent,
        first_seen, last_seen, last_seen = (SELECT max(snapshot_date) FROM emissions_panel) AS is_active
 FROM spans JOIN attributes USING (country_id) WHERE snapshot_date = last_seen

@@ -137,7 +137,8 @@ tables AS (
 ),
 files AS (
     SELECT *, lines[1] AS header,
-           [replace(lower(regexp_replace(name, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')), ' ', '_') FOR name IN lines[1]] AS names
+           [replace(lower(regexp_replace(name, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')), ' ', '_') FOR name IN lines[1]]
+           AS names
     FROM tables
 ),
 exports AS (SELECT DISTINCT dataset, snapshot_date, header, names FROM files),

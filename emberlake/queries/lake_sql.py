@@ -14,10 +14,12 @@ verdicts AS (
     WHERE dataset = 'emissions' GROUP BY dataset, snapshot_date, exports.names
 ),
 cleaned AS (
-    SELECT parsed.* FROM parsed JOIN verdicts USING (dataset, snapshot_date) WHERE kept AND refusal IS NULL AND feeds_gold
+    SELECT parsed.* FROM parsed JOIN verdicts USING (dataset, snapshot_date)
+    WHERE kept AND refusal IS NULL AND feeds_gold
 ),
 {star("cleaned", "co2")}
-SELECT snapshot_date, CASE WHEN refusal IS NOT NULL THEN 'bronze' WHEN feeds_gold THEN 'gold' ELSE 'silver' END AS reached,
+SELECT snapshot_date,
+       CASE WHEN refusal IS NOT NULL THEN 'bronze' WHEN feeds_gold THEN 'gold' ELSE 'silver' END AS reached,
        CASE WHEN reached = 'silver' THEN 'required_columns' ELSE refusal END AS failed_check,
        CASE WHEN refusal IS NULL THEN kept_rows ELSE 0 END AS silver_rows,
        (SELECT count(*) FROM fact WHERE fact.snapshot_date = verdicts.snapshot_date) AS fact_rows

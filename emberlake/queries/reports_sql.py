@@ -52,7 +52,8 @@ figures AS (
     SELECT iso_code, year, sum(co2) AS emitted, avg(gdp) AS output FROM latest WHERE iso_code IS NOT NULL
     GROUP BY ALL HAVING emitted IS NOT NULL AND output > 0
 )
-SELECT f.iso_code, f.year, f.emitted / f.output AS co2_per_gdp, f.output > p.output AND f.emitted < p.emitted AS decoupled
+SELECT f.iso_code, f.year, f.emitted / f.output AS co2_per_gdp,
+       f.output > p.output AND f.emitted < p.emitted AS decoupled
 FROM figures f LEFT JOIN figures p ON p.iso_code = f.iso_code AND p.year = f.year - 10
 """
 

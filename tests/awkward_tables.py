@@ -33,7 +33,9 @@ _TYPES = {
 }
 _SCHEMAS = {
     **STREAM_SCHEMAS,
-    "lake_objects": "lake_id bigint, container string, object_path string, size_bytes bigint, modified_at timestamp_ntz",
+    "lake_objects": (
+        "lake_id bigint, container string, object_path string, size_bytes bigint, modified_at timestamp_ntz"
+    ),
     "run_requests": (
         "request_id bigint, lake_id bigint, dataset string, requested_date string, requested_at timestamp_ntz"
     ),
@@ -98,9 +100,10 @@ def _cells(rng: random.Random) -> dict[str, str]:
     """A record that the gate accepts, though cleaning may drop it."""
     code = rng.choice([*CODES, "NA", "004"])
     amounts = ["", "NA", "nan", "+3", ".5", "12.", " 7.5 ", "1.25e2", "-0", *(str(rng.randrange(99)) for _ in range(6))]
+    odd_years = ["2021.0", "02021", " 2020 ", "2.02e3", "2020d", "0x7E4", "", "2020\n"]
     return {
         "country": rng.choice([f"Land {code}"] * 20 + [*NAMES, " ", "None", "none"]),
-        "year": rng.choice(["2020", "2021"] * 6 + ["2021.0", "02021", " 2020 ", "2.02e3", "2020d", "0x7E4", "", "2020\n"]),
+        "year": rng.choice(["2020", "2021"] * 6 + odd_years),
         "iso_code": code,
         "continent": rng.choice(["North"] * 12 + ["", "null"]),
         "population": rng.choice([*amounts, "many", "Infinity"]),

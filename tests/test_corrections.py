@@ -23,12 +23,15 @@ ROWS = [("Aland", 2020, "ALA", 9.0, 1.0), ("Aland", 2020, "ALA", 9.0, 2.0), ("Al
 def corrections(spark, *rows):
     """Corrections to Aland from (id, day of issue, kind, year, co2)."""
     received = datetime(2025, 6, 1)
-    feed = [(i, datetime(2025, 5, day), received, kind, "Aland", year, "ALA", None, co2) for i, day, kind, year, co2 in rows]
+    feed = [
+        (i, datetime(2025, 5, day), received, kind, "Aland", year, "ALA", None, co2) for i, day, kind, year, co2 in rows
+    ]
     return table(spark, STREAM_SCHEMAS["emission_corrections"], feed)
 
 
 def test_corrections_give_a_new_snapshot_and_can_be_merged_again(spark, lake):
-    lake.silver.write("emissions", table(spark, f"{SILVER_COLUMNS}, continent string", [(*r, "North") for r in ROWS]), JANUARY)
+    snapshot = table(spark, f"{SILVER_COLUMNS}, continent string", [(*row, "North") for row in ROWS])
+    lake.silver.write("emissions", snapshot, JANUARY)
     start = file_states(lake.silver.root)
     feed = corrections(spark, (1, 1, "upsert", 2020, 7.0), (2, 2, "upsert", 2020, -1.0), (2, 2, "upsert", 2020, -1.0))
     expected = [("Aland", 2020, "ALA", None, 7.0, "North", 1), (*ROWS[2], "North", None)]
@@ -39,6 +42,14 @@ def test_corrections_give_a_new_snapshot_and_can_be_merged_again(spark, lake):
     assert file_states(lake.silver.root).items() >= start.items()
 
 
+def test_a_restated_figure_is_not_cut_to_the_inferred_type(spark, lake):
+    columns = SILVER_COLUMNS.replace("population double", "population bigint")
+    snapshot = table(spark, columns, [("Aland", 2020, "ALA", 7, 1.0)])
+    feed = corrections(spark, (1, 9, "upsert", 2020, 5.0)).na.fill(7.5, ["population"])
+    publish_corrected_snapshot(lake, snapshot, feed, FEBRUARY)
+    assert_rows(lake.silver.read("emissions").select("population", "co2"), [(7.5, 5.0)])
+
+
 def test_corrections_that_leave_nothing_are_refused(spark, lake):
     feed = corrections(spark, (1, 1, "delete", 2020, None), (2, 1, "delete", 2021, None))
     with pytest.raises(QualityError):

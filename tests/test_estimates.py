@@ -115,7 +115,8 @@ def test_forecasts_cover_every_code_with_enough_history(spark, data_dir):
     expected = f"""
         WITH {LATEST_TOTALS}, cutoff AS (SELECT max(year) - 3 FROM totals),
         wanted AS (
-            SELECT iso_code, (FROM cutoff) + unnest([1, 2, 3, 4, 5]) AS year, arg_max(total_co2, totals.year) AS baseline_co2
+            SELECT iso_code, (FROM cutoff) + unnest([1, 2, 3, 4, 5]) AS year,
+                   arg_max(total_co2, totals.year) AS baseline_co2
             FROM totals WHERE totals.year <= (FROM cutoff) GROUP BY iso_code HAVING count(*) >= 5
         )
         SELECT wanted.*, total_co2 AS actual_co2 FROM wanted LEFT JOIN totals USING (iso_code, year)
@@ -163,7 +164,8 @@ def test_imputation_beats_the_median_and_never_sees_the_test_years(spark, sample
 
 def test_imputation_without_training_data(spark):
     columns = "iso_code string, year bigint, population double, gdp double, energy_use double, co2 double"
-    assert_rows(impute_co2(table(spark, columns, [("ALA", 2021, 5.0, None, -1.0, None)])), [("ALA", 2021, "missing", None, 0.0)])
+    snapshot = table(spark, columns, [("ALA", 2021, 5.0, None, -1.0, None)])
+    assert_rows(impute_co2(snapshot), [("ALA", 2021, "missing", None, 0.0)])
 
 
 def test_clusters_are_tight_and_settled(spark, sample_dir):

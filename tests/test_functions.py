@@ -27,7 +27,8 @@ def test_missing_tokens_are_exact(spark):
 
 def test_numbers(spark):
     numbers = {"2021.0": 2021, "02021": 2021, "+3": 3, ".5": 0.5, "12.": 12, "2.02e3": 2020, "  -1E-1 ": -0.1}
-    others = ["2020d", "7f", "2,020", "0x7E4", "0x1p3", "Infinity", "NaN", ".", "1e", "1 2", "5\n", "\t5", "٣", "", None]
+    others = ["2020d", "7f", "2,020", "0x7E4", "0x1p3", "Infinity", "NaN"]
+    others += [".", "1e", "1 2", "5\n", "\t5", "٣", "", None]
     assert evaluate(spark, cells.number, numbers) == list(numbers.values())
     assert evaluate(spark, cells.number, others) == [None] * len(others)
 
@@ -54,7 +55,8 @@ def test_inferred_types(spark):
 
 
 def test_names_are_normalized_alike_in_python_and_in_spark(spark):
-    expected = {" Country ": "country", "A  B": "a__b", "GDP-PPP": "gdp-ppp", "A.b": "a.b", "RÉVISION\tX": "révision\tx"}
+    expected = {" Country ": "country", "A  B": "a__b", "GDP-PPP": "gdp-ppp", "A.b": "a.b"}
+    expected["RÉVISION\tX"] = "révision\tx"
     white_space = [chr(point) for point in range(sys.maxunicode) if chr(point).isspace()]
     headers = [*expected, "İ ΟΔΟΣ", "​X", *(f"{space}X Y{space}" for space in white_space)]
     assert [names.normalize_name(header) for header in expected] == list(expected.values())
@@ -62,7 +64,8 @@ def test_names_are_normalized_alike_in_python_and_in_spark(spark):
 
 
 def test_rounding_ties_go_to_even_on_the_binary_value(spark):
-    rounded = evaluate(spark, lambda value: numeric.round_scaled(value, 2), [0.125, 1.015, 0.545, 46.625, None], "double")
+    values = [0.125, 1.015, 0.545, 46.625, None]
+    rounded = evaluate(spark, lambda value: numeric.round_scaled(value, 2), values, "double")
     assert rounded == [0.12, 1.01, 0.55, 46.62, None]
 
 

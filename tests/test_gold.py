@@ -34,7 +34,8 @@ def test_a_code_with_two_names_doubles_its_rows(spark):
 
 
 def test_further_columns_pass_into_the_fact(spark):
-    rows = table(spark, f"`a.b` string, {SILVER_COLUMNS}, continent string, sites array<int>", [("x", *ALAND, "N", [1])])
+    columns = f"`a.b` string, {SILVER_COLUMNS}, continent string, sites array<int>"
+    rows = table(spark, columns, [("x", *ALAND, "N", [1])])
     fact = build_fact(rows, build_dimension(rows))
     assert fact.columns == ["country_sk", "year", "a.b", "population", "co2", "sites"]
     assert_rows(fact, [(1, 2020, "x", 10.0, 1.0, [1])])
@@ -49,7 +50,8 @@ def test_totalling_before_the_key_lookup_equals_totalling_the_fact(spark, awkwar
 
 
 def test_ties_give_more_than_ten_leaders(spark):
-    fact = table(spark, "country_sk bigint, year bigint, co2 double", [(13, 2020, 3.0), *((k, 2020, k) for k in range(1, 13))])
+    rows = [(13, 2020, 3.0), *((k, 2020, k) for k in range(1, 13))]
+    fact = table(spark, "country_sk bigint, year bigint, co2 double", rows)
     ranks = [row["rank"] for row in metrics.top_entities(metrics.entity_totals(fact)).collect()]
     assert sorted(ranks) == [*range(1, 11), 10]
 
@@ -101,7 +103,8 @@ def test_a_backfill_builds_each_snapshot_with_its_own_columns_and_keys(spark, la
     lake.silver.write("emissions", with_continent, FEBRUARY)
     backfill_gold(lake, tables=[DIM_COUNTRY])
     assert_rows(lake.gold.read(DIM_COUNTRY, JANUARY), [(JANUARY, "BOR", "Borea", 1)])
-    assert_rows(lake.gold.read(DIM_COUNTRY), [(FEBRUARY, "ALA", "Aland", "North", 1), (FEBRUARY, "BOR", "Borea", None, 2)])
+    members = [(FEBRUARY, "ALA", "Aland", "North", 1), (FEBRUARY, "BOR", "Borea", None, 2)]
+    assert_rows(lake.gold.read(DIM_COUNTRY), members)
 
 
 def test_rebuilding_one_table_leaves_no_other_with_old_keys(spark, lake):

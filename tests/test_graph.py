@@ -21,7 +21,8 @@ def search(edges, start):
 
 def test_reachability_with_a_long_chain_cycles_and_repeats(spark):
     rng = random.Random(5)
-    edges = [*pairwise(range(40)), (30, 20), (7, 7), (0, 1), *((rng.randrange(50, 90), rng.randrange(50, 90)) for _ in range(50))]
+    edges = [*pairwise(range(40)), (30, 20), (7, 7), (0, 1)]
+    edges += [(rng.randrange(50, 90), rng.randrange(50, 90)) for _ in range(50)]
     expected = [(start, end) for start in range(90) for end in search(edges, start) - {start}]
     assert_rows(graph.reachable(table(spark, EDGES, [*edges, (1, None)])), expected)
 

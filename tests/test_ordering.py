@@ -45,7 +45,8 @@ def test_keys_are_gap_free_under_any_partitioning(spark, scores, partitions):
 
 def test_keys_start_anew_in_each_snapshot(spark):
     rows = [(JANUARY, number) for number in range(700)] + [(FEBRUARY, number) for number in range(100)]
-    keyed = ordering.add_surrogate_key(table(spark, "snapshot_date date, id int", rows), ["id"], "key", per_snapshot=True)
+    dated = table(spark, "snapshot_date date, id int", rows)
+    keyed = ordering.add_surrogate_key(dated, ["id"], "key", per_snapshot=True)
     assert_rows(keyed, [(day, number, number + 1) for day, number in rows])
 
 
@@ -63,7 +64,8 @@ def test_a_group_that_is_one_tie_is_shared_between_tasks(spark):
 @pytest.mark.parametrize("n", [1, 10, 60])
 def test_top_n_keeps_ties(spark, scores, n):
     rows = table(spark, SCHEMA, [*scores, (-1, "unscored", None)]).repartition(5)
-    assert_rows(ordering.top_n_per_group(rows, ["team"], "score", n), [row for row in with_ranks(scores) if row[3] <= n])
+    leaders = [row for row in with_ranks(scores) if row[3] <= n]
+    assert_rows(ordering.top_n_per_group(rows, ["team"], "score", n), leaders)
 
 
 @pytest.mark.parametrize(("operator", "combine"), [(ordering.add_running_sum, sum), (ordering.add_running_max, max)])
@@ -80,6 +82,12 @@ def test_running_aggregates_skip_nulls(spark, scores, operator, combine):
     assert_rows(operator(table(spark, SCHEMA, sparse), ["team"], ["id"], "score", "so_far"), expected)
 
 
+def test_a_single_partition_is_ranked_without_slicing(spark, scores):
+    rows, ranked = table(spark, SCHEMA, scores).coalesce(1), with_ranks(scores)
+    assert_rows(ordering.add_dense_rank(rows, ["team"], "score", ["id"]), ranked)
+    assert_rows(ordering.top_n_per_group(rows, ["team"], "score", 3), [row for row in ranked if row[3] <= 3])
+
+
 def test_empty_tables(spark):
     empty = table(spark, SCHEMA, [])
     assert ordering.add_surrogate_key(empty, ["id"], "key").isEmpty()

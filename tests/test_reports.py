@@ -6,11 +6,12 @@ from datetime import date, datetime
 
 import pytest
 
-from emberlake.analytics import inventory, series
+from emberlake.analytics import audits, checks, inventory, revisions, series
 from emberlake.model import GOLD_TABLES
+from emberlake.plans.slowly_changing import code_attributes
 from emberlake.queries import reports
 from tests.awkward_tables import write_table
-from tests.builders import table
+from tests.builders import JANUARY, SILVER_COLUMNS, table
 from tests.comparison import assert_rows
 
 FIGURES = "iso_code string, year bigint, population double, gdp double, energy_use double, co2 double"
@@ -57,3 +58,12 @@ def test_retention_keeps_recent_monthly_and_unfinished_snapshots(spark):
 def test_a_report_on_the_latest_snapshot_of_an_empty_table_is_empty(spark, tmp_path):
     write_table(tmp_path, "emissions_panel", [])
     assert reports.emissions_growth(spark, str(tmp_path)).isEmpty()
+
+
+def test_reports_on_members_take_a_source_without_continents(spark):
+    rows = [(JANUARY, "Aland", 2020, "ALA", 1.0, 2.0), (JANUARY, "Alund", 2021, "ALA", 1.0, 3.0)]
+    silver = table(spark, f"snapshot_date date, {SILVER_COLUMNS}", rows)
+    assert_rows(audits.code_conflicts(silver), [(JANUARY, "ALA", 2, "Aland", "Alund", 2, 2, 5.0)])
+    assert_rows(checks.reconcile_layers(silver), [(JANUARY, 2, 2, 0, 4, 5.0, 5.0, 10.0)])
+    assert_rows(code_attributes(silver), [(JANUARY, "ALA", "Alund", None)])
+    assert revisions.key_drift(silver).isEmpty()

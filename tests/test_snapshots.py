@@ -63,7 +63,8 @@ def test_racing_writers_leave_one_whole_release_per_date(spark, lake):
 
     side_by_side(spark, publish, range(4))
     view = lake.gold.view()
-    stored = view.read("one").union(view.read("other")).groupBy("snapshot_date").agg(F.count("*"), F.count_distinct("key"))
+    both = view.read("one").union(view.read("other"))
+    stored = both.groupBy("snapshot_date").agg(F.count("*"), F.count_distinct("key"))
     assert_rows(stored, [(JANUARY, 4, 1), (FEBRUARY, 4, 1)])
 
 

@@ -124,7 +124,8 @@ def test_silver_holds_only_the_rows_of_published_current_files(feed, lake, awkwa
     expected = f"""
         WITH {PARSED_RECORDS}
         SELECT dataset, file_id, country, CAST(year AS BIGINT) AS year, co2, note FROM parsed
-        WHERE kept AND file_id IN (SELECT file_id FROM ({streams_sql.STREAM_FILES_TO_SILVER}) WHERE outcome = 'published')
+        WHERE kept
+          AND file_id IN (SELECT file_id FROM ({streams_sql.STREAM_FILES_TO_SILVER}) WHERE outcome = 'published')
     """
     assert_matches_sql(job.result(), streams_sql.STREAM_FILES_TO_SILVER, awkward_dir)
     assert_matches_sql(stored, expected, awkward_dir)
