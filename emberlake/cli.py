@@ -6,14 +6,15 @@ import argparse
 import sys
 from collections.abc import Callable, Sequence
 
-from emberlake.model import DATASET
+from emberlake.model import DATASET, SNAPSHOT
 from emberlake.operators.quality import QualityError
-from emberlake.plans import medallion
+from emberlake.plans import medallion, slowly_changing
 from emberlake.plans.bronze import ingest
 from emberlake.plans.corrections import publish_corrected_snapshot
+from emberlake.plans.gate import PUBLISHED
 from emberlake.plans.gold import backfill_gold, run_gold
-from emberlake.plans.silver import roll_back, run_silver
-from emberlake.queries import catalog
+from emberlake.plans.silver import backfill_silver, publish_with_quarantine, quarantine_table, roll_back, run_silver
+from emberlake.queries import catalog, streams
 from emberlake.session import get_session
 from emberlake.sources.dates import NoSnapshotError, as_date
 from emberlake.sources.lake import Lake
@@ -63,6 +64,22 @@ def _catch_up(args: Arguments) -> int:
     return _report(medallion.catch_up(_lake(args)))
 
 
+def _backfill_silver(args: Arguments) -> int:
+    """Publish every snapshot in a table of raw records that passes the checks."""
+    lake = _lake(args)
+    verdicts = backfill_silver(lake, lake.spark.read.parquet(args.records)).orderBy(SNAPSHOT).collect()
+    for day, outcome, rows_read in verdicts:
+        print(f"{day} {outcome} ({rows_read:,} rows read)")
+    return int(any(verdict.outcome != PUBLISHED for verdict in verdicts))
+
+
+def _quarantine(args: Arguments) -> None:
+    """Publish the sound records in a table of raw records, and set the others aside with a reason."""
+    lake = _lake(args)
+    publish_with_quarantine(lake, lake.spark.read.parquet(args.records))
+    print(f"Published Silver; refused records are in {quarantine_table()}")
+
+
 def _backfill_gold(args: Arguments) -> None:
     """Rebuild Gold for every Silver snapshot."""
     lake = _lake(args)
@@ -70,6 +87,16 @@ def _backfill_gold(args: Arguments) -> None:
     print(f"Published Gold for {len(lake.silver.dates(DATASET))} snapshot(s)")
 
 
+def _history(args: Arguments) -> None:
+    """Update the dimension with stable keys, and the histories of names and figures, from Silver."""
+    lake = _lake(args)
+    silver = lake.silver.history(DATASET)
+    slowly_changing.update_stable_dimension(lake, silver)
+    slowly_changing.publish_country_history(lake, silver)
+    slowly_changing.publish_value_history(lake, silver)
+    print(f"Published the history up to {max(lake.silver.dates(DATASET))}")
+
+
 def _correct(args: Arguments) -> None:
     """Apply corrections to the latest Silver snapshot, and publish the outcome under a new date."""
     lake = _lake(args)
@@ -84,6 +111,14 @@ def _roll_back(args: Arguments) -> None:
     print(f"Silver for {args.snapshot_date} now holds the rows of {args.to}")
 
 
+def _stream(args: Arguments) -> None:
+    """Let a streaming job process what has arrived since its last run in this lake."""
+    lake = _lake(args)
+    folder = lake.root / f"streams/{args.name}"
+    result = catalog.queries_of(streams)[args.name](lake.spark, args.data, folder)
+    print(f"Caught up in {folder}: {result.count():,} rows")
+
+
 def _status(args: Arguments) -> None:
     """List the published Silver and Gold tables with the Parquet folders that hold them."""
     lake = _lake(args)
@@ -148,18 +183,24 @@ def _parser() -> argparse.ArgumentParser:
     silver.add_argument("--snapshot-date", help="by default the latest in Bronze", **a_date)
 
     command("catch-up", _catch_up)
+    for from_records in (command("backfill-silver", _backfill_silver), command("quarantine", _quarantine)):
+        from_records.add_argument("records", help="a Parquet file or folder of raw records with a snapshot_date")
     command("backfill-gold", _backfill_gold)
+    command("history", _history)
     correct = command("correct", _correct)
     correct.add_argument("corrections", help="a Parquet file or folder of corrections")
     correct.add_argument("--snapshot-date", required=True, help="the date of the new snapshot", **a_date)
     back = command("roll-back", _roll_back)
     back.add_argument("--snapshot-date", required=True, help="the bad snapshot", **a_date)
     back.add_argument("--to", required=True, help="the good snapshot", **a_date)
+    stream = command("stream", _stream)
+    stream.add_argument("name", choices=catalog.queries_of(streams), metavar="NAME", help="one of: %(choices)s")
     command("status", _status)
 
     command("queries", _queries, needs_lake=False)
     query = command("query", _query, needs_lake=False)
     query.add_argument("name", choices=catalog.all_queries(), metavar="NAME", help="as listed by the queries command")
-    query.add_argument("--data", required=True, help="the folder that holds the input tables as <name>.parquet")
     query.add_argument("--output", help="a new folder for the whole result as Parquet; otherwise a few rows are shown")
+    for from_tables in (stream, query):
+        from_tables.add_argument("--data", required=True, help="the folder with the input tables, as <name>.parquet")
     return parser

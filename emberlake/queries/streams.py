@@ -1,12 +1,19 @@
-"""The streaming jobs, each run over a whole table until it has caught up."""
+"""The streaming jobs, each run over a whole table until it has caught up.
+
+Given the ``folder`` of an earlier run, a job resumes there and reads only the files that have arrived since.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emberlake.model import DIM_COUNTRY
+from emberlake.plans.gold import run_gold
 from emberlake.queries import inputs
-from emberlake.queries.gold import dim_country
 from emberlake.queries.inputs import CURRENT_YEAR
+from emberlake.sources.dates import latest_date
+from emberlake.sources.folder import Folder
+from emberlake.sources.lake import Lake
 from emberlake.sources.scratch import scratch_folder
 from emberlake.sources.tables import stream_table
 from emberlake.streaming.corrections import CorrectedFigures, DailyCorrectionCounts, KeyedChangeLog
@@ -15,44 +22,48 @@ from emberlake.streaming.monitors import QualityMonitor, YearlyTotals
 from emberlake.streaming.ranking import TopEmitters
 
 
-def stream_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_files_to_silver(spark: SparkSession, data_dir: str, folder: Folder | None = None) -> DataFrame:
     """Clean and check each downloaded file as it arrives, and return the verdict on each current file."""
-    job = FilesToSilver(scratch_folder(spark, "files-to-silver"), CURRENT_YEAR)
+    job = FilesToSilver(folder or scratch_folder(spark, "files-to-silver"), CURRENT_YEAR)
     return job.catch_up(stream_table(spark, data_dir, "source_files"))
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_monitor(spark: SparkSession, data_dir: str, folder: Folder | None = None) -> DataFrame:
     """Quality counters per snapshot, kept while raw records arrive."""
-    job = QualityMonitor(scratch_folder(spark, "quality-monitor"), CURRENT_YEAR)
+    job = QualityMonitor(folder or scratch_folder(spark, "quality-monitor"), CURRENT_YEAR)
     return job.catch_up(stream_table(spark, data_dir, "raw_emissions"))
 
 
-def stream_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_yearly_totals(spark: SparkSession, data_dir: str, folder: Folder | None = None) -> DataFrame:
     """Each snapshot's yearly total, mean and number of codes, kept while Silver rows arrive."""
-    job = YearlyTotals(scratch_folder(spark, "yearly-totals"))
+    job = YearlyTotals(folder or scratch_folder(spark, "yearly-totals"))
     return job.catch_up(stream_table(spark, data_dir, "emissions_panel"))
 
 
-def stream_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_corrections_upsert(spark: SparkSession, data_dir: str, folder: Folder | None = None) -> DataFrame:
     """The latest corrected figures of each country-year."""
-    job = CorrectedFigures(scratch_folder(spark, "corrected-figures"), CURRENT_YEAR)
+    job = CorrectedFigures(folder or scratch_folder(spark, "corrected-figures"), CURRENT_YEAR)
     return job.catch_up(stream_table(spark, data_dir, "emission_corrections"))
 
 
-def stream_top_emitters(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_emitters(spark: SparkSession, data_dir: str, folder: Folder | None = None) -> DataFrame:
     """Each year's top ten, kept while corrections change the totals of the latest snapshot."""
-    job = TopEmitters(scratch_folder(spark, "top-emitters"), CURRENT_YEAR)
+    job = TopEmitters(folder or scratch_folder(spark, "top-emitters"), CURRENT_YEAR)
     job.begin_with(inputs.latest_silver(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "emission_corrections"))
 
 
-def stream_correction_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_correction_windows(spark: SparkSession, data_dir: str, folder: Folder | None = None) -> DataFrame:
     """Corrections counted by day of issue, with the late ones set aside."""
-    job = DailyCorrectionCounts(scratch_folder(spark, "correction-counts"))
+    job = DailyCorrectionCounts(folder or scratch_folder(spark, "correction-counts"))
     return job.catch_up(stream_table(spark, data_dir, "emission_corrections"))
 
 
-def stream_fact_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each correction under the surrogate keys of the published dimension."""
-    job = KeyedChangeLog(scratch_folder(spark, "change-log"), dim_country(spark, data_dir))
+def stream_fact_lookup(spark: SparkSession, data_dir: str, folder: Folder | None = None) -> DataFrame:
+    """Each correction under the surrogate keys of the dimension that was published when the job first ran."""
+    lake = Lake(spark, folder or scratch_folder(spark, "change-log"))
+    if not lake.gold.dates(DIM_COUNTRY):
+        silver = inputs.silver(spark, data_dir)
+        run_gold(lake, latest_date(silver), silver, tables=[DIM_COUNTRY])
+    job = KeyedChangeLog(lake.root, lake.gold.read(DIM_COUNTRY))
     return job.catch_up(stream_table(spark, data_dir, "emission_corrections"))

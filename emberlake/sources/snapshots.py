@@ -13,6 +13,7 @@ file is removed from under a running query.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -32,6 +33,8 @@ from emberlake.sources import parquet
 from emberlake.sources.dates import DateLike, NoSnapshotError, as_date, choose_date, folder_dates
 from emberlake.sources.folder import CommitLog, Folder, path_segment
 
+log = logging.getLogger(__name__)
+
 RELEASE = "release"
 
 
@@ -129,6 +132,7 @@ class Release(View):
             _commit_log(self._root, day).add(note)
             for table in schemas:
                 (self._root / f"{table}/{SNAPSHOT}={day}").touch("_SUCCESS")
+            log.info("Published %s for %s in %s as release %s", ", ".join(schemas), day, self._root, self.id)
 
     def _save(self, rows: DataFrame, table: Folder, partition_by: Sequence[str]) -> None:
         if len(self._dates) == 1:

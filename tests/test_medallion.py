@@ -10,7 +10,9 @@ from emberlake import NoSnapshotError, catch_up, run_silver
 from emberlake.cli import main
 from emberlake.model import DIM_COUNTRY, FACT_EMISSIONS, GLOBAL_BY_YEAR, GOLD_TABLES, PER_CAPITA, TOP_EMITTERS
 from emberlake.plans.medallion import dates_awaiting_gold, refine, resume_backfill
-from emberlake.queries import audits_sql, catalog
+from emberlake.plans.slowly_changing import STABLE_DIMENSION
+from emberlake.queries import audits_sql, catalog, streams
+from emberlake.sources.tables import STREAM_SCHEMAS
 from tests.awkward_tables import write_table
 from tests.builders import FEBRUARY, JANUARY, MARCH, file_states, put_in_bronze, table
 from tests.comparison import assert_matches_sql, assert_rows
@@ -109,6 +111,32 @@ def test_gold_follows_a_correction_and_its_rollback(spark, lake, tmp_path, capsy
     assert (layer, name, day, spark.read.parquet(location).count()) == ("gold", FACT_EMISSIONS, str(FEBRUARY), 10)
 
 
+def test_raw_records_are_backfilled_and_their_history_is_kept(spark, lake, tmp_path, capsys):
+    columns = "snapshot_date date, country string, year string, iso_code string, co2 string"
+    rows = [(JANUARY, "Borea", "2020", "BOR", "1"), *((FEBRUARY, "Aland", "2020", "ALA", co2) for co2 in ("2", "-2"))]
+    table(spark, columns, rows).write.parquet(str(tmp_path / "raw"))
+    assert emberlake(lake, "backfill-silver", tmp_path / "raw") == 1
+    assert f"{FEBRUARY} negative_co2" in capsys.readouterr().out
+    assert [emberlake(lake, "quarantine", tmp_path / "raw"), emberlake(lake, "history")] == [0, 0]
+    stable = lake.gold.read(STABLE_DIMENSION).select("country_sk", "country_id", "is_active")
+    assert_rows(stable, [(1, "BOR", False), (2, "ALA", True)])
+
+
+def test_a_stream_resumes_in_the_lake_with_the_keys_that_it_began_with(spark, lake, tmp_path):
+    def arrive(correction_id, *codes):
+        issued = datetime(2025, 2, correction_id)
+        correction = (correction_id, issued, issued, "delete", None, 2020, "BOR", None, None)
+        feed = table(spark, STREAM_SCHEMAS["emission_corrections"], [correction])
+        feed.write.mode("append").parquet(str(tmp_path / "emission_corrections.parquet"))
+        write_table(tmp_path, "emissions_panel", [(JANUARY, code, 2020, code, *[None] * 11) for code in codes])
+
+    arrive(1, "BOR")
+    assert emberlake(lake, "stream", "stream_fact_lookup", "--data", tmp_path) == 0
+    arrive(2, "ALA", "BOR")
+    changes = streams.stream_fact_lookup(spark, str(tmp_path), lake.root / "streams/stream_fact_lookup")
+    assert_rows(changes.select("correction_id", "country_sk"), [(1, 1), (2, 1)])
+
+
 def test_ready_made_runs_are_listed_and_run_by_name(spark, awkward_dir, tmp_path, capsys):
     assert main(["queries"]) == 0
     listed = [line.split()[0] for line in capsys.readouterr().out.splitlines() if line.startswith(" ")]
