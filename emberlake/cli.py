@@ -50,7 +50,9 @@ def _silver(args: Arguments) -> None:
 
 def _gold(args: Arguments) -> None:
     """Publish the star schema and aggregates of a Silver snapshot."""
-    run_gold(_lake(args), args.snapshot_date)
+    lake = _lake(args)
+    silver = lake.spark.read.parquet(args.silver) if args.silver else None
+    run_gold(lake, args.snapshot_date, silver, dataset=args.dataset)
     print(f"Published Gold for {args.snapshot_date}")
 
 
@@ -173,14 +175,15 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     a_date = {"type": as_date, "metavar": "YYYY-MM-DD"}
-    bronze, silver = command("bronze", _bronze), command("silver", _silver)
-    command("gold", _gold).add_argument("--snapshot-date", required=True, **a_date)
+    bronze, silver, gold = command("bronze", _bronze), command("silver", _silver), command("gold", _gold)
     for landing in (bronze, command("run", _run)):
         landing.add_argument("source", help="a CSV file, a folder of them, a pattern, or a web address")
         landing.add_argument("--snapshot-date", help="by default today", **a_date)
-    for layer in (bronze, silver):
+    for layer in (bronze, silver, gold):
         layer.add_argument("--dataset", default=DATASET, help="by default %(default)s")
     silver.add_argument("--snapshot-date", help="by default the latest in Bronze", **a_date)
+    gold.add_argument("--snapshot-date", required=True, **a_date)
+    gold.add_argument("--silver", help="a Parquet table of Silver snapshots to read instead of the lake's own")
 
     command("catch-up", _catch_up)
     for from_records in (command("backfill-silver", _backfill_silver), command("quarantine", _quarantine)):

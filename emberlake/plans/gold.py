@@ -53,15 +53,16 @@ def run_gold(
     silver: DataFrame | None = None,
     tables: Sequence[str] = GOLD_TABLES,
     progress: Progress | None = None,
+    dataset: str = DATASET,
 ) -> None:
     """Build the Gold tables of one Silver snapshot and publish them together, replacing only that date.
 
-    ``silver`` is a table of snapshots that are kept outside this lake; by default the lake's own are read.
+    ``silver`` is a table of snapshots that are kept outside this lake; by default the lake's own ``dataset`` is read.
     """
     day = as_date(snapshot_date)
     if silver is None:
         stored = lake.silver.view([day])
-        _publish(lake, stored.read(DATASET), [day], tables, progress, _releases(stored))
+        _publish(lake, stored.read(dataset), [day], tables, progress, _releases(stored, dataset))
     elif snapshot_of(silver, day).isEmpty():
         raise NoSnapshotError(f"The given Silver table has no snapshot for {day}")
     else:
@@ -81,7 +82,7 @@ def backfill_gold(lake: Lake, silver: DataFrame | None = None, tables: Sequence[
     for _, rows in batches:
         _require_inputs(rows, tables)
     for dates, rows in batches:
-        _publish(lake, rows, dates, tables, sources=_releases(stored))
+        _publish(lake, rows, dates, tables, sources=_releases(stored, DATASET))
 
 
 def _publish(
@@ -93,10 +94,11 @@ def _publish(
     sources: Mapping[date, str] | None = None,
 ) -> None:
     # Keys are only valid with their own dimension, so it is always written, and so is every table that already uses it.
+    # One that another run adds in the meantime is withdrawn.
     keyed_earlier = [table for table in lake.gold.view(dates).tables() if table in NEEDED_MEASURES]
     tables = list(dict.fromkeys([DIM_COUNTRY, *tables, *keyed_earlier]))
     _require_inputs(silver, tables)
-    with lake.gold.release(dates, sources) as release:
+    with lake.gold.release(dates, sources, replaces=NEEDED_MEASURES) as release:
 
         def write(table: str, rows: DataFrame) -> None:
             release.write(table, rows, partition_by=["year"] if table == FACT_EMISSIONS else [])
@@ -125,8 +127,8 @@ def _builders(silver: DataFrame, dimension: DataFrame, tables: Sequence[str]) ->
     }
 
 
-def _releases(silver: View) -> dict[date, str]:
-    return {day: silver.release_id(DATASET, day) for day in silver.dates(DATASET)}
+def _releases(silver: View, dataset: str) -> dict[date, str]:
+    return {day: silver.release_id(dataset, day) for day in silver.dates(dataset)}
 
 
 def _require_inputs(silver: DataFrame, tables: Sequence[str]) -> None:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from emberlake.functions.names import column
+from emberlake.functions.names import column, quoted
 from emberlake.model import SNAPSHOT
 from emberlake.session import JOB_SETTINGS, default_settings, side_by_side
 from emberlake.sources import parquet
@@ -86,6 +86,11 @@ class View:
             raise NoSnapshotError(f"No published snapshot of {self._root}/{table}")
         return parquet.no_rows(self._root.spark, or_empty)
 
+    def register(self) -> None:
+        """Make every table a temporary view under its own name, so that SQL in this session can query it."""
+        for table in self.tables():
+            self.read(table).createOrReplaceTempView(quoted(table))
+
     def read_by_schema(self, table: str) -> list[tuple[list[date], DataFrame]]:
         """The dates and rows of each set of snapshots that have the same columns and types."""
         alike: dict[StructType, dict[date, str]] = defaultdict(dict)
@@ -124,12 +129,13 @@ class Release(View):
         """Write several independent tables at the same time."""
         side_by_side(self._root.spark, lambda table: self.write(table, tables[table]), tables)
 
-    def publish(self) -> None:
-        """Make everything written so far the current content of its dates."""
+    def publish(self, replaces: Iterable[str] = ()) -> None:
+        """Make everything written so far the current content of its dates, and withdraw what else it ``replaces``."""
+        withdrawn = sorted(set(replaces).difference(self.tables()))
         for day in self._dates:
             schemas = {table: self._snapshots[table, day].schema.jsonValue() for table in self.tables()}
             note = {"release": self.id, "built_from": self._sources.get(day), "schemas": schemas}
-            _commit_log(self._root, day).add(note)
+            _commit_log(self._root, day).add({**note, "withdrawn": withdrawn})
             for table in schemas:
                 (self._root / f"{table}/{SNAPSHOT}={day}").touch("_SUCCESS")
             log.info("Published %s for %s in %s as release %s", ", ".join(schemas), day, self._root, self.id)
@@ -151,15 +157,18 @@ class SnapshotStore:
         self.root = root
 
     @contextmanager
-    def release(self, dates: Iterable[DateLike], sources: Mapping[date, str] | None = None) -> Iterator[Release]:
+    def release(
+        self, dates: Iterable[DateLike], sources: Mapping[date, str] | None = None, replaces: Iterable[str] = ()
+    ) -> Iterator[Release]:
         """Write tables inside the block; they are published together when it ends, and not at all if it fails.
 
-        ``sources`` records, for each date, the release from which the tables are built.
+        ``sources`` records, for each date, the release from which the tables are built. ``replaces`` names tables
+        that are only valid together: any of them that the block does not write is withdrawn for these dates.
         """
         release = Release(self.root, sorted({as_date(day) for day in dates}), sources or {})
         with default_settings(self.root.spark, JOB_SETTINGS):
             yield release
-        release.publish()
+        release.publish(replaces)
 
     def write(self, table: str, rows: DataFrame, snapshot_date: DateLike, partition_by: Sequence[str] = ()) -> None:
         """Publish the rows as the table's snapshot of this date, in place of any earlier one."""
@@ -169,13 +178,15 @@ class SnapshotStore:
 
     def view(self, dates: Iterable[DateLike] | None = None) -> View:
         """Pin what is published now for these dates, or for all. Read tables that belong together from one view."""
-        snapshots: dict[tuple[str, date], _Stored] = {}
+        snapshots: dict[tuple[str, date], _Stored | None] = {}
         for day in folder_dates(self.root / "_commits") if dates is None else map(as_date, dates):
             for note in _commit_log(self.root, day).newest_first():
                 for table, schema in note["schemas"].items():
                     stored = _Stored(note["release"], StructType.fromJson(schema), note["built_from"])
                     snapshots.setdefault((table, day), stored)
-        return View(self.root, snapshots)
+                for table in note["withdrawn"]:
+                    snapshots.setdefault((table, day), None)
+        return View(self.root, {key: stored for key, stored in snapshots.items() if stored})
 
     def dates(self, table: str) -> list[date]:
         """The dates for which the table is published, oldest first."""

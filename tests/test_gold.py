@@ -13,6 +13,7 @@ from emberlake.model import DIM_COUNTRY, FACT_EMISSIONS, GLOBAL_BY_YEAR, PER_CAP
 from emberlake.operators import metrics
 from emberlake.operators.star import build_dimension, build_fact
 from emberlake.queries import inputs
+from emberlake.plans.medallion import dates_awaiting_gold
 from tests.builders import FEBRUARY, JANUARY, SILVER_COLUMNS, file_states, local, table
 from tests.comparison import assert_rows
 
@@ -131,3 +132,17 @@ def test_readers_see_one_whole_run_while_a_rerun_shifts_the_keys(spark, lake):
     assert readings[0] == old and all(reading in (old, new) for reading in readings)
     assert emissions_by_code(lake.gold.view()) == new
     assert emissions_by_code(opened_early) == old
+
+
+def test_a_run_that_overtakes_a_partial_one_leaves_no_table_with_foreign_keys(spark, lake):
+    def overtake(name, dates):
+        if name == TOP_EMITTERS:
+            shifted = table(spark, SILVER_COLUMNS, [("Aaland", 2020, "AAA", 1.0, 1.0), ALAND])
+            lake.silver.write("emissions", shifted, JANUARY)
+            run_gold(lake, JANUARY)
+
+    lake.silver.write("emissions", table(spark, SILVER_COLUMNS, [ALAND]), JANUARY)
+    run_gold(lake, JANUARY, tables=[TOP_EMITTERS], progress=overtake)
+    gold = lake.gold.view()
+    assert len({gold.release_id(name, JANUARY) for name in gold.tables()}) == 1
+    assert dates_awaiting_gold(lake) == [JANUARY]

@@ -79,6 +79,22 @@ def test_the_worked_example(lake, tmp_path, in_one_run):
         assert_rows(lake.gold.read(name, JANUARY).drop("snapshot_date"), rows)
 
 
+def test_gold_is_built_from_another_dataset_or_from_plain_parquet_and_queried_in_sql(spark, lake, tmp_path):
+    (tmp_path / "export.csv").write_text(EXAMPLE)
+    options = ("--dataset", "national", "--snapshot-date", JANUARY)
+    for command in [("bronze", tmp_path / "export.csv"), ("silver",), ("gold",)]:
+        assert emberlake(lake, *command, *options) == 0
+    lake.silver.read("national").drop("snapshot_date").write.parquet(f"{tmp_path}/plain/snapshot_date={FEBRUARY}")
+    assert emberlake(lake, "gold", "--snapshot-date", FEBRUARY, "--silver", tmp_path / "plain") == 0
+
+    lake.gold.view().register()
+    leaders = f"""
+        SELECT snapshot_date, country FROM {TOP_EMITTERS} JOIN {DIM_COUNTRY} USING (snapshot_date, country_sk)
+        WHERE year = 2021 AND rank = 1
+    """
+    assert_rows(spark.sql(leaders), [(JANUARY, "Aland"), (FEBRUARY, "Aland")])
+
+
 def test_the_command_line_reports_failures(lake, tmp_path, capsys):
     (tmp_path / "export.csv").write_text("country,year\nAland,1500\n")
     assert emberlake(lake, "silver") == 1

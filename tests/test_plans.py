@@ -11,6 +11,7 @@ from emberlake import backfill_gold
 from emberlake.analytics.rollups import totals_between_years
 from emberlake.model import FACT_EMISSIONS
 from emberlake.operators.joins import join_skewed, with_group_values
+from emberlake.operators.metrics import entity_totals, rank_entities
 from emberlake.operators.star import build_dimension, build_fact
 from emberlake.plans.corrections import apply_corrections
 from emberlake.plans.silver import to_silver
@@ -115,6 +116,17 @@ def test_a_small_table_gets_one_file_per_year_from_several_tasks(lake, hot_rows)
     assert len(files) == 21 and len({path.name for path in files}) > 1
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_each_row_returns_to_its_task_after_all_shuffle_output_is_lost(spark, hot_rows):
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    fact = build_fact(hot_rows, stage(build_dimension(hot_rows)))
+    for result in (fact, rank_entities(entity_totals(fact))):
+        placed = result.withColumn("task", F.spark_partition_id())
+        first_attempt = list(map(tuple, placed.collect()))
+        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+        assert_rows(placed, first_attempt)
+
+
 def test_scratch_space_lies_in_the_configured_checkpoint_folder(spark):
     assert local(scratch_folder(spark, "test")).parent == local(spark.conf.get(CHECKPOINT_SETTING))
 
