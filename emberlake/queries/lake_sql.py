@@ -50,7 +50,8 @@ SNAPSHOT_CONCURRENT_PUBLISH = f"""
 WITH {LATEST_STAR}
 SELECT unnest(['dim_country_rewritten', 'fact_emissions_rewritten', 'published', 'published_but_opened_earlier'])
        AS moment,
-       CAST(unnest([1, 1, 2, 1]) AS BIGINT) AS dimension_run, CAST(unnest([1, 1, 2, 1]) AS BIGINT) AS fact_run, *
+       CAST(unnest([1, 1, 2, 1]) AS BIGINT) * nullif(sign(member_count), 0) AS dimension_run,
+       CAST(unnest([1, 1, 2, 1]) AS BIGINT) AS fact_run, *
 FROM (
     SELECT count(DISTINCT country_sk) AS member_count, CAST(0 AS BIGINT) AS unmatched_keys, count(*) AS fact_rows,
            coalesce(sum(co2), 0) AS total_co2

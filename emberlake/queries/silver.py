@@ -16,7 +16,7 @@ from emberlake.plans.refresh import YearlyTotalsStore, refresh_monthly
 from emberlake.plans.silver import backfill_silver, publish_with_quarantine, quarantine_table, roll_back, run_silver
 from emberlake.queries import inputs
 from emberlake.queries.inputs import CURRENT_YEAR
-from emberlake.sources.dates import latest_date, snapshot_of, table_dates
+from emberlake.sources.dates import choose_date, latest_date, snapshot_of, table_dates
 from emberlake.sources.lake import Lake
 from emberlake.sources.scratch import scratch_folder
 from emberlake.sources.tables import read_table
@@ -71,8 +71,8 @@ def snapshot_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     dates = table_dates(silver)
     with lake.silver.release(dates) as release:
         release.write(DATASET, silver, partition_by=["year"])
-    last_good = dates[-2] if len(dates) > 1 else dates[-1]
-    roll_back(lake, dates[-1], last_good, partition_by=["year"])
+    bad = choose_date(dates, None, DATASET)
+    roll_back(lake, bad, max(dates[:-1], default=bad), partition_by=["year"])
     years = lake.silver.history(DATASET).groupBy(SNAPSHOT, "year")
     return years.agg(F.count("*").alias("row_count"), total(measure("co2")).alias("total_co2"))
 

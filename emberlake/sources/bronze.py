@@ -17,7 +17,9 @@ from emberlake.sources.scratch import materialize
 
 # No task holds more of a file than this, give or take one record.
 PIECE_BYTES = 4 << 20
-_PIECES_PER_TASK = 32
+# Spark by itself gives a task at most 32 files, so a snapshot of tiny files would become tiny Silver files too.
+_FILES_PER_TASK = 1000
+_BYTES_PER_TASK = 128 << 20
 
 _RECEIPT = "dataset string, snapshot_date date, file_name string, object_path string, size_bytes bigint, sha256 string"
 
@@ -57,10 +59,15 @@ class BronzeStore:
         one huge export is read by the whole cluster.
         """
         listed, unlisted = self._files(dataset, dates)
-        pieces = listed.where(F.col("length") <= piece_bytes).select("path", "content")
-        others = listed.where(F.col("length") > piece_bytes).drop("content").unionByName(unlisted)
-        if other_bytes := others.agg(F.sum("length")).first()[0]:
-            pieces = pieces.unionByName(_split_between_records(others, other_bytes, piece_bytes))
+        is_small = F.col("length") <= piece_bytes
+        small, others = listed.where(is_small), listed.where(~is_small).drop("content").unionByName(unlisted)
+        lengths = listed.select("length", is_small.alias("whole")).union(unlisted.select("length", F.lit(False)))
+        files, total_bytes, to_cut = lengths.agg(F.count("*"), F.sum("length"), F.count_if(~F.col("whole"))).first()
+        cores = self.root.spark.sparkContext.defaultParallelism
+        tasks = max(cores, files // _FILES_PER_TASK, (total_bytes or 0) // _BYTES_PER_TASK)
+        pieces = small.select("path", "content").coalesce(tasks)
+        if to_cut:
+            pieces = pieces.unionByName(_split_between_records(others, piece_bytes, tasks))
         return pieces.select(
             F.lit(dataset).alias("dataset"),
             F.substring("path", len(f"{self.root}/{dataset}/{SNAPSHOT}=") + 1, 10).cast("date").alias(SNAPSHOT),
@@ -85,9 +92,8 @@ class BronzeStore:
         return reader.load(f"{literal(self.root)}/{folders}"), unlisted.where(is_data)
 
 
-def _split_between_records(files: DataFrame, total_bytes: int, piece_bytes: int) -> DataFrame:
+def _split_between_records(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
     """Cut CSV files into pieces, never inside a quoted cell. All byte ranges are scanned for quotes side by side."""
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, total_bytes // (PIECE_BYTES * _PIECES_PER_TASK))
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(piece_bytes)))
     spans = files.withColumn("start", starts).select(
         "path", "start", F.least(F.col("start") + piece_bytes, "length").alias("end")

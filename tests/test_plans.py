@@ -65,6 +65,12 @@ def test_cleaning_csv_needs_no_shuffle_and_no_python(lake):
     assert not re.search("Exchange|Python|Arrow", plan)
 
 
+def test_many_tiny_files_share_tasks(spark, lake):
+    put_in_bronze(lake, JANUARY, *["country,year\nAland,2020\n"] * 900)
+    files = lake.bronze.read("emissions")
+    assert files.count() == 900 and files.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+
+
 def test_all_rules_are_counted_in_one_scan(spark, awkward_dir):
     assert len(re.findall(r"^\(\d+\) Scan parquet", final_plan(silver.quality_report(spark, awkward_dir)), re.M)) == 1
 
