@@ -30,8 +30,8 @@ TYPED_COLUMNS = {
 class FilesToSilver(StreamJob):
     """Checks each downloaded CSV file on its own, and keeps the rows of the current files that pass.
 
-    ``files`` holds the verdict on each current file and ``rows`` the cleaned records. New files are appended. A
-    snapshot is rewritten only when a later download replaces a file that is already in it.
+    ``files`` holds the verdict on each current file and ``rows`` the cleaned records. New files are appended. When
+    a later download replaces a file, only the rows that arrived together with it are rewritten, not its snapshot.
     """
 
     def __init__(self, folder: Folder, current_year: int | None = None):
@@ -40,23 +40,24 @@ class FilesToSilver(StreamJob):
         self.files = BatchTable(
             folder / "files",
             "dataset string, snapshot_date date, file_name string, fetched_at timestamp_ntz, file_id bigint, "
-            "outcome string",
+            "outcome string, arrived_in bigint",
             partition_by=["dataset", SNAPSHOT],
         )
         self.rows = BatchTable(
             folder / "silver",
             "dataset string, snapshot_date date, file_id bigint, country string, year bigint, iso_code string, "
-            "continent string, population double, co2 double, other_cells map<string, string>",
-            partition_by=["dataset", SNAPSHOT],
+            "continent string, population double, co2 double, other_cells map<string, string>, arrived_in bigint",
+            partition_by=["dataset", SNAPSHOT, "arrived_in"],
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return successful_downloads(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("arrived_in", F.lit(batch_id))
         snapshots = self.files.partitions_of(batch)
         known = self.files.read(batch_id, snapshots)
-        last = F.max_by(F.struct("fetched_at", "file_id", "outcome"), download_order())
+        last = F.max_by(F.struct("fetched_at", "file_id", "outcome", "arrived_in"), download_order())
         verdicts = known.unionByName(self._judge(batch)).groupBy(*FILE_KEY).agg(last.alias("last"))
         self.files.replace(batch_id, verdicts.select(*FILE_KEY, "last.*"), snapshots)
 
@@ -87,7 +88,8 @@ class FilesToSilver(StreamJob):
             *gate.raw_rules(self._current_year),
         ]
         outcome = F.coalesce(first_failure(rules), F.lit(gate.PUBLISHED))
-        judged = gate.parse_checked(records).groupBy(*FILE_KEY, "fetched_at", "file_id").agg(outcome.alias("outcome"))
+        by_download = gate.parse_checked(records).groupBy(*FILE_KEY, "fetched_at", "file_id", "arrived_in")
+        judged = by_download.agg(outcome.alias("outcome"))
         return judged.replace(["text_co2", "negative_co2"], "bad_co2", subset=["outcome"])
 
 
@@ -99,5 +101,5 @@ def _silver_rows(downloads: DataFrame) -> DataFrame:
     records = csv_text.named_records(csv_text.with_header(downloads), list(TYPED_COLUMNS))
     by_name = F.map_from_entries(F.arrays_zip("names", "cells"))
     others = F.map_filter(by_name, lambda name, cell: ~name.isin(*TYPED_COLUMNS) & text(cell).isNotNull())
-    raw = records.select("dataset", SNAPSHOT, "file_id", *TYPED_COLUMNS, others.alias("other_cells"))
+    raw = records.select("dataset", SNAPSHOT, "file_id", "arrived_in", *TYPED_COLUMNS, others.alias("other_cells"))
     return clean(raw, TYPED_COLUMNS)

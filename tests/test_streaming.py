@@ -135,6 +135,22 @@ def test_silver_holds_only_the_rows_of_published_current_files(feed, lake, awkwa
     assert_matches_sql(lake.gold.history(GLOBAL_BY_YEAR).select("year").distinct(), years, awkward_dir)
 
 
+def test_a_repeated_download_rewrites_only_the_rows_that_arrived_with_the_old_one(spark, tmp_path):
+    job = FilesToSilver(Folder(spark, tmp_path), 2025)
+
+    def arrive(batch_id, **file_ids):
+        fetched = datetime(2025, 1, 1, batch_id)
+        rows = [(i, "emissions", name, fetched, 200, f"country,year\n{name},2020\n") for name, i in file_ids.items()]
+        job.apply(job.prepare(table(spark, STREAM_SCHEMAS["source_files"], rows)), batch_id)
+
+    arrive(0, a=1, b=2)
+    arrive(1, c=3)
+    arrive(2, a=4)
+    assert_rows(job.rows.read().select("country", "file_id"), [("a", 4), ("b", 2), ("c", 3)])
+    (rewritten,) = tmp_path.glob("silver/batch=2_*")
+    assert_rows(spark.read.parquet(str(rewritten)).select("file_id"), [(2,), (4,)])
+
+
 def test_a_repeated_batch_takes_the_place_of_its_first_attempt(spark, tmp_path):
     schema = "name string, amount int"
     stored = BatchTable(Folder(spark, tmp_path), schema, partition_by=["name"])
