@@ -13,7 +13,7 @@ from emberlake.operators.quality import enforce
 from emberlake.plans import gate
 from emberlake.sources.dates import DateLike, as_date
 from emberlake.sources.lake import Lake
-from emberlake.sources.scratch import stage
+from emberlake.sources.scratch import staged
 
 KEY = ["iso_code", "year"]
 REJECTED_CORRECTIONS = "rejected_corrections"
@@ -74,8 +74,8 @@ def publish_corrected_snapshot(
         # Corrections name no continent. Left null, it would give the code a second member and double it in Gold.
         continents = rows.groupBy("iso_code", "country").agg(F.min("continent").alias("continent"))
         winners = winners.join(continents, ["iso_code", "country"], "left")
-    merged = apply_corrections(rows, stage(winners))
-    enforce(merged, gate.table_rules(current_year))
-    tables = {DATASET: merged, REJECTED_CORRECTIONS: corrections.where(~is_valid(current_year)).distinct()}
-    with lake.silver.release([day]) as release:
+    rejected = corrections.where(~is_valid(current_year)).distinct()
+    with staged(winners) as stored_winners, lake.silver.release([day]) as release:
+        tables = {DATASET: apply_corrections(rows, stored_winners), REJECTED_CORRECTIONS: rejected}
+        enforce(tables[DATASET], gate.table_rules(current_year))
         release.write_all({name: table.select(F.lit(day).alias(SNAPSHOT), "*") for name, table in tables.items()})

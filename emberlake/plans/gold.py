@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -26,7 +27,7 @@ from emberlake.operators.star import build_dimension, build_fact, key_totals
 from emberlake.session import side_by_side
 from emberlake.sources.dates import DateLike, NoSnapshotError, as_date, snapshot_of, table_dates
 from emberlake.sources.lake import Lake
-from emberlake.sources.scratch import stage
+from emberlake.sources.scratch import staged
 from emberlake.sources.snapshots import View
 
 RANKING = "country_year_ranking"
@@ -106,16 +107,22 @@ def _publish(
                 progress(table, dates)
 
         write(DIM_COUNTRY, build_dimension(silver, STAR))
-        builders = _builders(silver, release.read(DIM_COUNTRY), tables)
-        side_by_side(lake.spark, lambda table: write(table, builders[table]()), tables[1:])
+        dimension = release.read(DIM_COUNTRY)
+        with _shared_totals(silver, dimension, tables) as totals:
+            builders = _builders(silver, dimension, totals)
+            side_by_side(lake.spark, lambda table: write(table, builders[table]()), tables[1:])
 
 
-def _builders(silver: DataFrame, dimension: DataFrame, tables: Sequence[str]) -> dict[str, Callable[[], DataFrame]]:
-    """How to build each table. The aggregates share one pass over Silver, which sums before it looks up keys."""
-    from_totals = [table for table in tables if NEEDED_MEASURES[table]]
-    totals = key_totals(metrics.entity_totals(silver, STAR), dimension, STAR) if from_totals else None
-    if len(from_totals) > 1:
-        totals = stage(totals)
+def _shared_totals(
+    silver: DataFrame, dimension: DataFrame, tables: Sequence[str]
+) -> AbstractContextManager[DataFrame | None]:
+    """The aggregates share one pass over Silver, which sums before it looks up keys."""
+    aggregates = [table for table in tables if NEEDED_MEASURES[table]]
+    totals = key_totals(metrics.entity_totals(silver, STAR), dimension, STAR) if aggregates else None
+    return staged(totals) if len(aggregates) > 1 else nullcontext(totals)
+
+
+def _builders(silver: DataFrame, dimension: DataFrame, totals: DataFrame | None) -> dict[str, Callable[[], DataFrame]]:
     coded = silver.where(F.col("iso_code").isNotNull())
     return {
         FACT_EMISSIONS: lambda: build_fact(silver, dimension, STAR),

@@ -13,7 +13,7 @@ from emberlake.session import side_by_side
 from emberlake.sources.batch_table import BatchTable
 from emberlake.sources.folder import Folder
 from emberlake.sources.parquet import no_rows
-from emberlake.sources.scratch import stage
+from emberlake.sources.scratch import staged
 
 _ROWS = "country string, year bigint, iso_code string, population double, co2 double"
 _TOTALS = "year bigint, total_co2 double, code_count bigint"
@@ -40,10 +40,10 @@ class YearlyTotalsStore:
 
         A correction that was issued before one already applied to its country-year changes nothing.
         """
-        news = stage(self._not_outdated(winning_corrections(corrections, self._current_year), batch_id))
-        years = self.rows.partitions_of(news)
-        self._applied.append(batch_id, news)
-        self.rows.replace(batch_id, apply_corrections(self.rows.read(batch_id, years), news), years)
+        with staged(self._not_outdated(winning_corrections(corrections, self._current_year), batch_id)) as news:
+            years = self.rows.partitions_of(news)
+            self._applied.append(batch_id, news)
+            self.rows.replace(batch_id, apply_corrections(self.rows.read(batch_id, years), news), years)
         unchanged = self.totals.read(batch_id).where(~F.col("year").isin([int(year) for (year,) in years]))
         self.totals.replace(batch_id, unchanged.union(_totals(self.rows.read(partitions=years))))
 

@@ -54,6 +54,10 @@ class Folder:
         """Create the folder unless it exists."""
         self._files.mkdirs(self._path)
 
+    def remove(self) -> None:
+        """Remove the folder with all its content. Only for scratch folders that the caller has just made."""
+        self._files.delete(self._path, True)
+
     def touch(self, name: str) -> None:
         """Write an empty marker file, whose modification time is now."""
         self._files.create(self._child(name)).close()

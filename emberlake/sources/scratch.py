@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,18 +25,32 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stage(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def stage(df: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as Parquet, whose true size the optimizer sees.
 
     Stage a join side that is usually small but grows with the data. Spark broadcasts it only if its files are below
     ``spark.sql.autoBroadcastJoinThreshold``, and otherwise shuffles both sides and splits skewed partitions.
+    """
+    return _written(df, scratch_folder(df.sparkSession, "staged"))
+
+
+@contextmanager
+def staged(df: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """:func:`stage` for the length of a block, after which the folder that this call made is removed again.
 
     Pass ``spark`` to read the rows in another session: that of a stateful stream has adaptive execution turned off.
     """
-    spark = spark or df.sparkSession
-    folder = scratch_folder(spark, "staged")
+    own_folder = scratch_folder(spark or df.sparkSession, "staged")
+    rows = _written(df, own_folder)
+    try:
+        yield rows
+    finally:
+        own_folder.remove()
+
+
+def _written(df: DataFrame, folder: Folder) -> DataFrame:
     df.write.parquet(folder.uri)
-    return spark.read.schema(df.schema).parquet(literal(folder))
+    return folder.spark.read.schema(df.schema).parquet(literal(folder))
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -10,7 +10,7 @@ from emberlake.operators.star import lookup_key
 from emberlake.plans.corrections import KEY, apply_corrections, is_upsert, winning_corrections
 from emberlake.sources.batch_table import BatchTable
 from emberlake.sources.folder import Folder
-from emberlake.sources.scratch import stage
+from emberlake.sources.scratch import staged
 from emberlake.sources.tables import STREAM_SCHEMAS
 from emberlake.streaming.job import StreamJob, add_to_counters, first_arrivals
 
@@ -35,9 +35,9 @@ class CorrectedFigures(StreamJob):
         return winning_corrections(stream, self._current_year)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        winners = stage(batch, self.spark)
-        years = self.figures.partitions_of(winners)
-        self.figures.replace(batch_id, apply_corrections(self.figures.read(batch_id, years), winners), years)
+        with staged(batch, self.spark) as winners:
+            years = self.figures.partitions_of(winners)
+            self.figures.replace(batch_id, apply_corrections(self.figures.read(batch_id, years), winners), years)
 
     def result(self) -> DataFrame:
         return self.figures.read()
@@ -66,7 +66,7 @@ class DailyCorrectionCounts(StreamJob):
         return first_arrivals(dated.unionByName(day_codes, allowMissingColumns=True))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        news, on_time = stage(batch, self.spark), ~self._is_late()
+        on_time = ~self._is_late()
         counted = {
             "on_time_count": on_time,
             "late_count": self._is_late(),
@@ -74,9 +74,10 @@ class DailyCorrectionCounts(StreamJob):
             "delete_count": on_time & (F.col("change_kind") == "delete"),
             "code_count": F.col("correction_id").isNull(),
         }
-        increments = news.select("issue_day", *(flag.cast("int").alias(name) for name, flag in counted.items()))
-        self.late.append(batch_id, news.where(self._is_late()))
-        add_to_counters(self.counts, batch_id, increments, keys=["issue_day"])
+        increments = [flag.cast("int").alias(name) for name, flag in counted.items()]
+        with staged(batch, self.spark) as news:
+            self.late.append(batch_id, news.where(self._is_late()))
+            add_to_counters(self.counts, batch_id, news.select("issue_day", *increments), keys=["issue_day"])
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -100,7 +101,8 @@ class KeyedChangeLog(StreamJob):
         return first_arrivals(without_nan(stream.select("correction_id", "change_kind", *KEY, "population", "co2")))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.changes.append(batch_id, lookup_key(stage(batch, self.spark), self._dimension))
+        with staged(batch, self.spark) as news:
+            self.changes.append(batch_id, lookup_key(news, self._dimension))
 
     def result(self) -> DataFrame:
         return self.changes.read()

@@ -11,7 +11,7 @@ from emberlake.operators.ordering import top_n_per_group
 from emberlake.plans.corrections import KEY, apply_corrections, winning_corrections
 from emberlake.sources.batch_table import BatchTable
 from emberlake.sources.folder import Folder
-from emberlake.sources.scratch import stage
+from emberlake.sources.scratch import materialize, staged
 from emberlake.streaming.job import StreamJob
 
 _BEFORE_THE_STREAM = -1
@@ -49,21 +49,25 @@ class TopEmitters(StreamJob):
         return winning_corrections(stream, self._current_year).na.fill(0.0, ["co2"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        news = stage(batch, self.spark)
-        self._received.append(batch_id, news.sortWithinPartitions("year"))
-        contenders = _still_listed(self._shortlist.read(batch_id).drop("rank"), news)
-        depths = contenders.groupBy("year").agg(F.count_distinct("co2").alias("ranks"))
-        too_short = news.select("year").distinct().join(depths.where(F.col("ranks") >= self._n), "year", "left_anti")
-        if years := [row.year for row in too_short.collect()]:
-            anew = F.col("year").isin(years)
-            contenders = contenders.where(~anew).unionByName(self._all_totals(anew))
-        self._rank(batch_id, contenders)
+        with staged(batch, self.spark) as news:
+            self._received.append(batch_id, news.sortWithinPartitions("year"))
+            self._rank(batch_id, self._contenders(self._shortlist.read(batch_id).drop("rank"), news))
 
     def result(self) -> DataFrame:
         return self.ranking.read()
 
+    def _contenders(self, shortlist: DataFrame, news: DataFrame) -> DataFrame:
+        listed = _still_listed(shortlist, news)
+        depths = listed.groupBy("year").agg(F.count_distinct("co2").alias("ranks"))
+        too_short = news.select("year").distinct().join(depths.where(F.col("ranks") >= self._n), "year", "left_anti")
+        years = [row.year for row in too_short.collect()]
+        if not years:
+            return listed
+        anew = F.col("year").isin(years)
+        return listed.where(~anew).unionByName(self._all_totals(anew))
+
     def _all_totals(self, of_years: Column) -> DataFrame:
-        winners = stage(winning_corrections(self._received.read().where(of_years), self._current_year))
+        winners = materialize(winning_corrections(self._received.read().where(of_years), self._current_year))
         return apply_corrections(self._start.read().where(of_years), winners)
 
     def _rank(self, batch_id: int, contenders: DataFrame) -> None:

@@ -18,7 +18,7 @@ from emberlake.plans.silver import to_silver
 from emberlake.queries import inputs, reports, silver
 from emberlake.session import default_settings
 from emberlake.sources import csv_table
-from emberlake.sources.scratch import CHECKPOINT_SETTING, scratch_folder, stage
+from emberlake.sources.scratch import CHECKPOINT_SETTING, scratch_folder, stage, staged
 from tests.builders import JANUARY, final_plan, local, put_in_bronze, table
 from tests.comparison import assert_rows
 
@@ -137,6 +137,15 @@ def test_scratch_space_lies_in_the_configured_checkpoint_folder(spark):
     assert local(scratch_folder(spark, "test")).parent == local(spark.conf.get(CHECKPOINT_SETTING))
 
 
+def test_staging_for_a_block_removes_its_own_folder_and_nothing_else(spark):
+    kept = stage(spark.range(3))
+    shared = local(spark.conf.get(CHECKPOINT_SETTING))
+    before = set(shared.iterdir())
+    with staged(kept) as rows:
+        assert rows.count() == 3 and len(set(shared.iterdir()) - before) == 1
+    assert set(shared.iterdir()) == before and kept.count() == 3
+
+
 def test_settings_of_the_session_are_left_as_they_were(spark):
     chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum"
     with default_settings(spark, {chosen: "3", unset: "3"}):
