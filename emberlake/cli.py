@@ -132,10 +132,11 @@ def _status(args: Arguments) -> None:
 
 def _queries(args: Arguments) -> None:
     """List the ready-made jobs and reports."""
+    lines = []
     for topic in catalog.TOPICS:
-        print(_summary(topic))
-        for name, query in catalog.queries_of(topic).items():
-            print(f"  {name:<30}{_summary(query)}")
+        lines.append(_summary(topic))
+        lines += [f"  {name:<30}{_summary(query)}" for name, query in catalog.queries_of(topic).items()]
+    sys.stdout.write("\n".join(lines) + "\n")
 
 
 def _query(args: Arguments) -> None:
