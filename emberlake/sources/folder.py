@@ -71,11 +71,15 @@ class Folder:
             stream.close()
 
     def add_text(self, name: str, content: str) -> None:
+        """:meth:`add_bytes` for a text."""
+        self.add_bytes(name, content.encode())
+
+    def add_bytes(self, name: str, content: bytes) -> None:
         """Add a small new file that readers see either whole or not at all."""
         draft = self._child(f"{name}.draft")
         stream = self._files.create(draft)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._files.rename(draft, self._child(name)):
