@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,14 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def unused_name(taken: Iterable[str], stem: str) -> str:
+    """A name for a helper column that differs, in any case of letters, from all the names of a table."""
+    lowered, name = {other.lower() for other in taken}, f"_{stem}"
+    while name in lowered:
+        name += "_"
+    return name
+
+
 def normalize_name(header_cell: str) -> str:
     """Strip and lower-case a name, and turn each remaining space into an underscore. Punctuation stays."""
     return "_".join(header_cell.strip().lower().split(" "))

@@ -7,13 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberlake.functions.names import unused_name
 from emberlake.sources.sizes import fits_broadcast
 
 # A key counts as hot if it holds one row in this many, so there are never more hot keys than that.
 HOT_KEYS = 500
 
-_SALT = "_salt"
-
 
 def join_skewed(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join of rows that have not been aggregated with a stored table.
@@ -27,10 +26,11 @@ def join_skewed(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ways = F.when(key.isin(_frequent_values(rows, key)), tasks).otherwise(1)
+    salt = unused_name([*rows.columns, *table.columns], "salt")
     # Unlike a random salt, this one is the same when a lost task is run again.
-    spread = rows.withColumn(_SALT, F.spark_partition_id() % ways)
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return spread.join(copied, [*keys, _SALT], how).drop(_SALT)
+    spread = rows.withColumn(salt, F.spark_partition_id() % ways)
+    copied = table.withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return spread.join(copied, [*keys, salt], how).drop(salt)
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -39,7 +39,8 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     Adaptive execution splits a hot key only if both sides come straight from a shuffle, which an aggregate on the
     join keys does not. A null-safe join shuffles on derived keys, so here it always can.
     """
-    renamed = {key: f"_group_{key}" for key in keys}
+    taken = [*rows.columns, *groups.columns]
+    renamed = {key: unused_name(taken, f"group_{number}") for number, key in enumerate(keys)}
     same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 

@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from emberlake.functions.names import unused_name
 from emberlake.model import SNAPSHOT
 from emberlake.operators.joins import join_groups
 from emberlake.sources.scratch import materialize
@@ -26,17 +27,18 @@ _SLICE, _CARRY = "_slice", "_carry"
 def add_surrogate_key(df: DataFrame, order_by: Order, name: str, per_snapshot: bool = False) -> DataFrame:
     """Number the rows from 1 without gaps in the given order, over the whole table or anew in each snapshot."""
     scope = [SNAPSHOT] if per_snapshot else []
-    ordered = _sliced(df, [*scope, *order_by]).sortWithinPartitions(*scope, *order_by)
+    part, shift = unused_name(df.columns, "slice"), unused_name(df.columns, "shift")
+    ordered = _sliced(df, [*scope, *order_by], part).sortWithinPartitions(*scope, *order_by)
     rows = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
     if _in_one_task(rows):
-        number = F.row_number().over(Window.partitionBy(_SLICE, *scope).orderBy(name))
-        return rows.withColumn(name, number.cast("bigint")).drop(_SLICE)
-    slices = rows.groupBy(_SLICE, *scope).agg(F.count("*").alias("size"), F.min(name).alias("first_id"))
-    rows_before = F.coalesce(F.sum("size").over(_earlier_slices(scope)), F.lit(0))
-    shifts = slices.select(_SLICE, *scope, (rows_before + 1 - F.col("first_id")).alias(_CARRY))
+        number = F.row_number().over(Window.partitionBy(part, *scope).orderBy(name))
+        return rows.withColumn(name, number.cast("bigint")).drop(part)
+    slices = rows.groupBy(part, *scope).agg(F.count("*").alias("size"), F.min(name).alias("first_id"))
+    rows_before = F.coalesce(F.sum("size").over(_earlier_slices(scope, part)), F.lit(0))
+    shifts = slices.select(part, *scope, (rows_before + 1 - F.col("first_id")).alias(shift))
     # Slices are ranges, so there are fewer shifts than shuffle partitions and snapshot dates together.
-    shifted = join_groups(rows, F.broadcast(shifts), [_SLICE, *scope])
-    return shifted.withColumn(name, F.col(name) + F.col(_CARRY)).drop(_SLICE, _CARRY)
+    shifted = join_groups(rows, F.broadcast(shifts), [part, *scope])
+    return shifted.withColumn(name, F.col(name) + F.col(shift)).drop(part, shift)
 
 
 def add_dense_rank(
@@ -126,13 +128,13 @@ def _as_one_slice(df: DataFrame, name: str, in_slice: Column) -> DataFrame:
     return df.withColumn(_SLICE, F.lit(0)).withColumn(name, in_slice).drop(_SLICE)
 
 
-def _sliced(df: DataFrame, order_by: Order) -> DataFrame:
+def _sliced(df: DataFrame, order_by: Order, label: str = _SLICE) -> DataFrame:
     """Label rows with their range slice. Bounds are sampled, so the result must be materialized before reuse."""
-    return df.repartitionByRange(*order_by).withColumn(_SLICE, F.spark_partition_id())
+    return df.repartitionByRange(*order_by).withColumn(label, F.spark_partition_id())
 
 
-def _earlier_slices(within: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*within).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+def _earlier_slices(within: Sequence[str], label: str = _SLICE) -> WindowSpec:
+    return Window.partitionBy(*within).orderBy(label).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _carry_in(
