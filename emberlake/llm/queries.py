@@ -6,10 +6,10 @@ import hashlib
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.llm import bpe, token_counts
+from emberlake.llm import bpe, packing, pii, search, sharding, token_counts
 from emberlake.llm.arrays import flat_values
 from emberlake.llm.tasks import whole_text, with_computed
 from emberlake.llm.vocabulary import tokenizer_file
@@ -17,6 +17,8 @@ from emberlake.sources.tables import read_table
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
+SHARDS = 8
+BASE_KINDS = ("email", "ip", "card", "phone")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +34,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan the training batches of all documents from their BPE token counts."""
+    return packing.pack_documents(_documents(spark, data_dir), tokenizer_file(BYTE_TOKENIZER))
+
+
 def token_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every document's tokens, and find how many of its characters fit into one context."""
     return token_counts.with_prefix_counts(_documents(spark, data_dir), tokenizer_file(WORD_TOKENIZER)).select(
@@ -43,6 +50,42 @@ def token_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in every document, with counts and a digest of the four basic kinds."""
+    base = F.filter(pii.SPANS, lambda span: span["kind"].isin(*BASE_KINDS))
+    return pii.find_personal_data(_documents(spark, data_dir)).select(
+        "doc_id",
+        *(_count_of(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(_listed(base), 256).alias("base_sha256"),
+        _listed(F.col(pii.SPANS)).alias("spans"),
+    )
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal all documents to eight shards of near equal bytes, keeping equal texts together."""
+    measured = _documents(spark, data_dir).select(
+        "doc_id",
+        sharding.stored_size().alias("size"),
+        F.crc32(whole_text()).alias("text_crc32"),
+        sharding.text_digest().alias("digest"),
+    )
+    return sharding.assign_shards(measured, SHARDS, F.col("size"), F.col("digest")).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def nearest_by_inner_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding whose id is divisible by 50, the five others with the highest integer inner product."""
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("vector", search.quantized(F.col("embedding"), 256))
+    return search.top_inner_products(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
@@ -51,3 +94,11 @@ def _id_digests(lists: pa.Array) -> pa.Array:
     ids, offsets = flat_values(lists)
     packed = ids.astype("<u4")
     return pa.array([hashlib.sha256(packed[first:end]).hexdigest() for first, end in pairwise(offsets)], pa.string())
+
+
+def _count_of(kind: str) -> Column:
+    return F.size(F.filter(pii.SPANS, lambda span: span["kind"] == kind)).cast("bigint")
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
