@@ -26,7 +26,7 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each run of values; 0 for an empty run."""
-    sums = np.zeros(len(offsets) - 1, np.result_type(values, np.int64))
+    sums = np.zeros(len(offsets) - 1, values[:0].sum().dtype)
     filled = np.flatnonzero(np.diff(offsets))
     sums[filled] = np.add.reduceat(values, offsets[filled], dtype=sums.dtype)
     return sums

@@ -146,16 +146,16 @@ RECOGNIZERS = (
 
 
 def find_personal_data(
-    docs: DataFrame, min_score: float = 0.5, recognizers: Sequence[Recognizer] = RECOGNIZERS
+    docs: DataFrame, min_score: float = 0.5, spans: str = SPANS, recognizers: Sequence[Recognizer] = RECOGNIZERS
 ) -> DataFrame:
-    """Add ``pii_spans``: the ``kind``, ``start``, ``end`` and ``score`` of each find, by recognizer and then start.
+    """Add the column ``spans``: each find's ``kind``, ``start``, ``end`` and ``score``, by recognizer and then start.
 
     Offsets count code points from 0, and the end is exclusive. Each kind takes the leftmost matches that do not
     overlap and drops those that its check refuses; different kinds may overlap. A null or empty text has no spans.
     Rows are searched whole and independently, without a shuffle and without Python.
     """
 
-    def spans(text: Column) -> Column:
+    def proposed(text: Column) -> Column:
         hints = list(dict.fromkeys(recognizer.hint for recognizer in recognizers))
         nothing = F.array().cast(_SPAN_TYPE)
         return let(
@@ -165,18 +165,18 @@ def find_personal_data(
             ),
         )
 
-    return docs.withColumn(SPANS, once(F.filter(let(whole_text(), spans), lambda span: span["score"] >= min_score)))
+    return docs.withColumn(spans, once(F.filter(let(whole_text(), proposed), lambda span: span["score"] >= min_score)))
 
 
-def mask_personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """Replace each find in ``text`` by its kind, as in ``[EMAIL]``, and add the ``pii_spans`` of the original text.
+def mask_personal_data(docs: DataFrame, min_score: float = 0.5, spans: str = SPANS) -> DataFrame:
+    """Replace each find in ``text`` by its kind, as in ``[EMAIL]``, and add the spans of the original text.
 
     Finds that overlap become one marker, that of the first. A text without finds stays as it is, and null stays null.
     """
-    found = find_personal_data(docs, min_score)
-    by_start = F.array_sort(SPANS, lambda one, other: one["start"] - other["start"])
-    masked = let(whole_text(), lambda text: let(by_start, lambda spans: _masked(text, spans)))
-    return found.withColumn("text", F.when(F.size(SPANS) > 0, masked).otherwise(F.col("text")))
+    found = find_personal_data(docs, min_score, spans)
+    by_start = F.array_sort(spans, lambda one, other: one["start"] - other["start"])
+    masked = let(whole_text(), lambda text: let(by_start, lambda ordered: _masked(text, ordered)))
+    return found.withColumn("text", F.when(F.size(spans) > 0, masked).otherwise(F.col("text")))
 
 
 def _spans(text: Column, recognizer: Recognizer) -> Column:

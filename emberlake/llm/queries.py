@@ -9,9 +9,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.llm import bpe, packing, pii, search, sharding, token_counts
+from emberlake.llm import (
+    bpe,
+    lm_scoring,
+    near_duplicates,
+    packing,
+    pii,
+    quality,
+    repeats,
+    search,
+    sharding,
+    token_counts,
+)
 from emberlake.llm.arrays import flat_values
-from emberlake.llm.tasks import whole_text, with_computed
+from emberlake.llm.set_links import Similarity
+from emberlake.llm.tasks import text_digest, whole_text, with_computed
 from emberlake.llm.vocabulary import tokenizer_file
 from emberlake.sources.tables import read_table
 
@@ -50,6 +62,12 @@ def token_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def context_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a byte model from four fifths of the documents, and score all of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return lm_scoring.score_documents(_documents(spark, data_dir), held_out)
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the personal data in every document, with counts and a digest of the four basic kinds."""
     base = F.filter(pii.SPANS, lambda span: span["kind"].isin(*BASE_KINDS))
@@ -61,13 +79,21 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by the fixed rules and by an isolation forest that the labels calibrate."""
+    docs = _documents(spark, data_dir)
+    judged = quality.judge_quality(docs, quality.fit_quality_model(docs, read_table(spark, data_dir, "labels")))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly_score")
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal all documents to eight shards of near equal bytes, keeping equal texts together."""
     measured = _documents(spark, data_dir).select(
         "doc_id",
         sharding.stored_size().alias("size"),
         F.crc32(whole_text()).alias("text_crc32"),
-        sharding.text_digest().alias("digest"),
+        text_digest().alias("digest"),
     )
     return sharding.assign_shards(measured, SHARDS, F.col("size"), F.col("digest")).select(
         "doc_id",
@@ -80,12 +106,29 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report what each document loses when every repeat of 100 bytes or more is removed, with a digest of the rest."""
+    removed = F.aggregate(repeats.SPANS, F.lit(0), lambda total, span: total + span["end"] - span["start"])
+    return repeats.find_repeats(_documents(spark, data_dir), min_length=100).select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("bigint").alias("n_bytes"),
+        removed.cast("bigint").alias("n_removed"),
+        F.size(repeats.SPANS).cast("bigint").alias("n_spans"),
+        F.sha2(repeats.kept_bytes(), 256).alias("kept_sha256"),
+    )
+
+
 def nearest_by_inner_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each embedding whose id is divisible by 50, the five others with the highest integer inner product."""
     vectors = read_table(spark, data_dir, "embeddings").withColumn("vector", search.quantized(F.col("embedding"), 256))
     return search.top_inner_products(vectors, F.col("vec_id") % 50 == 0, k=5)
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose three-word shingles overlap by 85 percent, and mark the first of each group."""
+    return near_duplicates.near_duplicate_groups(_documents(spark, data_dir), Similarity(shingle_words=3, percent=85))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 

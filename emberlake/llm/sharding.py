@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from emberlake.functions.names import unused_name
 from emberlake.llm.arrays import offsets_of
 from emberlake.llm.tables import job_steps
-from emberlake.llm.tasks import whole_text
+from emberlake.llm.tasks import text_digest, whole_text
 from emberlake.operators.joins import join_skewed
 from emberlake.operators.ordering import add_surrogate_key
 from emberlake.sources.scratch import stage
@@ -25,11 +25,6 @@ def stored_size() -> Column:
     return F.octet_length(whole_text()).cast("bigint") + 1
 
 
-def text_digest() -> Column:
-    """A group key under which equal texts stay together. Null and empty texts are equal."""
-    return F.unhex(F.sha2(whole_text(), 256))
-
-
 def assign_shards(rows: DataFrame, shards: int, size: Column, group: Column) -> DataFrame:
     """Add ``shard`` and ``slot``, the row's gapless position from 0 in its shard, where groups follow one another.
 

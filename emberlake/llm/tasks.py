@@ -30,6 +30,16 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
+def text_digest() -> Column:
+    """A short key that equal texts share, null and empty ones among them."""
+    return F.unhex(F.sha2(whole_text(), 256))
+
+
+def id_order(name: str) -> Column:
+    """An id as a key to sort and join on, in which null comes last and equals null."""
+    return F.coalesce(F.col(name).cast("bigint"), F.lit(2**63 - 1))
+
+
 def with_computed(
     df: DataFrame, name: str, compute: Callable[[pa.Array], pa.Array], source: Column, data_type: str
 ) -> DataFrame:
