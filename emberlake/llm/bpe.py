@@ -100,7 +100,7 @@ class Encoder:
 
     @property
     def held_bytes(self) -> int:
-        """The input that is waiting: at most twice the lookahead, plus the length of a special token and a few bytes."""
+        """The input that is waiting: at most twice the lookahead, a special token and a few bytes."""
         return len(self._held)
 
     def feed(self, chunk: np.ndarray, text_ends: Sequence[int] = ()) -> np.ndarray:

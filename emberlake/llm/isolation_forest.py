@@ -37,14 +37,15 @@ class IsolationForest:
                 if level == depth or company <= 1 or not (spans := np.ptp(rows[members], axis=0)).any():
                     path_lengths[tree, (node << depth - level) - (1 << depth)] = level + _mean_path(company)
                     continue
-                feature = features[tree, node] = np.searchsorted(spans.cumsum(), random.uniform(0, spans.sum()), "right")
-                values = rows[members, feature]
-                cut = thresholds[tree, node] = random.uniform(values.min(), values.max())
-                pending += [(2 * node, level + 1, members[values <= cut]), (2 * node + 1, level + 1, members[values > cut])]
+                features[tree, node] = np.searchsorted(spans.cumsum(), random.uniform(0, spans.sum()), "right")
+                values = rows[members, features[tree, node]]
+                thresholds[tree, node] = random.uniform(values.min(), values.max())
+                above = values > thresholds[tree, node]
+                pending += [(2 * node, level + 1, members[~above]), (2 * node + 1, level + 1, members[above])]
         return cls(features, thresholds, path_lengths, _mean_path(max(2, min(tree_rows, len(rows)))))
 
     def score(self, rows: np.ndarray) -> np.ndarray:
-        """From 0 to 1 for each row: about a half or less if its paths are as long as usual, near 1 if they are short."""
+        """From 0 to 1 for each row: at most a half if its paths are as long as usual, near 1 if they are short."""
         trees, leaves = self.features.shape
         tree, row = np.arange(trees), np.arange(len(rows))[:, None]
         nodes = np.ones((len(rows), trees), np.int64)

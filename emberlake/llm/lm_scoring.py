@@ -35,6 +35,7 @@ _END_WORD = np.iinfo(np.int64).min
 _CROWN_DEPTH = 2
 # A task hands on its partial counts once it has about this many.
 _HELD_COUNTS = 1 << 20
+_COUNTS = "item bigint, uses bigint, count bigint"
 _SUMS = ("n_known", "base_score", "score")
 
 
@@ -82,7 +83,7 @@ def score_documents(docs: DataFrame, held_out: Column, depth: int = 4, frequent:
         raise ValueError(f"Contexts have {_CROWN_DEPTH} to 6 bytes")
     texts = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), whole_text().alias("text"))
     with job_steps(docs.sparkSession) as steps:
-        counted = map_blocks(texts.drop("doc_id"), partial(_count_items, depth), "item bigint, uses bigint, count bigint")
+        counted = map_blocks(texts.drop("doc_id"), partial(_count_items, depth), _COUNTS)
         counts = steps.store(counted.groupBy("item").agg(F.sum("uses").alias("uses"), F.sum("count").alias("count")))
         words = counts.where("item < 0")
         tokens, vocabulary = (value or 0 for value in words.agg(F.sum("count"), F.count_if(F.col("count") > 0)).first())
@@ -136,7 +137,8 @@ def _count_items(depth: int, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     """How often a partition uses each item, and how often in training."""
 
     def added_up(tables: list[pa.Table]) -> pa.Table:
-        sums = pa.concat_tables(tables).group_by("item", use_threads=False).aggregate([("uses", "sum"), ("count", "sum")])
+        by_item = pa.concat_tables(tables).group_by("item", use_threads=False)
+        sums = by_item.aggregate([("uses", "sum"), ("count", "sum")])
         return sums.select(["item", "uses_sum", "count_sum"]).rename_columns(["item", "uses", "count"])
 
     held: list[pa.Table] = []
@@ -158,10 +160,11 @@ def _weighted_grams(grams: DataFrame, depth: int) -> DataFrame:
     """Add ``log10`` to the counts of grams: one pass up the subtrees, the crown, and one pass down."""
 
     def upwards(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        items, counts = block["item"].to_numpy(), block["count"].to_numpy()
         for bit in context_tree.BITS:
-            roots = context_tree.weigh(block["item"].to_numpy(), block["count"].to_numpy(), bit, depth, _CROWN_DEPTH)[-1]
+            roots = context_tree.weigh(items, counts, bit, depth, _CROWN_DEPTH)[-1]
             above = context_tree.shortened(roots.keys, _CROWN_DEPTH - 1)
-            yield pa.record_batch([above, roots.zeros, roots.ones, roots.log_weighted], ["node", "zeros", "ones", "log"])
+            yield pa.record_batch({"node": above, "zeros": roots.zeros, "ones": roots.ones, "log": roots.log_weighted})
 
     def downwards(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         log10 = context_tree.log10_probabilities(block["item"].to_numpy(), block["count"].to_numpy(), depth, crown)
@@ -172,7 +175,7 @@ def _weighted_grams(grams: DataFrame, depth: int) -> DataFrame:
     summed = roots.groupBy("node").sum("zeros", "ones", "log").toArrow()
     last_bytes = context_tree.Nodes.of(*(values.to_numpy() for values in summed.columns))
     crown = [last_bytes, last_bytes.parents(0)]
-    return map_groups(subtrees, "subtree", downwards, "item bigint, uses bigint, count bigint, log10 double")
+    return map_groups(subtrees, "subtree", downwards, f"{_COUNTS}, log10 double")
 
 
 def _frequency_class() -> Column:

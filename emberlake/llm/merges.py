@@ -26,7 +26,8 @@ class MergeList:
         # For each token: the rank of the rule that makes it and that rule's right side, or -1 for a single symbol.
         self.made_at, self.right_part = np.full((2, token_count), -1, np.int32)
         self.made_at[merged], self.right_part[merged] = ranks, right
-        if (self.made_at[merged] != ranks).any() or (np.maximum(self.made_at[left], self.made_at[right]) >= ranks).any():
+        parts_ready = np.maximum(self.made_at[left], self.made_at[right]) < ranks
+        if not (parts_ready & (self.made_at[merged] == ranks)).all():
             raise ValueError("Each token must be made by one merge, and before another merge uses it")
 
     def lookahead(self, widths: np.ndarray) -> int:
@@ -84,7 +85,7 @@ class MergeList:
         return np.array([token for token in tokens if token >= 0], np.int32)
 
     def _merge_short(self, tokens: np.ndarray, offsets: np.ndarray, counts: np.ndarray) -> None:
-        """Pieces of equal length form a matrix. One merge in each row lets them join the pieces that are one shorter."""
+        """Pieces of equal length form a matrix. One merge in each row lets them join those that are one shorter."""
         sizes = counts.copy()
         longest = int(sizes[sizes <= SHORT_PIECE].max(initial=1))
         pieces = np.empty(0, np.int64)

@@ -64,7 +64,7 @@ class _Search:
     block_shingles: int
 
     def run(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The sketch of each row; and of each ``digest`` in a group of rows, its ``component_id`` and if it ``leads``."""
+        """Each row's sketch; and for each ``digest`` in a group, its ``component_id`` and if it ``leads``."""
         store = self.steps.store
         texts = docs.select("doc_id", whole_text().alias("text"), text_digest().alias("digest"))
         fields = "n_shingles bigint, buckets array<bigint>"
@@ -138,7 +138,8 @@ class _Search:
         draw = F.xxhash64("group", "node")
         block = F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
         partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
-        paired = join_skewed(seats, self.steps.store(groups), ["group"], "inner").withColumn("with", F.explode(partners))
+        sized = join_skewed(seats, self.steps.store(groups), ["group"], "inner")
+        paired = sized.withColumn("with", F.explode(partners))
         cell = F.xxhash64("group", F.least(block, "with"), F.greatest(block, "with"))
         return paired.select("node", "label", cell.alias("cell"))
 

@@ -169,7 +169,7 @@ def _merged(spans: Column) -> Column:
     """Join spans that overlap or touch. They are sorted, and none lies inside another."""
     starts = F.filter(spans, lambda span, n: (n == 0) | (span["start"] > F.get(spans, n - 1)["end"]))
     ends = F.filter(spans, lambda span, n: (n == F.size(spans) - 1) | (span["end"] < F.get(spans, n + 1)["start"]))
-    return F.zip_with(starts, ends, lambda first, last: F.struct(first["start"].alias("start"), last["end"].alias("end")))
+    return F.arrays_zip(starts["start"].alias("start"), ends["end"].alias("end"))
 
 
 def _without(content: Column, spans: Column) -> Column:

@@ -131,7 +131,8 @@ class _Grid:
         offered = candidates.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(self.query_blocks - 1))))
         cell = (F.col("block").cast("bigint") * self.query_blocks + F.col("lane")).alias("cell")
         both = asking.unionByName(offered, allowMissingColumns=True)
-        return map_groups(both.select(cell, "position", "vec_id", "vector", "norm", "floor"), "cell", self._cells, _HITS)
+        seated = both.select(cell, "position", "vec_id", "vector", "norm", "floor")
+        return map_groups(seated, "cell", self._cells, _HITS)
 
     def _cells(self, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         firsts = np.flatnonzero(changes(block["cell"].to_numpy()))

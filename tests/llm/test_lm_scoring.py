@@ -46,7 +46,8 @@ def plain_unigrams(rows: list[tuple[int | None, bool, str | None]]) -> list[tupl
     tokens = [[*words_of(text, lower=True), None] for _, _, text in rows]
     counts = Counter(token for (_, held_out, _), own in zip(rows, tokens) if not held_out for token in own)
     total = counts.total()
-    log10s = {token: math.log10((counts[token] + 0.5) / (total + 0.5 * (len(counts) + 1))) for o in tokens for token in o}
+    smoothed = total + 0.5 * (len(counts) + 1)
+    log10s = {token: math.log10((counts[token] + 0.5) / smoothed) for own in tokens for token in own}
     return [
         (doc_id, held_out, len(own), sum(token in counts for token in own), total, sum(map(log10s.get, own)))
         for (doc_id, held_out, _), own in zip(rows, tokens)

@@ -54,7 +54,8 @@ def test_stopping_early_does_not_change_a_signature():
 
 def test_estimates_are_unbiased_and_vary_less_than_those_of_minhash():
     unions = np.random.default_rng(0).integers(0, 2**63, (600, 60)).astype(np.uint64)
-    one, other = (superminhash.signatures(half.ravel(), np.arange(601) * 45) for half in (unions[:, :45], unions[:, 15:]))
+    sides = unions[:, :45], unions[:, 15:]
+    one, other = (superminhash.signatures(side.ravel(), np.arange(601) * 45) for side in sides)
     estimates = (one == other).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.01) and estimates.var() < 0.7 * 0.25 / SLOTS
 

@@ -20,7 +20,7 @@ LENGTHS = "doc_id bigint, n_tokens bigint"
 
 
 @settings(deadline=None, database=None)
-@given(histogram=st.dictionaries(st.integers(1, 60), st.integers(1, 50), min_size=1, max_size=10), most=st.integers(1, 5))
+@given(st.dictionaries(st.integers(1, 60), st.integers(1, 50), min_size=1, max_size=10), st.integers(1, 5))
 def test_no_other_bounds_pad_less(histogram, most):
     def padded(bounds):
         return sum(count * min(bound for bound in bounds if bound >= size) for size, count in histogram.items())

@@ -96,7 +96,8 @@ def test_very_long_runs_exhaust_neither_the_stack_nor_the_time(spark, text, want
 def test_odd_rows_stay_as_they_are_without_python_or_a_shuffle(spark):
     docs = with_clashing_columns(documents(spark, odd_documents()))
     result = pii.mask_personal_data(docs)
-    assert result.select("doc_id", "text", "pii_spans", "score").collect() == [(*row, [], "own") for row in odd_documents()]
+    rows = result.select("doc_id", "text", "pii_spans", "score").collect()
+    assert rows == [(*row, [], "own") for row in odd_documents()]
     assert not re.search("Python|Exchange", final_plan(result))
     assert pii.mask_personal_data(docs.limit(0)).collect() == []
 

@@ -46,7 +46,8 @@ def test_a_cluster_of_anomalies_does_not_hide_itself():
 def test_held_out_labels_are_met_even_from_a_small_sample(spark, sample_dir):
     docs, labels = read_table(spark, sample_dir, "documents"), read_table(spark, sample_dir, "labels")
     model = quality.fit_quality_model(docs, labels.where("doc_id % 2 = 0"), sample_rows=120)
-    held_out = quality.judge_quality(docs, model).where("NOT base_failed").join(labels.where("doc_id % 2 = 1"), "doc_id")
+    judged = quality.judge_quality(docs, model).where("NOT base_failed")
+    held_out = judged.join(labels.where("doc_id % 2 = 1"), "doc_id")
     outcomes = Counter(held_out.select("quality", "kept").collect())
     assert outcomes[0, False] >= 10 and outcomes[0, True] == 0
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
