@@ -1,27 +1,61 @@
-"""Forecasting each country's emissions from its recent growth."""
+"""Forecasting each country's emissions from its growth, in which recent years count most."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.analytics.series import reported_rows, yearly_totals
-from emberlake.functions.numeric import array_median, finite_amount
+from emberlake.functions.numeric import finite_amount, weighted_median
 
 MIN_TRAINING_TOTALS = 5
-# How many of a code's latest training totals set its growth rate, and how many its present level.
-GROWTH_TOTALS = 12
-LEVEL_TOTALS = 5
-# Growth is limited to this log rate per year, and is assumed to stop this long after a series ends.
-MAX_GROWTH = 0.25
-MAX_YEARS_OF_GROWTH = 10
 
 
-def forecast(snapshot: DataFrame, held_out_years: int = 3, horizon: int = 5) -> DataFrame:
+@dataclass(frozen=True)
+class GrowthModel:
+    """Each code grows at a constant rate. Rate and level are weighted medians, which a slipped decimal cannot move.
+
+    All training totals count. Their weight halves every so many totals back, by one half-life for the rate and one for
+    the level. Growth is measured between totals that are ``growth_span`` apart, or half the series if that is less.
+    A forecast grows by a log rate of at most ``max_growth`` a year, and for at most ``growth_years``.
+    """
+
+    growth_half_life: float = 5.0
+    level_half_life: float = 2.5
+    growth_span: int = 6
+    max_growth: float = 0.25
+    growth_years: int = 10
+
+    def growth(self, newest_first: Column) -> Column:
+        """The log rate per year of a series of ``year`` and ``total_co2``."""
+
+        def yearly(new: Column, old: Column) -> Column:
+            return (F.log(new["total_co2"]) - F.log(old["total_co2"])) / (new["year"] - old["year"])
+
+        size = F.size(newest_first)
+        older = F.slice(newest_first, F.least(F.shiftright(size, 1), F.lit(self.growth_span)) + 1, size)
+        rate = F.coalesce(_recent_median(F.zip_with(newest_first, older, yearly), self.growth_half_life), F.lit(0.0))
+        return F.greatest(F.least(rate, F.lit(self.max_growth)), F.lit(-self.max_growth))
+
+    def level(self, newest_first: Column, growth: Column) -> Column:
+        """What the totals come to when each is carried forward to the latest one's year."""
+        year = F.get(newest_first, 0)["year"]
+        carried = F.transform(newest_first, lambda point: self.grown(point["total_co2"], growth, year - point["year"]))
+        return _recent_median(carried, self.level_half_life)
+
+    def grown(self, amount: Column, growth: Column, years: Column) -> Column:
+        """An amount so many years later."""
+        return amount * F.exp(growth * F.least(years, F.lit(self.growth_years)))
+
+
+def forecast(
+    snapshot: DataFrame, held_out_years: int = 3, horizon: int = 5, model: GrowthModel = GrowthModel()
+) -> DataFrame:
     """Forecast the ``horizon`` years after the training data, which leaves out the last ``held_out_years``.
 
-    Each code grows at a constant rate. Rate and level are medians, so a slipped decimal point moves neither. Beside
-    the forecast stand the code's last training total, ``baseline_co2``, and the ``actual_co2`` where it is known.
+    Beside the forecast stand the code's last training total, ``baseline_co2``, and the ``actual_co2`` where known.
     """
     last_year = reported_rows(snapshot).agg(F.max("year")).first()[0]
     cutoff = F.lit(last_year).cast("bigint") - held_out_years
@@ -31,38 +65,21 @@ def forecast(snapshot: DataFrame, held_out_years: int = 3, horizon: int = 5) ->
         F.sort_array(F.collect_list(F.when(is_training, point)), asc=False).alias("newest_first"),
         F.map_from_entries(F.collect_list(F.when(~is_training, point))).alias("actuals"),
     )
-    points = F.col("newest_first")
+    points, growth = F.col("newest_first"), F.col("growth")
     latest = F.get(points, 0)
     fitted = (
         series.where(F.size(points) >= MIN_TRAINING_TOTALS)
-        .withColumn("growth", _growth_rate(F.slice(points, 1, GROWTH_TOTALS)))
-        .withColumn("level", _level(F.slice(points, 1, LEVEL_TOTALS), latest["year"]))
+        .withColumn("growth", model.growth(points))
+        .withColumn("level", model.level(points, growth))
     )
     return fitted.withColumn("year", F.explode(F.sequence(cutoff + 1, cutoff + horizon))).select(
         "iso_code",
         "year",
         latest["total_co2"].alias("baseline_co2"),
         F.try_element_at("actuals", "year").alias("actual_co2"),
-        finite_amount(_grown(F.col("level"), F.col("year") - latest["year"])).alias("forecast_co2"),
+        finite_amount(model.grown(F.col("level"), growth, F.col("year") - latest["year"])).alias("forecast_co2"),
     )
 
 
-def _growth_rate(points: Column) -> Column:
-    """Theil's estimate: the median log growth per year between each point and the one half a list away."""
-
-    def yearly(new: Column, old: Column) -> Column:
-        return (F.log(new["total_co2"]) - F.log(old["total_co2"])) / (new["year"] - old["year"])
-
-    older = F.slice(points, F.shiftright(F.size(points), 1) + 1, GROWTH_TOTALS)
-    rates = F.zip_with(points, older, yearly)
-    rate = F.coalesce(array_median(F.array_compact(rates)), F.lit(0.0))
-    return F.greatest(F.least(rate, F.lit(MAX_GROWTH)), F.lit(-MAX_GROWTH))
-
-
-def _level(points: Column, year: Column) -> Column:
-    """The median of the totals, each carried forward to the given year."""
-    return array_median(F.transform(points, lambda point: _grown(point["total_co2"], year - point["year"])))
-
-
-def _grown(amount: Column, years: Column) -> Column:
-    return amount * F.exp(F.col("growth") * F.least(years, F.lit(MAX_YEARS_OF_GROWTH)))
+def _recent_median(newest_first: Column, half_life: float) -> Column:
+    return weighted_median(newest_first, lambda place: F.pow(0.5, place / half_life))

@@ -2,7 +2,8 @@
 
 Emissions are modelled as a product of powers of these features, which is linear in their logarithms. Any of them may
 be missing, so there is one regression for each combination that can be known. A single aggregation sums the cross
-products for all of them; what remains is a handful of equations with five unknowns.
+products for all of them; what remains is a handful of equations with five unknowns. A ridge penalty keeps them
+solvable however few rows there are, and fades as they become more.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from emberlake.functions.numeric import finite_amount, measure
 from emberlake.sources.scratch import materialize
 
 FEATURES = ("energy_use", "gdp", "population")
-MIN_TRAINING_ROWS = 30
 
 _ALWAYS_KNOWN = ("intercept", "time")
 _TERMS = (*_ALWAYS_KNOWN, *FEATURES, "actual_co2")
@@ -25,10 +25,11 @@ _TERMS = (*_ALWAYS_KNOWN, *FEATURES, "actual_co2")
 Known = frozenset[str]
 
 
-def impute_co2(snapshot: DataFrame, test_every: int = 5) -> DataFrame:
+def impute_co2(snapshot: DataFrame, test_every: int = 5, ridge: float = 0.01) -> DataFrame:
     """An ``estimated_co2`` for each country-year without a total, and for those held out to test the model.
 
-    Years divisible by ``test_every`` are held out. ``role`` tells the two apart, as 'missing' and 'test'.
+    Years divisible by ``test_every`` are held out. ``role`` tells the two apart, as 'missing' and 'test'. All other
+    totals are learnt from, zeros included: it is the logarithm of one more than the total that is modelled.
     """
     groups = materialize(
         snapshot.where(F.col("iso_code").isNotNull())
@@ -41,8 +42,8 @@ def impute_co2(snapshot: DataFrame, test_every: int = 5) -> DataFrame:
         )
     )
     role = F.when(F.col("actual_co2").isNull(), "missing").when(F.col("year") % test_every == 0, "test")
-    moments = _cross_products(groups.where(role.isNull() & _is_usable("actual_co2")))
-    estimate = finite_amount(F.exp(F.coalesce(*(_prediction(known, moments) for known in _richest_first()))))
+    moments = _cross_products(groups.where(role.isNull() & (_term("actual_co2") < float("inf"))))
+    estimate = finite_amount(F.expm1(F.coalesce(*(_prediction(known, moments, ridge) for known in _richest_first()))))
     return groups.where(role.isNotNull()).select(
         "iso_code", "year", role.alias("role"), "actual_co2", estimate.alias("estimated_co2")
     )
@@ -56,18 +57,18 @@ def _cross_products(training: DataFrame) -> dict[Known, np.ndarray]:
     return {frozenset(name for name in FEATURES if row[name]): np.array(row.matrix) for row in rows}
 
 
-def _prediction(features: tuple[str, ...], moments: dict[Known, np.ndarray]) -> Column:
-    """The log estimate from these features; null for rows that lack one, or if too few training rows have them."""
+def _prediction(features: tuple[str, ...], moments: dict[Known, np.ndarray], ridge: float) -> Column:
+    """The log estimate from these features; null for rows that lack one, or if no training row has them."""
     pooled = sum(
         (matrix for known, matrix in moments.items() if known.issuperset(features)),
         start=np.zeros((len(_TERMS), len(_TERMS))),
     )
-    training_rows = pooled[0, 0]
-    if training_rows < (MIN_TRAINING_ROWS if features else 1):
+    if not pooled.any():
         return F.lit(None).cast("double")
     names = (*_ALWAYS_KNOWN, *features)
     used = [_TERMS.index(name) for name in names]
-    weights, *_ = np.linalg.lstsq(pooled[np.ix_(used, used)], pooled[used, -1], rcond=1e-12)
+    penalty = np.diag([ridge * (name != "intercept") for name in names])
+    weights, *_ = np.linalg.lstsq(pooled[np.ix_(used, used)] + penalty, pooled[used, -1], rcond=1e-12)
     prediction = sum(float(weight) * _term(name) for weight, name in zip(weights, names))
     for name in features:
         prediction = F.when(_is_usable(name), prediction)
@@ -83,6 +84,8 @@ def _term(name: str) -> Column:
         return F.lit(1.0)
     if name == "time":
         return (F.col("year") - 2000) / 100
+    if name == "actual_co2":
+        return F.log1p(name)
     return F.when(_is_usable(name), F.log(name)).otherwise(0.0)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,3 +61,19 @@ def array_median(values: Column) -> Column:
     """The median of an array without nulls: the mean of the middle two for an even count, null if it is empty."""
     ordered, size = F.sort_array(values), F.size(values)
     return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
+
+
+def weighted_median(values: Column, weight_at: Callable[[Column], Column]) -> Column:
+    """The least value of an array up to which half the weight lies, given the weight of each place. Skips nulls."""
+
+    def weighed(value: Column, place: Column) -> Column:
+        return F.when(value.isNotNull(), F.struct(value.alias("value"), weight_at(place).alias("weight")))
+
+    def step(state: Column, entry: Column) -> Column:
+        taken = F.struct(entry["value"].alias("value"), (state["weight"] - entry["weight"]).alias("weight"))
+        return F.when(state["weight"] > 0, taken).otherwise(state)
+
+    entries = F.array_compact(F.transform(values, weighed))
+    half = F.aggregate(entries, F.lit(0.0), lambda summed, entry: summed + entry["weight"]) / 2
+    outstanding = F.struct(F.lit(None).cast("double").alias("value"), half.alias("weight"))
+    return F.aggregate(F.sort_array(entries), outstanding, step)["value"]
