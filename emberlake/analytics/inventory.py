@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.paths import first_segment, label_date, snapshot_labels
 from emberlake.model import DATASET, GOLD_TABLES, SNAPSHOT
-from emberlake.operators.joins import with_group_values
+from emberlake.operators.joins import join_skewed, with_group_values
 from emberlake.operators.ordering import add_running_max
 from emberlake.sources.scratch import materialize, stage
 
@@ -47,8 +47,10 @@ def resolve_requests(requests: DataFrame, objects: DataFrame) -> DataFrame:
         name="latest",
     )
     wanted = sightings.withColumnsRenamed({"label": "requested_date", "time": "available_from"})
-    resolved = timeline.where(F.col("request_id").isNotNull()).join(wanted, [*dataset, "requested_date"], "left")
     chosen = F.nullif("requested_date", F.lit(""))
+    timed = timeline.where(F.col("request_id").isNotNull())
+    dated = join_skewed(timed.where(chosen.isNotNull()), wanted, [*dataset, "requested_date"], "left")
+    resolved = dated.unionByName(timed.where(chosen.isNull()), allowMissingColumns=True)
     outcome = (
         F.when(F.col("latest").isNull(), "no_snapshots")
         .when(chosen.isNull(), "latest")
@@ -121,7 +123,8 @@ def _snapshot_states(objects: DataFrame) -> DataFrame:
 def _first_sightings(objects: DataFrame, name_depth: int) -> DataFrame:
     """When each label first appeared in Bronze, below each dataset name of up to ``name_depth`` segments."""
     path = F.col("object_path")
-    names = F.array(*(F.substring_index(path, "/", depth) for depth in range(1, name_depth + 1)))
+    depths = F.sequence(F.lit(1), F.least(F.size(F.split(path, "/")), F.lit(name_depth)))
+    names = F.transform(depths, lambda depth: F.call_function("substring_index", path, F.lit("/"), depth))
     return (
         objects.where(F.col("container") == "bronze")
         .withColumn("dataset", F.explode(names))

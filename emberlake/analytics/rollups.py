@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.numeric import decade, measure, ratio, total
 from emberlake.model import DIM_COUNTRY, EMISSIONS_BY_SNAPSHOT, FACT_EMISSIONS, FUELS, SNAPSHOT
-from emberlake.operators.graph import reachable
-from emberlake.operators.joins import join_groups
+from emberlake.operators.graph import cycle_leaders, reachable
+from emberlake.operators.joins import join_groups, join_skewed
 from emberlake.operators.star import describe_members
+from emberlake.sources.scratch import stage
 from emberlake.sources.snapshots import View
 
 FUEL_SHARES = [f"{fuel}_share" for fuel in FUELS]
@@ -50,30 +51,30 @@ def fuel_mix(silver: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def group_totals(snapshot: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Each roll-up's yearly total, recomputed from the codes it contains, beside the figure published for it."""
+    """Each roll-up's yearly total, recomputed from the codes it contains, beside the figure published for it.
+
+    Groups that contain each other have the same codes, so each cycle is followed and totalled as one group.
+    """
+    leaders = cycle_leaders(_nestings(memberships))
+    for name in ("group_name", "member_group"):
+        led = join_skewed(memberships, leaders.withColumnRenamed("node", name), [name], "left")
+        memberships = led.withColumn(name, F.coalesce("leader", name)).drop("leader")
+
     has_code, co2 = F.col("iso_code").isNotNull(), F.sum(measure("co2"))
     countries = snapshot.where(has_code).groupBy("iso_code", "year").agg(co2.alias("co2"))
-    recomputed = (
-        join_groups(group_codes(memberships), countries, ["iso_code"])
+    totals = stage(
+        join_groups(_group_codes(stage(memberships)), countries, ["iso_code"])
         .groupBy("group_name", "year")
         .agg(F.count("*").alias("code_count"), total("co2").alias("total_co2"))
     )
+    followers = leaders.withColumnRenamed("node", "group_name")
+    of_followers = join_skewed(followers, totals.withColumnRenamed("group_name", "leader"), ["leader"], "inner")
+    recomputed = totals.unionByName(of_followers.drop("leader"))
     roll_ups = snapshot.where(~has_code).withColumnRenamed("country", "group_name")
     published = roll_ups.groupBy("group_name", "year").agg(co2.alias("published_co2"))
     return recomputed.join(published, ["group_name", "year"], "left")
 
 
-def group_codes(memberships: DataFrame) -> DataFrame:
-    """Each ``group_name`` with every ``iso_code`` that it contains, directly or through nested groups, once.
-
-    Only the links between groups are followed step by step. The far more numerous codes are attached at the end.
-    """
-    direct = memberships.select("group_name", F.col("member_code").alias("iso_code")).na.drop()
-    nested = reachable(memberships.select(F.col("group_name").alias("source"), F.col("member_group").alias("target")))
-    inherited = nested.join(direct.distinct(), F.col("target") == F.col("group_name")).select("source", "iso_code")
-    return direct.union(inherited).distinct()
-
-
 def totals_between_years(gold: View, first_year: int, last_year: int) -> DataFrame:
     """Per snapshot and member, the total over a range of years. Only those years' files of the fact are read."""
     fact = gold.read(FACT_EMISSIONS).where(F.col("year").between(first_year, last_year))
@@ -82,3 +83,17 @@ def totals_between_years(gold: View, first_year: int, last_year: int) -> DataFra
     )
     named = describe_members(totals, gold.read(DIM_COUNTRY), EMISSIONS_BY_SNAPSHOT)
     return named.select(SNAPSHOT, "country_sk", "country_id", "country", "year_count", "total_co2")
+
+
+def _nestings(memberships: DataFrame) -> DataFrame:
+    return memberships.select(F.col("group_name").alias("source"), F.col("member_group").alias("target"))
+
+
+def _group_codes(memberships: DataFrame) -> DataFrame:
+    """Each ``group_name`` with every ``iso_code`` that it contains, directly or through nested groups, once.
+
+    Only the links between groups are followed step by step. The far more numerous codes are attached at the end.
+    """
+    direct = stage(memberships.select("group_name", F.col("member_code").alias("iso_code")).na.drop().distinct())
+    nested = reachable(_nestings(memberships)).withColumnRenamed("target", "group_name")
+    return direct.union(join_skewed(nested, direct, ["group_name"], "inner").select("source", "iso_code")).distinct()

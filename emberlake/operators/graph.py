@@ -2,29 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import ExitStack
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberlake.operators.joins import join_groups, with_group_values
-from emberlake.sources.scratch import materialize
+from emberlake.operators.joins import join_groups, join_skewed, with_group_values
+from emberlake.sources.scratch import materialize, stage, staged
 
 
 def reachable(edges: DataFrame) -> DataFrame:
     """For directed edges (``source``, ``target``): each pair of different nodes that a path connects, once.
 
     Every pass doubles the length covered, by extending only the pairs whose shortest path has exactly the length
-    reached so far. Cycles and parallel routes are harmless.
+    reached so far. Parallel routes are harmless, but a cycle gives all pairs of its nodes: merge those first, with
+    :func:`cycle_leaders`.
+    """
+    with ExitStack() as passes:
+        paths = passes.enter_context(staged(_proper(edges).distinct().withColumn("hops", F.lit(1).cast("bigint"))))
+        reach = 1
+        while not (longest := paths.where(F.col("hops") == reach)).isEmpty():
+            first_legs = longest.select("source", F.col("target").alias("via"))
+            extended = join_skewed(first_legs, paths.withColumnRenamed("source", "via"), ["via"], "inner").select(
+                "source", "target", (F.col("hops") + reach).alias("hops")
+            )
+            shortest = paths.union(_proper(extended)).groupBy("source", "target").agg(F.min("hops").alias("hops"))
+            paths, reach = passes.enter_context(staged(shortest)), reach * 2
+        return stage(paths.drop("hops"))
+
+
+def cycle_leaders(edges: DataFrame, landmarks: int = 8) -> DataFrame:
+    """For directed edges: nodes on cycles, each ``node`` with a ``leader`` that it reaches and that reaches it.
+
+    Every node learns, in both directions, the few nodes of least hash that it reaches, by asking its neighbours and
+    the ones it knows so far. That nearly doubles its range in each pass, while the rows stay few per node. All nodes of
+    a cycle end up with one leader, unless the cycle is small beside what it reaches or is reached from.
     """
-    paths = materialize(_proper(edges).distinct().withColumn("hops", F.lit(1).cast("bigint")))
-    reach = 1
-    while not (longest := paths.where(F.col("hops") == reach)).isEmpty():
-        first_legs = longest.select("source", F.col("target").alias("via"))
-        extended = first_legs.join(paths.withColumnRenamed("source", "via"), "via").select(
-            "source", "target", (F.col("hops") + reach).alias("hops")
-        )
-        shortest = paths.union(_proper(extended)).groupBy("source", "target").agg(F.min("hops").alias("hops"))
-        paths, reach = materialize(shortest), reach * 2
-    return paths.drop("hops")
+    both_ways = F.stack(F.lit(2), F.lit(True), "source", "target", F.lit(False), "target", "source")
+    both_ways = both_ways.alias("forward", "node", "mark")
+    place = F.row_number().over(Window.partitionBy("forward", "node").orderBy(F.xxhash64("mark"), "mark"))
+    with ExitStack() as passes:
+        steps = passes.enter_context(staged(_proper(edges).distinct().select(both_ways)))
+        known = steps.select("forward", F.explode(F.array("node", "mark")).alias("node")).distinct()
+        known, before = passes.enter_context(staged(known.withColumn("mark", F.col("node")))), None
+        while (state := known.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()) != before:
+            asked = known.union(steps).withColumnRenamed("mark", "via")
+            heard = join_skewed(asked, known.withColumnRenamed("node", "via"), ["forward", "via"], "inner")
+            placed = heard.select(*known.columns).distinct().withColumn("place", place)
+            least = placed.where(F.col("place") <= landmarks).drop("place")
+            known, before = passes.enter_context(staged(least)), state
+        mutual = known.groupBy("node", "mark").count().where("count = 2")
+        return stage(mutual.groupBy("node").agg(F.min("mark").alias("leader")).where("node != leader"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

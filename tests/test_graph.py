@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from contextlib import contextmanager
 from itertools import pairwise
 
+from emberlake.analytics.rollups import group_totals
 from emberlake.operators import graph
-from tests.builders import table
+from tests.builders import SILVER_COLUMNS, table
 from tests.comparison import assert_rows
 
 EDGES = "source int, target int"
@@ -51,3 +53,30 @@ def test_a_chain_takes_few_passes(spark, monkeypatch):
 def test_no_edges(spark):
     assert graph.reachable(table(spark, EDGES, [])).isEmpty()
     assert graph.connected_components(table(spark, EDGES, [])).isEmpty()
+
+
+def test_leaders_lie_on_a_cycle_with_their_nodes(spark):
+    rng = random.Random(7)
+    edges = [(rng.randrange(60), rng.randrange(60)) for _ in range(90)] + [(70, 71), (71, 70), (72, 70)]
+    leaders = dict(graph.cycle_leaders(table(spark, EDGES, edges)).collect())
+    assert leaders[71] == 70 and len(leaders) > 5
+    assert all(leader in search(edges, node) and node in search(edges, leader) for node, leader in leaders.items())
+
+
+def test_a_long_cycle_of_groups_is_totalled_without_its_closure(spark, monkeypatch):
+    names = [f"g{number}" for number in range(5000)]
+    members = [(name, following, name.upper()) for name, following in pairwise([*names, names[0]])]
+    figures = [(name, 2020, name.upper(), None, 1.0) for name in names]
+    sizes, staged = [], graph.staged
+
+    @contextmanager
+    def measured(df):
+        with staged(df) as rows:
+            sizes.append(rows.count())
+            yield rows
+
+    monkeypatch.setattr(graph, "staged", measured)
+    memberships = table(spark, "group_name string, member_group string, member_code string", members)
+    totals = group_totals(table(spark, SILVER_COLUMNS, figures), memberships)
+    assert_rows(totals.groupBy("code_count", "total_co2").count(), [(5000, 5000.0, 5000)])
+    assert max(sizes) <= 16 * 5000 and len(sizes) < 25

@@ -6,12 +6,12 @@ from datetime import date, datetime
 
 import pytest
 
-from emberlake.analytics import audits, checks, inventory, revisions, series
+from emberlake.analytics import audits, checks, inventory, rankings, revisions, rollups, series
 from emberlake.model import GOLD_TABLES
 from emberlake.plans.slowly_changing import code_attributes
-from emberlake.queries import reports
+from emberlake.queries import history, reports
 from tests.awkward_tables import write_table
-from tests.builders import JANUARY, SILVER_COLUMNS, table
+from tests.builders import FEBRUARY, JANUARY, MARCH, SILVER_COLUMNS, table
 from tests.comparison import assert_rows
 
 FIGURES = "iso_code string, year bigint, population double, gdp double, energy_use double, co2 double"
@@ -67,3 +67,99 @@ def test_reports_on_members_take_a_source_without_continents(spark):
     assert_rows(checks.reconcile_layers(silver), [(JANUARY, 2, 2, 0, 4, 5.0, 5.0, 10.0)])
     assert_rows(code_attributes(silver), [(JANUARY, "ALA", "Alund", None)])
     assert revisions.key_drift(silver).isEmpty()
+
+
+def series_of(spark, **codes):
+    rows = [(code, year, code, None, co2) for code, totals in codes.items() for year, co2 in totals.items()]
+    return table(spark, SILVER_COLUMNS, rows)
+
+
+def test_gaps_are_filled_on_a_straight_line_and_nothing_is_extrapolated(spark):
+    filled = series.fill_gaps(series_of(spark, A={1999: None, 2000: 3.0, 2001: None, 2003: 0.0, 2004: None}))
+    assert_rows(filled, [("A", 2000, 3.0, 0), ("A", 2001, 2.0, 2), ("A", 2002, 1.0, 2), ("A", 2003, 0.0, 0)])
+
+
+def test_a_spike_needs_three_neighbours_and_more_than_three_times_their_median(spark):
+    snapshot = series_of(
+        spark,
+        HIGH={2000: 10.0, 2001: 12.0, 2002: 40.0, 2003: 14.0, 2004: 16.0},
+        LOW={2000: 9.0, 2001: 9.0, 2002: 9.0, 2003: 2.0},
+        EXACT={2000: 1.0, 2001: 1.0, 2002: 1.0, 2003: 3.0},
+        FEW={2000: 1.0, 2003: 1.0, 2004: 90.0, 2005: 1.0},
+    )
+    assert_rows(series.spikes(snapshot), [("HIGH", 2002, 40.0, 13.0, "high"), ("LOW", 2003, 2.0, 9.0, "low")])
+
+
+def test_a_spell_ends_with_a_low_rank_or_a_missing_year(spark):
+    rivals = {f"R{number}": dict.fromkeys(range(2000, 2006), 10.0 + number) for number in range(10)}
+    own = {2000: 19.0, 2001: 10.0, 2002: 9.0, 2003: 15.0, 2005: 50.0}
+    spells = rankings.top_spells(series_of(spark, A=own, **rivals))
+    expected = [("A", 2000, 2001, 1, 29.0), ("A", 2003, 2003, 5, 15.0), ("A", 2005, 2005, 1, 50.0)]
+    assert_rows(spells.where("iso_code IN ('A', 'R0')"), [*expected, ("R0", 2000, 2004, 10, 50.0)])
+
+
+def test_a_code_counts_once_however_many_routes_lead_to_it(spark):
+    members = [("World", "East", None), ("World", "West", "A"), ("East", "West", "A"), ("West", "East", "B")]
+    members += [("World", None, "C"), ("Isles", None, "C"), ("Empty", "Nowhere", None)]
+    snapshot = series_of(spark, A={2020: 1.0}, B={2020: 2.0}, C={2020: None})
+    snapshot = snapshot.union(table(spark, SILVER_COLUMNS, [("West", 2020, None, None, 3.5)]))
+    memberships = table(spark, "group_name string, member_group string, member_code string", members)
+    totals = rollups.group_totals(snapshot, memberships)
+    expected = [("World", 3, 3.0, None), ("East", 2, 3.0, None), ("West", 2, 3.0, 3.5), ("Isles", 1, 0.0, None)]
+    assert_rows(totals.drop("year"), expected)
+
+
+def test_a_call_sees_only_what_had_been_landed_by_then(spark):
+    early, late = datetime(2025, 1, 1), datetime(2025, 1, 2)
+    paths = {"e/snapshot_date=a/f": early, "e/snapshot_date=b/f": late, "e/x/snapshot_date=0/f": early}
+    calls = [
+        ("e", None, early, "a", "latest"),
+        ("e", "", late, "b", "latest"),
+        ("e", "b", early, "b", "not_found"),
+        ("e", "b", late, "b", "requested"),
+        ("e/x", None, late, "0", "latest"),
+        ("e" + "/" * 3000, "a", late, None, "no_snapshots"),
+    ]
+    columns = "request_id bigint, lake_id bigint, dataset string, requested_date string, requested_at timestamp_ntz"
+    resolved = inventory.resolve_requests(
+        table(spark, columns, [(number, 1, *call[:3]) for number, call in enumerate(calls)]),
+        table(spark, OBJECTS, [(1, "bronze", path, 0, time) for path, time in paths.items()]),
+    )
+    assert_rows(resolved, [(number, *call[3:]) for number, call in enumerate(calls)])
+
+
+@pytest.fixture
+def revised_dir(tmp_path):
+    """A is renamed and then revised; B is absent in February."""
+    rows = [
+        (JANUARY, "Aland", "A", 1.0),
+        (FEBRUARY, "New Aland", "A", 1.0004),
+        (MARCH, "New Aland", "A", 2.0),
+        (JANUARY, "Borea", "B", 5.0),
+        (MARCH, "Borea", "B", 5.0),
+    ]
+    panel = [(day, name, 2020, code, *[None] * 4, co2, *[None] * 6) for day, name, code, co2 in rows]
+    write_table(tmp_path, "emissions_panel", panel)
+    return str(tmp_path)
+
+
+def test_a_diff_ignores_new_names_and_tiny_changes(spark, revised_dir):
+    expected = [(FEBRUARY, "B", "removed", 5.0, None), (MARCH, "B", "added", None, 5.0)]
+    expected += [(MARCH, "A", "revised", 1.0004, 2.0)]
+    assert_rows(history.snapshot_diff(spark, revised_dir).drop("year", "old_population", "new_population"), expected)
+
+
+def test_a_version_of_a_figure_ends_with_a_revision_or_an_absence(spark, revised_dir):
+    expected = [("A", JANUARY, MARCH, 1.0), ("A", MARCH, None, 2.0)]
+    expected += [("B", JANUARY, FEBRUARY, 5.0), ("B", MARCH, None, 5.0)]
+    assert_rows(history.emissions_value_history(spark, revised_dir).drop("year"), expected)
+
+
+def test_a_version_of_a_country_ends_with_a_new_name_or_an_absence(spark, revised_dir):
+    expected = [
+        ("A", 1, "Aland", JANUARY, FEBRUARY),
+        ("A", 2, "New Aland", FEBRUARY, None),
+        ("B", 1, "Borea", JANUARY, FEBRUARY),
+        ("B", 2, "Borea", MARCH, None),
+    ]
+    assert_rows(history.dim_country_history(spark, revised_dir).drop("continent"), expected)
