@@ -88,5 +88,5 @@ def _compile(setting: Row, silver: DataFrame) -> Rule:
     elif kind == "range" and isinstance(data_type, NumericType):
         rule = in_range(name, setting.min_value, setting.max_value)
     else:
-        rule = Rule("skipped", F.lit(None).cast("bigint"), "the rule does not apply")
+        rule = Rule("skipped", F.lit(None).cast("bigint"), "the rule does not apply", F.lit(False))
     return rule.named(str(setting.rule_id))

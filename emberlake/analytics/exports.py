@@ -1,7 +1,7 @@
 """What the publisher's CSV exports look like before anything is cleaned.
 
 An export is the current files of one dataset and snapshot date; they share a header. ``files`` has a row per file
-with its ``body``, as ``current_files`` and ``BronzeStore.read`` return them.
+with its ``body``, as ``current_files`` returns them; ``stored`` has the records that ``BronzeStore.read`` returns.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from emberlake.operators.history import consecutive_pairs, presence_change, snap
 from emberlake.plans.bronze import FILE_KEY, download_order, successful_downloads
 from emberlake.plans.gold import NEEDED_MEASURES
 from emberlake.sources import csv_text
+from emberlake.sources.bronze import BronzeStore
+from emberlake.sources.parquet import no_rows
 from emberlake.sources.scratch import materialize
 
 EXPORT = ("dataset", SNAPSHOT)
@@ -97,19 +99,29 @@ def export_types(files: DataFrame) -> DataFrame:
     )
 
 
-def aligned_records(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
+def aligned_records(stored: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """The records of files with differing headers as one table, with the named columns in the given types.
 
     Columns are matched by normalized name. Records with more cells than their header are left out.
     """
-    records = csv_text.named_records(csv_text.with_header(files), list(types))
+    records = csv_text.headed_records(stored, list(types))
     return apply_types(records.where(csv_text.surplus_cells() <= 0).select(*FILE_KEY, *types), types)
 
 
-def overlong_records(files: DataFrame) -> DataFrame:
+def overlong_records(stored: DataFrame) -> DataFrame:
     """The records that :func:`aligned_records` leaves out, with their ``cells`` and their file's ``header``."""
-    records = csv_text.records(csv_text.with_header(files))
-    return records.where(csv_text.surplus_cells() > 0).select(*FILE_KEY, "header", "cells")
+    return csv_text.headed_records(stored).where(csv_text.surplus_cells() > 0).select(*FILE_KEY, "header", "cells")
+
+
+def stored_files(bronze: BronzeStore) -> DataFrame:
+    """Every file that Bronze holds, with its ``sha256`` and its ``record_count`` without the header."""
+    found = no_rows(
+        bronze.root.spark, "dataset string, snapshot_date date, file_name string, sha256 string, record_count bigint"
+    )
+    for dataset in bronze.datasets():
+        counts = bronze.read(dataset).groupBy(*FILE_KEY).agg(F.count_if(~F.col("is_header")).alias("record_count"))
+        found = found.unionByName(bronze.fingerprints(dataset).drop("size_bytes").join(counts, list(FILE_KEY), "left"))
+    return found.na.fill(0)
 
 
 def _header_cells(headers: DataFrame) -> DataFrame:

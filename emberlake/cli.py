@@ -18,6 +18,7 @@ from emberlake.queries import catalog, streams
 from emberlake.session import get_session
 from emberlake.sources.dates import NoSnapshotError, as_date
 from emberlake.sources.lake import Lake
+from emberlake.sources.storage import UnsupportedStorageError
 
 Arguments = argparse.Namespace
 
@@ -30,14 +31,14 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error(f"{args.command} needs --lake")
     try:
         return args.run(args) or 0
-    except (NoSnapshotError, QualityError) as error:
+    except (FileNotFoundError, NoSnapshotError, QualityError, UnsupportedStorageError) as error:
         print(error, file=sys.stderr)
         return 1
 
 
 def _bronze(args: Arguments) -> None:
     """Download or copy source files unchanged into a Bronze snapshot."""
-    print(f"Landed {ingest(_lake(args), args.source, args.dataset, args.snapshot_date).count()} file(s)")
+    print(f"Landed {ingest(_lake(args), args.source, args.dataset, args.snapshot_date, args.add).count()} file(s)")
 
 
 def _silver(args: Arguments) -> None:
@@ -117,17 +118,26 @@ def _stream(args: Arguments) -> None:
     """Let a streaming job process what has arrived since its last run in this lake."""
     lake = _lake(args)
     folder = lake.root / f"streams/{args.name}"
-    result = catalog.queries_of(streams)[args.name](lake.spark, args.data, folder)
+    result = catalog.queries_of(streams)[args.name](lake.spark, args.data, folder, args.files_per_batch)
     print(f"Caught up in {folder}: {result.count():,} rows")
 
 
 def _status(args: Arguments) -> None:
     """List the published Silver and Gold tables with the Parquet folders that hold them."""
     lake = _lake(args)
-    for layer, view in {"silver": lake.silver.view(), "gold": lake.gold.view()}.items():
+    for layer, store in {"silver": lake.silver, "gold": lake.gold}.items():
+        view = store.view()
         for table in view.tables():
             for day in view.dates(table):
-                print(layer, table, day, view.location(table, day), sep="\t")
+                print(layer, table, day, store.location(table, day), sep="\t")
+
+
+def _unreferenced(args: Arguments) -> None:
+    """List the folders of replaced and unfinished output, for a retention policy to expire."""
+    lake = _lake(args)
+    for layer in (lake.bronze, lake.silver, lake.gold):
+        for folder in layer.unreferenced():
+            print(folder)
 
 
 def _queries(args: Arguments) -> None:
@@ -182,6 +192,7 @@ def _parser() -> argparse.ArgumentParser:
         landing.add_argument("--snapshot-date", help="by default today", **a_date)
     for layer in (bronze, silver, gold):
         layer.add_argument("--dataset", default=DATASET, help="by default %(default)s")
+    bronze.add_argument("--add", action="store_true", help="keep the snapshot's files of other names")
     silver.add_argument("--snapshot-date", help="by default the latest in Bronze", **a_date)
     gold.add_argument("--snapshot-date", required=True, **a_date)
     gold.add_argument("--silver", help="a Parquet table of Silver snapshots to read instead of the lake's own")
@@ -199,7 +210,9 @@ def _parser() -> argparse.ArgumentParser:
     back.add_argument("--to", required=True, help="the good snapshot", **a_date)
     stream = command("stream", _stream)
     stream.add_argument("name", choices=catalog.queries_of(streams), metavar="NAME", help="one of: %(choices)s")
+    stream.add_argument("--files-per-batch", type=int, default=streams.FILES_PER_BATCH, help="by default %(default)s")
     command("status", _status)
+    command("unreferenced", _unreferenced)
 
     command("queries", _queries, needs_lake=False)
     query = command("query", _query, needs_lake=False)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,16 +13,33 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from emberlake.functions import cells
 from emberlake.functions.names import column, normalize_name, quoted
 from emberlake.functions.numeric import without_nan
-from emberlake.operators.quality import QualityError, Rule, enforce, first_failure, raise_failure
+from emberlake.operators.quality import QualityError, Rule, failure_of, row_marks
+
+
+class Survey(NamedTuple):
+    """What one pass has found out about a table of raw cells."""
+
+    types: dict[str, str]
+    failure: QualityError | None
+    rows: int
+
+    @classmethod
+    def of_no_rows(cls, names: Sequence[str], rules: Sequence[Rule]) -> Survey:
+        return cls(dict.fromkeys(names, "double"), failure_of(rules, 0), 0)
 
 
 def normalize_columns(df: DataFrame) -> DataFrame:
     """Give every column its normalized name. Fails if two columns would end up with the same one."""
-    names = [normalize_name(name) for name in df.columns]
+    return df.toDF(*distinct_names(df.columns))
+
+
+def distinct_names(header: Sequence[str]) -> list[str]:
+    """The normalized names of a header. Fails if two are the same."""
+    names = [normalize_name(name) for name in header]
     repeated = sorted(name for name, count in Counter(names).items() if count > 1)
     if repeated:
         raise QualityError("distinct_columns", f"more than one column is named {', '.join(map(repr, repeated))}")
-    return df.toDF(*names)
+    return names
 
 
 def apply_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -31,15 +49,30 @@ def apply_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def infer_types(df: DataFrame, names: Sequence[str], rules: Sequence[Rule] = ()) -> dict[str, str]:
     """The narrowest Spark type that holds all raw cells of each named column. The same pass enforces the rules."""
+    found = survey(df, names, rules).get(None, Survey.of_no_rows(names, rules))
+    if found.failure:
+        raise found.failure
+    return found.types
+
+
+def survey(
+    df: DataFrame, names: Sequence[str], rules: Sequence[Rule] = (), by: Column | None = None
+) -> dict[Any, Survey]:
+    """Infer the types of the named columns and check the rules, in one pass, for each of a few values of ``by``."""
     # One row per cell: with code generated for each column, the JVM would compile for minutes on a wide table.
-    by_cell = without_nan(df).select("*", F.posexplode(F.array(*map(quoted, names))).alias("_index", "_cell"))
-    inferred = cells.narrowest_type(F.bit_or(cells.kind(F.col("_cell"))))
-    verdicts = by_cell.groupBy("_index").agg(inferred, first_failure(rules).alias("failed")).collect() if names else []
-    if not verdicts:
-        (of_no_cells,) = enforce(df, rules, also=[cells.narrowest_type(F.lit(None))])
-        return dict.fromkeys(names, of_no_cells)
-    raise_failure(rules, verdicts[0].failed)
-    return {names[index]: type_name for index, type_name, _ in verdicts}
+    # The rules are judged before that, once per record, and their marks travel in the place of one more cell.
+    values = F.array(*map(quoted, names), F.lit(None).cast("string"))
+    group = F.lit(None).cast("int") if by is None else by
+    records = without_nan(df).select(group.alias("group"), row_marks(rules).alias("marks"), values.alias("cells"))
+    by_cell = records.select("group", "marks", F.posexplode("cells").alias("place", "cell"))
+    bits = F.bit_or(F.when(F.col("place") == len(names), F.col("marks")).otherwise(cells.kind(F.col("cell"))))
+    found = by_cell.groupBy("group", "place").agg(bits, cells.narrowest_type(bits), F.count("*")).collect()
+    types = {(key, place): type_name for key, place, _, type_name, _ in found}
+    return {
+        key: Survey({name: types[key, index] for index, name in enumerate(names)}, failure_of(rules, marks), rows)
+        for key, place, marks, _, rows in found
+        if place == len(names)
+    }
 
 
 def apply_inferred_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -22,11 +22,16 @@ class QualityError(ValueError):
 
 @dataclass(frozen=True, eq=False)
 class Rule:
-    """A named check. ``violations`` is an aggregate expression; the check passes when it is 0."""
+    """A named check. ``violations`` is an aggregate expression; the check passes when it is 0.
+
+    Whether it does also follows from the rows that it ``marks``: there must be none or, if they are ``wanted``, some.
+    """
 
     name: str
     violations: Column
     problem: str
+    marks: Column
+    wanted: bool = False
 
     def named(self, name: str) -> Rule:
         """The same check under another name."""
@@ -35,19 +40,20 @@ class Rule:
 
 def no_row(name: str, offends: Column, problem: str, where: Column | None = None) -> Rule:
     """No row may satisfy ``offends``. Here and in the other rules, ``where`` limits the rows that are checked."""
-    return Rule(name, _count(offends if where is None else where & offends), problem)
+    marks = offends if where is None else where & offends
+    return Rule(name, _count(marks), problem, marks)
 
 
 def not_empty(where: Column | None = None) -> Rule:
     """There must be at least one row."""
-    rows = F.count("*") if where is None else _count(where)
-    return Rule("not_empty", (rows == 0).cast("bigint"), "there are no rows")
+    marks = F.lit(True) if where is None else where
+    return Rule("not_empty", (_count(marks) == 0).cast("bigint"), "there are no rows", marks, wanted=True)
 
 
 def has_columns(df: DataFrame, *names: str) -> Rule:
     """The table must have these columns, spelled exactly so. Each absent one is a violation."""
-    absent = _absent(df, names)
-    return Rule("required_columns", F.lit(len(absent)).cast("bigint"), f"missing columns: {', '.join(absent)}")
+    absent = _absent(df.columns, names)
+    return Rule("required_columns", F.lit(len(absent)).cast("bigint"), _missing(absent), F.lit(False), bool(absent))
 
 
 def not_null(name: str, where: Column | None = None) -> Rule:
@@ -68,9 +74,25 @@ def non_negative(name: str, where: Column | None = None) -> Rule:
 
 def require_columns(df: DataFrame, *names: str) -> None:
     """Raise :class:`QualityError`, naming the absent columns, unless the table has all. No job runs."""
-    if _absent(df, names):
-        rule = has_columns(df, *names)
-        raise QualityError(rule.name, rule.problem)
+    require_names(df.columns, *names)
+
+
+def require_names(present: Iterable[str], *names: str) -> None:
+    """:func:`require_columns` for a header."""
+    if absent := _absent(present, names):
+        raise QualityError("required_columns", _missing(absent))
+
+
+def row_marks(rules: Sequence[Rule]) -> Column:
+    """One bit for each of up to 63 rules that marks the row."""
+    bits = (F.when(rule.marks, 1 << place).otherwise(0) for place, rule in enumerate(rules))
+    return sum(bits, start=F.lit(0).cast("bigint"))
+
+
+def failure_of(rules: Sequence[Rule], marks: int) -> QualityError | None:
+    """The first rule that fails, given the ``bit_or`` of :func:`row_marks` over a table."""
+    failed = (rule for place, rule in enumerate(rules) if bool(marks >> place & 1) != rule.wanted)
+    return next((QualityError(rule.name, rule.problem) for rule in failed), None)
 
 
 def first_failure(rules: Sequence[Rule]) -> Column:
@@ -103,21 +125,19 @@ def enforce(df: DataFrame, rules: Sequence[Rule], also: Sequence[Column] = ()) -
 
     Otherwise return the values of the aggregates in ``also``, which are computed in the same pass.
     """
-    failed, values = without_nan(df).agg(first_failure(rules), F.struct(*also)).first()
-    raise_failure(rules, failed)
+    marks, values = without_nan(df).agg(F.bit_or(row_marks(rules)), F.struct(*also)).first()
+    if failure := failure_of(rules, marks or 0):
+        raise failure
     return values
 
 
-def raise_failure(rules: Sequence[Rule], failed: str | None) -> None:
-    """Raise :class:`QualityError` if :func:`first_failure` named one of the rules."""
-    for rule in rules:
-        if rule.name == failed:
-            raise QualityError(rule.name, rule.problem)
-
-
 def _count(condition: Column) -> Column:
     return F.count(F.when(condition, True))
 
 
-def _absent(df: DataFrame, names: Iterable[str]) -> list[str]:
-    return sorted(set(names).difference(df.columns))
+def _absent(present: Iterable[str], names: Iterable[str]) -> list[str]:
+    return sorted(set(names).difference(present))
+
+
+def _missing(absent: Sequence[str]) -> str:
+    return f"missing columns: {', '.join(absent)}"

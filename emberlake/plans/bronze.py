@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame
@@ -11,49 +13,60 @@ from pyspark.sql import functions as F
 
 from emberlake.model import DATASET, SNAPSHOT
 from emberlake.operators.joins import join_skewed
+from emberlake.sources import raw_bytes, storage
 from emberlake.sources.dates import DateLike, as_date
+from emberlake.sources.folder import Folder
 from emberlake.sources.lake import Lake
 from emberlake.sources.scratch import stage
 
 FILE_KEY = ("dataset", SNAPSHOT, "file_name")
 
 
-def ingest_downloads(lake: Lake, downloads: DataFrame) -> DataFrame:
+def ingest_downloads(lake: Lake, downloads: DataFrame, whole_snapshots: bool = False) -> DataFrame:
     """Land the current files among the downloads, and return the path, size and SHA-256 of each.
 
-    Failed downloads land nothing and replace nothing.
+    Failed downloads land nothing and replace nothing. A file replaces only that of its own name, unless the downloads
+    are ``whole_snapshots``.
     """
-    return lake.bronze.land(current_files(downloads).select(*FILE_KEY, F.col("body").cast("binary").alias("content")))
+    files = current_files(downloads).select(*FILE_KEY, F.col("body").cast("binary").alias("origin"))
+    return lake.bronze.land(files, raw_bytes.content, whole_snapshots)
 
 
-def ingest(lake: Lake, source: str, dataset: str = DATASET, snapshot_date: DateLike | None = None) -> DataFrame:
+def ingest(
+    lake: Lake, source: str, dataset: str = DATASET, snapshot_date: DateLike | None = None, add: bool = False
+) -> DataFrame:
     """Land a source with :func:`ingest_urls` if it is a web address, and otherwise with :func:`ingest_files`."""
     if source.startswith(("http://", "https://")):
-        return ingest_urls(lake, [source], dataset, snapshot_date)
-    return ingest_files(lake, source, dataset, snapshot_date)
+        return ingest_urls(lake, [source], dataset, snapshot_date, add)
+    return ingest_files(lake, source, dataset, snapshot_date, add)
 
 
-def ingest_files(lake: Lake, source: str, dataset: str = DATASET, snapshot_date: DateLike | None = None) -> DataFrame:
-    """Copy the files at a path, folder or pattern into the snapshot of a date, by default today's.
+def ingest_files(
+    lake: Lake, source: str, dataset: str = DATASET, snapshot_date: DateLike | None = None, add: bool = False
+) -> DataFrame:
+    """Make every file at or below a path or pattern the snapshot of a date, by default today's.
 
-    Files are streamed by the executors, so they may have any size. Returns the path, size and SHA-256 of each.
+    With ``add``, the snapshot keeps its files of other names. Files are streamed by the executors, so they may have
+    any size. Returns the path, size and SHA-256 of each.
     """
-    listing = lake.spark.read.format("binaryFile").load(source)
-    files = listing.select(F.substring_index("path", "/", -1).alias("file_name"), F.col("path").alias("source"))
-    return _land_snapshot(lake, files, dataset, snapshot_date)
+    uris = Folder(lake.spark, source).matching_files()
+    if not uris:
+        raise FileNotFoundError(f"There is no file at {source}")
+    files, paths = storage.arrow_files(lake.spark, uris)
+    named = [(path.rpartition("/")[2], path) for path in paths]
+    return _land_snapshot(lake, named, partial(raw_bytes.copy_from, files), dataset, snapshot_date, add)
 
 
 def ingest_urls(
-    lake: Lake, urls: Sequence[str], dataset: str = DATASET, snapshot_date: DateLike | None = None
+    lake: Lake, urls: Sequence[str], dataset: str = DATASET, snapshot_date: DateLike | None = None, add: bool = False
 ) -> DataFrame:
-    """Download files on the executors, straight into the snapshot of a date, by default today's.
+    """:func:`ingest_files` for downloads, which the executors stream straight into the lake.
 
     Each is named after the last segment of its address. A download that fails or is cut short fails the job and
-    replaces nothing. Returns the path, size and SHA-256 of each file.
+    replaces nothing.
     """
     named = [(unquote(urlsplit(url).path.rpartition("/")[2]), url) for url in urls]
-    files = lake.spark.createDataFrame(named, "file_name string, url string")
-    return _land_snapshot(lake, files, dataset, snapshot_date)
+    return _land_snapshot(lake, named, raw_bytes.download, dataset, snapshot_date, add)
 
 
 def successful_downloads(downloads: DataFrame) -> DataFrame:
@@ -80,9 +93,17 @@ def current_files(downloads: DataFrame) -> DataFrame:
     return marked.where(F.coalesce("last_id", "file_id") == F.col("file_id")).select(*successful.columns)
 
 
-def _land_snapshot(lake: Lake, files: DataFrame, dataset: str, snapshot_date: DateLike | None) -> DataFrame:
+def _land_snapshot(
+    lake: Lake,
+    named: Sequence[tuple[str, str]],
+    read: raw_bytes.Reader,
+    dataset: str,
+    snapshot_date: DateLike | None,
+    add: bool,
+) -> DataFrame:
     day = as_date(snapshot_date or date.today())
-    clash = files.groupBy("file_name").count().where(F.col("count") > 1).first()
-    if clash:
-        raise ValueError(f"More than one source file is named {clash.file_name}")
-    return lake.bronze.land(files.withColumns({"dataset": F.lit(dataset), SNAPSHOT: F.lit(day)}))
+    for name, count in Counter(name for name, _ in named).items():
+        if count > 1:
+            raise ValueError(f"More than one source file is named {name}")
+    files = lake.spark.createDataFrame(named, "file_name string, origin string")
+    return lake.bronze.land(files.withColumns({"dataset": F.lit(dataset), SNAPSHOT: F.lit(day)}), read, not add)

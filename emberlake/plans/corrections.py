@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,14 +11,18 @@ from emberlake.functions.cells import as_number
 from emberlake.functions.numeric import measure, without_nan
 from emberlake.model import DATASET, FIRST_YEAR, SNAPSHOT, last_valid_year
 from emberlake.operators.joins import join_skewed
-from emberlake.operators.quality import enforce
+from emberlake.operators.quality import QualityError, enforce
 from emberlake.plans import gate
-from emberlake.sources.dates import DateLike, as_date
+from emberlake.sources.dates import DateLike, as_date, snapshot_of
 from emberlake.sources.lake import Lake
 from emberlake.sources.scratch import staged
 
 KEY = ["iso_code", "year"]
 REJECTED_CORRECTIONS = "rejected_corrections"
+WINNER_COLUMNS = (
+    "iso_code string, year bigint, issued_at timestamp_ntz, correction_id bigint, change_kind string, "
+    "country string, population double, co2 double"
+)
 
 _FIGURES = ("population", "co2")
 # What a correction states. The first two fields decide which of two corrections wins.
@@ -41,6 +47,13 @@ def winning_corrections(corrections: DataFrame, current_year: int | None = None)
     return valid.groupBy(*KEY).agg(F.max(F.struct(*_STATEMENT)).alias("winner")).select(*KEY, "winner.*")
 
 
+def by_month(corrections: DataFrame, time: str) -> list[tuple[date, DataFrame]]:
+    """The first day and the corrections of each month in which one of their timestamps falls, oldest first."""
+    month = F.trunc(F.col(time).cast("date"), "month")
+    first_days = sorted(row[0] for row in corrections.select(month).distinct().collect())
+    return [(day, corrections.where(month == F.lit(day))) for day in first_days]
+
+
 def apply_corrections(rows: DataFrame, winners: DataFrame) -> DataFrame:
     """Remove all rows of each corrected country-year, and add one row for each upsert.
 
@@ -61,9 +74,12 @@ def publish_corrected_snapshot(
     """Apply corrections to one Silver snapshot and publish the outcome as the snapshot of ``new_date``.
 
     Restated rows carry their ``correction_id``. Invalid corrections go to the Silver table ``rejected_corrections``.
-    Raises ``QualityError``, with nothing written, if the outcome would break a guarantee of Silver.
+    Raises ``QualityError``, with nothing written, if the outcome would break a guarantee of Silver or would
+    replace the snapshot that it starts from.
     """
     day = as_date(new_date)
+    if SNAPSHOT in snapshot.columns and not snapshot_of(snapshot, day).isEmpty():
+        raise QualityError("new_date", f"{day} is the date of the snapshot that is to be corrected")
     # A column that was inferred as whole numbers or as text could not hold a restated figure.
     restated = {name: as_number(snapshot, name) for name in _FIGURES if name in snapshot.columns}
     rows = without_nan(snapshot.drop(SNAPSHOT)).withColumns(restated)

@@ -13,7 +13,8 @@ from emberlake.operators.quality import Rule, in_range, no_row, non_negative, no
 PUBLISHED = "published"
 
 CHECKED_COLUMNS = ("country", "year", "co2")
-_RAW = "_raw_cells"
+# No normalized name has a space.
+_RAW = "raw cells"
 
 
 def parse_checked(raw: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from emberlake.model import (
 )
 from emberlake.model import EMISSIONS_BY_SNAPSHOT as STAR
 from emberlake.operators import metrics
-from emberlake.operators.quality import require_columns
+from emberlake.operators.quality import QualityError, require_columns
 from emberlake.operators.star import build_dimension, build_fact, key_totals
 from emberlake.session import side_by_side
 from emberlake.sources.dates import DateLike, NoSnapshotError, as_date, snapshot_of, table_dates
@@ -32,6 +32,7 @@ from emberlake.sources.snapshots import View
 
 RANKING = "country_year_ranking"
 MEASURES_LONG = "fact_measures_long"
+LINEAGE = "fact_lineage"
 
 # The measures that each table needs, besides the columns of the dimension and the year.
 NEEDED_MEASURES = {
@@ -86,6 +87,21 @@ def backfill_gold(lake: Lake, silver: DataFrame | None = None, tables: Sequence[
         _publish(lake, rows, dates, tables, sources=_releases(stored, DATASET))
 
 
+def publish_from_silver(lake: Lake, dates: Sequence[date]) -> dict[date, QualityError]:
+    """Build Gold for those of some Silver snapshots that have the columns it needs; return what the others lack."""
+    stored, failures = lake.silver.view(dates), {}
+
+    def build(batch: tuple[list[date], DataFrame]) -> None:
+        alike, rows = batch
+        try:
+            _publish(lake, rows, alike, GOLD_TABLES, sources=_releases(stored, DATASET))
+        except QualityError as failure:
+            failures.update(dict.fromkeys(alike, failure))
+
+    side_by_side(lake.spark, build, stored.read_by_schema(DATASET))
+    return failures
+
+
 def _publish(
     lake: Lake,
     silver: DataFrame,
@@ -95,11 +111,11 @@ def _publish(
     sources: Mapping[date, str] | None = None,
 ) -> None:
     # Keys are only valid with their own dimension, so it is always written, and so is every table that already uses it.
-    # One that another run adds in the meantime is withdrawn.
+    # One that another run adds in the meantime is withdrawn, and so is the lineage, which is not built from Silver.
     keyed_earlier = [table for table in lake.gold.view(dates).tables() if table in NEEDED_MEASURES]
     tables = list(dict.fromkeys([DIM_COUNTRY, *tables, *keyed_earlier]))
     _require_inputs(silver, tables)
-    with lake.gold.release(dates, sources, replaces=NEEDED_MEASURES) as release:
+    with lake.gold.release(dates, sources, replaces=[*NEEDED_MEASURES, LINEAGE]) as release:
 
         def write(table: str, rows: DataFrame) -> None:
             release.write(table, rows, partition_by=["year"] if table == FACT_EMISSIONS else [])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -12,23 +12,23 @@ from pyspark.sql import functions as F
 
 from emberlake.analytics.inventory import pending_work
 from emberlake.model import DATASET, GOLD_TABLES, SNAPSHOT
-from emberlake.operators.quality import QualityError
 from emberlake.plans.bronze import ingest, ingest_downloads
-from emberlake.plans.gold import Progress, run_gold
-from emberlake.plans.silver import backfill_silver, run_silver
-from emberlake.session import side_by_side
+from emberlake.plans.gold import Progress, publish_from_silver, run_gold
+from emberlake.plans.silver import Types, backfill_silver, publish_from_bronze
 from emberlake.sources.dates import DateLike, table_dates
 from emberlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
+Failures = Mapping[date, Exception]
+
 
 class Outcome(NamedTuple):
-    """How far a snapshot got: the last layer that holds it, and the failed check that kept it from the next."""
+    """How far a snapshot got: the last layer that holds it, and the check or error that kept it from the next."""
 
     snapshot_date: date
     reached: str
-    failure: QualityError | None = None
+    failure: Exception | None = None
 
 
 def run_downloads(lake: Lake, downloads: DataFrame, current_year: int | None = None) -> list[Outcome]:
@@ -45,8 +45,8 @@ def run_files(
 
 
 def refine(lake: Lake, dates: Iterable[date], current_year: int | None = None) -> list[Outcome]:
-    """Take Bronze snapshots through Silver and Gold. One that fails a check is reported and stops no other."""
-    return side_by_side(lake.spark, lambda day: _advance(lake, day, "silver", current_year), dates)
+    """Take Bronze snapshots through Silver and Gold. One that fails in any way is reported and stops no other."""
+    return _advance(lake, dict.fromkeys(dates, "silver"), current_year)
 
 
 def catch_up(lake: Lake, current_year: int | None = None) -> list[Outcome]:
@@ -54,23 +54,29 @@ def catch_up(lake: Lake, current_year: int | None = None) -> list[Outcome]:
 
     That includes Gold for Silver snapshots that never were in Bronze, such as corrected ones.
     """
+    lake.finish_moves()
     jobs = dict.fromkeys(dates_awaiting_gold(lake), "gold")
     if lake.bronze.dates(DATASET):
-        due = pending_work(lake.objects()).where(F.col("next_job") != "none")
+        due = pending_work(lake.objects(table_files=False)).where(F.col("next_job") != "none")
         jobs.update(due.select(SNAPSHOT, "next_job").collect())
-    return side_by_side(lake.spark, lambda day: _advance(lake, day, jobs[day], current_year), sorted(jobs))
+    return _advance(lake, dict(sorted(jobs.items())), current_year)
 
 
 def resume_backfill(
-    lake: Lake, raw: DataFrame, current_year: int | None = None, progress: Progress | None = None
+    lake: Lake,
+    raw: DataFrame,
+    current_year: int | None = None,
+    progress: Progress | None = None,
+    types: Types | None = None,
 ) -> list[date]:
     """Take the snapshots of a table of raw records through Silver and Gold, oldest first, skipping finished work.
 
     What is left to do is read from the lake, so the same call starts a backfill and resumes a stopped one.
     Snapshots that fail the gate are skipped. Returns the dates whose Gold tables were built.
     """
+    lake.finish_moves()
     unfinished = raw.where(~F.col(SNAPSHOT).isin(lake.silver.dates(DATASET)))
-    backfill_silver(lake, unfinished, current_year=current_year)
+    backfill_silver(lake, unfinished, current_year=current_year, types=types)
     pending = dates_awaiting_gold(lake)
     for day in pending:
         run_gold(lake, day, progress=progress)
@@ -87,14 +93,25 @@ def dates_awaiting_gold(lake: Lake) -> list[date]:
     ]
 
 
-def _advance(lake: Lake, day: date, first_job: str, current_year: int | None) -> Outcome:
-    reached = "bronze"
+def _advance(lake: Lake, first_jobs: Mapping[date, str], current_year: int | None) -> list[Outcome]:
+    raw = [day for day, job in first_jobs.items() if job == "silver"]
+    in_bronze = _isolating(lambda dates: publish_from_bronze(lake, dates, current_year=current_year), raw)
+    cleaned = [day for day in first_jobs if day not in in_bronze]
+    in_silver = _isolating(lambda dates: publish_from_silver(lake, dates), cleaned)
+    outcomes = {day: Outcome(day, "gold") for day in first_jobs}
+    for layer, failures in {"bronze": in_bronze, "silver": in_silver}.items():
+        for day, failure in failures.items():
+            log.warning("Snapshot %s stays in %s. %s", day, layer, failure)
+            outcomes[day] = Outcome(day, layer, failure)
+    return list(outcomes.values())
+
+
+def _isolating(job: Callable[[Sequence[date]], Failures], dates: Sequence[date]) -> Failures:
+    """Run a job on all dates together. If it raises, halve them until each error belongs to one date."""
     try:
-        if first_job == "silver":
-            run_silver(lake, day, current_year=current_year)
-        reached = "silver"
-        run_gold(lake, day)
-    except QualityError as failure:
-        log.warning("Snapshot %s stays in %s. %s", day, reached, failure)
-        return Outcome(day, reached, failure)
-    return Outcome(day, "gold")
+        return job(dates) if dates else {}
+    except Exception as error:
+        if len(dates) == 1:
+            return {dates[0]: error}
+    middle = len(dates) // 2
+    return {**_isolating(job, dates[:middle]), **_isolating(job, dates[middle:])}

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.functions.numeric import total, without_nan
-from emberlake.plans.corrections import KEY, apply_corrections, winning_corrections
+from emberlake.plans.corrections import KEY, apply_corrections, by_month, winning_corrections
 from emberlake.session import side_by_side
 from emberlake.sources.batch_table import BatchTable
 from emberlake.sources.folder import Folder
 from emberlake.sources.parquet import no_rows
-from emberlake.sources.scratch import staged
+from emberlake.sources.scratch import materialize, staged
 
 _ROWS = "country string, year bigint, iso_code string, population double, co2 double"
 _TOTALS = "year bigint, total_co2 double, code_count bigint"
@@ -58,13 +58,11 @@ class YearlyTotalsStore:
 
 def refresh_monthly(store: YearlyTotalsStore, snapshot: DataFrame, corrections: DataFrame) -> DataFrame:
     """Load a snapshot, merge the corrections month by month as received, and return the totals after each month."""
-    month = F.trunc(F.col("received_at").cast("date"), "month")
     store.load(snapshot)
     states = [no_rows(snapshot.sparkSession, f"batch_month date, {_TOTALS}")]
-    months = sorted(row[0] for row in corrections.select(month).distinct().collect())
-    for batch_id, first_day in enumerate(months, start=1):
-        store.merge(batch_id, corrections.where(month == F.lit(first_day)))
-        states.append(store.totals.read().select(F.lit(first_day), "*"))
+    for batch_id, (first_day, batch) in enumerate(by_month(corrections, "received_at"), start=1):
+        store.merge(batch_id, batch)
+        states.append(materialize(store.totals.read().select(F.lit(first_day), "*")))
     return reduce(DataFrame.union, states)
 
 

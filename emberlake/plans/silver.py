@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.functions.evaluation import once
+from emberlake.functions.names import unused_name
 from emberlake.model import DATASET, EMISSIONS, REQUIRED_COLUMNS, SNAPSHOT
 from emberlake.operators import cleaning
-from emberlake.operators.quality import Rule, first_failure, require_columns
+from emberlake.operators.quality import QualityError, Rule, first_failure, require_columns, require_names
 from emberlake.plans import gate
+from emberlake.session import side_by_side
 from emberlake.sources import csv_table
-from emberlake.sources.dates import DateLike, choose_date, table_dates
+from emberlake.sources.dates import DateLike, choose_date
 from emberlake.sources.lake import Lake
-from emberlake.sources.scratch import materialize
 from emberlake.sources.snapshots import RELEASE
 
+Types = Mapping[str, str]
+
 # Types that are never inferred: a code such as "004" must stay text. The year is read as a number, then made whole.
 KNOWN_TYPES = {
     "country": "string",
@@ -29,8 +34,7 @@ KNOWN_TYPES = {
     "co2": "double",
 }
 
-# Source columns with a name that the lake uses itself are kept under a prefix.
-_RESERVED_NAMES = {name: f"source_{name}" for name in (SNAPSHOT, RELEASE, EMISSIONS.key_name)}
+_RESERVED_NAMES = (SNAPSHOT, RELEASE, EMISSIONS.key_name)
 
 
 def run_silver(
@@ -38,25 +42,54 @@ def run_silver(
     snapshot_date: DateLike | None = None,
     dataset: str = DATASET,
     current_year: int | None = None,
-    types: Mapping[str, str] | None = None,
+    types: Types | None = None,
 ) -> date:
     """Publish one Bronze snapshot, by default the latest, as Silver, and return its date.
 
     Raises ``NoSnapshotError`` if Bronze lacks it, and ``QualityError``, with nothing written, if it fails a check.
     """
     day = lake.bronze.resolve(dataset, snapshot_date)
-    raw = csv_table.raw_cells(lake.bronze.read(dataset, [day])).withColumnsRenamed(_RESERVED_NAMES)
-    rows = to_silver(raw, current_year, types, first_rules=csv_table.fit_rules())
-    lake.silver.write(dataset, rows.drop(csv_table.FIT), day)
+    if failures := publish_from_bronze(lake, [day], dataset, current_year, types):
+        raise failures[day]
     return day
 
 
-def to_silver(
-    raw: DataFrame,
+def publish_from_bronze(
+    lake: Lake,
+    dates: Sequence[date],
+    dataset: str = DATASET,
     current_year: int | None = None,
-    types: Mapping[str, str] | None = None,
-    first_rules: Sequence[Rule] = (),
-) -> DataFrame:
+    types: Types | None = None,
+) -> dict[date, QualityError]:
+    """Publish those of some Bronze snapshots that pass the gate, and return why each other one did not.
+
+    Snapshots with the same columns are checked in one pass, and written in another if their types agree too. The
+    number of jobs therefore does not grow with the history.
+    """
+    records = lake.bronze.read(dataset, dates)
+    headers = {row[SNAPSHOT]: row for row in csv_table.headers(records, by=[SNAPSHOT]).collect()}
+    failures, alike = {}, defaultdict(list)
+    for day in dates:
+        try:
+            names = csv_table.column_names(headers.get(day))
+            require_names(names, *REQUIRED_COLUMNS)
+            alike[tuple(stored_names(names))].append(day)
+        except QualityError as failure:
+            failures[day] = failure
+
+    def publish(names: tuple[str, ...]) -> None:
+        raw = csv_table.raw_cells(records.where(F.col(SNAPSHOT).isin(alike[names])), names, keep=[SNAPSHOT])
+        rules = [*csv_table.fit_rules(), *gate.raw_rules(current_year)]
+        surveys = _publish_passing(lake, raw, dataset, rules, types)
+        for day in alike[names]:
+            if failure := surveys.get(day, cleaning.Survey.of_no_rows([], rules)).failure:
+                failures[day] = failure
+
+    side_by_side(lake.spark, publish, alike)
+    return failures
+
+
+def to_silver(raw: DataFrame, current_year: int | None = None, types: Types | None = None) -> DataFrame:
     """Clean one snapshot from any source, or raise ``QualityError`` for the first check that it fails.
 
     String columns count as raw cells. Those without a known type or an entry in ``types`` have theirs inferred, in
@@ -64,33 +97,43 @@ def to_silver(
     """
     raw = cleaning.normalize_columns(raw)
     require_columns(raw, *REQUIRED_COLUMNS)
-    declared = {name: kind for name, kind in {**(types or {}), **KNOWN_TYPES}.items() if name in _text_columns(raw)}
-    undeclared = [name for name in _text_columns(raw) if name not in declared]
-    inferred = cleaning.infer_types(gate.parse_checked(raw), undeclared, [*first_rules, *gate.raw_rules(current_year)])
-    return cleaning.apply_inferred_types(clean(raw, declared), inferred)
+    inferred = cleaning.infer_types(gate.parse_checked(raw), _undeclared(raw, types), gate.raw_rules(current_year))
+    return clean(raw, types, inferred)
 
 
-def clean(raw: DataFrame, types: Mapping[str, str] | None = None) -> DataFrame:
-    """Give raw cells their ``types``, drop the rows without country or year, and make the year a bigint.
+def clean(raw: DataFrame, types: Types | None = None, inferred: Types | None = None) -> DataFrame:
+    """Type the raw cells, drop the rows without country or year, and make the year a bigint.
 
-    By default every string column holds raw cells, and those without a known type are measures.
+    A string column has its known type, or else that in ``types``, or else the ``inferred`` one. Any other stays text.
     """
-    if types is None:
-        types = {name: KNOWN_TYPES.get(name, "double") for name in _text_columns(raw)}
-    complete = cleaning.drop_incomplete(cleaning.apply_types(raw, types), REQUIRED_COLUMNS)
-    return cleaning.coerce_integer(complete, "year")
+    others = {name: (inferred or {}).get(name, "string") for name in _undeclared(raw, types)}
+    complete = cleaning.drop_incomplete(cleaning.apply_types(raw, _declared(raw, types)), REQUIRED_COLUMNS)
+    return cleaning.apply_inferred_types(cleaning.coerce_integer(complete, "year"), others)
 
 
-def backfill_silver(lake: Lake, raw: DataFrame, dataset: str = DATASET, current_year: int | None = None) -> DataFrame:
+def with_types(raw: DataFrame, types: Types | None = None) -> DataFrame:
+    """:func:`clean` for rows that have already passed the gate, with the types that are not given inferred."""
+    return clean(raw, types, cleaning.infer_types(raw, _undeclared(raw, types)))
+
+
+def stored_names(names: Sequence[str]) -> list[str]:
+    """The columns of a source as Silver stores them: a name that the lake uses itself gets the prefix ``source_``."""
+    return _set_apart(names, _RESERVED_NAMES)
+
+
+def backfill_silver(
+    lake: Lake, raw: DataFrame, dataset: str = DATASET, current_year: int | None = None, types: Types | None = None
+) -> DataFrame:
     """Publish every snapshot of a table of raw records that passes the gate, and return :func:`judge_snapshots`.
 
-    All snapshots are checked in one pass and written in another. One that fails keeps its earlier output.
+    One pass checks all snapshots and infers, for each, the types that are not given. One that fails keeps its earlier
+    output.
     """
-    verdicts = materialize(judge_snapshots(raw, current_year))
-    passing = table_dates(verdicts.where(F.col("outcome") == gate.PUBLISHED))
-    with lake.silver.release(passing) as release:
-        release.write(dataset, clean(raw.where(F.col(SNAPSHOT).isin(passing))))
-    return verdicts
+    surveys = _publish_passing(lake, _renamed(raw), dataset, gate.raw_rules(current_year), types)
+    outcomes = [survey.failure.rule if survey.failure else gate.PUBLISHED for survey in surveys.values()]
+    counts = [survey.rows for survey in surveys.values()]
+    verdicts = pa.table({SNAPSHOT: list(surveys), "outcome": outcomes, "rows_read": counts})
+    return lake.spark.createDataFrame(verdicts, f"{SNAPSHOT} date, outcome string, rows_read bigint")
 
 
 def judge_snapshots(raw: DataFrame, current_year: int | None = None) -> DataFrame:
@@ -100,19 +143,20 @@ def judge_snapshots(raw: DataFrame, current_year: int | None = None) -> DataFram
 
 
 def publish_with_quarantine(
-    lake: Lake, raw: DataFrame, dataset: str = DATASET, current_year: int | None = None
+    lake: Lake, raw: DataFrame, dataset: str = DATASET, current_year: int | None = None, types: Types | None = None
 ) -> None:
     """Publish the sound records of every snapshot, instead of refusing a snapshot for a few bad ones.
 
     The others go to the Silver table :func:`quarantine_table`, with their raw cells and a ``reason``.
     """
-    judged = gate.restore_raw(gate.parse_checked(raw).withColumn("reason", once(gate.record_fault(current_year))))
-    tables = {
-        dataset: clean(judged.where(F.col("reason").isNull()).drop("reason")),
-        quarantine_table(dataset): judged.where(F.col("reason").isNotNull()),
-    }
-    with lake.silver.release(table_dates(raw)) as release:
-        release.write_all(tables)
+    raw = _renamed(raw)
+    fault = unused_name(raw.columns, "fault")
+    judged = gate.restore_raw(gate.parse_checked(raw).withColumn(fault, once(gate.record_fault(current_year))))
+    sound, refused = judged.where(F.col(fault).isNull()).drop(fault), judged.where(F.col(fault).isNotNull())
+    refused = refused.toDF(*_set_apart(refused.columns, ["reason"])).withColumnRenamed(fault, "reason")
+    for inferred, dates in _by_types(cleaning.survey(raw, _undeclared(raw, types), by=F.col(SNAPSHOT))):
+        with lake.silver.release(dates) as release:
+            release.write_all({dataset: clean(sound, types, inferred), quarantine_table(dataset): refused})
 
 
 def roll_back(
@@ -131,5 +175,45 @@ def quarantine_table(dataset: str = DATASET) -> str:
     return f"{dataset}_quarantine"
 
 
-def _text_columns(df: DataFrame) -> list[str]:
-    return [name for name, kind in df.dtypes if kind == "string"]
+def _publish_passing(
+    lake: Lake, raw: DataFrame, dataset: str, rules: Sequence[Rule], types: Types | None
+) -> dict[date, cleaning.Survey]:
+    def write(alike: tuple[Types, list[date]]) -> None:
+        inferred, dates = alike
+        with lake.silver.release(dates) as release:
+            release.write(dataset, clean(raw.where(F.col(SNAPSHOT).isin(dates)), types, inferred).drop(csv_table.FIT))
+
+    surveys = cleaning.survey(gate.parse_checked(raw), _undeclared(raw, types), rules, by=F.col(SNAPSHOT))
+    side_by_side(lake.spark, write, _by_types(surveys))
+    return surveys
+
+
+def _by_types(surveys: Mapping[date, cleaning.Survey]) -> list[tuple[Types, list[date]]]:
+    """The dates that passed, grouped by their inferred types."""
+    alike = defaultdict(list)
+    for day, survey in surveys.items():
+        if not survey.failure:
+            alike[tuple(survey.types.items())].append(day)
+    return [(dict(inferred), dates) for inferred, dates in alike.items()]
+
+
+def _renamed(raw: DataFrame) -> DataFrame:
+    """A table of dated raw records under the names that Silver gives the columns of a file."""
+    return raw.toDF(*_set_apart(cleaning.distinct_names(raw.columns), _RESERVED_NAMES[1:]))
+
+
+def _set_apart(names: Sequence[str], reserved: Sequence[str]) -> list[str]:
+    def prefixed(name: str) -> str:
+        return prefixed(f"source_{name}") if name in names else name
+
+    return [prefixed(name) if name in reserved else name for name in names]
+
+
+def _declared(raw: DataFrame, types: Types | None) -> dict[str, str]:
+    known = {**(types or {}), **KNOWN_TYPES}
+    return {name: known[name] for name, kind in raw.dtypes if kind == "string" and name in known}
+
+
+def _undeclared(raw: DataFrame, types: Types | None) -> list[str]:
+    declared = _declared(raw, types)
+    return [name for name, kind in raw.dtypes if kind == "string" and name not in declared]

@@ -29,7 +29,7 @@ ORDERS = Star(
 )
 
 # The column whose sum serves as the control total of each table.
-_CONTROL_COLUMNS = {
+CONTROL_COLUMNS = {
     DIM_COUNTRY: "country_sk",
     FACT_EMISSIONS: "co2",
     GLOBAL_BY_YEAR: "total_co2",
@@ -84,7 +84,7 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("row_count"),
             total(F.col(name).cast("double")).alias("value_sum"),
         )
-        for table, name in _CONTROL_COLUMNS.items()
+        for table, name in CONTROL_COLUMNS.items()
     ]
     return reduce(DataFrame.union, controls)
 

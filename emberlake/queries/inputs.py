@@ -13,6 +13,8 @@ from emberlake.sources.tables import read_table
 
 # The runs judge years as of this one, so that their results do not change with the calendar.
 CURRENT_YEAR = 2025
+# The measures of the raw records, which are numbers whatever else some of their cells hold.
+MEASURE_TYPES = dict.fromkeys(("population", "gdp", "coal_co2"), "double")
 
 
 def downloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,7 +142,9 @@ files AS (
     FROM tables
 ),
 exports AS (SELECT DISTINCT dataset, snapshot_date, header, names FROM files),
-records AS (SELECT * EXCLUDE (lines), unnest(lines[2:]) AS cells FROM files)"""
+records AS (
+    SELECT * EXCLUDE (lines), unnest(lines[2:]) AS cells, unnest(range(1, len(lines))) AS record_number FROM files
+)"""
 
 
 def cell(name: str) -> str:
@@ -154,7 +156,7 @@ PARSED_RECORDS = f"""{CSV_RECORDS},
 parsed AS (
     SELECT *, country IS NOT NULL AND year IS NOT NULL AS kept
     FROM (
-        SELECT dataset, snapshot_date, file_name, file_id, names, len(cells) > len(header) AS too_long,
+        SELECT dataset, snapshot_date, file_name, file_id, record_number, names, len(cells) > len(header) AS too_long,
                {text(cell("country"))} AS country, {number(cell("year"))} AS year,
                {text(cell("iso_code"))} AS iso_code, {text(cell("continent"))} AS continent,
                {number(cell("population"))} AS population, {number(cell("gdp"))} AS gdp, {number(cell("co2"))} AS co2,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import suppress
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 from emberlake.functions.numeric import total
 from emberlake.model import DATASET, DIM_COUNTRY, EMISSIONS_BY_SNAPSHOT, FACT_EMISSIONS, SNAPSHOT, TOP_EMITTERS
 from emberlake.operators.star import describe_members
-from emberlake.plans.gold import run_gold
+from emberlake.plans.corrections import by_month
+from emberlake.plans.gold import LINEAGE, run_gold
+from emberlake.plans.lineage import publish_lineage
 from emberlake.plans.medallion import resume_backfill, run_downloads
 from emberlake.queries import inputs
-from emberlake.queries.inputs import CURRENT_YEAR
+from emberlake.queries.inputs import CURRENT_YEAR, MEASURE_TYPES
 from emberlake.sources.dates import latest_date
 from emberlake.sources.lake import Lake
 from emberlake.sources.scratch import materialize
 from emberlake.sources.snapshots import View
+from emberlake.streaming.corrections import CorrectedFigures
 
 
 class _PlannedStop(Exception):
@@ -31,7 +34,7 @@ def medallion_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the downloads through all layers, and report how far each snapshot got, why, and what it stored."""
     lake = Lake.fresh(spark)
     outcomes = run_downloads(lake, inputs.downloads(spark, data_dir), CURRENT_YEAR)
-    verdicts = [(day, reached, failure and failure.rule) for day, reached, failure in outcomes]
+    verdicts = [(day, reached, failure and getattr(failure, "rule", "error")) for day, reached, failure in outcomes]
     report = spark.createDataFrame(verdicts, "snapshot_date date, reached string, failed_check string")
     for name, layer, table in [("silver_rows", lake.silver, DATASET), ("fact_rows", lake.gold, FACT_EMISSIONS)]:
         stored = layer.view().read(table, or_empty="snapshot_date date")
@@ -50,6 +53,15 @@ def lake_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select(SNAPSHOT, "year", "country_sk", "country_id", "country", "total_co2", "rank")
 
 
+def fact_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the downloads through all layers, and trace each fact row to its download and its record in Bronze."""
+    lake, downloads = Lake.fresh(spark), inputs.downloads(spark, data_dir)
+    run_downloads(lake, downloads, CURRENT_YEAR)
+    publish_lineage(lake, downloads)
+    figures = "snapshot_date date, country_sk bigint, year bigint, co2 double"
+    return lake.gold.view().read(LINEAGE, or_empty=f"{figures}, file_id bigint, file_name string, record_number bigint")
+
+
 def lake_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a backfill between the last snapshot's dimension and fact, resume it, and total the stored facts."""
     lake, raw = Lake.fresh(spark), inputs.raw_records(spark, data_dir)
@@ -59,8 +71,8 @@ def lake_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
             raise _PlannedStop
 
     with suppress(_PlannedStop):
-        resume_backfill(lake, raw, CURRENT_YEAR, progress=stop_in_last_snapshot)
-    resume_backfill(Lake(spark, lake.root), raw, CURRENT_YEAR)
+        resume_backfill(lake, raw, CURRENT_YEAR, stop_in_last_snapshot, MEASURE_TYPES)
+    resume_backfill(Lake(spark, lake.root, live_readers=False), raw, CURRENT_YEAR, types=MEASURE_TYPES)
     fact = lake.gold.view().read(FACT_EMISSIONS, or_empty="snapshot_date date, year bigint, co2 double")
     return fact.groupBy(SNAPSHOT, "year").agg(F.count("*").alias("fact_rows"), total("co2").alias("total_co2"))
 
@@ -71,8 +83,8 @@ def snapshot_concurrent_publish(spark: SparkSession, data_dir: str) -> DataFrame
     ``dimension_run`` and ``fact_run`` tell which run's files were read, the first or the second. They always agree,
     no fact row lacks its member, and the totals are always whole.
     """
-    lake, silver, star = Lake.fresh(spark), inputs.silver(spark, data_dir), [DIM_COUNTRY, FACT_EMISSIONS]
-    day = latest_date(silver)
+    lake, silver = Lake.fresh(spark, live_readers=True), inputs.silver(spark, data_dir)
+    day, star = latest_date(silver), [DIM_COUNTRY, FACT_EMISSIONS]
     run_gold(lake, day, silver, star)
     opened_early = lake.gold.view([day])
     first_release = opened_early.release_id(FACT_EMISSIONS, day)
@@ -87,6 +99,46 @@ def snapshot_concurrent_publish(spark: SparkSession, data_dir: str) -> DataFrame
     return reduce(DataFrame.union, readings)
 
 
+def lake_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge small files and free dead output, and show that readers see the same before and after.
+
+    The fact has been published, rerun and stopped in a third run; the corrected figures were stored month by month.
+    ``unused_folders`` are those that no new reader opens. Nothing is freed ``within_grace``.
+    """
+    lake, silver = Lake.fresh(spark), inputs.silver(spark, data_dir)
+    day, figures = latest_date(silver), CorrectedFigures(lake.root / "figures", CURRENT_YEAR)
+
+    def stop(table: str, dates: Sequence[date]) -> None:
+        raise _PlannedStop
+
+    for progress in (None, None, stop):
+        with suppress(_PlannedStop):
+            run_gold(lake, day, silver, [FACT_EMISSIONS], progress)
+    # By month of issue, each batch's winners supersede those before it, as they do behind the stream's state.
+    for batch_id, (_, batch) in enumerate(by_month(inputs.corrections(spark, data_dir), "issued_at")):
+        figures.apply(figures.prepare(batch), batch_id)
+
+    def reading(moment: str) -> DataFrame:
+        tables = {
+            FACT_EMISSIONS: (lake.gold.read(FACT_EMISSIONS), lake.gold.unreferenced()),
+            "corrected_figures": (figures.result(), figures.changes.unreferenced()),
+        }
+        seen = [
+            rows.agg(F.lit(name), F.lit(moment), F.count("*"), total("co2"), F.lit(len(unused)).cast("bigint"))
+            for name, (rows, unused) in tables.items()
+        ]
+        both = materialize(reduce(DataFrame.union, seen))
+        return both.toDF("table_name", "moment", "row_count", "total_co2", "unused_folders")
+
+    readings = [reading("before")]
+    figures.compact()
+    for moment, grace in {"within_grace": timedelta(hours=6), "after_grace": timedelta(0)}.items():
+        lake.gold.expire(grace)
+        figures.changes.expire(grace)
+        readings.append(reading(moment))
+    return reduce(DataFrame.union, readings)
+
+
 def _dashboard(gold: View, first_release: str) -> DataFrame:
     run = F.when(F.col("_metadata.file_path").contains(first_release), 1).otherwise(2).cast("bigint")
     members = gold.read(DIM_COUNTRY).select("country_sk", run.alias("dimension_run"))

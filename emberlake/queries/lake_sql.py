@@ -1,6 +1,6 @@
 """The results of the runs through all layers, in DuckDB SQL."""
 
-from emberlake.queries.inputs_sql import GATE_FAILURES, LATEST_STAR, PARSED_RECORDS, RANKED, VERDICTS, star
+from emberlake.queries.inputs_sql import CORRECTIONS, GATE_FAILURES, LATEST_STAR, PARSED_RECORDS, RANKED, VERDICTS, star
 
 MEDALLION_PIPELINE = f"""
 WITH {PARSED_RECORDS},
@@ -26,8 +26,7 @@ SELECT snapshot_date,
 FROM verdicts
 """
 
-LAKE_END_TO_END = f"""
-WITH {PARSED_RECORDS},
+_REACHING_GOLD = f"""{PARSED_RECORDS},
 passing AS (
     SELECT dataset, snapshot_date FROM parsed
     WHERE dataset = 'emissions' AND list_unique(names) = len(names)
@@ -35,11 +34,20 @@ passing AS (
     GROUP BY ALL HAVING NOT bool_or(too_long) AND CASE {GATE_FAILURES} END IS NULL
 ),
 cleaned AS (SELECT * FROM parsed SEMI JOIN passing USING (dataset, snapshot_date) WHERE kept),
-{star("cleaned", "population, co2")}, {RANKED}
+{star("cleaned", "population, co2")}"""
+
+LAKE_END_TO_END = f"""
+WITH {_REACHING_GOLD}, {RANKED}
 SELECT snapshot_date, CAST(year AS BIGINT) AS year, country_sk, iso_code AS country_id, country, total_co2, rank
 FROM ranked JOIN members USING (snapshot_date, country_sk) WHERE rank <= 10
 """
 
+FACT_LINEAGE = f"""
+WITH {_REACHING_GOLD}
+SELECT snapshot_date, country_sk, CAST(year AS BIGINT) AS year, co2, file_id, file_name, record_number
+FROM cleaned LEFT JOIN members USING (snapshot_date, iso_code)
+"""
+
 LAKE_RESTART_AFTER_STOP = f"""
 WITH {VERDICTS}, {star("published", "co2")}
 SELECT snapshot_date, CAST(year AS BIGINT) AS year, count(*) AS fact_rows, coalesce(sum(co2), 0) AS total_co2
@@ -58,3 +66,23 @@ FROM (
     FROM fact
 )
 """
+
+# A replaced dimension and fact and a stopped dimension are unused, and so are merged months but for the latest.
+LAKE_MAINTENANCE = f"""
+WITH {LATEST_STAR}, {CORRECTIONS},
+merged AS (
+    SELECT CASE WHEN count(*) > 2 THEN count(*) - 1 ELSE 0 END AS months
+    FROM (SELECT DISTINCT date_trunc('month', issued_at) FROM emission_corrections)
+),
+tables AS (
+    SELECT 'fact_emissions' AS table_name, count(*) AS row_count, coalesce(sum(co2), 0) AS total_co2,
+           [3, 3, 0] AS unused
+    FROM fact
+    UNION ALL
+    SELECT 'corrected_figures', count(*), coalesce(sum(co2), 0), [0, (SELECT months FROM merged), 0]
+    FROM winners WHERE change_kind = 'upsert'
+)
+SELECT table_name, unnest(['before', 'within_grace', 'after_grace']) AS moment, row_count, total_co2,
+       unnest(unused) AS unused_folders
+FROM tables
+"""

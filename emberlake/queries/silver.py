@@ -15,7 +15,7 @@ from emberlake.plans.corrections import publish_corrected_snapshot
 from emberlake.plans.refresh import YearlyTotalsStore, refresh_monthly
 from emberlake.plans.silver import backfill_silver, publish_with_quarantine, quarantine_table, roll_back, run_silver
 from emberlake.queries import inputs
-from emberlake.queries.inputs import CURRENT_YEAR
+from emberlake.queries.inputs import CURRENT_YEAR, MEASURE_TYPES
 from emberlake.sources.dates import choose_date, latest_date, snapshot_of, table_dates
 from emberlake.sources.lake import Lake
 from emberlake.sources.scratch import scratch_folder
@@ -37,7 +37,7 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every raw snapshot that passes the gate, and report each one's outcome and what was stored."""
     lake = Lake.fresh(spark)
-    verdicts = backfill_silver(lake, inputs.raw_records(spark, data_dir), current_year=CURRENT_YEAR)
+    verdicts = backfill_silver(lake, inputs.raw_records(spark, data_dir), DATASET, CURRENT_YEAR, MEASURE_TYPES)
     stored = lake.silver.view().read(DATASET, or_empty=_MAIN_COLUMNS)
     written = stored.groupBy(SNAPSHOT).agg(F.count("*").alias("rows_written"), F.sum("co2").alias("total_co2"))
     return verdicts.join(written, SNAPSHOT, "left").na.fill(0)
@@ -46,7 +46,7 @@ def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the sound raw records, and return the others with the reason why they were set aside."""
     lake = Lake.fresh(spark)
-    publish_with_quarantine(lake, inputs.raw_records(spark, data_dir), current_year=CURRENT_YEAR)
+    publish_with_quarantine(lake, inputs.raw_records(spark, data_dir), DATASET, CURRENT_YEAR, MEASURE_TYPES)
     return lake.silver.history(quarantine_table()).select("record_id", SNAPSHOT, "reason", "country", "year", "co2")
 
 

@@ -13,7 +13,7 @@ from emberlake.operators.star import build_dimension, lookup_key
 from emberlake.plans import gate
 from emberlake.plans.silver import KNOWN_TYPES, clean, judge_snapshots
 from emberlake.queries import inputs
-from emberlake.queries.inputs import CURRENT_YEAR
+from emberlake.queries.inputs import CURRENT_YEAR, MEASURE_TYPES
 from emberlake.sources.csv_table import read_csv
 from emberlake.sources.dates import latest_date, snapshot_of, table_dates
 from emberlake.sources.lake import Lake
@@ -72,7 +72,7 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned and typed rows of the raw snapshots that pass the gate."""
     passing = table_dates(quality_gate(spark, data_dir).where(F.col("outcome") == gate.PUBLISHED))
-    return clean(inputs.raw_records(spark, data_dir).where(F.col(SNAPSHOT).isin(passing)))
+    return clean(inputs.raw_records(spark, data_dir).where(F.col(SNAPSHOT).isin(passing)), MEASURE_TYPES)
 
 
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,49 +21,66 @@ from emberlake.streaming.files import FilesToSilver
 from emberlake.streaming.monitors import QualityMonitor, YearlyTotals
 from emberlake.streaming.ranking import TopEmitters
 
+# A backlog is worked off in micro-batches of so many files, so that a stop loses only the last of them.
+FILES_PER_BATCH = 1000
 
-def stream_files_to_silver(spark: SparkSession, data_dir: str, folder: Folder | None = None) -> DataFrame:
+
+def stream_files_to_silver(
+    spark: SparkSession, data_dir: str, folder: Folder | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Clean and check each downloaded file as it arrives, and return the verdict on each current file."""
     job = FilesToSilver(folder or scratch_folder(spark, "files-to-silver"), CURRENT_YEAR)
-    return job.catch_up(stream_table(spark, data_dir, "source_files"))
+    return job.catch_up(stream_table(spark, data_dir, "source_files", files_per_batch))
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str, folder: Folder | None = None) -> DataFrame:
+def stream_quality_monitor(
+    spark: SparkSession, data_dir: str, folder: Folder | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Quality counters per snapshot, kept while raw records arrive."""
     job = QualityMonitor(folder or scratch_folder(spark, "quality-monitor"), CURRENT_YEAR)
-    return job.catch_up(stream_table(spark, data_dir, "raw_emissions"))
+    return job.catch_up(stream_table(spark, data_dir, "raw_emissions", files_per_batch))
 
 
-def stream_yearly_totals(spark: SparkSession, data_dir: str, folder: Folder | None = None) -> DataFrame:
+def stream_yearly_totals(
+    spark: SparkSession, data_dir: str, folder: Folder | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Each snapshot's yearly total, mean and number of codes, kept while Silver rows arrive."""
     job = YearlyTotals(folder or scratch_folder(spark, "yearly-totals"))
-    return job.catch_up(stream_table(spark, data_dir, "emissions_panel"))
+    return job.catch_up(stream_table(spark, data_dir, "emissions_panel", files_per_batch))
 
 
-def stream_corrections_upsert(spark: SparkSession, data_dir: str, folder: Folder | None = None) -> DataFrame:
+def stream_corrections_upsert(
+    spark: SparkSession, data_dir: str, folder: Folder | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The latest corrected figures of each country-year."""
     job = CorrectedFigures(folder or scratch_folder(spark, "corrected-figures"), CURRENT_YEAR)
-    return job.catch_up(stream_table(spark, data_dir, "emission_corrections"))
+    return job.catch_up(stream_table(spark, data_dir, "emission_corrections", files_per_batch))
 
 
-def stream_top_emitters(spark: SparkSession, data_dir: str, folder: Folder | None = None) -> DataFrame:
+def stream_top_emitters(
+    spark: SparkSession, data_dir: str, folder: Folder | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Each year's top ten, kept while corrections change the totals of the latest snapshot."""
     job = TopEmitters(folder or scratch_folder(spark, "top-emitters"), CURRENT_YEAR)
     job.begin_with(inputs.latest_silver(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "emission_corrections"))
+    return job.catch_up(stream_table(spark, data_dir, "emission_corrections", files_per_batch))
 
 
-def stream_correction_windows(spark: SparkSession, data_dir: str, folder: Folder | None = None) -> DataFrame:
+def stream_correction_windows(
+    spark: SparkSession, data_dir: str, folder: Folder | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Corrections counted by day of issue, with the late ones set aside."""
     job = DailyCorrectionCounts(folder or scratch_folder(spark, "correction-counts"))
-    return job.catch_up(stream_table(spark, data_dir, "emission_corrections"))
+    return job.catch_up(stream_table(spark, data_dir, "emission_corrections", files_per_batch))
 
 
-def stream_fact_lookup(spark: SparkSession, data_dir: str, folder: Folder | None = None) -> DataFrame:
+def stream_fact_lookup(
+    spark: SparkSession, data_dir: str, folder: Folder | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Each correction under the surrogate keys of the dimension that was published when the job first ran."""
     lake = Lake(spark, folder or scratch_folder(spark, "change-log"))
     if not lake.gold.dates(DIM_COUNTRY):
         silver = inputs.silver(spark, data_dir)
         run_gold(lake, latest_date(silver), silver, tables=[DIM_COUNTRY])
     job = KeyedChangeLog(lake.root, lake.gold.read(DIM_COUNTRY))
-    return job.catch_up(stream_table(spark, data_dir, "emission_corrections"))
+    return job.catch_up(stream_table(spark, data_dir, "emission_corrections", files_per_batch))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import time
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
+from datetime import timedelta
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -15,6 +17,8 @@ from emberlake.sources.folder import CommitLog, Folder
 # The values of the partition columns, as text.
 Partition = tuple[str, ...]
 
+# How long replaced files are left to the queries that may still be reading them.
+GRACE = timedelta(hours=6)
 # The last append of each run of this many batches takes in the rows of the others.
 _MERGED_RUNS = (256, 16, 1)
 
@@ -31,6 +35,9 @@ class BatchTable:
         self.schema = StructType.fromDDL(schema)
         self._partition_by = partition_by
         self._log = CommitLog(folder / "_commits")
+        # The folders and notes that this object has written, with the time of the last commit that needed each.
+        self._own: dict[str, float] = {}
+        self._needed: set[str] = set()
 
     def read(self, before: int | None = None, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows as they are now or were ``before`` a batch, of the whole table or of some partitions."""
@@ -48,28 +55,57 @@ class BatchTable:
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add rows. Recent appends are merged now and then, so that a long-lived stream leaves few small files."""
         run = next(length for length in _MERGED_RUNS if (batch_id + 1) % length == 0)
-        earlier = self._folders(batch_id)
-        recent = [name for name in earlier if _batch_id(name) > batch_id - run]
+        base = self._folders(batch_id)
+        recent = [name for name in base if _batch_id(name) > batch_id - run]
         if recent:
             rows = self._read_folders(recent).union(rows.select(*self.schema.names))
-        self._commit(batch_id, [name for name in earlier if name not in recent], rows)
+        self._commit(batch_id, base, _without(base, recent) + self._write(batch_id, rows))
 
     def replace(self, batch_id: int, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
         """Add rows in place of the content of some partitions, or by default of the whole table."""
-        earlier = [] if partitions is None else self._folders(batch_id)
-        self._commit(batch_id, [name for name in earlier if _partition(name) not in partitions], rows)
+        base = self._folders(batch_id)
+        kept = [] if partitions is None else [name for name in base if _partition(name) not in partitions]
+        self._commit(batch_id, base, kept + self._write(batch_id, rows))
+
+    def compact(self, resolve: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Rewrite into few files what the batches before the latest have left. Call it between batches.
+
+        ``resolve`` may leave out rows that no reader of the table would use.
+        """
+        note = next(self._log.newest_first(), None)
+        settled = sorted(set(note["base"]).intersection(note["folders"])) if note else []
+        if len({_batch_folder(name) for name in settled}) > 1:
+            rows = self._read_folders(settled)
+            merged = self._write(min(map(_batch_id, settled)), (resolve(rows) if resolve else rows).hint("rebalance"))
+            self._commit(note["batch"], *(merged + _without(note[state], settled) for state in ("base", "folders")))
+
+    def expire(self, grace: timedelta = GRACE) -> None:
+        """Remove the folders and notes that this object wrote and that have not been needed for ``grace``.
+
+        Every commit does so. Output of other runs is never removed here; it stays in :meth:`unreferenced`.
+        """
+        cutoff = time.monotonic() - grace.total_seconds()
+        due = [name for name, needed_at in self._own.items() if name not in self._needed and needed_at <= cutoff]
+        for name in due:
+            (self.folder / name).remove()
+            del self._own[name]
+        for emptied in set(map(_batch_folder, due)) - set(map(_batch_folder, self._own)):
+            (self.folder / emptied).remove()
 
     def unreferenced(self) -> list[str]:
-        """Batch folders of which the table no longer uses any part; a retention policy may expire the older ones."""
-        written = self.folder.glob("batch=*")
-        current = {name.partition("/")[0] for name in self._folders(before=None)}
-        return [f"{self.folder}/{name}" for name in written if name not in current]
+        """Batch folders that neither the table nor a repeat of its latest batch uses; a policy may expire old ones."""
+        note = next(self._log.newest_first(), {"base": [], "folders": []})
+        used = set(map(_batch_folder, note["base"] + note["folders"]))
+        return [f"{self.folder}/{name}" for name in self.folder.glob("batch=*") if name not in used]
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         return parquet.read_folders(self.folder.spark, self.folder, folders, self.schema)
 
-    def _commit(self, batch_id: int, kept: list[str], rows: DataFrame) -> None:
-        self._log.add({"batch": batch_id, "folders": kept + self._write(batch_id, rows)})
+    def _commit(self, batch_id: int, base: list[str], folders: list[str]) -> None:
+        note = "_commits/" + self._log.add({"batch": batch_id, "base": base, "folders": folders})
+        self._needed = {note, *base, *folders}
+        self._own |= dict.fromkeys([note, *self._needed.intersection(self._own)], time.monotonic())
+        self.expire()
 
     def _write(self, batch_id: int, rows: DataFrame) -> list[str]:
         name = f"batch={batch_id}_{uuid.uuid4().hex[:8]}"
@@ -77,11 +113,24 @@ class BatchTable:
         if self._partition_by:
             rows = parquet.clustered(rows, self._partition_by)
         rows.write.partitionBy(*self._partition_by).parquet(f"{self.folder}/{name}")
-        return self.folder.glob("/".join([name, *(f"{column}=*" for column in self._partition_by)]))
+        written = self.folder.glob("/".join([name, *(f"{column}=*" for column in self._partition_by)]))
+        self._own |= dict.fromkeys(written or [name], time.monotonic())
+        return written
 
     def _folders(self, before: int | None) -> list[str]:
-        notes = (note for note in self._log.newest_first() if before is None or note["batch"] < before)
-        return next((note["folders"] for note in notes), [])
+        for note in self._log.newest_first():
+            if before is None or note["batch"] <= before:
+                return note["base" if note["batch"] == before else "folders"]
+        return []
+
+
+def _without(folders: list[str], dropped: Collection[str]) -> list[str]:
+    unwanted = set(dropped)
+    return [name for name in folders if name not in unwanted]
+
+
+def _batch_folder(folder: str) -> str:
+    return folder.partition("/")[0]
 
 
 def _batch_id(folder: str) -> int:

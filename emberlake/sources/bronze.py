@@ -6,20 +6,16 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.model import SNAPSHOT
-from emberlake.sources import raw_bytes
+from emberlake.sources import csv_files, raw_bytes
 from emberlake.sources.dates import DateLike, NoSnapshotError, choose_date, folder_dates
-from emberlake.sources.folder import Folder, literal, path_segment
-from emberlake.sources.scratch import materialize
-
-# No task holds more of a file than this, give or take one record.
-PIECE_BYTES = 4 << 20
-# Spark by itself gives a task at most 32 files, so a snapshot of tiny files would become tiny Silver files too.
-_FILES_PER_TASK = 1000
-_BYTES_PER_TASK = 128 << 20
+from emberlake.sources.folder import Folder, literal, path_segment, unique_label
+from emberlake.sources.scratch import materialize, scratch_folder
+from emberlake.sources.storage import arrow_location
 
 _RECEIPT = "dataset string, snapshot_date date, file_name string, object_path string, size_bytes bigint, sha256 string"
 
@@ -28,9 +24,12 @@ class BronzeStore:
     """The raw layer of the lake at ``lake_root``."""
 
     def __init__(self, lake_root: Folder):
-        self._lake_root = lake_root
         self.root = lake_root / "bronze"
 
+    def datasets(self) -> list[str]:
+        """The datasets that have a snapshot."""
+        return sorted({folder.partition("/")[0] for folder in self.root.glob(f"*/{SNAPSHOT}=????-??-??")})
+
     def dates(self, dataset: str) -> list[date]:
         """The dataset's snapshot dates, oldest first."""
         return folder_dates(self.root / path_segment(dataset))
@@ -39,82 +38,108 @@ class BronzeStore:
         """The requested snapshot date, or by default the latest. Fails if there is no such snapshot."""
         return choose_date(self.dates(dataset), snapshot_date, f"{self.root}/{dataset}")
 
-    def land(self, files: DataFrame) -> DataFrame:
+    def land(self, files: DataFrame, read: raw_bytes.Reader, whole_snapshots: bool = False) -> DataFrame:
         """Store files now, on the executors, and return the path, size and SHA-256 of each.
 
-        A row has a ``dataset``, ``snapshot_date`` and ``file_name``, and one of: the binary ``content``, the URI of
-        a ``source`` to copy, a ``url`` to download. It replaces that snapshot's file of the same name and no other.
+        A row has a ``dataset``, ``snapshot_date`` and ``file_name``, and the ``origin`` from which ``read`` gets its
+        bytes. It replaces that snapshot's file of the same name. With ``whole_snapshots``, the files instead take the
+        place of all that their snapshots held, but only once every one has landed. The earlier files are then kept
+        in ``_replaced``, where no reader looks.
         """
-        folder = F.concat(F.lit(f"{SNAPSHOT}="), F.col(SNAPSHOT).cast("string"))
-        object_path = F.concat_ws("/", F.lit("bronze"), _segment("dataset"), folder, _segment("file_name"))
-        (origin,) = set(raw_bytes.ORIGINS).intersection(files.columns)
-        planned = files.select("dataset", SNAPSHOT, "file_name", object_path.alias("object_path"), origin)
-        store = partial(raw_bytes.store_files, lake_root=self._lake_root.uri, origin=origin)
-        return materialize(planned.mapInArrow(store, _RECEIPT))
-
-    def read(self, dataset: str, dates: Sequence[date] | None = None, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-        """The CSV files of these dates, or of all, as ``dataset``, ``snapshot_date``, ``file_name`` and ``body``.
-
-        A file above ``piece_bytes`` comes as several rows, each holding the header and a run of whole records, so
-        one huge export is read by the whole cluster.
+        if not whole_snapshots:
+            return _store(files, read, self.root)
+        delivery = unique_label()
+        incoming = self.root / f"_incoming/{delivery}"
+        receipts = _store(files, read, incoming)
+        for dataset, day in receipts.select("dataset", SNAPSHOT).distinct().collect():
+            snapshot = f"{dataset}/{SNAPSHOT}={day}"
+            if (self.root / snapshot).exists():
+                (self.root / snapshot).move_to(self.root / f"_replaced/{delivery}/{dataset}/{day}")
+            (incoming / snapshot).move_to(self.root / snapshot)
+        incoming.remove()
+        return receipts
+
+    def read(self, dataset: str, dates: Sequence[date] | None = None) -> DataFrame:
+        """The CSV records of these dates, or of all, as described by :func:`csv_files.read_records`.
+
+        A record also has its ``dataset``, ``snapshot_date`` and ``file_name``.
         """
-        listed, unlisted = self._files(dataset, dates)
-        is_small = F.col("length") <= piece_bytes
-        small, others = listed.where(is_small), listed.where(~is_small).drop("content").unionByName(unlisted)
-        lengths = listed.select("length", is_small.alias("whole")).union(unlisted.select("length", F.lit(False)))
-        files, total_bytes, to_cut = lengths.agg(F.count("*"), F.sum("length"), F.count_if(~F.col("whole"))).first()
-        cores = self.root.spark.sparkContext.defaultParallelism
-        tasks = max(cores, files // _FILES_PER_TASK, (total_bytes or 0) // _BYTES_PER_TASK)
-        pieces = small.select("path", "content").coalesce(tasks)
-        if to_cut:
-            pieces = pieces.unionByName(_split_between_records(others, piece_bytes, tasks))
-        return pieces.select(
+        folders, aliases = self._folders(dataset, dates), scratch_folder(self.root.spark, "aliases")
+        readable = [*folders, aliases] if self._copy_unreadable(dataset, folders, aliases) else folders
+        # Decoding would take a plus for a space.
+        name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
+        is_alias = F.col("path").contains(f"/{aliases.name}/")
+        return csv_files.read_records(self.root.spark, [literal(folder) for folder in readable]).select(
             F.lit(dataset).alias("dataset"),
-            F.substring("path", len(f"{self.root}/{dataset}/{SNAPSHOT}=") + 1, 10).cast("date").alias(SNAPSHOT),
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.col("content").cast("string").alias("body"),
+            _date_in_path().alias(SNAPSHOT),
+            F.when(is_alias, _behind_alias(name)).otherwise(name).alias("file_name"),
+            "*",
         )
 
     def listing(self, dataset: str) -> DataFrame:
         """The ``path``, ``length`` and ``modificationTime`` of the dataset's files that are not empty."""
-        listed, unlisted = self._files(dataset, dates=None)
-        return unlisted.unionByName(listed.drop("content"))
+        folders = self._folders(dataset, dates=None)
+        reader = self.root.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listed = reader.load([literal(folder) for folder in folders]).where(csv_files.has_readable_name())
+        return self._unreadable(folders).unionByName(listed.drop("content"))
+
+    def fingerprints(self, dataset: str) -> DataFrame:
+        """The ``size_bytes`` and ``sha256`` of each of those files, read anew from storage by the executors."""
+        files, located = self._located(dataset, self.listing(dataset))
+        described = "dataset string, snapshot_date date, file_name string, size_bytes bigint, sha256 string"
+        return located.mapInArrow(partial(raw_bytes.fingerprint_files, files=files), described)
 
-    def _files(self, dataset: str, dates: Sequence[date] | None) -> tuple[DataFrame, DataFrame]:
-        """The files that Spark lists, and those that it would skip for their name although they were landed."""
+    def unreferenced(self) -> list[str]:
+        """What no reader opens: replaced snapshots, and the drafts of failed or running deliveries."""
+        return [f"{self.root}/{name}" for name in self.root.glob("{_incoming,_replaced}/*")]
+
+    def _folders(self, dataset: str, dates: Sequence[date] | None) -> list[Folder]:
         dates = self.dates(dataset) if dates is None else dates
         if not dates:
             raise NoSnapshotError(f"There is no snapshot of {self.root}/{dataset}")
-        folders = f"{literal(path_segment(dataset))}/{SNAPSHOT}={{{','.join(map(str, dates))}}}"
-        reader = self.root.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        unlisted = self.root.hidden_files(f"{folders}/[_.]*")
-        is_data = (F.col("length") > 0) & ~F.col("path").endswith(".crc")
-        return reader.load(f"{literal(self.root)}/{folders}"), unlisted.where(is_data)
-
-
-def _split_between_records(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
-    """Cut CSV files into pieces, never inside a quoted cell. All byte ranges are scanned for quotes side by side."""
-    starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(piece_bytes)))
-    spans = files.withColumn("start", starts).select(
-        "path", "start", F.least(F.col("start") + piece_bytes, "length").alias("end")
-    )
-    scanned = spans.repartition(tasks).mapInArrow(
-        raw_bytes.scan_quotes, "path string, start bigint, end bigint, from_outside boolean, from_inside boolean"
-    )
-    placed = materialize(_with_quote_states(scanned).repartition(tasks))
-    return placed.mapInArrow(raw_bytes.read_whole_records, "path string, content binary")
-
-
-def _with_quote_states(spans: DataFrame) -> DataFrame:
-    """Chain the ranges of each file, to tell whether each ``starts_quoted`` and ``ends_quoted``.
-
-    A range that ends the same from outside and from inside settles the state. Those after it keep or flip it.
-    """
-    in_file = Window.partitionBy("path").orderBy("start", "end")
-    settled = spans.withColumn("settled", F.count_if(F.col("from_outside") == F.col("from_inside")).over(in_file))
-    flips = F.count_if("from_outside").over(Window.partitionBy("path", "settled").orderBy("start", "end"))
-    ended = settled.withColumn("ends_quoted", flips % 2 == 1)
-    return ended.withColumn("starts_quoted", F.lag("ends_quoted", default=False).over(in_file))
+        return [self.root / f"{path_segment(dataset)}/{SNAPSHOT}={day}" for day in dates]
+
+    def _unreadable(self, folders: Sequence[Folder]) -> DataFrame:
+        return Folder.files_named(folders, csv_files.UNREADABLE_NAMES).where(F.col("length") > 0)
+
+    def _copy_unreadable(self, dataset: str, folders: Sequence[Folder], aliases: Folder) -> bool:
+        """Copy the files that Spark would not read for their name to names that it does, if there are any."""
+        if not any(folder.has_file_named(csv_files.UNREADABLE_NAMES) for folder in folders):
+            return False
+        files, originals = self._located(dataset, self._unreadable(folders))
+        copies = originals.withColumn("file_name", _alias(F.col("file_name")))
+        return not _store(copies, partial(raw_bytes.copy_from, files), aliases).isEmpty()
+
+    def _located(self, dataset: str, listing: DataFrame) -> tuple[fs.FileSystem, DataFrame]:
+        files, root = arrow_location(self.root)
+        return files, listing.select(
+            F.lit(dataset).alias("dataset"),
+            _date_in_path().alias(SNAPSHOT),
+            F.substring_index("path", "/", -1).alias("file_name"),
+            F.concat(F.lit(root), F.substr("path", F.lit(len(self.root.uri) + 1))).alias("origin"),
+        )
+
+
+def _store(files: DataFrame, read: raw_bytes.Reader, target: Folder) -> DataFrame:
+    storage, root = arrow_location(target)
+    folder = F.concat(F.lit(f"{SNAPSHOT}="), F.col(SNAPSHOT).cast("string"))
+    object_path = F.concat_ws("/", _segment("dataset"), folder, _segment("file_name"))
+    planned = files.select("dataset", SNAPSHOT, "file_name", object_path.alias("object_path"), "origin")
+    store = partial(raw_bytes.store_files, read=read, files=storage, root=root, drafts=f"{root}/_incoming")
+    receipts = materialize(planned.mapInArrow(store, _RECEIPT))
+    return receipts.withColumn("object_path", F.concat(F.lit("bronze/"), "object_path"))
+
+
+def _date_in_path() -> Column:
+    return F.regexp_extract("path", f"(?s)^.*/{SNAPSHOT}=([0-9-]{{10}})/", 1).cast("date")
+
+
+def _alias(name: Column) -> Column:
+    return F.concat(F.lit("("), F.url_encode(name), F.lit(")"))
+
+
+def _behind_alias(alias: Column) -> Column:
+    return F.url_decode(F.btrim(alias, F.lit("()")))
 
 
 def _segment(name: str) -> Column:

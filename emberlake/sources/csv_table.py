@@ -2,49 +2,73 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from emberlake.operators.cleaning import apply_inferred_types, apply_types, infer_types, normalize_columns
+from emberlake.functions.evaluation import once
+from emberlake.functions.names import quoted
+from emberlake.operators.cleaning import apply_inferred_types, apply_types, distinct_names, infer_types
 from emberlake.operators.quality import QualityError, Rule, no_row
 from emberlake.sources import csv_text
 
-# The column in which :func:`raw_cells` tells how each record fits the header.
-FIT = "_record_fit"
+# The column in which :func:`raw_cells` tells how each record fits the header. No normalized name has a space.
+FIT = "record fit"
 
+_NOT_UTF8 = "a file is not valid UTF-8"
 
-def read_csv(files: DataFrame, types: Mapping[str, str] | None = None) -> DataFrame:
-    """The records of the files under normalized names, with null for missing tokens and absent cells.
+
+def read_csv(records: DataFrame, types: Mapping[str, str] | None = None) -> DataFrame:
+    """Rows of ``record`` and ``is_header`` under normalized names, with null for missing tokens and absent cells.
 
     Columns without an entry in ``types`` get the type inferred from all their cells. Fails if a record has more
     cells than the header, if the headers differ, or if a file is not UTF-8.
     """
-    table = raw_cells(files)
-    declared = {name: kind for name, kind in (types or {}).items() if name in table.columns}
-    undeclared = [name for name in table.columns if name != FIT and name not in declared]
-    inferred = infer_types(table, undeclared, fit_rules())
+    names = column_names(headers(records).first())
+    table = raw_cells(records, names)
+    declared = {name: kind for name, kind in (types or {}).items() if name in names}
+    inferred = infer_types(table, [name for name in names if name not in declared], fit_rules())
     return apply_inferred_types(apply_types(table.drop(FIT), declared), inferred)
 
 
-def raw_cells(files: DataFrame) -> DataFrame:
-    """One string column per header cell, under its normalized name, and the column that :func:`fit_rules` check."""
-    headed = csv_text.with_header(files.select("body"))
-    any_file = headed.select("header").first()
-    if any_file is None:
+def headers(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """For all files, or for each group: a ``header``, whether any is ``different``, and whether all are ``utf8``."""
+    header = csv_text.cells_of(F.make_valid_utf8("record"))
+    return (
+        records.where("is_header")
+        .groupBy(*by)
+        .agg(
+            F.min(header).alias("header"),
+            (F.min(header) != F.max(header)).alias("different"),
+            F.bool_and(F.is_valid_utf8("record")).alias("utf8"),
+        )
+    )
+
+
+def column_names(summary: Row | None) -> list[str]:
+    """The normalized names in a row of :func:`headers`. Raises ``QualityError`` if they cannot head one table."""
+    if summary is None or summary.header is None:
         raise QualityError("empty", "there is no file to read")
-    faults = {"other_header": F.col("header") != F.lit(any_file.header), "other_encoding": ~F.is_valid_utf8("body")}
-    fit = F.struct(*faults, (csv_text.surplus_cells() > 0).alias("too_long"))
-    columns = [f"get(cells, {index})" for index in range(len(any_file.header))]
-    table = csv_text.records(headed.withColumns(faults)).withColumn(FIT, fit).selectExpr(*columns, FIT)
-    return normalize_columns(table.toDF(*any_file.header, FIT))
+    if not summary.utf8:
+        raise QualityError("encoding", _NOT_UTF8)
+    if summary.different:
+        raise QualityError("mixed_headers", "the files do not all have the same header")
+    return distinct_names(summary.header)
+
+
+def raw_cells(records: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The columns to ``keep``, one string column for each name, and the column that :func:`fit_rules` check."""
+    split = records.where("NOT is_header").withColumn("cells", once(csv_text.cells_of(F.col("record"))))
+    garbled, too_long = ~F.is_valid_utf8("record"), F.size("cells") > len(names)
+    fit = F.struct(garbled.alias("other_encoding"), too_long.alias("too_long"))
+    columns = [f"get(cells, {index})" for index in range(len(names))]
+    return split.withColumn(FIT, fit).selectExpr(*map(quoted, keep), *columns, quoted(FIT)).toDF(*keep, *names, FIT)
 
 
 def fit_rules() -> list[Rule]:
-    """The checks that no cell of :func:`raw_cells` is lost, is garbled or lands in the wrong column."""
+    """The checks that no cell of :func:`raw_cells` is lost or garbled."""
     return [
-        no_row("encoding", F.col(FIT)["other_encoding"], "a file is not valid UTF-8"),
-        no_row("mixed_headers", F.col(FIT)["other_header"], "the files do not all have the same header"),
+        no_row("encoding", F.col(FIT)["other_encoding"], _NOT_UTF8),
         no_row("long_record", F.col(FIT)["too_long"], "a record has more cells than the header"),
     ]

@@ -1,4 +1,4 @@
-"""CSV files that are held in a ``body`` column, taken apart with Spark's string functions.
+"""CSV text, as whole files in a ``body`` column or as single records, taken apart with Spark's string functions.
 
 Spark's CSV source cannot tell an empty last cell from an absent one and rewrites line breaks inside quotes. Both
 matter here: over-long records must be found, and text must reach Silver untouched.
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.evaluation import once
 from emberlake.functions.names import normalized_name
+from emberlake.operators.joins import join_skewed
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 # A quote opens a quoted cell only at the start of a cell. A carriage return without a line feed is plain text.
@@ -24,8 +25,7 @@ _BYTE_ORDER_MARK = "\ufeff"
 def with_header(files: DataFrame) -> DataFrame:
     """Add to each file the cells of its ``header``, their normalized ``names``, and their number as ``width``."""
     first_record = F.regexp_extract(_without_mark(F.col("body")), _RECORD, 0)
-    headed = files.withColumn("header", first_record).withColumn("header", _cells(F.col("header")))
-    return headed.withColumns({"names": F.transform("header", normalized_name), "width": F.size("header")})
+    return _described(files.withColumn("header", first_record))
 
 
 def records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
@@ -37,7 +37,7 @@ def records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
     explode = F.explode_outer if keep_empty_files else F.explode
     after_header = F.slice(lines, 2, F.octet_length("body"))
     rows = files.withColumn("record", explode(after_header))
-    return rows.withColumn("cells", once(_cells(F.col("record")))).drop("body", "record")
+    return rows.withColumn("cells", once(cells_of(F.col("record")))).drop("body", "record")
 
 
 def named_records(files: DataFrame, names: Sequence[str], keep_empty_files: bool = False) -> DataFrame:
@@ -45,9 +45,14 @@ def named_records(files: DataFrame, names: Sequence[str], keep_empty_files: bool
 
     Files may differ in their headers. Columns are found by name, once per file; an absent one is null.
     """
-    places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in names))
-    cells = {name: F.get("cells", F.col("places")[index]) for index, name in enumerate(names)}
-    return records(files.withColumn("places", places), keep_empty_files).withColumns(cells).drop("places")
+    return _with_named_cells(records(_with_places(files, names), keep_empty_files), names)
+
+
+def headed_records(stored: DataFrame, names: Sequence[str] = ()) -> DataFrame:
+    """:func:`named_records` for stored files, which come as rows of ``path``, ``is_header`` and ``record``."""
+    headers = _described(stored.where("is_header").select("path", F.col("record").alias("header")))
+    rows = join_skewed(stored.where("NOT is_header"), _with_places(headers, names), ["path"], "inner")
+    return _with_named_cells(rows.withColumn("cells", once(cells_of(F.col("record")))), names)
 
 
 def surplus_cells() -> Column:
@@ -55,11 +60,26 @@ def surplus_cells() -> Column:
     return F.array_size("cells") - F.col("width")
 
 
-def _cells(record: Column) -> Column:
+def cells_of(record: Column) -> Column:
+    """The cells of one record, without their quotes."""
     as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL_AND_COMMA))
     return F.when(record.contains('"'), F.transform(as_written, _unquoted)).otherwise(F.split(record, ","))
 
 
+def _described(files: DataFrame) -> DataFrame:
+    headed = files.withColumn("header", cells_of(F.col("header")))
+    return headed.withColumns({"names": F.transform("header", normalized_name), "width": F.size("header")})
+
+
+def _with_places(files: DataFrame, names: Sequence[str]) -> DataFrame:
+    return files.withColumn("places", F.array(*(F.array_position("names", name).cast("int") - 1 for name in names)))
+
+
+def _with_named_cells(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    cells = {name: F.get("cells", F.col("places")[index]) for index, name in enumerate(names)}
+    return rows.withColumns(cells).drop("places")
+
+
 def _unquoted(cell: Column) -> Column:
     inner = F.regexp_replace(cell, r'^"((?:[^"]++|"")*+)"', "$1")
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)

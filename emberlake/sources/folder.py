@@ -6,6 +6,8 @@ import json
 import re
 import uuid
 from collections.abc import Iterator, Sequence
+from copy import copy
+from datetime import UTC, datetime
 from typing import Any
 
 import pyarrow as pa
@@ -17,17 +19,47 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: object):
         self.spark = spark
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         path = self._hadoop_path(str(location))
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._files.makeQualified(path)
-        self.uri: str = self._path.toString()
+        self.uri: str = self._files.makeQualified(path).toString()
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.uri}/{name}")
+        inner = copy(self)
+        inner.uri = f"{self.uri.removesuffix('/')}/{name}"
+        return inner
 
     def __str__(self) -> str:
         return self.uri
 
+    @property
+    def name(self) -> str:
+        """The last segment of the path."""
+        return self.uri.rpartition("/")[2]
+
+    def exists(self) -> bool:
+        """Whether there is anything at this path."""
+        return self._files.exists(self._path)
+
+    def physical_uri(self) -> str:
+        """Where the folder is, or would be, once Hadoop's mount tables are followed."""
+        nearest = self._path
+        while not self._files.exists(nearest):
+            nearest = nearest.getParent()
+        return self._files.resolvePath(nearest).toString() + self.uri.removeprefix(nearest.toString())
+
+    def matching_files(self) -> list[str]:
+        """Taking this path as a pattern unless it exists: the physical URIs of all files at or anywhere below it."""
+        matches = [self._files.getFileStatus(self._path)] if self.exists() else self._files.globStatus(self._path)
+        pending, found = list(matches or []), []
+        while pending:
+            status = pending.pop()
+            if status.isFile():
+                found.append(self._files.resolvePath(status.getPath()).toString())
+            else:
+                pending += self._files.listStatus(status.getPath())
+        return sorted(found)
+
     def glob(self, pattern: str) -> list[str]:
         """The paths inside this folder that match the pattern, relative to it and sorted."""
         return sorted(self.glob_backwards(pattern))
@@ -42,20 +74,32 @@ class Folder:
 
         Its file sources ignore every name that starts with an underscore or a dot.
         """
-        found = [status for status in self._matches(pattern) if status.isFile()]
-        listing = {
-            "path": pa.array([status.getPath().toString() for status in found], pa.string()),
-            "length": pa.array([status.getLen() for status in found], pa.int64()),
-            "modificationTime": pa.array([status.getModificationTime() for status in found], pa.timestamp("ms", "UTC")),
-        }
-        return self.spark.createDataFrame(pa.table(listing))
-
-    def make(self) -> None:
-        """Create the folder unless it exists."""
-        self._files.mkdirs(self._path)
+        return _described(self.spark, self._matches(pattern))
+
+    def data_files(self, pattern: str) -> DataFrame:
+        """The same of all files that Spark lists below the matching folders, however many they are."""
+        if not self._matches(pattern):
+            return _described(self.spark, [])
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return reader.load(f"{literal(self)}/{pattern}").select("path", "length", "modificationTime")
+
+    def has_file_named(self, pattern: str) -> bool:
+        """Whether a name directly in this folder matches. Unlike with :meth:`glob`, names may hold any character."""
+        return len(self._named(pattern)) > 0
+
+    @staticmethod
+    def files_named(folders: Sequence[Folder], pattern: str) -> DataFrame:
+        """:meth:`hidden_files` for the names that :meth:`has_file_named` finds in any of some folders."""
+        return _described(folders[0].spark, [status for folder in folders for status in folder._named(pattern)])
+
+    def move_to(self, target: Folder) -> None:
+        """Rename the folder. Nothing may be at the target yet."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"Could not move {self} to {target}")
 
     def remove(self) -> None:
-        """Remove the folder with all its content. Only for scratch folders that the caller has just made."""
+        """Remove the folder with all its content. Only for what the caller has itself made in this run."""
         self._files.delete(self._path, True)
 
     def touch(self, name: str) -> None:
@@ -92,8 +136,12 @@ class Folder:
     def _child(self, name: str) -> Any:
         return self._hadoop_path(f"{self.uri}/{name}")
 
-    def _hadoop_path(self, location: str) -> Any:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    def _named(self, pattern: str) -> Sequence[Any]:
+        return self._files.listStatus(self._path, getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
+
+    @property
+    def _path(self) -> Any:
+        return self._hadoop_path(self.uri)
 
 
 class CommitLog:
@@ -102,16 +150,30 @@ class CommitLog:
     def __init__(self, folder: Folder):
         self._folder = folder
 
+    def __len__(self) -> int:
+        return len(self._folder._matches("*.json"))
+
     def newest_first(self) -> Iterator[dict[str, Any]]:
         """The notes from the latest back; each is read only when it is asked for."""
-        for name in self._folder.glob_backwards("*.json"):
-            yield json.loads(self._folder.read_text(name))
+        return (note for note, _ in self.numbered_backwards())
+
+    def numbered_backwards(self) -> Iterator[tuple[dict[str, Any], int]]:
+        """The same, each with the number of notes that are older."""
+        notes = self._folder._matches("*.json")
+        for older in reversed(range(len(notes))):
+            yield json.loads(self._folder.read_text(notes[older].getPath().getName())), older
 
-    def add(self, note: dict[str, Any]) -> None:
-        """Add a note after all present ones. Two writers that race both succeed, in an arbitrary order."""
+    def add(self, note: dict[str, Any]) -> str:
+        """Add a note after all present ones, and return its name. Two writers that race both succeed, in any order."""
         latest = next(self._folder.glob_backwards("*.json"), "0")
-        sequence = int(latest.partition("-")[0]) + 1
-        self._folder.add_text(f"{sequence:010d}-{uuid.uuid4().hex}.json", json.dumps(note))
+        name = f"{int(latest.partition('-')[0]) + 1:010d}-{uuid.uuid4().hex}.json"
+        self._folder.add_text(name, json.dumps(note))
+        return name
+
+
+def unique_label() -> str:
+    """A name for one run's output that sorts by time."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
 def literal(location: object) -> str:
@@ -124,3 +186,13 @@ def path_segment(name: str) -> str:
     if name in ("", ".", "..") or "/" in name:
         raise ValueError(f"Not a plain path segment: {name!r}")
     return name
+
+
+def _described(spark: SparkSession, statuses: Sequence[Any]) -> DataFrame:
+    files = [status for status in statuses if status.isFile()]
+    listing = {
+        "path": pa.array([status.getPath().toString() for status in files], pa.string()),
+        "length": pa.array([status.getLen() for status in files], pa.int64()),
+        "modificationTime": pa.array([status.getModificationTime() for status in files], pa.timestamp("ms", "UTC")),
+    }
+    return spark.createDataFrame(pa.table(listing))

@@ -9,29 +9,45 @@ from emberlake.model import DATASET, SNAPSHOT
 from emberlake.sources.bronze import BronzeStore
 from emberlake.sources.folder import Folder
 from emberlake.sources.scratch import scratch_folder
-from emberlake.sources.snapshots import SnapshotStore
+from emberlake.sources.snapshots import RELEASES, SnapshotStore
 
 
 class Lake:
-    """Raw files in ``bronze``, cleaned tables in ``silver`` and the star schema with its aggregates in ``gold``."""
+    """Raw files in ``bronze``, cleaned tables in ``silver`` and the star schema with its aggregates in ``gold``.
 
-    def __init__(self, spark: SparkSession, root: object):
+    With ``live_readers``, a query on a view of Gold survives a rerun that ends while it runs. That costs a second copy
+    of the Gold tables.
+    """
+
+    def __init__(self, spark: SparkSession, root: object, live_readers: bool = True):
         self.spark = spark
         self.root = Folder(spark, root)
         self.bronze = BronzeStore(self.root)
         self.silver = SnapshotStore(self.root / "silver")
-        self.gold = SnapshotStore(self.root / "gold")
+        self.gold = SnapshotStore(self.root / "gold", live_readers)
 
     @classmethod
-    def fresh(cls, spark: SparkSession) -> Lake:
-        """A new, empty lake in the cluster's shared scratch space."""
-        return cls(spark, scratch_folder(spark, "lake"))
-
-    def objects(self, dataset: str = DATASET) -> DataFrame:
-        """A listing of the dataset's Bronze files and of the markers of published tables, for the inventory reports."""
-        markers = self.root.hidden_files(f"{{silver,gold}}/*/{SNAPSHOT}=*/_SUCCESS")
-        parts = F.split(F.substr("path", F.lit(len(self.root.uri) + 2)), "/", 2)
-        return self.bronze.listing(dataset).unionByName(markers).select(
+    def fresh(cls, spark: SparkSession, live_readers: bool = False) -> Lake:
+        """A new, empty lake in the cluster's shared scratch space, which by default only its maker reads."""
+        return cls(spark, scratch_folder(spark, "lake"), live_readers)
+
+    def finish_moves(self) -> None:
+        """Complete what a job that was stopped while it published has left undone at the fixed paths."""
+        self.silver.finish_moves()
+        self.gold.finish_moves()
+
+    def objects(self, dataset: str = DATASET, table_files: bool = True) -> DataFrame:
+        """A listing for the inventory reports: the dataset's Bronze files, and the markers and files of all tables.
+
+        The files of a release that is not at the fixed path are listed as if they lay inside it.
+        """
+        listing = self.bronze.listing(dataset)
+        listing = listing.unionByName(self.root.hidden_files(f"{{silver,gold}}/*/{SNAPSHOT}=*/_SUCCESS"))
+        if table_files:
+            for tables in ("[!_]*", f"{RELEASES}/*"):
+                listing = listing.unionByName(self.root.data_files(f"{{silver,gold}}/{tables}"))
+        parts = F.split(F.substr("path", F.lit(len(self.root.uri) + 2)), f"/({RELEASES}/)?", 2)
+        return listing.select(
             F.lit(self.root.uri).alias("lake_id"),
             parts[0].alias("container"),
             parts[1].alias("object_path"),

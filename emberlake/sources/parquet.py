@@ -33,6 +33,17 @@ def read_folders(spark: SparkSession, table: Folder, folders: Sequence[str], sch
     return rows.select(*map(quoted, schema.names))
 
 
+def in_file_order(stored: DataFrame) -> DataFrame:
+    """Rows that come straight from :func:`read_folders`, sorted as they were written."""
+    return stored.orderBy("_metadata.file_path", "_metadata.row_index")
+
+
+def write_columns_only(rows: DataFrame, folder: Folder, partition_by: Sequence[str]) -> None:
+    """Add a file without rows, from which a reader that is given only the folder learns the columns."""
+    target = "/".join([folder.uri, *(f"{name}=__HIVE_DEFAULT_PARTITION__" for name in partition_by)])
+    no_rows(folder.spark, rows.drop(*partition_by).schema).write.mode("append").parquet(target)
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

@@ -1,19 +1,11 @@
-"""Byte-level file access on executors, for the two things that Spark's file sources cannot do.
-
-Its sinks cannot store a file unchanged under its own name, and its CSV source cannot split a file whose cells hold
-line breaks. Each function here handles one partition of a ``mapInArrow`` call and may safely be run again.
-"""
+"""Storing files unchanged under their own names, from executors. A task may safely be run again."""
 
 from __future__ import annotations
 
 import hashlib
-import io
-import re
 import sys
 import uuid
-from codecs import BOM_UTF8
-from collections.abc import Iterable, Iterator
-from urllib.parse import quote
+from collections.abc import Callable, Iterable, Iterator
 from urllib.request import urlopen
 
 import pyarrow as pa
@@ -24,161 +16,85 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterable[pa.RecordBatch]
-
-# The columns that can say where a file's bytes come from.
-ORIGINS = ("content", "source", "url")
+# Gives the bytes that a value of the ``origin`` column holds or points to.
+Reader = Callable[[pa.Scalar], Iterable[bytes]]
 
 _DOWNLOAD_TIMEOUT_SECONDS = 60
 _BLOCK_BYTES = 1 << 20
-_BUFFER_BYTES = 1 << 16
 
 
-def store_files(batches: Batches, lake_root: str, origin: str) -> Batches:
-    """Store the bytes that each row's ``origin`` column holds or points to at its ``object_path`` in the lake.
+def store_files(batches: Batches, read: Reader, files: fs.FileSystem, root: str, drafts: str) -> Batches:
+    """Store the bytes of each row's ``origin`` at its ``object_path`` below the root.
 
-    A file is written aside and then moved into place, so a lost executor leaves no partial file in a snapshot. Rows
-    come back with the ``size_bytes`` and ``sha256`` of what storage holds, in place of that column.
+    A file is written among the ``drafts`` and then moved into place, so a lost executor leaves no partial file. Rows
+    come back with the ``size_bytes`` and ``sha256`` of what storage holds, in place of their origin.
     """
-    files, root = _locate(lake_root)
-    incoming = f"{root}/bronze/_incoming"
     for batch in batches:
-        targets = [f"{root}/{path}" for path in batch["object_path"].to_pylist()]
-        for folder in {incoming, *(target.rpartition("/")[0] for target in targets)}:
+        paths = batch["object_path"].to_pylist()
+        for folder in {drafts, *(f"{root}/{path}".rpartition("/")[0] for path in paths)}:
             files.create_dir(folder)
-        sizes, digests = [], []
-        for value, target in zip(batch[origin], targets):
-            draft = f"{incoming}/{uuid.uuid4().hex}"
-            with files.open_output_stream(draft, compression=None) as output:
-                for block in _bytes_from(origin, value):
-                    output.write(block)
-            size, digest = _fingerprint(_blocks(files, draft))
-            files.move(draft, target)
-            sizes.append(size)
-            digests.append(digest)
-        described = batch.drop_columns([origin]).append_column("size_bytes", pa.array(sizes, pa.int64()))
-        yield described.append_column("sha256", pa.array(digests, pa.string()))
-
-
-def scan_quotes(batches: Batches) -> Batches:
-    """Move both ends of each byte range (``path``, ``start``, ``end``) forward to the start of a line.
-
-    Whether a range begins inside a quoted cell is not known yet, so both cases are followed: ``from_outside`` and
-    ``from_inside`` tell whether it would then end inside one.
-    """
-    for span in _rows(batches):
-        with _open(span["path"]) as stream:
-            start, end = _line_start(stream, span["start"]), _line_start(stream, span["end"])
-            lines = _read(stream, start, end)
-        outside, inside = _ends_quoted(lines if start else lines.removeprefix(BOM_UTF8))
-        scanned = {**span, "start": start, "end": end, "from_outside": outside, "from_inside": inside}
-        yield pa.RecordBatch.from_pylist([scanned])
+        fingerprints = []
+        for origin, path in zip(batch["origin"], paths):
+            try:
+                fingerprints.append(_store(read(origin), files, f"{drafts}/{uuid.uuid4().hex}", f"{root}/{path}"))
+            except OSError as error:
+                raise OSError(f"Could not land {path}: {error!r}") from error
+        yield _described(batch, fingerprints)
+
 
+def fingerprint_files(batches: Batches, files: fs.FileSystem) -> Batches:
+    """Give each row, in place of its ``origin``, the ``size_bytes`` and ``sha256`` of the file at that path."""
+    for batch in batches:
+        yield _described(batch, [_fingerprint(files, path) for path in batch["origin"].to_pylist()])
 
-def read_whole_records(batches: Batches) -> Batches:
-    """Turn each range of lines of a CSV file into a small CSV file of its own, as ``path`` and ``content``.
 
-    Both ends move forward to the next record boundary; ``starts_quoted`` and ``ends_quoted`` tell whether they lie
-    inside a quoted cell. Every piece starts with the file's header.
-    """
-    for span in _rows(batches):
-        with _open(span["path"]) as stream:
-            header = _header(stream)
-            start = _record_start(stream, span["start"], span["starts_quoted"])
-            end = _record_start(stream, span["end"], span["ends_quoted"])
-            content = header + _read(stream, max(start, len(header)), end)
-        yield pa.record_batch({"path": [span["path"]], "content": [content]})
+def content(origin: pa.Scalar) -> Iterable[bytes]:
+    """The reader for origins that are the bytes themselves."""
+    if not origin.is_valid:
+        raise OSError("The file has no content")
+    return [origin.as_buffer()]
 
 
-def _bytes_from(origin: str, value: pa.Scalar) -> Iterable[bytes]:
-    if origin == "content":
-        return [value.as_buffer()]
-    return _download(value.as_py()) if origin == "url" else _blocks(*_locate(value.as_py()))
+def copy_from(files: fs.FileSystem, origin: pa.Scalar) -> Iterator[bytes]:
+    """The reader for origins that are paths on a file system."""
+    return _blocks(files, origin.as_py())
 
 
-def _download(url: str) -> Iterator[bytes]:
-    """The body of a response. An error status raises, and so does a body that is shorter than announced."""
-    with urlopen(url, timeout=_DOWNLOAD_TIMEOUT_SECONDS) as response:
+def download(origin: pa.Scalar) -> Iterator[bytes]:
+    """The reader for web addresses. An error status raises, and so does a body that is shorter than announced."""
+    with urlopen(origin.as_py(), timeout=_DOWNLOAD_TIMEOUT_SECONDS) as response:
         outstanding = int(response.headers.get("Content-Length", 0))
         while block := response.read(_BLOCK_BYTES):
             outstanding -= len(block)
             yield block
     if outstanding > 0:
-        raise OSError(f"The download of {url} ended {outstanding} bytes early")
+        raise OSError(f"The download of {origin} ended {outstanding} bytes early")
 
 
-def _ends_quoted(lines: bytes) -> tuple[bool, bool]:
-    """Whether whole lines end inside a quoted cell: if they begin outside one, and if they begin inside one.
+def _store(blocks: Iterable[bytes], files: fs.FileSystem, draft: str, target: str) -> tuple[int, str]:
+    with files.open_output_stream(draft, compression=None) as output:
+        for block in blocks:
+            output.write(block)
+    fingerprint = _fingerprint(files, draft)
+    files.move(draft, target)
+    return fingerprint
 
-    An even run of quotes changes nothing. An odd run opens or closes a cell if it follows a comma or a line break.
-    Anywhere else it closes a cell or is plain text, so nothing before it matters: hence the search from the end.
-    """
-    flipped = False
-    for run in re.finditer(rb'("+)([^",\n]?)', lines[::-1]):
-        quotes, text_before = run.groups()
-        if len(quotes) % 2:
-            if text_before:
-                return flipped, flipped
-            flipped = not flipped
-    return flipped, not flipped
-
-
-def _header(stream: io.BufferedReader) -> bytes:
-    """The start of a file, up to the end of its first record that is not an empty line."""
-    header = b""
-    while line := stream.readline():
-        header += line
-        if record := header.removeprefix(BOM_UTF8).lstrip(b"\r\n"):
-            continues, _ = _ends_quoted(record)
-            return _read(stream, 0, _record_start(stream, len(header), continues))
-    return header
-
-
-def _line_start(stream: io.BufferedReader, position: int) -> int:
-    """The first start of a line at or after the position, or else the end of the file."""
-    if position == 0:
-        return 0
-    stream.seek(position - 1)
-    stream.readline()
-    return stream.tell()
-
-
-def _record_start(stream: io.BufferedReader, line_start: int, quoted: bool) -> int:
-    """The first start of a record from this line on, or else the end of the file."""
-    stream.seek(line_start)
-    while quoted and (line := stream.readline()):
-        _, quoted = _ends_quoted(line)
-    return stream.tell()
-
-
-def _read(stream: io.BufferedReader, start: int, end: int) -> bytes:
-    stream.seek(start)
-    return stream.read(max(end - start, 0))
-
-
-def _fingerprint(blocks: Iterable[bytes]) -> tuple[int, str]:
+
+def _fingerprint(files: fs.FileSystem, path: str) -> tuple[int, str]:
     size, digest = 0, hashlib.sha256()
-    for block in blocks:
+    for block in _blocks(files, path):
         size += len(block)
         digest.update(block)
     return size, digest.hexdigest()
 
 
+def _described(batch: pa.RecordBatch, fingerprints: list[tuple[int, str]]) -> pa.RecordBatch:
+    sizes = pa.array([size for size, _ in fingerprints], pa.int64())
+    digests = pa.array([digest for _, digest in fingerprints], pa.string())
+    return batch.drop_columns(["origin"]).append_column("size_bytes", sizes).append_column("sha256", digests)
+
+
 def _blocks(files: fs.FileSystem, path: str) -> Iterator[bytes]:
     with files.open_input_stream(path, compression=None) as stream:
         while block := stream.read(_BLOCK_BYTES):
             yield block
-
-
-def _rows(batches: Batches) -> Iterator[dict]:
-    return (row for batch in batches for row in batch.to_pylist())
-
-
-def _open(location: str) -> io.BufferedReader:
-    files, path = _locate(location)
-    return io.BufferedReader(files.open_input_file(path), _BUFFER_BYTES)
-
-
-def _locate(location: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a location as Hadoop prints it: with a scheme, but not percent-encoded."""
-    scheme, authority, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", location, re.DOTALL).groups("")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(path)}")

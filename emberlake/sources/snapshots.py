@@ -2,25 +2,29 @@
 
 ::
 
-    <table>/snapshot_date=<date>/release=<id>/[year=<year>/]part-*.parquet
-    <table>/snapshot_date=<date>/_SUCCESS
+    <table>/snapshot_date=<date>/[year=<year>/]part-*.parquet   the current rows, for any Parquet reader
+    _releases/<table>/snapshot_date=<date>/release=<id>/        unfinished, replaced and retained output
     _commits/snapshot_date=<date>/<number>.json
 
-A job writes its tables into fresh ``release`` folders and then adds one commit note per date, which switches all of
-them at once. Readers therefore never see half a table or tables of two runs, a stopped job changes nothing, and no
-file is removed from under a running query.
+A job writes its tables into fresh release folders and then adds one commit note per date, which switches all of them
+at once for views. Each table is then moved to its fixed path, and what was there is moved back among the releases. No
+reader sees half a table, and a stopped job changes nothing.
+
+A query that is reading a fixed path fails if it is replaced just then. A store with ``live_readers`` therefore puts
+a copy there, and its views read the release folders, which never move.
 """
 
 from __future__ import annotations
 
 import logging
-import uuid
+import threading
+import time
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import UTC, date, datetime
+from datetime import date, timedelta
 from functools import reduce
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,17 +35,24 @@ from emberlake.model import SNAPSHOT
 from emberlake.session import JOB_SETTINGS, default_settings, side_by_side
 from emberlake.sources import parquet
 from emberlake.sources.dates import DateLike, NoSnapshotError, as_date, choose_date, folder_dates
-from emberlake.sources.folder import CommitLog, Folder, path_segment
+from emberlake.sources.folder import CommitLog, Folder, path_segment, unique_label
 
 log = logging.getLogger(__name__)
 
-RELEASE = "release"
+RELEASE, RELEASES = "release", "_releases"
+
+# An empty file with this prefix tells from which release folder the content of a fixed path came.
+_ORIGIN = "_origin-"
+_COPY = "-copy"
+_MOVING = threading.Lock()
 
 
 class _Stored(NamedTuple):
     release: str
-    schema: StructType
+    schema: dict[str, Any]
     built_from: str | None
+    # The release folder that goes to the fixed path: that of the release itself, or of its copy.
+    served: str
 
 
 class View:
@@ -53,11 +64,11 @@ class View:
 
     def tables(self) -> list[str]:
         """The names of the tables that have a snapshot."""
-        return sorted({table for table, _ in self._snapshots})
+        return sorted({table for table, _ in list(self._snapshots)})
 
     def dates(self, table: str) -> list[date]:
         """The table's snapshot dates, oldest first."""
-        return sorted(day for name, day in self._snapshots if name == table)
+        return sorted(day for name, day in list(self._snapshots) if name == table)
 
     def release_id(self, table: str, day: date) -> str | None:
         """The release that holds this snapshot, if there is one."""
@@ -69,10 +80,6 @@ class View:
         stored = self._snapshots.get((table, day))
         return stored.built_from if stored else None
 
-    def location(self, table: str, day: date) -> str:
-        """The plain Parquet folder that holds this snapshot, for tools that read files directly."""
-        return f"{self._root}/{table}/{_release_folder(day, self._snapshots[table, day].release)}"
-
     def read(self, table: str, or_empty: str | None = None) -> DataFrame:
         """All snapshots of the table, with their ``snapshot_date``. Columns that a snapshot lacks are null.
 
@@ -92,38 +99,47 @@ class View:
             self.read(table).createOrReplaceTempView(quoted(table))
 
     def read_by_schema(self, table: str) -> list[tuple[list[date], DataFrame]]:
-        """The dates and rows of each set of snapshots that have the same columns and types."""
-        alike: dict[StructType, dict[date, str]] = defaultdict(dict)
+        """The dates and rows of each set of snapshots that have the same columns and types, and lie side by side."""
+        alike: dict[tuple[StructType, str], dict[date, str]] = defaultdict(dict)
         for day in self.dates(table):
             stored = self._snapshots[table, day]
-            alike[stored.schema][day] = _release_folder(day, stored.release)
+            base, folder = f"{RELEASES}/{table}", _release_folder(day, stored.release)
+            if not (self._root / f"{base}/{folder}").exists():
+                base, folder = table, f"{SNAPSHOT}={day}"
+                if _origin(self._root / f"{base}/{folder}") != stored.served:
+                    raise NoSnapshotError(f"Release {stored.release} of {self._root}/{table} has expired")
+            alike[StructType.fromJson(stored.schema), base][day] = folder
         return [
-            (list(folders), parquet.read_folders(self._root.spark, self._root / table, list(folders.values()), schema))
-            for schema, folders in alike.items()
+            (list(folders), parquet.read_folders(self._root.spark, self._root / base, list(folders.values()), schema))
+            for (schema, base), folders in alike.items()
         ]
 
 
 class Release(View):
     """Tables that are being written for some dates. Only its holder can read them until they are published."""
 
-    def __init__(self, root: Folder, dates: Sequence[date], sources: Mapping[date, str]):
+    def __init__(self, root: Folder, dates: Sequence[date], sources: Mapping[date, str], with_copy: bool):
         super().__init__(root, {})
         self._dates, self._sources = dates, sources
-        self.id = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        self.id = unique_label()
+        self._served = self.id + _COPY if with_copy else self.id
+        self.folders: list[tuple[date, Folder]] = []
 
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write the table for all dates of the release in one job; a date without rows gets an empty snapshot.
 
         ``rows`` carry their ``snapshot_date``. Unless they are partitioned further, the files keep their order.
         """
-        folder = self._root / path_segment(table)
         wanted = rows.where(F.col(SNAPSHOT).isin(list(self._dates)))
         if partition_by:
             wanted = parquet.clustered(wanted, [SNAPSHOT, *partition_by])
-        self._save(wanted, folder, partition_by)
+        self._save(wanted, path_segment(table), self.id, partition_by)
+        schema = rows.schema.toNullable().jsonValue()
         for day in self._dates:
-            (folder / _release_folder(day, self.id)).make()
-            self._snapshots[table, day] = _Stored(self.id, rows.schema.toNullable(), self._sources.get(day))
+            self._snapshots[table, day] = _Stored(self.id, schema, self._sources.get(day), self._served)
+        if self._dates and self._served != self.id:
+            copy = self.read(table) if partition_by else parquet.in_file_order(self.read(table))
+            self._save(copy, table, self._served, partition_by)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Write several independent tables at the same time."""
@@ -131,30 +147,36 @@ class Release(View):
 
     def publish(self, replaces: Iterable[str] = ()) -> None:
         """Make everything written so far the current content of its dates, and withdraw what else it ``replaces``."""
-        withdrawn = sorted(set(replaces).difference(self.tables()))
         for day in self._dates:
-            schemas = {table: self._snapshots[table, day].schema.jsonValue() for table in self.tables()}
-            note = {"release": self.id, "built_from": self._sources.get(day), "schemas": schemas}
-            _commit_log(self._root, day).add({**note, "withdrawn": withdrawn})
-            for table in schemas:
-                (self._root / f"{table}/{SNAPSHOT}={day}").touch("_SUCCESS")
-            log.info("Published %s for %s in %s as release %s", ", ".join(schemas), day, self._root, self.id)
-
-    def _save(self, rows: DataFrame, table: Folder, partition_by: Sequence[str]) -> None:
-        if len(self._dates) == 1:
-            target = table / _release_folder(self._dates[0], self.id)
-            rows.drop(SNAPSHOT).write.partitionBy(*partition_by).parquet(target.uri)
-        else:
+            changes = dict.fromkeys(replaces) | {table: self._snapshots[table, day] for table in self.tables()}
+            commits = _commit_log(self._root, day)
+            commits.add({"changes": changes, "follows": len(commits), "earlier": _state(commits), "time": time.time()})
+            _serve(self._root, day)
+            log.info("Published %s for %s in %s as release %s", ", ".join(self.tables()), day, self._root, self.id)
+
+    def _save(self, rows: DataFrame, table: str, label: str, partition_by: Sequence[str]) -> None:
+        base = self._root / f"{RELEASES}/{table}"
+        folders = [(day, base / _release_folder(day, label)) for day in self._dates]
+        self.folders += folders
+        if len(folders) == 1:
+            rows.drop(SNAPSHOT).write.partitionBy(*partition_by).parquet(folders[0][1].uri)
+        elif folders:
             # All these partitions are new. Dynamic mode is used because it gives each job its own staging folder.
-            writer = rows.withColumn(RELEASE, F.lit(self.id)).write.partitionBy(SNAPSHOT, RELEASE, *partition_by)
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table.uri)
+            writer = rows.withColumn(RELEASE, F.lit(label)).write.partitionBy(SNAPSHOT, RELEASE, *partition_by)
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(base.uri)
+        for _, folder in folders:
+            if next(folder.glob_backwards("[!_.]*"), None) is None:
+                parquet.write_columns_only(rows.drop(SNAPSHOT), folder, partition_by)
 
 
 class SnapshotStore:
     """One layer of the lake: tables whose dated snapshots are each replaced as a whole."""
 
-    def __init__(self, root: Folder):
+    def __init__(self, root: Folder, live_readers: bool = False):
         self.root = root
+        self._live_readers = live_readers
+        # The release folders that this object has written, with their date and the time at which their job ended.
+        self._own: list[tuple[date, Folder, float]] = []
 
     @contextmanager
     def release(
@@ -165,10 +187,13 @@ class SnapshotStore:
         ``sources`` records, for each date, the release from which the tables are built. ``replaces`` names tables
         that are only valid together: any of them that the block does not write is withdrawn for these dates.
         """
-        release = Release(self.root, sorted({as_date(day) for day in dates}), sources or {})
-        with default_settings(self.root.spark, JOB_SETTINGS):
-            yield release
-        release.publish(replaces)
+        release = Release(self.root, sorted({as_date(day) for day in dates}), sources or {}, self._live_readers)
+        try:
+            with default_settings(self.root.spark, JOB_SETTINGS):
+                yield release
+            release.publish(replaces)
+        finally:
+            self._own += [(day, folder, time.time()) for day, folder in release.folders]
 
     def write(self, table: str, rows: DataFrame, snapshot_date: DateLike, partition_by: Sequence[str] = ()) -> None:
         """Publish the rows as the table's snapshot of this date, in place of any earlier one."""
@@ -178,20 +203,16 @@ class SnapshotStore:
 
     def view(self, dates: Iterable[DateLike] | None = None) -> View:
         """Pin what is published now for these dates, or for all. Read tables that belong together from one view."""
-        snapshots: dict[tuple[str, date], _Stored | None] = {}
-        for day in folder_dates(self.root / "_commits") if dates is None else map(as_date, dates):
-            for note in _commit_log(self.root, day).newest_first():
-                for table, schema in note["schemas"].items():
-                    stored = _Stored(note["release"], StructType.fromJson(schema), note["built_from"])
-                    snapshots.setdefault((table, day), stored)
-                for table in note["withdrawn"]:
-                    snapshots.setdefault((table, day), None)
-        return View(self.root, {key: stored for key, stored in snapshots.items() if stored})
+        return View(self.root, self._published(dates))
 
     def dates(self, table: str) -> list[date]:
         """The dates for which the table is published, oldest first."""
         return self.view().dates(table)
 
+    def location(self, table: str, snapshot_date: DateLike) -> str:
+        """The fixed path of a snapshot: a plain Parquet folder with exactly its current rows."""
+        return f"{self.root}/{path_segment(table)}/{SNAPSHOT}={as_date(snapshot_date)}"
+
     def read(self, table: str, snapshot_date: DateLike | None = None) -> DataFrame:
         """One snapshot of the table, by default the latest."""
         day = snapshot_date or choose_date(self.dates(table), None, f"{self.root}/{table}")
@@ -201,15 +222,72 @@ class SnapshotStore:
         """Every snapshot of the table. Each is a full copy, so group by ``snapshot_date`` before adding up."""
         return self.view().read(table)
 
+    def finish_moves(self) -> None:
+        """Bring the fixed paths up to date where a job was stopped between its commit and its moves."""
+        for day in folder_dates(self.root / "_commits"):
+            _serve(self.root, day)
+
     def unreferenced(self) -> list[str]:
         """Release folders that no new reader will open: replaced ones, and those of stopped or running jobs.
 
         A retention policy may expire them once they are older than the longest job or query.
         """
-        written = [f"{self.root}/{folder}" for folder in self.root.glob(f"*/{SNAPSHOT}=*/{RELEASE}=*")]
-        view = self.view()
-        current = {view.location(table, day) for table in view.tables() for day in view.dates(table)}
-        return [folder for folder in written if folder not in current]
+        current = {
+            f"{RELEASES}/{table}/{_release_folder(day, label)}"
+            for (table, day), stored in self._published().items()
+            for label in (stored.release, stored.served)
+        }
+        written = self.root.glob(f"{RELEASES}/*/{SNAPSHOT}=*/{RELEASE}=*")
+        return [f"{self.root}/{folder}" for folder in written if folder not in current]
+
+    def expire(self, grace: timedelta) -> list[str]:
+        """Remove and return the unreferenced folders that this object wrote, if their date has rested for ``grace``.
+
+        Output of other runs is never removed here. It stays in :meth:`unreferenced`.
+        """
+        unreferenced, cutoff, removed = set(self.unreferenced()), time.time() - grace.total_seconds(), []
+        for day, folder, ended in self._own:
+            if folder.uri in unreferenced:
+                last_commit = next(_commit_log(self.root, day).newest_first(), {"time": ended})["time"]
+                if max(ended, last_commit) <= cutoff:
+                    folder.remove()
+                    removed.append(folder.uri)
+        return removed
+
+    def _published(self, dates: Iterable[DateLike] | None = None) -> dict[tuple[str, date], _Stored]:
+        days = folder_dates(self.root / "_commits") if dates is None else map(as_date, dates)
+        states = ((day, _state(_commit_log(self.root, day))) for day in days)
+        return {(table, day): stored for day, state in states for table, stored in state.items() if stored}
+
+
+def _state(commits: CommitLog) -> dict[str, _Stored | None]:
+    """Each table of a date, None if it was withdrawn. The latest note tells all, unless two writers raced for it."""
+    tables: dict[str, list | None] = {}
+    for note, older in commits.numbered_backwards():
+        tables = note["changes"] | tables
+        if note["follows"] == older:
+            tables = note["earlier"] | tables
+            break
+    return {table: stored and _Stored(*stored) for table, stored in tables.items()}
+
+
+def _serve(root: Folder, day: date) -> None:
+    """Make the fixed paths of a date hold what is published. This can be stopped and repeated at any point."""
+    with _MOVING:
+        for table, stored in _state(_commit_log(root, day)).items():
+            fixed, releases = root / f"{table}/{SNAPSHOT}={day}", root / f"{RELEASES}/{table}"
+            present, wanted = _origin(fixed), stored and stored.served
+            if present and present != wanted:
+                fixed.move_to(releases / _release_folder(day, present))
+            if wanted and present != wanted:
+                incoming = releases / _release_folder(day, wanted)
+                incoming.touch(_ORIGIN + wanted)
+                incoming.touch("_SUCCESS")
+                incoming.move_to(fixed)
+
+
+def _origin(fixed: Folder) -> str | None:
+    return next((name.removeprefix(_ORIGIN) for name in fixed.glob(f"{_ORIGIN}*")), None)
 
 
 def _union(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -221,8 +299,8 @@ def _union(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.withColumns(as_text).unionByName(right.withColumns(as_text), allowMissingColumns=True)
 
 
-def _release_folder(day: date, release_id: str) -> str:
-    return f"{SNAPSHOT}={day}/{RELEASE}={release_id}"
+def _release_folder(day: date, label: str) -> str:
+    return f"{SNAPSHOT}={day}/{RELEASE}={label}"
 
 
 def _commit_log(root: Folder, day: date) -> CommitLog:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.numeric import without_nan
 from emberlake.operators.star import lookup_key
-from emberlake.plans.corrections import KEY, apply_corrections, is_upsert, winning_corrections
+from emberlake.plans.corrections import KEY, WINNER_COLUMNS, is_upsert, winning_corrections
 from emberlake.sources.batch_table import BatchTable
 from emberlake.sources.folder import Folder
 from emberlake.sources.scratch import staged
@@ -19,28 +19,33 @@ class CorrectedFigures(StreamJob):
     """Keeps the latest corrected figures of each country-year.
 
     The stream's state remembers the winner of each key, deletes included, so an older upsert that arrives late
-    cannot revive it. The table holds only live rows, and only the years that a batch touches are rewritten.
+    cannot revive it. A batch only appends its winners, and readers take the last of each key. Every ``compact_every``
+    batches, superseded and deleted figures are dropped from the files.
     """
 
-    def __init__(self, folder: Folder, current_year: int | None = None):
+    def __init__(self, folder: Folder, current_year: int | None = None, compact_every: int = 256):
         super().__init__(folder)
-        self._current_year = current_year
-        self.figures = BatchTable(
-            folder / "figures",
-            "iso_code string, year bigint, correction_id bigint, country string, population double, co2 double",
-            partition_by=["year"],
-        )
+        self._current_year, self._compact_every = current_year, compact_every
+        self.changes = BatchTable(folder / "changes", WINNER_COLUMNS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return winning_corrections(stream, self._current_year)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with staged(batch, self.spark) as winners:
-            years = self.figures.partitions_of(winners)
-            self.figures.replace(batch_id, apply_corrections(self.figures.read(batch_id, years), winners), years)
+            self.changes.append(batch_id, winners.hint("rebalance").sortWithinPartitions("year"))
+        if batch_id and batch_id % self._compact_every == 0:
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the settled part of the table as its live figures."""
+        self.changes.compact(self._live)
 
     def result(self) -> DataFrame:
-        return self.figures.read()
+        return self._live(self.changes.read()).select(*KEY, "correction_id", "country", "population", "co2")
+
+    def _live(self, changes: DataFrame) -> DataFrame:
+        return winning_corrections(changes, self._current_year).where(is_upsert())
 
 
 class DailyCorrectionCounts(StreamJob):

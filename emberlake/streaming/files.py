@@ -7,24 +7,21 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.cells import text
 from emberlake.model import DATASET, REQUIRED_COLUMNS, SNAPSHOT
+from emberlake.operators.joins import join_skewed
 from emberlake.operators.quality import first_failure, no_row
 from emberlake.plans import gate
 from emberlake.plans.bronze import FILE_KEY, download_order, successful_downloads
-from emberlake.plans.silver import clean
+from emberlake.plans.silver import Types, clean, stored_names, with_types
 from emberlake.sources import csv_text
 from emberlake.sources.batch_table import BatchTable
 from emberlake.sources.folder import Folder
+from emberlake.sources.scratch import staged
 from emberlake.streaming.job import StreamJob
 
-# Files of all datasets share one table. These columns are typed; the rest are kept as text in ``other_cells``.
-TYPED_COLUMNS = {
-    "country": "string",
-    "year": "double",
-    "iso_code": "string",
-    "continent": "string",
-    "population": "double",
-    "co2": "double",
-}
+# Files of all datasets share one table. These columns are typed there; the rest are text in ``other_cells``.
+TYPED_COLUMNS = ("country", "year", "iso_code", "continent", "co2")
+
+_DOWNLOAD = (*FILE_KEY, "fetched_at", "file_id", "arrived_in")
 
 
 class FilesToSilver(StreamJob):
@@ -46,7 +43,7 @@ class FilesToSilver(StreamJob):
         self.rows = BatchTable(
             folder / "silver",
             "dataset string, snapshot_date date, file_id bigint, country string, year bigint, iso_code string, "
-            "continent string, population double, co2 double, other_cells map<string, string>, arrived_in bigint",
+            "continent string, co2 double, other_cells map<string, string>, arrived_in bigint",
             partition_by=["dataset", SNAPSHOT, "arrived_in"],
         )
 
@@ -54,18 +51,19 @@ class FilesToSilver(StreamJob):
         return successful_downloads(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("arrived_in", F.lit(batch_id))
-        snapshots = self.files.partitions_of(batch)
-        known = self.files.read(batch_id, snapshots)
-        last = F.max_by(F.struct("fetched_at", "file_id", "outcome", "arrived_in"), download_order())
-        verdicts = known.unionByName(self._judge(batch)).groupBy(*FILE_KEY).agg(last.alias("last"))
-        self.files.replace(batch_id, verdicts.select(*FILE_KEY, "last.*"), snapshots)
-
-        before, after = _published(known), _published(self.files.read(partitions=snapshots))
-        added = batch.join(after, "file_id", "left_semi").join(before, "file_id", "left_anti")
-        stale = self.rows.partitions_of(before.join(after, "file_id", "left_anti"))
-        survivors = self.rows.read(batch_id, stale).join(after, "file_id", "left_semi")
-        self.rows.replace(batch_id, survivors.unionByName(_silver_rows(added)), stale)
+        with staged(_records(batch.withColumn("arrived_in", F.lit(batch_id))), self.spark) as records:
+            snapshots = self.files.partitions_of(records)
+            known = self.files.read(batch_id, snapshots)
+            last = F.max_by(F.struct("fetched_at", "file_id", "outcome", "arrived_in"), download_order())
+            verdicts = known.unionByName(self._judge(records)).groupBy(*FILE_KEY).agg(last.alias("last"))
+            self.files.replace(batch_id, verdicts.select(*FILE_KEY, "last.*"), snapshots)
+
+            before, after = _published(known), _published(self.files.read(partitions=snapshots))
+            current = join_skewed(records, after.select("file_id"), ["file_id"], "left_semi")
+            added = join_skewed(current, before.select("file_id"), ["file_id"], "left_anti")
+            stale = self.rows.partitions_of(before.join(after, "file_id", "left_anti"))
+            survivors = join_skewed(self.rows.read(batch_id, stale), after.select("file_id"), ["file_id"], "left_semi")
+            self.rows.replace(batch_id, survivors.unionByName(_silver_rows(added)), stale)
 
     def result(self) -> DataFrame:
         """Each current file with its ``outcome`` and the number of its rows that Silver holds."""
@@ -73,22 +71,25 @@ class FilesToSilver(StreamJob):
         files = self.files.read().join(stored, "file_id", "left")
         return files.select(*FILE_KEY, "file_id", "outcome", F.coalesce("count", F.lit(0)).alias("rows_written"))
 
-    def snapshots(self, dataset: str = DATASET) -> DataFrame:
-        """The typed columns of one dataset's rows, as the ``silver`` that the Gold jobs and the reports take."""
-        return self.rows.read().where(F.col("dataset") == dataset).select(SNAPSHOT, *TYPED_COLUMNS)
+    def snapshots(self, dataset: str = DATASET, types: Types | None = None) -> DataFrame:
+        """One dataset's rows with every source column, as the ``silver`` that the Gold jobs and the reports take.
+
+        Columns without an entry in ``types`` get the type that fits all their cells so far.
+        """
+        rows = self.rows.read().where(F.col("dataset") == dataset)
+        places = rows.select(F.posexplode(F.map_keys("other_cells"))).groupBy("col").agg(F.min("pos").alias("pos"))
+        names = [row.col for row in places.orderBy("pos", "col").collect()]
+        raw = rows.select(SNAPSHOT, *TYPED_COLUMNS, *(F.col("other_cells")[name] for name in names))
+        return with_types(raw.toDF(SNAPSHOT, *TYPED_COLUMNS, *stored_names(names)), types)
 
-    def _judge(self, downloads: DataFrame) -> DataFrame:
-        lacks_columns = F.size(F.array_except(F.lit(list(REQUIRED_COLUMNS)), "names")) > 0
-        repeats_names = F.size(F.array_distinct("names")) < F.size("names")
-        headed = csv_text.with_header(downloads).withColumn("bad_header", lacks_columns | repeats_names)
-        records = csv_text.named_records(headed, gate.CHECKED_COLUMNS, keep_empty_files=True)
+    def _judge(self, records: DataFrame) -> DataFrame:
         rules = [
             no_row("bad_header", F.col("bad_header"), "a required column is absent, or a name is repeated"),
-            no_row("long_record", csv_text.surplus_cells() > 0, "a record has more cells than the header"),
+            no_row("long_record", F.col("too_long"), "a record has more cells than the header"),
             *gate.raw_rules(self._current_year),
         ]
         outcome = F.coalesce(first_failure(rules), F.lit(gate.PUBLISHED))
-        by_download = gate.parse_checked(records).groupBy(*FILE_KEY, "fetched_at", "file_id", "arrived_in")
+        by_download = gate.parse_checked(records).groupBy(*_DOWNLOAD)
         judged = by_download.agg(outcome.alias("outcome"))
         return judged.replace(["text_co2", "negative_co2"], "bad_co2", subset=["outcome"])
 
@@ -97,9 +98,21 @@ def _published(files: DataFrame) -> DataFrame:
     return files.where(F.col("outcome") == gate.PUBLISHED)
 
 
-def _silver_rows(downloads: DataFrame) -> DataFrame:
-    records = csv_text.named_records(csv_text.with_header(downloads), list(TYPED_COLUMNS))
-    by_name = F.map_from_entries(F.arrays_zip("names", "cells"))
-    others = F.map_filter(by_name, lambda name, cell: ~name.isin(*TYPED_COLUMNS) & text(cell).isNotNull())
-    raw = records.select("dataset", SNAPSHOT, "file_id", "arrived_in", *TYPED_COLUMNS, others.alias("other_cells"))
-    return clean(raw, TYPED_COLUMNS)
+def _records(downloads: DataFrame) -> DataFrame:
+    """The raw cells of each record, with the faults of its shape. A file without records gives one row of nulls."""
+    lacks_columns = F.size(F.array_except(F.lit(list(REQUIRED_COLUMNS)), "names")) > 0
+    repeats_names = F.size(F.array_distinct("names")) < F.size("names")
+    headed = csv_text.with_header(downloads).withColumn("bad_header", lacks_columns | repeats_names)
+    by_name = F.map_from_entries(F.slice(F.arrays_zip("names", "cells"), 1, F.col("width")))
+    untyped = F.map_filter(by_name, lambda name, _: ~name.isin(*TYPED_COLUMNS))
+    others = F.when(~F.col("bad_header"), F.transform_values(untyped, lambda _, cell: text(cell)))
+    too_long = csv_text.surplus_cells() > 0
+    return csv_text.named_records(headed, TYPED_COLUMNS, keep_empty_files=True).select(
+        *_DOWNLOAD, "bad_header", too_long.alias("too_long"), *TYPED_COLUMNS, others.alias("other_cells")
+    )
+
+
+def _silver_rows(records: DataFrame) -> DataFrame:
+    origin = F.struct("dataset", SNAPSHOT, "file_id", "arrived_in").alias("origin")
+    cleaned = clean(records.select(origin, *TYPED_COLUMNS, "other_cells"))
+    return cleaned.select("origin.*", *TYPED_COLUMNS, "other_cells")

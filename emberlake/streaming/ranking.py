@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emberlake.functions.numeric import measure, total
 from emberlake.operators.metrics import TOP_RANKS
 from emberlake.operators.ordering import top_n_per_group
-from emberlake.plans.corrections import KEY, apply_corrections, winning_corrections
+from emberlake.plans.corrections import KEY, WINNER_COLUMNS, apply_corrections, winning_corrections
 from emberlake.sources.batch_table import BatchTable
 from emberlake.sources.folder import Folder
 from emberlake.sources.scratch import materialize, staged
@@ -31,11 +31,7 @@ class TopEmitters(StreamJob):
         self.ranking = BatchTable(folder / "ranking", "year bigint, iso_code string, total_co2 double, rank bigint")
         self._shortlist = BatchTable(folder / "shortlist", "iso_code string, year bigint, co2 double, rank bigint")
         self._start = BatchTable(folder / "starting_totals", "iso_code string, year bigint, co2 double")
-        self._received = BatchTable(
-            folder / "corrections",
-            "iso_code string, year bigint, issued_at timestamp_ntz, correction_id bigint, change_kind string, "
-            "country string, population double, co2 double",
-        )
+        self._received = BatchTable(folder / "corrections", WINNER_COLUMNS)
 
     def begin_with(self, snapshot: DataFrame) -> None:
         """Store the snapshot's totals and rank them, unless this job has already begun."""

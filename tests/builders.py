@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from datetime import date
 from pathlib import Path
 
@@ -42,6 +44,17 @@ def file_states(location: object) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in local(location).rglob("*") if path.is_file()}
 
 
+def jobs_run_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs an action starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def final_plan(df: DataFrame) -> str:
     """The physical plan as it was run, after adaptive execution."""
     df.collect()

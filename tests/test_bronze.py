@@ -11,8 +11,8 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
-from emberlake import NoSnapshotError, ingest_downloads, ingest_files, ingest_urls
-from emberlake.sources import raw_bytes
+from emberlake import Lake, NoSnapshotError, ingest_downloads, ingest_files, ingest_urls, run_silver
+from emberlake.sources import raw_bytes, storage
 from emberlake.sources.tables import STREAM_SCHEMAS
 from tests.builders import FEBRUARY, JANUARY, MARCH, file_states, local, put_in_bronze, table
 
@@ -53,9 +53,10 @@ def test_a_download_that_is_cut_short_is_not_landed(lake, monkeypatch):
     # A made-up response that announces more than it delivers.
     response = addinfourl(io.BytesIO(b"a\n"), {"Content-Length": "5"}, "https://example.invalid/a.csv")
     monkeypatch.setattr(raw_bytes, "urlopen", lambda url, timeout: response)
-    wanted = pa.record_batch({"object_path": ["bronze/emissions/a.csv"], "url": [response.url]})
+    wanted = pa.record_batch({"object_path": ["emissions/a.csv"], "origin": [response.url]})
+    files, root = storage.arrow_location(lake.bronze.root)
     with pytest.raises(OSError, match="3 bytes early"):
-        list(raw_bytes.store_files([wanted], lake.root.uri, "url"))
+        list(raw_bytes.store_files([wanted], raw_bytes.download, files, root, f"{root}/_incoming"))
     assert not file_states(lake.bronze.root / "emissions")
 
 
@@ -91,3 +92,57 @@ def test_the_latest_snapshot_is_the_default(lake):
         lake.bronze.resolve("emissions", MARCH)
     with pytest.raises(ValueError, match="YYYY-MM-DD"):
         lake.bronze.resolve("emissions", "2025-1-1")
+
+
+def test_hidden_and_nested_source_files_are_landed_too(lake, tmp_path):
+    (tmp_path / "export/sub").mkdir(parents=True)
+    for name in ("a.csv", "_b.csv", "sub/c.csv", "d-10:00.csv"):
+        (tmp_path / "export" / name).write_text("a\n")
+    receipts = ingest_files(lake, str(tmp_path / "export")).collect()
+    assert sorted(receipt.file_name for receipt in receipts) == ["_b.csv", "a.csv", "c.csv", "d-10:00.csv"]
+    with pytest.raises(FileNotFoundError):
+        ingest_files(lake, str(tmp_path / "absent"))
+
+
+def test_an_export_that_returns_renamed_replaces_its_whole_snapshot(lake, tmp_path):
+    def land(name, day, **options):
+        (tmp_path / name).write_text("country,year\nAland,2020\n")
+        ingest_files(lake, str(tmp_path / name), snapshot_date=day, **options)
+        return sorted(path.name for path in file_states(lake.bronze.root / "emissions"))
+
+    land("january.csv", JANUARY)
+    land("one.csv", FEBRUARY)
+    assert land("two.csv", FEBRUARY, add=True) == ["january.csv", "one.csv", "two.csv"]
+    assert land("renamed.csv", FEBRUARY) == ["january.csv", "renamed.csv"]
+    assert lake.silver.read("emissions", run_silver(lake)).count() == 1
+    (replaced,) = lake.bronze.unreferenced()
+    assert sorted(path.name for path in file_states(replaced)) == ["one.csv", "two.csv"]
+
+
+def test_a_delivery_with_a_failing_file_names_it_and_changes_nothing(lake, tmp_path):
+    put_in_bronze(lake, JANUARY, "old\n")
+    (tmp_path / "0.csv").write_text("new\n")
+    before = file_states(lake.bronze.root / "emissions")
+    with pytest.raises(PySparkException, match="Could not land .*absent.csv"):
+        ingest_urls(lake, [(tmp_path / name).as_uri() for name in ("0.csv", "absent.csv")], snapshot_date=JANUARY)
+    assert file_states(lake.bronze.root / "emissions") == before
+
+
+def test_a_large_file_reaches_silver_on_storage_that_only_hadoop_can_name(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.mounted.link./data", tmp_path.as_uri())
+    (tmp_path / "export.csv").write_text("country,year,note\n" + f'Aland,2020,{"x" * 900}\nBorea,2020,"a\nb"\n' * 6000)
+    lake = Lake(spark, "viewfs://mounted/data/lake")
+    ingest_files(lake, "viewfs://mounted/data/export.csv")
+    notes = lake.silver.read("emissions", run_silver(lake)).groupBy("note").count()
+    assert dict(notes.collect()) == {"x" * 900: 6000, "a\nb": 6000}
+
+
+def test_tasks_get_the_storage_settings_of_the_session():
+    # Made-up credentials.
+    settings = {"fs.s3a.access.key": "any", "fs.s3a.bucket.lake.access.key": "own", "fs.s3a.secret.key": "secret"}
+    files, path = storage.locate("s3a://lake/a b", {**settings, "fs.s3a.endpoint.region": "eu-west-1"}.get)
+    _, (options,) = files.__reduce__()
+    assert (options["access_key"], options["secret_key"], files.region) == ("own", "secret", "eu-west-1")
+    assert path == "lake/a b"
+    with pytest.raises(storage.UnsupportedStorageError, match="ftp://host/lake"):
+        storage.locate("ftp://host/lake", settings.get)

@@ -84,3 +84,11 @@ def test_a_snapshot_without_any_code_makes_every_code_inactive(spark, lake):
     slowly_changing.update_stable_dimension(lake, silver)
     dimension = lake.gold.read(slowly_changing.STABLE_DIMENSION)
     assert_rows(dimension, [(FEBRUARY, 1, "ALA", "Aland", None, JANUARY, JANUARY, False)])
+
+
+def test_the_starting_snapshot_cannot_be_replaced_by_its_correction(spark, lake):
+    lake.silver.write("emissions", table(spark, SILVER_COLUMNS, ROWS), JANUARY)
+    before = file_states(lake.root)
+    with pytest.raises(QualityError, match="new_date"):
+        publish_corrected_snapshot(lake, lake.silver.read("emissions"), corrections(spark), JANUARY)
+    assert file_states(lake.root) == before

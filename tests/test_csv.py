@@ -9,9 +9,11 @@ import random
 import pytest
 
 from emberlake import QualityError, ingest_files
+from emberlake.analytics import exports
+from emberlake.session import default_settings
 from emberlake.sources import csv_text
 from emberlake.sources.csv_table import read_csv
-from tests.builders import JANUARY, put_in_bronze, table
+from tests.builders import JANUARY, local, put_in_bronze, table
 from tests.comparison import assert_rows
 
 
@@ -19,6 +21,12 @@ def files(spark, *bodies):
     return table(spark, "id int, body string", list(enumerate(bodies)))
 
 
+def stored(lake, *bodies, block_bytes=1 << 20):
+    put_in_bronze(lake, JANUARY, *bodies)
+    with default_settings(lake.spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
+        return lake.bronze.read("emissions")
+
+
 def random_csv(rng, records):
     def cell():
         return "".join(rng.choices(["a", "é", "𐌰", " ", ",", '"', "\\", "\n", "\r\n", "#"], k=rng.randrange(5)))
@@ -54,10 +62,10 @@ def test_very_long_cells_stay_whole(spark):
     assert csv_text.records(files(spark, body)).first().cells == ["1", cell]
 
 
-def test_types_are_inferred_over_all_files(spark):
+def test_types_are_inferred_over_all_files(lake):
     header = "Whole,Gappy,Flag,Empty,Day,Odd,Code\n"
     first, second = "1,1,True,,2025-01-01,1,004\n", " +2 ,NA,FALSE,,2025-01-02,x\n"
-    read = read_csv(files(spark, header + first, header, header + second), types={"code": "string"})
+    read = read_csv(stored(lake, header + first, header, header + second), types={"code": "string"})
     assert [kind for _, kind in read.dtypes] == ["bigint", "double", "boolean", "double", "string", "string", "string"]
     assert_rows(read, [(1, 1.0, True, None, "2025-01-01", "1", "004"), (2, None, False, None, "2025-01-02", "x", None)])
 
@@ -71,43 +79,41 @@ def test_types_are_inferred_over_all_files(spark):
         ([], "empty"),
     ],
 )
-def test_unreadable_exports_are_refused(spark, bodies, rule):
+def test_unreadable_exports_are_refused(lake, bodies, rule):
     with pytest.raises(QualityError) as refusal:
-        read_csv(files(spark, *bodies))
+        read_csv(stored(lake, *bodies))
     assert refusal.value.rule == rule
 
 
-@pytest.mark.parametrize("piece_bytes", [1, 7, 500])
-def test_large_files_are_split_between_records(lake, piece_bytes):
-    rng = random.Random(piece_bytes)
+@pytest.mark.parametrize("block_bytes", [1, 7, 500])
+def test_large_files_are_split_between_records(lake, block_bytes):
+    rng = random.Random(block_bytes)
     bodies, written = zip(*(random_csv(rng, records) for records in (0, 3, 150)))
-    put_in_bronze(lake, JANUARY, *bodies[:2], bodies[2].removesuffix("\n").removesuffix("\r"))
-    pieces = lake.bronze.read("emissions", piece_bytes=piece_bytes)
-    records = csv_text.records(csv_text.with_header(pieces)).select("file_name", "header", "cells")
-    assert max(len(piece.body.encode()) for piece in pieces.collect()) < piece_bytes + 150
+    read = stored(lake, *bodies[:2], bodies[2].removesuffix("\n").removesuffix("\r"), block_bytes=block_bytes)
+    records = csv_text.headed_records(read).select("file_name", "header", "cells")
+    assert read.select("position.block").distinct().count() > 3
     assert_rows(records, [(f"{number}.csv", rows[0], row) for number, rows in enumerate(written) for row in rows[1:]])
 
 
-def test_a_wide_export_is_typed_column_by_column(spark):
+def test_a_wide_export_is_typed_column_by_column(lake):
     kinds = [("bigint", "7", 7), ("double", " 1.5 ", 1.5), ("boolean", "TRUE", True), ("string", "7f", "7f")] * 30
     types, written, values = zip(*kinds)
     header = ",".join(f"Measure {index}" for index in range(len(kinds)))
-    read = read_csv(files(spark, f"{header}\n{','.join(written)}\n"))
+    read = read_csv(stored(lake, f"{header}\n{','.join(written)}\n"))
     assert read.dtypes == [(f"measure_{index}", kind) for index, kind in enumerate(types)]
     assert_rows(read, [values])
 
 
-def test_columns_without_any_record_are_doubles(spark):
-    assert read_csv(files(spark, "A,B\n")).dtypes == [("a", "double"), ("b", "double")]
+def test_columns_without_any_record_are_doubles(lake):
+    assert read_csv(stored(lake, "A,B\n")).dtypes == [("a", "double"), ("b", "double")]
 
 
-@pytest.mark.parametrize("piece_bytes", [7, 200])
-def test_stray_quotes_do_not_move_the_cuts_into_a_quoted_cell(lake, piece_bytes):
+@pytest.mark.parametrize("block_bytes", [7, 200])
+def test_stray_quotes_do_not_move_the_cuts_into_a_quoted_cell(lake, block_bytes):
     rng = random.Random(5)
     cells = ['5" pipe', '"two\nlines"', '"ends with,"', '"\n"', '""', '"""\n"""', 'x""', '"quoted"tail"', "plain"]
     body = '"a\nb",c\n' + "".join(",".join(rng.choices(cells, k=2)) + "\n" for _ in range(150))
-    put_in_bronze(lake, JANUARY, "\ufeff" + body)
-    records = csv_text.records(lake.bronze.read("emissions", piece_bytes=piece_bytes))
+    records = csv_text.headed_records(stored(lake, "\ufeff" + body, block_bytes=block_bytes))
     assert_rows(records.select("cells"), [(row,) for row in csv.reader(io.StringIO(body))][1:])
 
 
@@ -116,3 +122,20 @@ def test_a_file_in_another_encoding_is_refused(lake, tmp_path):
     ingest_files(lake, str(tmp_path / "export.csv"))
     with pytest.raises(QualityError, match="UTF-8"):
         read_csv(lake.bronze.read("emissions"))
+
+
+def test_each_record_is_read_once_whatever_its_file_is_called(lake):
+    names = ["_part=1.csv", "export-10:00.csv", "_b.csv", ".c", "d.gz", "e._COPYING_", "(f) +%20é[1]*.csv", "g=h"]
+    put_in_bronze(lake, JANUARY)
+    for name in names:
+        (local(lake.bronze.root) / "emissions" / f"snapshot_date={JANUARY}" / name).write_text(f"name\n{name}\n")
+    records = csv_text.headed_records(lake.bronze.read("emissions")).select("snapshot_date", "file_name", "cells")
+    assert_rows(records, [(JANUARY, name, [name]) for name in names])
+    assert_rows(exports.stored_files(lake.bronze).select("file_name", "record_count"), [(name, 1) for name in names])
+
+
+def test_records_longer_than_their_header_are_reported_and_left_out(lake):
+    read = stored(lake, 'a,b\n1,2\n3,"x\ny",\n', "B\n5\n6,7\n")
+    overlong = [("0.csv", ["a", "b"], ["3", "x\ny", ""]), ("1.csv", ["B"], ["6", "7"])]
+    assert_rows(exports.overlong_records(read).select("file_name", "header", "cells"), overlong)
+    assert_rows(exports.aligned_records(read, {"a": "int", "b": "int"}).select("a", "b"), [(1, 2), (None, 5)])

@@ -93,7 +93,7 @@ def test_stored_tables_are_in_order(spark, lake, awkward_dir, whole_history):
         PER_CAPITA: ["year", "country_sk"],
     }
     for name, columns in orders.items():
-        files = sorted(local(lake.gold.view().location(name, FEBRUARY)).glob("*.parquet"))
+        files = sorted(local(lake.gold.location(name, FEBRUARY)).glob("*.parquet"))
         stored = [[row[c] for c in columns] for file in files for row in pq.ParquetFile(file).read().to_pylist()]
         assert len(stored) > 10 and stored == sorted(stored), name
 

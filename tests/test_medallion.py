@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
-from emberlake import NoSnapshotError, catch_up, run_silver
+from emberlake import Lake, NoSnapshotError, catch_up, run_silver
 from emberlake.cli import main
 from emberlake.model import DIM_COUNTRY, FACT_EMISSIONS, GLOBAL_BY_YEAR, GOLD_TABLES, PER_CAPITA, TOP_EMITTERS
 from emberlake.plans.medallion import dates_awaiting_gold, refine, resume_backfill
@@ -14,7 +14,7 @@ from emberlake.plans.slowly_changing import STABLE_DIMENSION
 from emberlake.queries import audits_sql, catalog, streams
 from emberlake.sources.tables import STREAM_SCHEMAS
 from tests.awkward_tables import write_table
-from tests.builders import FEBRUARY, JANUARY, MARCH, file_states, put_in_bronze, table
+from tests.builders import FEBRUARY, JANUARY, MARCH, file_states, jobs_run_by, put_in_bronze, table
 from tests.comparison import assert_matches_sql, assert_rows
 
 # Made-up figures whose Gold tables were worked out by hand. The last three records are dropped in cleaning.
@@ -175,6 +175,24 @@ def test_a_failing_snapshot_stops_no_other(lake):
     assert lake.gold.dates(FACT_EMISSIONS) == [MARCH]
 
 
+def test_an_error_in_one_snapshot_is_reported_beside_the_others(lake):
+    put_in_bronze(lake, JANUARY, EXAMPLE)
+    landed, absent = refine(lake, [JANUARY, FEBRUARY])
+    assert (landed.reached, absent.reached) == ("gold", "bronze") and str(FEBRUARY) in str(absent.failure)
+
+
+def test_the_number_of_jobs_does_not_grow_with_the_history(spark):
+    def jobs_for(days):
+        lake, dates = Lake.fresh(spark), [JANUARY + timedelta(day) for day in range(days)]
+        for day in dates:
+            put_in_bronze(lake, day, EXAMPLE)
+        jobs = jobs_run_by(spark, lambda: refine(lake, dates))
+        assert lake.gold.dates(TOP_EMITTERS) == dates
+        return jobs
+
+    assert 10 < jobs_for(30) <= jobs_for(3) + 3
+
+
 def test_catching_up_redoes_only_what_is_out_of_date(lake):
     for day in (JANUARY, FEBRUARY, MARCH):
         put_in_bronze(lake, day, EXAMPLE)
@@ -204,10 +222,13 @@ def test_a_stopped_backfill_resumes_without_touching_finished_work(spark, lake):
     for name in GOLD_TABLES:
         with pytest.raises(NoSnapshotError):
             lake.gold.read(name, FEBRUARY)
-    before, silver_before = file_states(lake.root), file_states(lake.silver.root)
+    assert_rows(spark.read.parquet(f"{lake.gold.root}/{DIM_COUNTRY}"), [("ALA", "Aland", 1, JANUARY)])
+    finished = {path: time for path, time in file_states(lake.root).items() if str(JANUARY) in str(path)}
+    silver_before = file_states(lake.silver.root)
 
     assert resume_backfill(lake, raw) == [FEBRUARY]
-    assert file_states(lake.root).items() >= before.items()
+    assert file_states(lake.root).items() >= finished.items()
+    assert_rows(spark.read.parquet(lake.gold.location(DIM_COUNTRY, FEBRUARY)), [("ALA", "Aland", 1)])
     assert file_states(lake.silver.root) == silver_before
     assert_rows(lake.gold.history(FACT_EMISSIONS), [(JANUARY, 1, 2020, 10.0, 1.0), (FEBRUARY, 1, 2020, 10.0, 2.0)])
     assert resume_backfill(lake, raw) == []

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
-from emberlake import NoSnapshotError, QualityError, backfill_silver, run_silver, to_silver
+from emberlake import NoSnapshotError, QualityError, backfill_gold, backfill_silver, run_silver, to_silver
+from emberlake.model import FACT_EMISSIONS
 from emberlake.plans.silver import publish_with_quarantine, quarantine_table
-from emberlake.sources.tables import read_table
+from emberlake.sources.tables import STREAM_SCHEMAS, read_table
+from emberlake.streaming.files import FilesToSilver
 from tests.builders import FEBRUARY, JANUARY, file_states, put_in_bronze, table
 from tests.comparison import assert_rows
 
@@ -82,3 +86,32 @@ def test_accepted_and_quarantined_records_are_exactly_the_input(spark, lake, awk
     assert accepted.count() + refused.count() == raw.count()
     others = raw.join(accepted, "record_id", "left_anti")
     assert_rows(refused.drop("reason"), [tuple(row) for row in others.collect()])
+
+
+@pytest.mark.parametrize("job", ["build", "backfill", "quarantine", "stream"])
+def test_extra_text_and_measures_reach_the_fact_whatever_they_are_called(spark, lake, job):
+    texts = ["source", "reason", "_index", "_cell", "_raw_cells", "_record_fit", "_salt", "_fault", "cells", "path"]
+    extras = dict.fromkeys(texts, "national inventory") | {"gdp": 1.5, "sites": 3}
+    record = {"country": "Aland", "year": "2020", "iso_code": "ALA", "co2": "1"}
+    record |= {name: str(value) for name, value in extras.items()}
+    body, silver = f"{','.join(record)}\n{','.join(record.values())}\n", None
+    raw = table(spark, f"snapshot_date date, {' string, '.join(record)} string", [(JANUARY, *record.values())])
+    if job == "build":
+        put_in_bronze(lake, JANUARY, body)
+        run_silver(lake)
+    elif job == "stream":
+        stream = FilesToSilver(lake.root / "stream")
+        download = (1, "emissions", "a.csv", datetime(2025, 1, 1), 200, body)
+        stream.apply(stream.prepare(table(spark, STREAM_SCHEMAS["source_files"], [download])), 0)
+        silver = stream.snapshots()
+    else:
+        {"backfill": backfill_silver, "quarantine": publish_with_quarantine}[job](lake, raw)
+    backfill_gold(lake, silver, tables=[FACT_EMISSIONS])
+    assert lake.gold.read(FACT_EMISSIONS).first().asDict().items() >= extras.items()
+
+
+def test_a_backfill_infers_types_for_each_snapshot_unless_they_are_given(spark, lake):
+    rows = [(JANUARY, "Aland", "2020", "1", "2", "x"), (FEBRUARY, "Aland", "2020", "1", "two", "3")]
+    backfill_silver(lake, table(spark, f"{RAW}, sites string, gdp string", rows), types={"gdp": "double"})
+    stored = [lake.silver.read("emissions", day).select("sites", "gdp").first() for day in (JANUARY, FEBRUARY)]
+    assert stored == [(2, None), ("two", 3.0)]

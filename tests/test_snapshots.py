@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
 from emberlake import Lake, NoSnapshotError
+from emberlake.analytics.inventory import retention_plan
 from emberlake.session import side_by_side
-from tests.builders import FEBRUARY, JANUARY, MARCH, file_states, local, table
+from emberlake.sources.folder import Folder
+from tests.builders import FEBRUARY, JANUARY, MARCH, file_states, local, put_in_bronze, table
 from tests.comparison import assert_rows
 
 COLUMNS = "key bigint, year bigint, co2 double"
@@ -19,12 +24,15 @@ def test_a_rerun_replaces_the_whole_snapshot_and_no_other(spark, lake):
     with lake.gold.release([JANUARY, FEBRUARY]) as release:
         release.write("fact", table(spark, DATED, rows), partition_by=["year"])
     january = local(lake.gold.root) / "fact" / f"snapshot_date={JANUARY}"
-    untouched, replaced = file_states(january), lake.gold.view().location("fact", FEBRUARY)
+    untouched, replaced = file_states(january), lake.gold.view().release_id("fact", FEBRUARY)
 
     lake.gold.write("fact", table(spark, COLUMNS, [(2, 2021, 5.0)]), FEBRUARY, partition_by=["year"])
     assert_rows(lake.gold.history("fact"), [*rows[:2], (FEBRUARY, 2, 2021, 5.0)])
     assert file_states(january) == untouched
-    assert lake.gold.unreferenced() == [replaced]
+    assert_rows(spark.read.parquet(f"{lake.root}/gold/fact/snapshot_date={FEBRUARY}"), [(2, 5.0, 2021)])
+    assert spark.read.parquet(f"{lake.root}/gold/fact").count() == 3
+    unreferenced = lake.gold.unreferenced()
+    assert len(unreferenced) == 2 and all(f"{FEBRUARY}/release={replaced}" in folder for folder in unreferenced)
 
 
 @pytest.mark.parametrize("rows", [[], [(JANUARY, 1, 2020, 1.0)]])
@@ -36,11 +44,12 @@ def test_partitioned_snapshots_keep_their_column_order_and_types(spark, lake, da
     assert lake.gold.dates("fact") == dates
     assert lake.gold.read("fact").dtypes == lake.gold.history("fact").dtypes == written.dtypes
     assert_rows(lake.gold.history("fact"), rows)
+    assert sum(spark.read.parquet(lake.gold.location("fact", day)).select("year").count() for day in dates) == len(rows)
 
 
 def test_a_published_snapshot_is_plain_parquet(spark, lake):
     lake.gold.write("fact", table(spark, COLUMNS, [(1, 2020, 1.0)]), JANUARY, partition_by=["year"])
-    location = lake.gold.view().location("fact", JANUARY)
+    location = lake.gold.location("fact", JANUARY)
     assert [path.name for path in local(location).glob("year=*")] == ["year=2020"]
     assert_rows(spark.read.parquet(location), [(1, 1.0, 2020)])
 
@@ -66,6 +75,7 @@ def test_racing_writers_leave_one_whole_release_per_date(spark, lake):
     both = view.read("one").union(view.read("other"))
     stored = both.groupBy("snapshot_date").agg(F.count("*"), F.count_distinct("key"))
     assert_rows(stored, [(JANUARY, 4, 1), (FEBRUARY, 4, 1)])
+    assert spark.read.parquet(f"{lake.gold.root}/one").select(both.columns).exceptAll(view.read("other")).isEmpty()
 
 
 def test_history_spans_snapshots_with_other_columns_and_types(spark, lake):
@@ -87,3 +97,49 @@ def test_names_and_dates_are_checked(spark, lake, name, day):
     with pytest.raises(ValueError):
         lake.gold.write(name, table(spark, COLUMNS, []), day)
     assert not file_states(lake.root)
+
+
+def test_a_view_follows_its_rows_when_a_rerun_moves_them_aside(spark, lake):
+    lake.silver.write("t", spark.range(1), JANUARY)
+    pinned = lake.silver.view()
+    lake.silver.write("t", spark.range(2), JANUARY)
+    assert (pinned.read("t").count(), lake.silver.read("t").count()) == (1, 2)
+    lake.silver.expire(timedelta(0))
+    with pytest.raises(NoSnapshotError, match="expired"):
+        pinned.read("t")
+
+
+def test_expiry_waits_for_the_grace_period_and_frees_only_its_own_dead_output(spark, lake):
+    Lake(spark, lake.root).silver.write("t", spark.range(1), JANUARY)
+    lake.silver.write("t", spark.range(2), JANUARY)
+    foreign = lake.silver.unreferenced()
+    lake.silver.write("t", spark.range(3), JANUARY)
+    assert lake.silver.expire(timedelta(hours=1)) == []
+    assert len(lake.silver.expire(timedelta(0))) == 1
+    assert lake.silver.unreferenced() == foreign and lake.silver.read("t").count() == 3
+
+
+def test_a_stop_between_commit_and_move_is_mended(spark, lake):
+    lake.silver.write("t", spark.range(1), JANUARY)
+    with patch.object(Folder, "move_to", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        lake.silver.write("t", spark.range(2), JANUARY)
+    fixed = lake.silver.location("t", JANUARY)
+    assert (lake.silver.read("t").count(), spark.read.parquet(fixed).count()) == (2, 1)
+    lake.finish_moves()
+    assert spark.read.parquet(fixed).count() == 2
+
+
+def test_a_view_reads_one_note_per_date_however_many_runs_there_were(spark, lake):
+    for name in ("a", "b", "a", "c"):
+        lake.silver.write(name, spark.range(1), JANUARY)
+    with patch.object(Folder, "read_text", autospec=True, side_effect=Folder.read_text) as read_text:
+        assert lake.silver.view().tables() == ["a", "b", "c"]
+    assert read_text.call_count == 1
+
+
+def test_the_listing_of_a_lake_holds_every_stored_byte(spark, lake):
+    put_in_bronze(lake, JANUARY, "a\n")
+    for store, name in [(lake.silver, "emissions"), (lake.silver, "emissions"), (lake.gold, "fact_emissions")]:
+        store.write(name, spark.range(5), JANUARY)
+    stored = sum(path.stat().st_size for path in file_states(lake.root) if path.suffix in (".csv", ".parquet"))
+    assert retention_plan(lake.objects()).first().total_bytes == stored

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -171,3 +171,37 @@ def test_small_appends_are_merged_without_losing_or_doubling_rows(spark, tmp_pat
         log.append(batch_id, table(spark, "number int", [(batch_id,)]))
     assert_rows(log.read(), [(number,) for number in range(17)])
     assert len({path.rpartition("/")[0] for path in log.read().inputFiles()}) == 2
+
+
+def test_a_correction_stores_only_itself_and_compaction_drops_what_it_superseded(spark, tmp_path):
+    job = CorrectedFigures(Folder(spark, tmp_path), 2025, compact_every=3)
+
+    def correct(batch_id, kind, codes):
+        issued = datetime(2025, 5, 1 + batch_id)
+        rows = [(batch_id, issued, issued, kind, "Aland", 2020, str(code), None, 1.0) for code in codes]
+        job.apply(job.prepare(table(spark, STREAM_SCHEMAS["emission_corrections"], rows)), batch_id)
+        return job.changes.read().count(), job.result().count()
+
+    assert correct(0, "upsert", range(100)) == (100, 100)
+    assert correct(1, "upsert", [1]) == (101, 100)
+    assert correct(2, "delete", [2]) == (102, 99)
+    assert spark.read.parquet(str(tmp_path / "changes/batch=*")).count() == 102
+    assert correct(3, "delete", [3]) == correct(3, "delete", [3]) == (100, 98)
+
+
+def test_expiry_frees_its_own_folders_and_notes_but_keeps_what_a_repeat_needs(spark, tmp_path):
+    def opened():
+        return BatchTable(Folder(spark, tmp_path), "part int, number int", partition_by=["part"])
+
+    def rows(number):
+        return table(spark, "part int, number int", [(1, number)])
+
+    opened().replace(0, rows(0))
+    stored = opened()
+    for batch_id in range(1, 5):
+        stored.replace(batch_id, rows(batch_id))
+    assert len(stored.unreferenced()) == 3
+    stored.expire(timedelta(0))
+    assert sorted(path.name[:7] for path in tmp_path.glob("batch=*")) == ["batch=0", "batch=3", "batch=4"]
+    assert len(list(tmp_path.glob("_commits/*.json"))) == 2
+    assert (stored.read(before=4).first().number, stored.read().first().number) == (3, 4)
