@@ -17,15 +17,31 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, **options: int) -> Data
     return pack(encode(docs, tokenizer_path).select("doc_id", F.size("token_ids").alias("n_tokens")), **options)
 
 
+def padded_batches(docs: DataFrame, tokenizer_path: str, pad_id: int, **options: int) -> DataFrame:
+    """The batches of :func:`pack_documents` themselves: by slot, their ``doc_ids``, ``lengths`` and ``input_ids``."""
+    encoded = encode(docs, tokenizer_path).withColumn("n_tokens", F.size("token_ids"))
+    padding = F.array_repeat(F.lit(pad_id), (F.col("padded_length") - F.col("n_tokens")).cast("int"))
+    row = F.struct("slot", "doc_id", "n_tokens", F.concat("token_ids", padding).alias("ids"))
+    batches = pack(encoded, with_ids=True, **options).groupBy("batch_id")
+    rows = batches.agg(F.sort_array(F.collect_list(row)).alias("rows"))
+    return rows.selectExpr("batch_id", "rows.doc_id AS doc_ids", "rows.n_tokens AS lengths", "rows.ids AS input_ids")
+
+
 def pack(
-    lengths: DataFrame, max_length: int = 8192, token_budget: int = 65536, buckets: int = 32, seed: int = 0
+    lengths: DataFrame,
+    max_length: int = 8192,
+    token_budget: int = 65536,
+    buckets: int = 32,
+    seed: int = 0,
+    with_ids: bool = False,
 ) -> DataFrame:
     """Plan the batches for rows of ``doc_id`` and ``n_tokens``. Other columns are left out.
 
     A document longer than ``max_length`` becomes several sequences, so no token is lost. The result has one row per
     sequence: ``doc_id``, ``token_start``, ``n_tokens``, ``bucket``, the ``padded_length`` of that bucket, and its
     ``batch_id`` and ``slot``, both gapless from 0. Padded, a batch has at most ``token_budget`` tokens, and all but
-    the last of a bucket are full. The seed shuffles the sequences of a bucket.
+    the last of a bucket are full. The seed shuffles the sequences of a bucket. ``with_ids`` also gives each sequence
+    its part of the document's ``token_ids``.
 
     A length that is null or below 1 gives one sequence without tokens in the first bucket. Repeated rows and rows
     without an id are packed like any other. Only the histogram, of at most ``max_length`` rows, is collected, and
@@ -35,7 +51,9 @@ def pack(
         raise ValueError("Need 0 < max_length <= token_budget, and at least one bucket")
     whole = F.greatest(F.col("n_tokens").cast("bigint"), F.lit(0))
     starts = F.sequence(F.lit(0), F.greatest(whole - 1, F.lit(0)), F.lit(max_length))
-    cut = lengths.select("doc_id", "n_tokens", F.explode(starts).alias("token_start"))
+    ids = ["token_ids"] if with_ids else []
+    cut = lengths.select("doc_id", "n_tokens", *ids, F.explode(starts).alias("token_start"))
+    cut = cut.withColumns({name: F.slice(name, F.col("token_start").cast("int") + 1, max_length) for name in ids})
     cut = cut.withColumn("n_tokens", F.least(whole - F.col("token_start"), F.lit(max_length)))
 
     with job_steps(lengths.sparkSession) as steps:
@@ -60,6 +78,7 @@ def pack(
         F.get(F.lit(bounds), "bucket").alias("padded_length"),
         (F.get(F.lit(first_batches), "bucket") + F.call_function("div", position, capacity)).alias("batch_id"),
         (position % capacity).alias("slot"),
+        *ids,
     )
 
 

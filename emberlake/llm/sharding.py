@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
@@ -28,9 +29,10 @@ def stored_size() -> Column:
 def assign_shards(rows: DataFrame, shards: int, size: Column, group: Column) -> DataFrame:
     """Add ``shard`` and ``slot``, the row's gapless position from 0 in its shard, where groups follow one another.
 
-    Groups go, largest first, to the least loaded shard, so loads differ by at most one group. Ties go to the smaller
-    group key and the lower shard. Null keys are one group, null and negative sizes count as 0, and each repeated row
-    has its own slot. Every column is shuffled, so leave the texts out if only the plan is wanted.
+    Groups go, largest first, to the least loaded shard, so loads differ by at most one group. The lower of two equally
+    loaded shards goes first, and groups of one size are dealt in runs of their keys. Null keys are one group, null and
+    negative sizes count as 0, and each repeated row has its own slot. Every column is shuffled, so leave the texts out
+    if only the plan is wanted.
 
     Only the histogram of group sizes is collected. ``n`` distinct sizes add up to at least ``n * (n - 1) / 2`` bytes,
     which bounds it by the square root of twice the corpus. A group of any size is spread over many tasks.
@@ -56,32 +58,31 @@ def write_shards(docs: DataFrame, shards: int, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def schedule(histogram: Iterable[tuple[int, int]], shards: int) -> Iterator[list[int]]:
+def schedule(histogram: Iterable[tuple[int, int]], shards: int) -> Iterator[Counter[int]]:
     """For each size and number of groups, largest size first: how many of those groups each shard takes."""
     heap = [(0, shard) for shard in range(shards)]
     for size, count in histogram:
-        taken = [0] * shards
+        taken: Counter[int] = Counter()
         if size == 0:
             taken[heap[0][1]] = count
         elif count > shards:
-            for shard, groups in _bulk_shares(heap, size, count):
-                taken[shard] = groups
+            taken = _bulk_shares(heap, size, count)
             heap = sorted((load + size * taken[shard], shard) for load, shard in heap)
-        for _ in range(count - sum(taken)):
+        for _ in range(count - taken.total()):
             load, shard = heap[0]
             heapq.heapreplace(heap, (load + size, shard))
             taken[shard] += 1
         yield taken
 
 
-def _bulk_shares(heap: list[tuple[int, int]], size: int, count: int) -> list[tuple[int, int]]:
+def _bulk_shares(heap: list[tuple[int, int]], size: int, count: int) -> Counter[int]:
     """What the heap would deal one by one until it has filled the shards to the highest level that the groups reach."""
 
-    def shares(level: int) -> list[tuple[int, int]]:
-        return [(shard, max(0, -((load - level) // size))) for load, shard in heap]
+    def shares(level: int) -> Counter[int]:
+        return Counter({shard: -((load - level) // size) for load, shard in heap if load < level})
 
     levels = range(heap[0][0], heap[0][0] + size * count + 1)
-    return shares(levels[bisect_right(levels, count, key=lambda level: sum(n for _, n in shares(level))) - 1])
+    return shares(levels[bisect_right(levels, count, key=lambda level: shares(level).total()) - 1])
 
 
 def _place(groups: DataFrame, shards: int) -> DataFrame:
@@ -90,8 +91,8 @@ def _place(groups: DataFrame, shards: int) -> DataFrame:
     sizes, counts = histogram["size"].to_pylist(), histogram["count"].to_pylist()
     takers, run_ends = [], []
     for taken, first in zip(schedule(zip(sizes, counts), shards), accumulate(counts, initial=0)):
-        takers.append([shard for shard in range(shards) if taken[shard]])
-        run_ends.append([first + total for total in accumulate(filter(None, taken))])
+        takers.append(list(taken))
+        run_ends.append([first + total for total in accumulate(taken.values())])
     plan = groups.sparkSession.createDataFrame(
         pa.table([sizes, takers, run_ends], ["size", "takers", "run_ends"]),
         "size bigint, takers array<int>, run_ends array<bigint>",

@@ -105,7 +105,7 @@ def _prepare(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in _PACKAGE.rglob("*.py"):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    folder, name = scratch_folder(spark, "code"), f"{_PACKAGE.name}-tasks.zip"
-    folder.add_bytes(name, content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder}/{name}")
+    folder = scratch_folder(spark, _PACKAGE.name)
+    folder.add_bytes(f"{folder.name}.zip", content.getvalue())
+    spark.sparkContext.addPyFile(f"{folder}/{folder.name}.zip")
     _supplied.add(spark.sparkContext)

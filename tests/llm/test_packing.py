@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from emberlake.llm import packing, queries
+from emberlake.llm import bpe, packing, queries
 from emberlake.llm.vocabulary import tokenizer_file
 from tests.builders import table
 from tests.llm.corpus import documents, in_any_order, odd_documents, with_clashing_columns
@@ -68,6 +68,17 @@ def test_every_odd_row_starts_one_sequence(spark):
     assert max(row.token_start for row in plan) >= 8192 == max(row.n_tokens for row in plan)
 
 
+def test_padded_batches_hold_every_token_once(spark):
+    path, docs = tokenizer_file(queries.BYTE_TOKENIZER), with_clashing_columns(documents(spark, odd_documents()))
+    found = Counter()
+    for batch in packing.padded_batches(docs, path, pad_id=-1, max_length=256, token_budget=1024, buckets=3).collect():
+        (width,) = {len(ids) for ids in batch.input_ids}
+        for doc_id, length, ids in zip(batch.doc_ids, batch.lengths, batch.input_ids):
+            assert ids[length:] == [-1] * (width - length)
+            found.update((doc_id, token) for token in ids[:length])
+    assert found == Counter((row.doc_id, token) for row in bpe.encode(docs, path).collect() for token in row.token_ids)
+
+
 def test_an_empty_table_has_no_batches(spark):
     assert packing.pack(table(spark, LENGTHS, [])).collect() == []
 

@@ -42,7 +42,7 @@ def assert_scheduled(rows: list[tuple[object, int, int, int]], shards: int) -> N
 def test_dealing_in_bulk_gives_the_same_loads(histogram, shards):
     ordered = sorted(histogram.items(), reverse=True)
     plan = list(sharding.schedule(ordered, shards))
-    assert [sum(taken) for taken in plan] == [count for _, count in ordered]
+    assert [taken.total() for taken in plan] == [count for _, count in ordered]
     loads = [sum(size * taken[shard] for (size, _), taken in zip(ordered, plan)) for shard in range(shards)]
     assert loads == dealt_one_by_one(list(Counter(histogram).elements()), shards)
 
