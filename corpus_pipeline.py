@@ -14,7 +14,8 @@ from emberlake.functions.names import unused_name
 from emberlake.llm import near_duplicates, packing, pii, quality, repeats
 from emberlake.llm.queries import BYTE_TOKENIZER
 from emberlake.llm.vocabulary import tokenizer_file
-from emberlake.sources.scratch import stage
+from emberlake.sources.folder import literal
+from emberlake.sources.scratch import scratch_folder
 from emberlake.sources.tables import read_table
 
 
@@ -56,10 +57,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored as Parquet in the checkpoint folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    """Apply the stages to ``documents``.
+
+    Each result is stored as Parquet in the checkpoint folder and read back, and removed once the next is stored.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
+    for name, apply in STAGES:
+        folder = scratch_folder(spark, name)
+        apply(spark, docs, sf_dir).write.parquet(folder.uri)
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.parquet(literal(folder)), folder
     return docs
 
 
