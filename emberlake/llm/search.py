@@ -23,6 +23,7 @@ _HITS = "query bigint, query_id bigint, vec_id bigint, score bigint"
 _NO_SCORE, _NO_ID = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 # Candidates between two updates of the thresholds, and exact products computed at once.
 _TILE, _PRODUCTS = 256, 1 << 14
+_LEAST_BLOCK_ROWS, _MOST_BLOCK_VALUES = 1 << 12, 1 << 20
 # The leading coordinates, whose partial sum is always computed, hold this share of the squared lengths.
 _LEADING_ENERGY = 0.8
 # Bounds are widened by this share of the product of both norms, far more than rounding can cost.
@@ -34,7 +35,7 @@ def quantized(embedding: Column, scale: int) -> Column:
     return F.transform(embedding, lambda x: F.when(F.abs(x) < 2.0**62 / scale, F.floor(x.cast("double") * scale)))
 
 
-def top_inner_products(vectors: DataFrame, is_query: Column, k: int, block_rows: int = 4096) -> DataFrame:
+def top_inner_products(vectors: DataFrame, is_query: Column, k: int, block_rows: int | None = None) -> DataFrame:
     """For each query among rows of ``vec_id`` and an integer ``vector``, its ``k`` best products with other rows.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id. A row whose id, vector
@@ -43,6 +44,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int, block_rows:
 
     Vectors are cut into blocks by descending norm. The first block gives each query a score to reach; a query then
     visits only the blocks whose longest vector could reach it. A task holds one block of each side at a time.
+    ``block_rows`` does not change the result; by default it grows with the table, as far as a task's memory allows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -60,6 +62,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int, block_rows:
         count, query_count, dimensions, longest = (value or 1 for value in summary.first())
         if longest >= 2.0**31:
             raise ValueError("Inner products of these vectors do not fit into 64 bits")
+        block_rows = block_rows or max(_LEAST_BLOCK_ROWS, min(count // 64, _MOST_BLOCK_VALUES // dimensions))
         grid = _Grid(_Basis.of(rows, dimensions), k, -(-query_count // block_rows))
         ordered = add_surrogate_key(rows, [F.desc("norm"), "vec_id", "row"], "position")
 
