@@ -6,6 +6,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from typing import TypeVar
 from weakref import WeakSet
 
 import numpy as np
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from emberlake.llm.arrays import changes
 from emberlake.sources.scratch import scratch_folder
 
+Result = TypeVar("Result")
+
 # Working arrays take some tens of bytes for each byte of text, so this keeps a task within a few hundred megabytes.
 BLOCK_BYTES = 2 << 20
 
@@ -47,7 +50,7 @@ def with_computed(
     _prepare(df.sparkSession)
 
     def on_block(block: pa.Array) -> pa.Array:
-        return compute(block)
+        return _tidied(compute(block))
 
     # Unless told not to, the optimizer evaluates the function once more for each filter on its result.
     return df.withColumn(name, F.arrow_udf(on_block, data_type).asNondeterministic()(source))
@@ -65,7 +68,7 @@ def map_blocks(
 ) -> DataFrame:
     """Turn each partition's blocks of rows into other rows."""
     _prepare(df.sparkSession)
-    return df.mapInArrow(work, schema)
+    return df.mapInArrow(lambda blocks: map(_tidied, work(blocks)), schema)
 
 
 def map_groups(
@@ -95,6 +98,12 @@ def _whole_groups(blocks: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield pa.concat_batches(held)
 
 
+def _tidied(result: Result) -> Result:
+    """Hand back what Arrow has freed. A reused worker would otherwise keep its greatest need for good."""
+    pa.default_memory_pool().release_unused()
+    return result
+
+
 def _prepare(spark: SparkSession) -> None:
     """Bound the blocks unless the session's owner has, and send the executors this package if it is a source tree."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
