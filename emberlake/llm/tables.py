@@ -14,8 +14,8 @@ from emberlake.sources.scratch import staged
 
 # A stored step is never computed again, so its shuffle files can go at once and not at some later garbage collection.
 _STEP_SETTINGS = {**JOB_SETTINGS, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-# The 64-bit words of a Bloom filter: at most 8 MiB are broadcast, however many keys there are.
-_FILTER_WORDS = 1 << 20
+# The 64-bit words of a Bloom filter: 2 MiB. With more keys than this it would let too many rows pass to be of use.
+_FILTER_WORDS, _FILTER_KEYS = 1 << 18, 1 << 22
 
 
 class Steps:
@@ -39,8 +39,8 @@ def job_steps(spark: SparkSession) -> Iterator[Steps]:
 def join_few(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left or anti join with a stored table in which most of the rows have no partner.
 
-    A Bloom filter of fixed size tells the rows that surely have none, and those are not shuffled. As the filter fills
-    up it spares fewer rows; the result is the same.
+    A Bloom filter of fixed size tells the rows that surely have none, and those are not shuffled. A table too
+    large for the filter is joined with all rows; the result is the same.
     """
     possible, hopeless = split_by_filter(rows, table, keys)
     joined = possible.join(table, list(keys), how)
@@ -49,6 +49,8 @@ def join_few(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -
 
 def split_by_filter(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows whose keys may be in the table, and those whose keys are not. Both sides need the same key types."""
+    if table.count() > _FILTER_KEYS:
+        return rows, rows.limit(0)
     slot, word = unused_name(rows.columns, "slot"), unused_name(rows.columns, "word")
     position, mask = F.pmod(F.xxhash64(*keys), F.lit(_FILTER_WORDS)), _three_bits(F.hash(*keys))
     words = table.groupBy(position.alias(slot)).agg(F.bit_or(mask).alias(word))
