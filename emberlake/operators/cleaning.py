@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -15,6 +15,9 @@ from emberlake.functions.names import column, normalize_name, quoted
 from emberlake.functions.numeric import without_nan
 from emberlake.operators.quality import QualityError, Rule, failure_of, row_marks
 
+# A table that was split from records may keep their cells, its first columns, as an array under this name.
+ALL_CELLS = "all cells"
+
 
 class Survey(NamedTuple):
     """What one pass has found out about a table of raw cells."""
@@ -60,19 +63,30 @@ def survey(
 ) -> dict[Any, Survey]:
     """Infer the types of the named columns and check the rules, in one pass, for each of a few values of ``by``."""
     # One row per cell: with code generated for each column, the JVM would compile for minutes on a wide table.
-    # The rules are judged before that, once per record, and their marks travel in the place of one more cell.
-    values = F.array(*map(quoted, names), F.lit(None).cast("string"))
+    # The rules are judged before that, once per record.
+    if ALL_CELLS in df.columns:
+        values, order = column(ALL_CELLS), df.columns
+    else:
+        values, order = F.array(*map(quoted, names), F.lit(None).cast("string")), list(names)
     group = F.lit(None).cast("int") if by is None else by
     records = without_nan(df).select(group.alias("group"), row_marks(rules).alias("marks"), values.alias("cells"))
-    by_cell = records.select("group", "marks", F.posexplode("cells").alias("place", "cell"))
-    bits = F.bit_or(F.when(F.col("place") == len(names), F.col("marks")).otherwise(cells.kind(F.col("cell"))))
-    found = by_cell.groupBy("group", "place").agg(bits, cells.narrowest_type(bits), F.count("*")).collect()
-    types = {(key, place): type_name for key, place, _, type_name, _ in found}
-    return {
-        key: Survey({name: types[key, index] for index, name in enumerate(names)}, failure_of(rules, marks), rows)
-        for key, place, marks, _, rows in found
-        if place == len(names)
-    }
+    kinds = F.bit_or(cells.kind(F.col("cell")))
+    summaries = (
+        records.select("group", "marks", F.posexplode("cells").alias("place", "cell"))
+        .where(F.col("place") <= len(order))
+        .groupBy("group", "place")
+        .agg(F.bit_or("marks").alias("marks"), F.count("*").alias("rows"), cells.narrowest_type(kinds).alias("type"))
+    )
+    found: dict[Any, dict[int, Row]] = defaultdict(dict)
+    for row in summaries.collect():
+        found[row.group][row.place] = row
+
+    def surveyed(places: Mapping[int, Row]) -> Survey:
+        first = places[0]
+        types = {name: _with_absent_cells(places.get(order.index(name)), first.rows) for name in names}
+        return Survey(types, failure_of(rules, first.marks), first.rows)
+
+    return {key: surveyed(places) for key, places in found.items()}
 
 
 def apply_inferred_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -117,3 +131,8 @@ def shape(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ``row_count`` of the table or of each group, and the ``column_count`` without the grouping columns."""
     columns = F.lit(len(df.columns) - len(by)).cast("bigint")
     return df.groupBy(*by).agg(F.count("*").alias("row_count"), columns.alias("column_count"))
+
+
+def _with_absent_cells(summary: Row | None, rows: int) -> str:
+    """The type of a column once the cells that short records lack count as missing."""
+    return "double" if summary is None or (summary.type == "bigint" and summary.rows < rows) else summary.type

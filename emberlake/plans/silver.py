@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.functions.evaluation import once
-from emberlake.functions.names import unused_name
+from emberlake.functions.names import quoted, unused_name
 from emberlake.model import DATASET, EMISSIONS, REQUIRED_COLUMNS, SNAPSHOT
 from emberlake.operators import cleaning
 from emberlake.operators.quality import QualityError, Rule, first_failure, require_columns, require_names
@@ -66,8 +66,8 @@ def publish_from_bronze(
     Snapshots with the same columns are checked in one pass, and written in another if their types agree too. The
     number of jobs therefore does not grow with the history.
     """
-    records = lake.bronze.read(dataset, dates)
-    headers = {row[SNAPSHOT]: row for row in csv_table.headers(records, by=[SNAPSHOT]).collect()}
+    read = lake.bronze.reader(dataset, dates)
+    headers = {row[SNAPSHOT]: row for row in csv_table.headers(read(dates), by=[SNAPSHOT]).collect()}
     failures, alike = {}, defaultdict(list)
     for day in dates:
         try:
@@ -78,9 +78,12 @@ def publish_from_bronze(
             failures[day] = failure
 
     def publish(names: tuple[str, ...]) -> None:
-        raw = csv_table.raw_cells(records.where(F.col(SNAPSHOT).isin(alike[names])), names, keep=[SNAPSHOT])
+        def raw_of(some: Sequence[date]) -> DataFrame:
+            return csv_table.raw_cells(read(some), names, keep=[SNAPSHOT])
+
         rules = [*csv_table.fit_rules(), *gate.raw_rules(current_year)]
-        surveys = _publish_passing(lake, raw, dataset, rules, types)
+        surveys = _survey(raw_of(alike[names]), rules, types)
+        _publish_passing(lake, dataset, surveys, lambda some: raw_of(some).select(SNAPSHOT, *map(quoted, names)), types)
         for day in alike[names]:
             if failure := surveys.get(day, cleaning.Survey.of_no_rows([], rules)).failure:
                 failures[day] = failure
@@ -129,7 +132,9 @@ def backfill_silver(
     One pass checks all snapshots and infers, for each, the types that are not given. One that fails keeps its earlier
     output.
     """
-    surveys = _publish_passing(lake, _renamed(raw), dataset, gate.raw_rules(current_year), types)
+    raw = _renamed(raw)
+    surveys = _survey(raw, gate.raw_rules(current_year), types)
+    _publish_passing(lake, dataset, surveys, lambda dates: raw.where(F.col(SNAPSHOT).isin(dates)), types)
     outcomes = [survey.failure.rule if survey.failure else gate.PUBLISHED for survey in surveys.values()]
     counts = [survey.rows for survey in surveys.values()]
     verdicts = pa.table({SNAPSHOT: list(surveys), "outcome": outcomes, "rows_read": counts})
@@ -154,7 +159,7 @@ def publish_with_quarantine(
     judged = gate.restore_raw(gate.parse_checked(raw).withColumn(fault, once(gate.record_fault(current_year))))
     sound, refused = judged.where(F.col(fault).isNull()).drop(fault), judged.where(F.col(fault).isNotNull())
     refused = refused.toDF(*_set_apart(refused.columns, ["reason"])).withColumnRenamed(fault, "reason")
-    for inferred, dates in _by_types(cleaning.survey(raw, _undeclared(raw, types), by=F.col(SNAPSHOT))):
+    for inferred, dates in _by_types(_survey(raw, [], types)):
         with lake.silver.release(dates) as release:
             release.write_all({dataset: clean(sound, types, inferred), quarantine_table(dataset): refused})
 
@@ -175,17 +180,23 @@ def quarantine_table(dataset: str = DATASET) -> str:
     return f"{dataset}_quarantine"
 
 
+def _survey(raw: DataFrame, rules: Sequence[Rule], types: Types | None) -> dict[date, cleaning.Survey]:
+    return cleaning.survey(gate.parse_checked(raw), _undeclared(raw, types), rules, by=F.col(SNAPSHOT))
+
+
 def _publish_passing(
-    lake: Lake, raw: DataFrame, dataset: str, rules: Sequence[Rule], types: Types | None
-) -> dict[date, cleaning.Survey]:
+    lake: Lake,
+    dataset: str,
+    surveys: Mapping[date, cleaning.Survey],
+    raw_of: Callable[[list[date]], DataFrame],
+    types: Types | None,
+) -> None:
     def write(alike: tuple[Types, list[date]]) -> None:
         inferred, dates = alike
         with lake.silver.release(dates) as release:
-            release.write(dataset, clean(raw.where(F.col(SNAPSHOT).isin(dates)), types, inferred).drop(csv_table.FIT))
+            release.write(dataset, clean(raw_of(dates), types, inferred))
 
-    surveys = cleaning.survey(gate.parse_checked(raw), _undeclared(raw, types), rules, by=F.col(SNAPSHOT))
     side_by_side(lake.spark, write, _by_types(surveys))
-    return surveys
 
 
 def _by_types(surveys: Mapping[date, cleaning.Survey]) -> list[tuple[Types, list[date]]]:

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -53,6 +53,17 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def private_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session, whose settings can be changed without touching other jobs."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+
+
+def planned_into(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Rows of a private session, planned with its settings, as a DataFrame of this one. No job runs."""
+    rows = df._jdf.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, df._jdf.schema(), False), spark)
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
 ) -> list[Result]:

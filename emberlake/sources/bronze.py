@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -60,21 +60,27 @@ class BronzeStore:
         return receipts
 
     def read(self, dataset: str, dates: Sequence[date] | None = None) -> DataFrame:
-        """The CSV records of these dates, or of all, as described by :func:`csv_files.read_records`.
+        """The CSV records of these dates, or of all, as described by :meth:`csv_files.CsvFiles.records`.
 
         A record also has its ``dataset``, ``snapshot_date`` and ``file_name``.
         """
+        return self.reader(dataset, dates)(None)
+
+    def reader(self, dataset: str, dates: Sequence[date] | None) -> Callable[[Sequence[date] | None], DataFrame]:
+        """A function that does :meth:`read` for any of these dates, with the first pass over all made just once."""
         folders, aliases = self._folders(dataset, dates), scratch_folder(self.root.spark, "aliases")
         readable = [*folders, aliases] if self._copy_unreadable(dataset, folders, aliases) else folders
+        files = csv_files.CsvFiles(self.root.spark, [literal(folder) for folder in readable])
         # Decoding would take a plus for a space.
         name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
-        is_alias = F.col("path").contains(f"/{aliases.name}/")
-        return csv_files.read_records(self.root.spark, [literal(folder) for folder in readable]).select(
-            F.lit(dataset).alias("dataset"),
-            _date_in_path().alias(SNAPSHOT),
-            F.when(is_alias, _behind_alias(name)).otherwise(name).alias("file_name"),
-            "*",
-        )
+        file_name = F.when(F.col("path").contains(f"/{aliases.name}/"), _behind_alias(name)).otherwise(name)
+
+        def read(some: Sequence[date] | None) -> DataFrame:
+            wanted = None if some is None or len(some) == len(folders) else _date_in_path().isin(list(some))
+            origin = F.lit(dataset).alias("dataset"), _date_in_path().alias(SNAPSHOT), file_name.alias("file_name")
+            return files.records(wanted).select(*origin, "*")
+
+        return read
 
     def listing(self, dataset: str) -> DataFrame:
         """The ``path``, ``length`` and ``modificationTime`` of the dataset's files that are not empty."""

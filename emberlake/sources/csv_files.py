@@ -11,16 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberlake.operators.joins import join_skewed
+from emberlake.session import planned_into, private_session
 from emberlake.sources.scratch import stage
-from emberlake.sources.sizes import scan_demands, with_fixed_tasks
+from emberlake.sources.sizes import files_and_bytes
 
 # The names, as a pattern and as a regular expression, that Spark skips, cannot open, or would decompress.
 UNREADABLE_NAMES = "{[_.]*,*:*,*.{_COPYING_,bz2,deflate,gz,gzip,lz4,snappy,zst,zstd}}"
 _UNREADABLE_NAME = r"^[_.]|:|\.(_COPYING_|bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
-# Spark by itself gives a task at most 32 files, so a snapshot of tiny files would become tiny Silver files too.
-_FILES_PER_TASK = 1000
+# Tiny files share a task, or they would become tiny Silver files too.
+_FILES_PER_TASK, _LEAST_BLOCK_BYTES = 1000, 1 << 20
+_LINE = ["path", "line"]
 # A quote opens a quoted cell only at the start of a cell, and two quotes inside one stand for a quote.
 _TO_CLOSING_QUOTE = r'(?:[^"]++|"")*+"'
 _OUTSIDE_TO_THE_END = rf'(?:[^"]++|(?<![^,])"{_TO_CLOSING_QUOTE}|(?<=[^,])")*+\z'
@@ -31,37 +32,55 @@ def has_readable_name() -> Column:
     return ~F.col("_metadata.file_name").rlike(_UNREADABLE_NAME)
 
 
-def read_records(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """One row per record: the file's ``path`` as a URI, a ``position`` to sort by, ``is_header`` and the ``record``.
-
-    Empty lines are no records, and neither a byte order mark nor the line end belongs to one.
-    """
-    lines = _lines(spark, folders)
-    tied = stage(_tied_lines(_blocks(lines)))
-    parts = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
-    joined = (
-        join_skewed(lines, tied, ["line"], "inner")
-        .groupBy("path", "first_line", "is_header")
-        .agg(F.min(F.struct("block", "line")).alias("position"), F.array_join(parts["text"], "\n").alias("text"))
-    )
-    single = join_skewed(lines.where(_is_filled()), tied.select("line"), ["line"], "anti")
-    single = single.withColumns({"position": F.struct("block", "line"), "is_header": F.lit(False)})
-
-    text, columns = F.col("text"), ["path", "position", "is_header", "text"]
-    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return single.select(columns).union(stage(joined.select(columns))).withColumn("record", record).drop("text")
-
-
-def _lines(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """The ``text`` of each ``line``. Their numbers are unique, and consecutive within a ``block`` of a ``path``."""
-    source = spark.read.text(list(folders), lineSep="\n", recursiveFileLookup=True)
-    lines = source.where(has_readable_name()).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("text"),
-    )
-    tasks = max(spark.sparkContext.defaultParallelism, *scan_demands(source, _FILES_PER_TASK))
-    return with_fixed_tasks(lines.coalesce(tasks)).withColumn("line", F.monotonically_increasing_id())
+class CsvFiles:
+    """The files below some folders. Making the object runs the first pass."""
+
+    def __init__(self, spark: SparkSession, folders: Sequence[str]):
+        self._spark, reader = spark, private_session(spark)
+        self._source = reader.read.text(list(folders), lineSep="\n", recursiveFileLookup=True)
+        (files, size), cores = files_and_bytes(self._source), spark.sparkContext.defaultParallelism
+        block_bytes = min(max(size // cores + 1, _LEAST_BLOCK_BYTES), spark._jconf.filesMaxPartitionBytes())
+        self._tasks = max(cores, files // _FILES_PER_TASK, size // block_bytes)
+        # With each block in a partition of its own, a line has the same number whichever files a job reads.
+        reader.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+        reader.conf.set("spark.sql.files.openCostInBytes", block_bytes)
+        reader.conf.unset("spark.sql.files.maxPartitionNum")
+
+        self._all_lines = self._lines(F.lit(True))
+        self._tied = stage(_tied_lines(_blocks(self._all_lines)))
+        continued = self._tied.where("text IS NULL").drop("text")
+        parts = F.sort_array(F.collect_list(F.struct("line", "text")))
+        self._joined = stage(
+            self._all_lines.join(continued, _LINE)
+            .groupBy("path", "first_line", "is_header")
+            .agg(F.array_join(parts["text"], "\n").alias("text"))
+        )
+
+    def records(self, wanted: Column | None = None) -> DataFrame:
+        """One row per record: its file's ``path`` as a URI, a ``position`` to sort by, ``is_header`` and ``record``.
+
+        Empty lines are no records, and neither a byte order mark nor the line end belongs to one. Only the files whose
+        ``path`` is ``wanted`` are opened.
+        """
+        lines = self._all_lines if wanted is None else self._lines(wanted)
+        plain = lines.where(_is_filled()).join(self._tied, _LINE, "anti")
+        known = self._joined.union(self._tied.where("text IS NOT NULL").select(*_LINE, "is_header", "text"))
+        records = (known if wanted is None else known.where(wanted)).union(plain.select(*_LINE, F.lit(False), "text"))
+        text = F.col("text")
+        record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+        return records.select("path", F.col("first_line").alias("position"), "is_header", record.alias("record"))
+
+    def _lines(self, wanted: Column) -> DataFrame:
+        """The ``text`` of each ``line``. Their numbers rise through a file, and are consecutive within a ``block``."""
+        lines = self._source.where(has_readable_name()).select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col("value").alias("text"),
+        )
+        # A block has at most one line more than it has bytes, so twice its offset leaves room for those before it.
+        in_partition = F.monotonically_increasing_id() % (1 << 33)
+        numbered = lines.where(wanted).withColumn("line", 2 * F.col("block") + in_partition)
+        return planned_into(self._spark, numbered.coalesce(self._tasks))
 
 
 def _blocks(lines: DataFrame) -> DataFrame:
@@ -69,22 +88,25 @@ def _blocks(lines: DataFrame) -> DataFrame:
 
     ``from_outside`` and ``from_inside`` tell whether a line ends inside such a cell, by where it begins.
     """
-    text = F.col("text")
+    text, filled_line = F.col("text"), F.when(_is_filled(), F.col("line"))
     from_outside = ~text.rlike(f"^{_OUTSIDE_TO_THE_END}")
     from_inside = ~text.rlike(f"^{_TO_CLOSING_QUOTE}{_OUTSIDE_TO_THE_END}")
     turn = F.when(text.contains('"'), _turn(F.col("line"), from_outside, from_inside))
     blocks = lines.groupBy("path", "block").agg(
         F.min("line").alias("first"),
         F.max("line").alias("last"),
-        F.min(F.when(_is_filled(), F.col("line"))).alias("first_filled"),
+        F.min(filled_line).alias("first_filled"),
+        F.min_by("text", filled_line).alias("first_text"),
         F.sort_array(F.collect_list(turn)).alias("turns"),
     )
     return stage(blocks)
 
 
 def _tied_lines(blocks: DataFrame) -> DataFrame:
-    """Each ``line`` of a header, or of a record with several lines, with the ``first_line`` of that record."""
-    entered = blocks.join(_entries(blocks), ["path", "block"])
+    """Each ``line`` of a record with several, with its ``first_line``; and each other header with its ``text``."""
+    continues = F.exists("turns", lambda turn: (turn["line"] == F.col("header_line")) & turn["from_outside"])
+    has_header = (F.col("first_filled") == F.col("header_line")) & ~continues
+    entered = blocks.join(_entries(blocks), ["path", "block"]).withColumn("has_header", has_header)
     entry = _turn(F.col("first") - 1, F.col("enters_quoted"), F.col("enters_quoted"))
     matter = F.col("enters_quoted") | F.array_contains("turns.from_outside", True)
     turns = entered.select("*", F.inline(F.array_prepend(F.when(matter, F.col("turns")).otherwise(F.array()), entry)))
@@ -96,10 +118,13 @@ def _tied_lines(blocks: DataFrame) -> DataFrame:
     spans = _with_quote_states(turns.drop("turns"), ["path", "block"], "line").withColumns(
         {"first_line": F.coalesce(opened_at, "opened_at"), "end": F.coalesce(F.lead(line).over(in_block), "last")}
     )
-    quoted = F.when(F.col("ends_quoted"), F.sequence(F.when(opens, line).otherwise(line + 1), "end"))
-    continued = spans.select(F.explode(quoted).alias("line"), "first_line", "header_line")
-    headers = entered.where("first_filled = header_line").select(*["header_line"] * 3)
-    return continued.union(headers).distinct().selectExpr("line", "first_line", "first_line = header_line AS is_header")
+    text = F.when(is_entry & F.col("has_header"), F.col("first_text"))
+    quoted = F.when(opens, F.sequence(line, "end")).when(line < F.col("end"), F.sequence(line + 1, "end"))
+    tied = F.when(text.isNotNull(), F.array("header_line")).when(F.col("ends_quoted"), quoted)
+    is_header = text.isNotNull() | (F.col("first_line") == F.col("header_line"))
+    return spans.select(
+        "path", "first_line", is_header.alias("is_header"), text.alias("text"), F.explode(tied).alias("tied")
+    ).withColumnRenamed("tied", "line")
 
 
 def _entries(blocks: DataFrame) -> DataFrame:

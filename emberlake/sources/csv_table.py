@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.evaluation import once
 from emberlake.functions.names import quoted
-from emberlake.operators.cleaning import apply_inferred_types, apply_types, distinct_names, infer_types
+from emberlake.operators.cleaning import ALL_CELLS, apply_inferred_types, apply_types, distinct_names, infer_types
 from emberlake.operators.quality import QualityError, Rule, no_row
 from emberlake.sources import csv_text
 
 # The column in which :func:`raw_cells` tells how each record fits the header. No normalized name has a space.
 FIT = "record fit"
+HELPERS = (FIT, ALL_CELLS)
 
 _NOT_UTF8 = "a file is not valid UTF-8"
 
@@ -29,7 +30,7 @@ def read_csv(records: DataFrame, types: Mapping[str, str] | None = None) -> Data
     table = raw_cells(records, names)
     declared = {name: kind for name, kind in (types or {}).items() if name in names}
     inferred = infer_types(table, [name for name in names if name not in declared], fit_rules())
-    return apply_inferred_types(apply_types(table.drop(FIT), declared), inferred)
+    return apply_inferred_types(apply_types(table.drop(*HELPERS), declared), inferred)
 
 
 def headers(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -58,12 +59,13 @@ def column_names(summary: Row | None) -> list[str]:
 
 
 def raw_cells(records: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The columns to ``keep``, one string column for each name, and the column that :func:`fit_rules` check."""
+    """One string column for each name, the columns to ``keep``, and the ``HELPERS`` for checks and inference."""
     split = records.where("NOT is_header").withColumn("cells", once(csv_text.cells_of(F.col("record"))))
     garbled, too_long = ~F.is_valid_utf8("record"), F.size("cells") > len(names)
     fit = F.struct(garbled.alias("other_encoding"), too_long.alias("too_long"))
     columns = [f"get(cells, {index})" for index in range(len(names))]
-    return split.withColumn(FIT, fit).selectExpr(*map(quoted, keep), *columns, quoted(FIT)).toDF(*keep, *names, FIT)
+    table = split.withColumn(FIT, fit).selectExpr(*columns, *map(quoted, keep), quoted(FIT), "cells")
+    return table.toDF(*names, *keep, *HELPERS)
 
 
 def fit_rules() -> list[Rule]:

@@ -1,4 +1,4 @@
-"""What Spark knows of a plan without running a job. PySpark has no public accessor for it."""
+"""Sizes that Spark knows without running a job. PySpark has no public accessor for them."""
 
 from __future__ import annotations
 
@@ -20,17 +20,6 @@ def inputs_fit_one_task(df: DataFrame) -> bool:
     return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size())) <= limit
 
 
-def scan_demands(source: DataFrame, files_per_task: int) -> tuple[int, int]:
-    """How many tasks a file source needs for its number of files, and how many for its bytes."""
-    size = source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    task_bytes = source.sparkSession._jconf.filesMaxPartitionBytes()
-    return len(source._jdf.inputFiles()) // files_per_task, -(-size // task_bytes)
-
-
-def with_fixed_tasks(df: DataFrame) -> DataFrame:
-    """The same rows, planned once and for all, so that every job and every retry cuts the files alike.
-
-    Otherwise the cuts follow the number of executors that are alive when a job starts. Nothing is stored.
-    """
-    spark, planned = df.sparkSession, df._jdf.queryExecution().toRdd()
-    return DataFrame(spark._jsparkSession.internalCreateDataFrame(planned, df._jdf.schema(), False), spark)
+def files_and_bytes(source: DataFrame) -> tuple[int, int]:
+    """How many files a file source has listed, and their total size."""
+    return len(source._jdf.inputFiles()), source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

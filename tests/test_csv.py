@@ -7,13 +7,14 @@ import io
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from emberlake import QualityError, ingest_files
 from emberlake.analytics import exports
 from emberlake.session import default_settings
 from emberlake.sources import csv_text
 from emberlake.sources.csv_table import read_csv
-from tests.builders import JANUARY, local, put_in_bronze, table
+from tests.builders import FEBRUARY, JANUARY, local, put_in_bronze, table
 from tests.comparison import assert_rows
 
 
@@ -91,7 +92,7 @@ def test_large_files_are_split_between_records(lake, block_bytes):
     bodies, written = zip(*(random_csv(rng, records) for records in (0, 3, 150)))
     read = stored(lake, *bodies[:2], bodies[2].removesuffix("\n").removesuffix("\r"), block_bytes=block_bytes)
     records = csv_text.headed_records(read).select("file_name", "header", "cells")
-    assert read.select("position.block").distinct().count() > 3
+    assert read.where("NOT is_header").select(F.spark_partition_id()).distinct().count() > 3
     assert_rows(records, [(f"{number}.csv", rows[0], row) for number, rows in enumerate(written) for row in rows[1:]])
 
 
@@ -139,3 +140,11 @@ def test_records_longer_than_their_header_are_reported_and_left_out(lake):
     overlong = [("0.csv", ["a", "b"], ["3", "x\ny", ""]), ("1.csv", ["B"], ["6", "7"])]
     assert_rows(exports.overlong_records(read).select("file_name", "header", "cells"), overlong)
     assert_rows(exports.aligned_records(read, {"a": "int", "b": "int"}).select("a", "b"), [(1, 2), (None, 5)])
+
+
+def test_a_reader_opens_only_the_files_of_the_dates_that_it_is_asked_for(lake):
+    for day in (JANUARY, FEBRUARY):
+        put_in_bronze(lake, day, f'day\n{day}\n"two\nlines"\n')
+    read = lake.bronze.reader("emissions", [JANUARY, FEBRUARY])
+    (local(lake.bronze.root) / "emissions" / f"snapshot_date={JANUARY}" / "0.csv").unlink()
+    assert_rows(read([FEBRUARY]).select("record"), [("day",), (str(FEBRUARY),), ('"two\nlines"',)])

@@ -158,4 +158,5 @@ def test_settings_of_the_session_are_left_as_they_were(spark):
 
 
 def test_a_filter_does_not_split_each_record_again(lake):
-    assert cleaning_plan(lake, 1).partition("AdaptiveSparkPlan\n")[0].count("split(record#") <= 2
+    # Once in the plan that adaptive execution began with, and once in that which it ran.
+    assert cleaning_plan(lake, 1).count("split(record#") == 2
