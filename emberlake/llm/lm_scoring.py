@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.llm import context_tree
-from emberlake.llm.arrays import flat_bytes, list_column, offsets_of, run_sums, sliding, struct_column
+from emberlake.llm.arrays import changes, flat_bytes, list_column, offsets_of, run_sums, sliding, struct_column
 from emberlake.llm.tables import job_steps
-from emberlake.llm.tasks import map_blocks, map_groups, whole_text, with_fields
+from emberlake.llm.tasks import BLOCK_BYTES, map_blocks, map_groups, whole_text, with_fields
 from emberlake.llm.words import Words
 from emberlake.sources.scratch import stage
 
@@ -135,25 +135,30 @@ def _grams(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_items(depth: int, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often a partition uses each item, and how often in training."""
-
-    def added_up(tables: list[pa.Table]) -> pa.Table:
-        by_item = pa.concat_tables(tables).group_by("item", use_threads=False)
-        sums = by_item.aggregate([("uses", "sum"), ("count", "sum")])
-        return sums.select(["item", "uses_sum", "count_sum"]).rename_columns(["item", "uses", "count"])
-
-    held: list[pa.Table] = []
+    held: list[np.ndarray] = []
     for block in blocks:
         for trains in (True, False):
             texts = block["text"].filter(pc.not_equal(block["held_out"], trains))
             for items, _ in (_words(texts), _grams(texts, depth)):
                 distinct, uses = np.unique(items, return_counts=True)
-                held.append(pa.table({"item": distinct, "uses": uses, "count": uses * trains}))
-        if sum(map(len, held[1:])) > _HELD_COUNTS:
-            held = [added_up(held)]
-            if len(held[0]) > _HELD_COUNTS:
-                yield from held.pop().to_batches()
+                held.append(np.stack((distinct, uses, uses * trains)))
+        held = [_added_up(held)]
+        if held[0].shape[1] > _HELD_COUNTS:
+            yield from _in_batches(held.pop())
     if held:
-        yield from added_up(held).to_batches()
+        yield from _in_batches(held.pop())
+
+
+def _added_up(parts: list[np.ndarray]) -> np.ndarray:
+    """Merge tables whose rows are sorted items and their two counts."""
+    counts = np.hstack(parts)
+    order = np.argsort(counts[0], kind="stable")
+    firsts = np.flatnonzero(changes(counts[0, order]))
+    return np.stack((counts[0, order[firsts]], *(np.add.reduceat(row[order], firsts) for row in counts[1:])))
+
+
+def _in_batches(counts: np.ndarray) -> list[pa.RecordBatch]:
+    return pa.table(list(counts), ["item", "uses", "count"]).to_batches(BLOCK_BYTES // counts[:, :1].nbytes)
 
 
 def _weighted_grams(grams: DataFrame, depth: int) -> DataFrame:
