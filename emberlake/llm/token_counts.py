@@ -27,6 +27,7 @@ _NORMALIZERS = [
 ]
 # A character with the marks, or Hangul vowels and finals, that normalization may join to it.
 _CLUSTER = regex.compile(r"(?s).[\p{M}\u1160-\u11ff]*")
+_NAMED_CLASS = re.compile(r"\\p\{\w+\}|\\s")
 # Like a special token, a lone letter is one token and parts its neighbours.
 _ONE_TOKEN = " a "
 
@@ -73,7 +74,8 @@ class PrefixCounter:
         splits_words = [step["type"] for step in steps] == ["Split", "ByteLevel"] and steps[0]["invert"]
         if not splits_words or (vocabulary.normalizer or {}).get("normalizers") != _NORMALIZERS:
             raise ValueError(f"{path} is not a lower-casing tokenizer of words")
-        self._piece = re.compile(re.sub(r"\\p\{\w+\}|\\s", _spelled_out, steps[0]["pattern"]["Regex"]))
+        self._pattern = steps[0]["pattern"]["Regex"]
+        self._classes = {name: character_class(name) for name in _NAMED_CLASS.findall(self._pattern)}
         self._special = re.compile(f"({'|'.join(map(re.escape, vocabulary.specials)) or '(?!)'})")
         self._is_space = character_class(r"\s")
 
@@ -82,13 +84,25 @@ class PrefixCounter:
         prepared = [self._normalize(text) for text in texts.to_pylist()]
         joined = " ".join(normal for normal, _ in prepared)
         # Pieces hold every character but white space, which adds no token.
-        totals = np.zeros(len(joined) + 1, np.int32)
-        totals[1:][~self._is_space[code_points(joined)]] = self._increments(self._piece.findall(joined))
+        points, totals = code_points(joined), np.zeros(len(joined) + 1, np.int32)
+        totals[1:][~self._is_space[points]] = self._increments(re.findall(self._pattern_for(points), joined))
         np.cumsum(totals, out=totals)
         starts = offsets_of([len(normal) + 1 for normal, _ in prepared])
         tables = [totals[start + ends] - totals[start] for start, (_, ends) in zip(starts, prepared)]
         return list_column(np.concatenate([totals[:0], *tables]), offsets_of([len(table) for table in tables]))
 
+    def _pattern_for(self, points: np.ndarray) -> str:
+        """The pattern of pieces with its classes spelled out, as Python's Unicode version may not be the tokenizer's.
+
+        Matching slows down with every range in a class, so each holds only ASCII and the characters at hand.
+        """
+        at_hand = np.union1d(np.arange(128), points[points >= 128])
+
+        def spelled_out(name: re.Match[str]) -> str:
+            return re.escape("".join(map(chr, at_hand[self._classes[name[0]][at_hand]])))
+
+        return _NAMED_CLASS.sub(spelled_out, self._pattern)
+
     def _increments(self, pieces: list[str]) -> np.ndarray:
         """By how much each character of the pieces changes the count."""
         encoded = pa.array(pieces, pa.large_string()).dictionary_encode()
@@ -125,9 +139,3 @@ def _only_changes_case(character: str) -> bool:
     """Whether ``str.lower`` normalizes it in any context. At the end of a word it does not for a capital sigma."""
     word = f"a{character}"
     return len(_CLUSTER.findall(word)) == len(word.lower()) == 2 and word.lower() == _normal_form(word)
-
-
-def _spelled_out(named_class: re.Match[str]) -> str:
-    """A named class inside brackets as ranges, because Python's Unicode version may not be the tokenizer's."""
-    edges = np.flatnonzero(np.diff(character_class(named_class[0]), prepend=False, append=False))
-    return "".join(rf"\U{first:08x}-\U{end - 1:08x}" for first, end in edges.reshape(-1, 2))
