@@ -19,7 +19,7 @@ from emberlake.operators.quality import QualityError, Rule, failure_of, row_mark
 ALL_CELLS = "all cells"
 
 
-class Survey(NamedTuple):
+class Findings(NamedTuple):
     """What one pass has found out about a table of raw cells."""
 
     types: dict[str, str]
@@ -27,7 +27,7 @@ class Survey(NamedTuple):
     rows: int
 
     @classmethod
-    def of_no_rows(cls, names: Sequence[str], rules: Sequence[Rule]) -> Survey:
+    def of_no_rows(cls, names: Sequence[str], rules: Sequence[Rule]) -> Findings:
         return cls(dict.fromkeys(names, "double"), failure_of(rules, 0), 0)
 
 
@@ -52,15 +52,15 @@ def apply_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def infer_types(df: DataFrame, names: Sequence[str], rules: Sequence[Rule] = ()) -> dict[str, str]:
     """The narrowest Spark type that holds all raw cells of each named column. The same pass enforces the rules."""
-    found = survey(df, names, rules).get(None, Survey.of_no_rows(names, rules))
+    found = examine(df, names, rules).get(None, Findings.of_no_rows(names, rules))
     if found.failure:
         raise found.failure
     return found.types
 
 
-def survey(
+def examine(
     df: DataFrame, names: Sequence[str], rules: Sequence[Rule] = (), by: Column | None = None
-) -> dict[Any, Survey]:
+) -> dict[Any, Findings]:
     """Infer the types of the named columns and check the rules, in one pass, for each of a few values of ``by``."""
     # One row per cell: with code generated for each column, the JVM would compile for minutes on a wide table.
     # The rules are judged before that, once per record.
@@ -81,12 +81,12 @@ def survey(
     for row in summaries.collect():
         found[row.group][row.place] = row
 
-    def surveyed(places: Mapping[int, Row]) -> Survey:
+    def summed_up(places: Mapping[int, Row]) -> Findings:
         first = places[0]
         types = {name: _with_absent_cells(places.get(order.index(name)), first.rows) for name in names}
-        return Survey(types, failure_of(rules, first.marks), first.rows)
+        return Findings(types, failure_of(rules, first.marks), first.rows)
 
-    return {key: surveyed(places) for key, places in found.items()}
+    return {key: summed_up(places) for key, places in found.items()}
 
 
 def apply_inferred_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -82,10 +82,11 @@ def publish_from_bronze(
             return csv_table.raw_cells(read(some), names, keep=[SNAPSHOT])
 
         rules = [*csv_table.fit_rules(), *gate.raw_rules(current_year)]
-        surveys = _survey(raw_of(alike[names]), rules, types)
-        _publish_passing(lake, dataset, surveys, lambda some: raw_of(some).select(SNAPSHOT, *map(quoted, names)), types)
+        findings = _examine(raw_of(alike[names]), rules, types)
+        stored = [SNAPSHOT, *map(quoted, names)]
+        _publish_passing(lake, dataset, findings, lambda some: raw_of(some).select(stored), types)
         for day in alike[names]:
-            if failure := surveys.get(day, cleaning.Survey.of_no_rows([], rules)).failure:
+            if failure := findings.get(day, cleaning.Findings.of_no_rows([], rules)).failure:
                 failures[day] = failure
 
     side_by_side(lake.spark, publish, alike)
@@ -133,11 +134,11 @@ def backfill_silver(
     output.
     """
     raw = _renamed(raw)
-    surveys = _survey(raw, gate.raw_rules(current_year), types)
-    _publish_passing(lake, dataset, surveys, lambda dates: raw.where(F.col(SNAPSHOT).isin(dates)), types)
-    outcomes = [survey.failure.rule if survey.failure else gate.PUBLISHED for survey in surveys.values()]
-    counts = [survey.rows for survey in surveys.values()]
-    verdicts = pa.table({SNAPSHOT: list(surveys), "outcome": outcomes, "rows_read": counts})
+    findings = _examine(raw, gate.raw_rules(current_year), types)
+    _publish_passing(lake, dataset, findings, lambda dates: raw.where(F.col(SNAPSHOT).isin(dates)), types)
+    outcomes = [found.failure.rule if found.failure else gate.PUBLISHED for found in findings.values()]
+    counts = [found.rows for found in findings.values()]
+    verdicts = pa.table({SNAPSHOT: list(findings), "outcome": outcomes, "rows_read": counts})
     return lake.spark.createDataFrame(verdicts, f"{SNAPSHOT} date, outcome string, rows_read bigint")
 
 
@@ -159,7 +160,7 @@ def publish_with_quarantine(
     judged = gate.restore_raw(gate.parse_checked(raw).withColumn(fault, once(gate.record_fault(current_year))))
     sound, refused = judged.where(F.col(fault).isNull()).drop(fault), judged.where(F.col(fault).isNotNull())
     refused = refused.toDF(*_set_apart(refused.columns, ["reason"])).withColumnRenamed(fault, "reason")
-    for inferred, dates in _by_types(_survey(raw, [], types)):
+    for inferred, dates in _by_types(_examine(raw, [], types)):
         with lake.silver.release(dates) as release:
             release.write_all({dataset: clean(sound, types, inferred), quarantine_table(dataset): refused})
 
@@ -180,14 +181,14 @@ def quarantine_table(dataset: str = DATASET) -> str:
     return f"{dataset}_quarantine"
 
 
-def _survey(raw: DataFrame, rules: Sequence[Rule], types: Types | None) -> dict[date, cleaning.Survey]:
-    return cleaning.survey(gate.parse_checked(raw), _undeclared(raw, types), rules, by=F.col(SNAPSHOT))
+def _examine(raw: DataFrame, rules: Sequence[Rule], types: Types | None) -> dict[date, cleaning.Findings]:
+    return cleaning.examine(gate.parse_checked(raw), _undeclared(raw, types), rules, by=F.col(SNAPSHOT))
 
 
 def _publish_passing(
     lake: Lake,
     dataset: str,
-    surveys: Mapping[date, cleaning.Survey],
+    findings: Mapping[date, cleaning.Findings],
     raw_of: Callable[[list[date]], DataFrame],
     types: Types | None,
 ) -> None:
@@ -196,15 +197,15 @@ def _publish_passing(
         with lake.silver.release(dates) as release:
             release.write(dataset, clean(raw_of(dates), types, inferred))
 
-    side_by_side(lake.spark, write, _by_types(surveys))
+    side_by_side(lake.spark, write, _by_types(findings))
 
 
-def _by_types(surveys: Mapping[date, cleaning.Survey]) -> list[tuple[Types, list[date]]]:
+def _by_types(findings: Mapping[date, cleaning.Findings]) -> list[tuple[Types, list[date]]]:
     """The dates that passed, grouped by their inferred types."""
     alike = defaultdict(list)
-    for day, survey in surveys.items():
-        if not survey.failure:
-            alike[tuple(survey.types.items())].append(day)
+    for day, found in findings.items():
+        if not found.failure:
+            alike[tuple(found.types.items())].append(day)
     return [(dict(inferred), dates) for inferred, dates in alike.items()]
 
 
