@@ -53,8 +53,9 @@ def kind(cell: Column) -> Column:
     """A bit that tells whether the cell is missing, a whole number, another number, a truth value or text."""
     is_whole = ~cell.contains(".") & cell.try_cast("bigint").isNotNull()
     return (
-        F.when(text(cell).isNull(), _MISSING)
+        F.when(cell == "", _MISSING)
         .when(cell.rlike(NUMBER_PATTERN), F.when(is_whole, _INTEGER).otherwise(_DECIMAL))
+        .when(text(cell).isNull(), _MISSING)
         .when(cell.isin(*BOOLEAN_TOKENS), _BOOLEAN)
         .otherwise(_TEXT)
     )

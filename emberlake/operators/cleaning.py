@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from emberlake.functions import cells
+from emberlake.functions.evaluation import once
 from emberlake.functions.names import column, normalize_name, quoted
 from emberlake.functions.numeric import without_nan
 from emberlake.operators.quality import QualityError, Rule, failure_of, row_marks
@@ -70,10 +71,11 @@ def examine(
         values, order = F.array(*map(quoted, names), F.lit(None).cast("string")), list(names)
     group = F.lit(None).cast("int") if by is None else by
     records = without_nan(df).select(group.alias("group"), row_marks(rules).alias("marks"), values.alias("cells"))
-    kinds = F.bit_or(cells.kind(F.col("cell")))
+    kinds = F.bit_or("kind")
     summaries = (
         records.select("group", "marks", F.posexplode("cells").alias("place", "cell"))
         .where(F.col("place") <= len(order))
+        .withColumn("kind", once(cells.kind(F.col("cell"))))
         .groupBy("group", "place")
         .agg(F.bit_or("marks").alias("marks"), F.count("*").alias("rows"), cells.narrowest_type(kinds).alias("type"))
     )

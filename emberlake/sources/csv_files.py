@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberlake.session import planned_into, private_session
@@ -22,6 +22,7 @@ _UNREADABLE_NAME = r"^[_.]|:|\.(_COPYING_|bz2|deflate|gz|gzip|lz4|snappy|zst|zst
 # Tiny files share a task, or they would become tiny Silver files too.
 _FILES_PER_TASK, _LEAST_BLOCK_BYTES = 1000, 1 << 20
 _LINE = ["path", "line"]
+_KNOWN = [*_LINE, "is_header", "text"]
 # A quote opens a quoted cell only at the start of a cell, and two quotes inside one stand for a quote.
 _TO_CLOSING_QUOTE = r'(?:[^"]++|"")*+"'
 _OUTSIDE_TO_THE_END = rf'(?:[^"]++|(?<![^,])"{_TO_CLOSING_QUOTE}|(?<=[^,])")*+\z'
@@ -47,14 +48,15 @@ class CsvFiles:
         reader.conf.unset("spark.sql.files.maxPartitionNum")
 
         self._all_lines = self._lines(F.lit(True))
-        self._tied = stage(_tied_lines(_blocks(self._all_lines)))
-        continued = self._tied.where("text IS NULL").drop("text")
-        parts = F.sort_array(F.collect_list(F.struct("line", "text")))
-        self._joined = stage(
-            self._all_lines.join(continued, _LINE)
-            .groupBy("path", "first_line", "is_header")
-            .agg(F.array_join(parts["text"], "\n").alias("text"))
-        )
+        seen = Observation()
+        opens_cell = F.array_contains("turns.from_outside", True)
+        facts = F.count_if(opens_cell).alias("open_cells"), F.count_if(F.col("block") > 0).alias("cuts")
+        blocks = stage(_blocks(self._all_lines).observe(seen, *facts))
+        if seen.get["open_cells"]:
+            self._tied = stage(_tied_lines(_entered(blocks) if seen.get["cuts"] else _as_whole_files(blocks)))
+            self._known = self._tied.where("text IS NOT NULL").select(_KNOWN).union(stage(self._joined_lines()))
+        else:
+            self._tied = self._known = stage(_first_lines(blocks))
 
     def records(self, wanted: Column | None = None) -> DataFrame:
         """One row per record: its file's ``path`` as a URI, a ``position`` to sort by, ``is_header`` and ``record``.
@@ -64,11 +66,16 @@ class CsvFiles:
         """
         lines = self._all_lines if wanted is None else self._lines(wanted)
         plain = lines.where(_is_filled()).join(self._tied, _LINE, "anti")
-        known = self._joined.union(self._tied.where("text IS NOT NULL").select(*_LINE, "is_header", "text"))
-        records = (known if wanted is None else known.where(wanted)).union(plain.select(*_LINE, F.lit(False), "text"))
+        known = self._known if wanted is None else self._known.where(wanted)
+        records = known.union(plain.select(*_LINE, F.lit(False), "text"))
         text = F.col("text")
         record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-        return records.select("path", F.col("first_line").alias("position"), "is_header", record.alias("record"))
+        return records.select("path", F.col("line").alias("position"), "is_header", record.alias("record"))
+
+    def _joined_lines(self) -> DataFrame:
+        continued = self._all_lines.join(self._tied.where("text IS NULL").drop("text"), _LINE)
+        parts = F.sort_array(F.collect_list(F.struct("line", "text")))
+        return continued.groupBy("path", "first_line", "is_header").agg(F.array_join(parts["text"], "\n")).toDF(*_KNOWN)
 
     def _lines(self, wanted: Column) -> DataFrame:
         """The ``text`` of each ``line``. Their numbers rise through a file, and are consecutive within a ``block``."""
@@ -92,21 +99,26 @@ def _blocks(lines: DataFrame) -> DataFrame:
     from_outside = ~text.rlike(f"^{_OUTSIDE_TO_THE_END}")
     from_inside = ~text.rlike(f"^{_TO_CLOSING_QUOTE}{_OUTSIDE_TO_THE_END}")
     turn = F.when(text.contains('"'), _turn(F.col("line"), from_outside, from_inside))
-    blocks = lines.groupBy("path", "block").agg(
+    return lines.groupBy("path", "block").agg(
         F.min("line").alias("first"),
         F.max("line").alias("last"),
         F.min(filled_line).alias("first_filled"),
         F.min_by("text", filled_line).alias("first_text"),
         F.sort_array(F.collect_list(turn)).alias("turns"),
     )
-    return stage(blocks)
+
+
+def _first_lines(blocks: DataFrame) -> DataFrame:
+    """The headers of files in which every line is a record."""
+    firsts = blocks.where("first_filled IS NOT NULL").groupBy("path")
+    return firsts.agg(F.min("first_filled"), F.lit(True), F.min_by("first_text", "first_filled")).toDF(*_KNOWN)
 
 
 def _tied_lines(blocks: DataFrame) -> DataFrame:
     """Each ``line`` of a record with several, with its ``first_line``; and each other header with its ``text``."""
     continues = F.exists("turns", lambda turn: (turn["line"] == F.col("header_line")) & turn["from_outside"])
     has_header = (F.col("first_filled") == F.col("header_line")) & ~continues
-    entered = blocks.join(_entries(blocks), ["path", "block"]).withColumn("has_header", has_header)
+    entered = blocks.withColumn("has_header", has_header)
     entry = _turn(F.col("first") - 1, F.col("enters_quoted"), F.col("enters_quoted"))
     matter = F.col("enters_quoted") | F.array_contains("turns.from_outside", True)
     turns = entered.select("*", F.inline(F.array_prepend(F.when(matter, F.col("turns")).otherwise(F.array()), entry)))
@@ -127,8 +139,13 @@ def _tied_lines(blocks: DataFrame) -> DataFrame:
     ).withColumnRenamed("tied", "line")
 
 
-def _entries(blocks: DataFrame) -> DataFrame:
-    """Whether each block ``enters_quoted``, where that record was ``opened_at``, and the ``header_line``."""
+def _as_whole_files(blocks: DataFrame) -> DataFrame:
+    """:func:`_entered` for blocks that each begin a file."""
+    return blocks.selectExpr("*", "false AS enters_quoted", "NULL AS opened_at", "first_filled AS header_line")
+
+
+def _entered(blocks: DataFrame) -> DataFrame:
+    """Add whether each block ``enters_quoted``, where that record was ``opened_at``, and the ``header_line``."""
 
     def followed(starts_quoted: bool) -> Column:
         def step(state: Column, turn: Column) -> Column:
@@ -143,13 +160,14 @@ def _entries(blocks: DataFrame) -> DataFrame:
     exits = exits.withColumns({"from_outside": F.col("outside.quoted"), "from_inside": F.col("inside.quoted")})
     opened = F.when(F.col("starts_quoted"), F.col("inside.opened")).otherwise(F.col("outside.opened"))
     in_file = Window.partitionBy("path").orderBy("block")
-    return _with_quote_states(exits, ["path"], "block").select(
+    entries = _with_quote_states(exits, ["path"], "block").select(
         "path",
         "block",
         F.col("starts_quoted").alias("enters_quoted"),
         F.last(opened, ignorenulls=True).over(in_file.rowsBetween(Window.unboundedPreceding, -1)).alias("opened_at"),
         F.first("first_filled", ignorenulls=True).over(in_file).alias("header_line"),
     )
+    return blocks.join(entries, ["path", "block"])
 
 
 def _with_quote_states(parts: DataFrame, within: Sequence[str], order: str) -> DataFrame:

@@ -78,6 +78,7 @@ def test_types_are_inferred_over_all_files(lake):
         (["a,b\n1,2\n", "b,a\n1,2\n"], "mixed_headers"),
         (["A B,a_b\n1,2\n"], "distinct_columns"),
         ([], "empty"),
+        (["", "\n"], "empty"),
     ],
 )
 def test_unreadable_exports_are_refused(lake, bodies, rule):
@@ -96,6 +97,18 @@ def test_large_files_are_split_between_records(lake, block_bytes):
     assert_rows(records, [(f"{number}.csv", rows[0], row) for number, rows in enumerate(written) for row in rows[1:]])
 
 
+def test_small_stored_files_are_read_back_exactly(lake):
+    rng = random.Random(2)
+    bodies, written = zip(*(random_csv(rng, rng.randrange(6)) for _ in range(60)))
+    records = csv_text.headed_records(stored(lake, *bodies)).select("file_name", "header", "cells")
+    assert_rows(records, [(f"{number}.csv", rows[0], row) for number, rows in enumerate(written) for row in rows[1:]])
+
+
+def test_only_the_first_line_with_text_is_the_header(lake):
+    read = stored(lake, "\n" * 9 + "a,b\r\n1,2\n\na,b\n", block_bytes=4).orderBy("position")
+    assert read.select("is_header", "record").collect() == [(True, "a,b"), (False, "1,2"), (False, "a,b")]
+
+
 def test_a_wide_export_is_typed_column_by_column(lake):
     kinds = [("bigint", "7", 7), ("double", " 1.5 ", 1.5), ("boolean", "TRUE", True), ("string", "7f", "7f")] * 30
     types, written, values = zip(*kinds)
