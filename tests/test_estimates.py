@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberlake.analytics import distribution, sketches
-from emberlake.analytics.forecast import forecast
+from emberlake.analytics.forecast import GrowthModel, forecast
 from emberlake.analytics.imputation import impute_co2
 from emberlake.analytics.peers import fuel_mix_clusters
 from emberlake.analytics.rollups import FUEL_SHARES
@@ -184,3 +184,26 @@ def test_clusters_of_few_or_no_mixes(spark):
     clusters = {row.iso_code: row.cluster for row in fuel_mix_clusters(table(spark, columns, rows)).collect()}
     assert set(clusters) == {"A", "B", "C"} and clusters["A"] == clusters["B"] != clusters["C"]
     assert fuel_mix_clusters(table(spark, columns, unusable)).isEmpty()
+
+
+def test_old_totals_count_as_much_as_the_half_life_says(spark):
+    rows = [("ALA", 1980 + step, 1.1 ** min(step, 28)) for step in range(42)]
+    snapshot = table(spark, "iso_code string, year bigint, co2 double", rows)
+
+    def yearly_factor(model):
+        first, second = forecast(snapshot, held_out_years=0, horizon=2, model=model).orderBy("year").collect()
+        return second.forecast_co2 / first.forecast_co2
+
+    assert yearly_factor(GrowthModel()) == pytest.approx(1.0)
+    assert yearly_factor(GrowthModel(growth_half_life=1000.0)) == pytest.approx(1.1)
+
+
+def test_a_few_training_rows_are_enough_to_use_a_feature_and_zeros_count(spark):
+    def estimate(*training):
+        rows = [("ALA", 2001 + 5 * step, None, None, *figures) for step, figures in enumerate(training)]
+        columns = "iso_code string, year bigint, population double, gdp double, energy_use double, co2 double"
+        return impute_co2(table(spark, columns, [*rows, ("BOR", 2006, None, None, 500.0, None)])).first().estimated_co2
+
+    proportional = [(100.0, 200.0), (10_000.0, 20_000.0), (1000.0, 2000.0), (200.0, 400.0)]
+    assert estimate(*proportional) == pytest.approx(1000, rel=0.02)
+    assert estimate(*proportional, (500.0, 0.0)) < 900
