@@ -75,6 +75,11 @@ def _was_issued(match: Column) -> Column:
     return ~match.rlike("^(?:000|666|9)|-00-|-0000$")
 
 
+def _looks_random(match: Column) -> Column:
+    """Words and numbered names seldom change between letters and digits, while generated keys do so all along."""
+    return F.regexp_count(match, F.lit("[0-9][A-Za-z]|[A-Za-z][0-9]")) >= 3
+
+
 # Possessive repeats, and refusing to start inside a run, keep matching linear and off the stack on very long runs.
 # The first five kinds score so high that no context can take them below the default threshold.
 RECOGNIZERS = (
@@ -142,6 +147,14 @@ RECOGNIZERS = (
         0.4,
         ("social security", "ssn", "taxpayer"),
     ),
+    Recognizer(
+        "credential",
+        r"(?<![\w+/-])[\w+/-]{20,}+={0,2}",
+        "[0-9]",
+        _looks_random,
+        0.4,
+        ("apikey", "bearer", "key", "password", "secret", "token"),
+    ),
 )
 
 
@@ -209,7 +222,7 @@ def _spans(text: Column, recognizer: Recognizer) -> Column:
 
 def _score(context: Column, recognizer: Recognizer) -> Column:
     def mentions(words: Sequence[str]) -> Column:
-        return context.rlike(rf"(?i)\b(?:{'|'.join(words) or '(?!)'})\b").cast("int")
+        return context.rlike(rf"(?i)(?<!\pL)(?:{'|'.join(words) or '(?!)'})(?!\pL)").cast("int")
 
     score = recognizer.score + SUPPORT * mentions(recognizer.context) - DOUBT * mentions(DOUBTING_WORDS)
     return F.round(F.least(score, F.lit(1.0)), 2)

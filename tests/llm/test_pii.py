@@ -68,6 +68,19 @@ def test_checksums_confirm_and_context_words_decide_the_weak_kinds(spark):
     assert masked(spark, list(cases)) == [wanted or text for text, wanted in cases.items()]
 
 
+def test_a_random_string_is_a_credential_only_where_the_context_says_so(spark):
+    # The keys are made up for the test.
+    cases = {
+        'token = "0a1b2c3d4e5f60718293a4b5c6d7e8f9"': 'token = "[CREDENTIAL]"',
+        "MY_API_KEY=Zm9v7YmFy/3cXV4+9bWFkZXVw==;": "MY_API_KEY=[CREDENTIAL];",
+        "commit 0a1b2c3d4e5f60718293a4b5c6d7e8f9": None,
+        "monkey 0a1b2c3d4e5f60718293a4b5c6d7e8f9": None,
+        "key figures: annual_report_2024_final": None,
+        "token a1b2c3d4": None,
+    }
+    assert masked(spark, list(cases)) == [wanted or text for text, wanted in cases.items()]
+
+
 def test_context_words_move_the_score_both_ways(spark):
     docs = documents(spark, enumerate(["at 10.0.0.1", "Server at 10.0.0.1", "10.0.0.1 is the version"]))
     assert [row.pii_spans[0].score for row in pii.find_personal_data(docs).collect()] == [0.7, 1.0, 0.5]
@@ -108,5 +121,7 @@ def test_the_sample_documents_have_the_counts_and_digests_of_the_plain_patterns(
         spans = plain_spans(doc["text"])
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_RULES]
-        expected.add((doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        spans += [("credential", *found.span(1)) for found in re.finditer(r'(?i)token = "(\w+)"', doc["text"])]
+        all_listed = ",".join(":".join(map(str, span)) for span in spans)
+        expected.add((doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), all_listed))
     assert set(queries.personal_data(spark, sample_dir).collect()) == expected
