@@ -1,9 +1,9 @@
 """Groups of near copies: SuperMinHash bands propose, full sets confirm, and union-find joins.
 
 No pairs are ever listed. Equal texts become one node. Buckets that have the same least node form a group, and a task
-receives the texts of a group as one cell and returns a spanning forest of it. A group too large for one cell is
-first dealt at random to several, which already connects a mass of near copies. The pairs that may still be open after
-that are covered exactly, by cells that each join two blocks of the group.
+receives the texts of a group as one cell and returns a spanning forest of it. A group that would overfill a cell or
+hold up its task is first dealt at random to several, which already connects a mass of near copies. The pairs that may
+still be open after that are covered exactly, by cells that each join two blocks of the group.
 """
 
 from __future__ import annotations
@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from emberlake.functions.names import unused_name
 from emberlake.llm.set_links import Similarity
 from emberlake.llm.tables import Steps, job_steps, join_few, split_by_filter
-from emberlake.llm.tasks import id_order, map_groups, text_digest, whole_text, with_computed, with_fields
+from emberlake.llm.tasks import fair_share, id_order, map_groups, text_digest, whole_text, with_computed, with_fields
 from emberlake.operators.graph import connected_components
 from emberlake.operators.joins import join_skewed, with_group_values
 from emberlake.sources.scratch import stage
 
 # The shingles in one block of a group, where each text counts as at least a 2000th of that.
 BLOCK_SHINGLES = 500_000
+# Balancing leaves each cell this many texts, which is enough for two random deals to connect near copies.
+_LEAST_DEALT = 32
 
 
 def near_duplicate_groups(
@@ -65,7 +67,7 @@ class _Search:
 
     def run(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Each row's sketch; and for each ``digest`` in a group, its ``component_id`` and if it ``leads``."""
-        store = self.steps.store
+        store, cache = self.steps.store, self.steps.cache
         texts = docs.select("doc_id", whole_text().alias("text"), text_digest().alias("digest"))
         fields = "n_shingles bigint, buckets array<bigint>"
         sketches = store(with_fields(texts, self.similarity.sketch, F.col("text"), fields).drop("text"))
@@ -75,56 +77,71 @@ class _Search:
 
         members = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
         buckets = members.groupBy("bucket").agg(F.min("node").alias("group"), F.count("*").alias("size"))
-        members = store(join_few(members, store(buckets.where("size > 1").drop("size")), ["bucket"], "inner"))
-        wanted = store(nodes.join(members.select("node").distinct(), "node").select("digest", "node"))
+        members = store(join_few(members, cache(buckets.where("size > 1").drop("size")), ["bucket"], "inner"))
+        wanted = cache(nodes.join(members.select("node").distinct(), "node").select("digest", "node"))
         candidates = split_by_filter(texts, wanted, ["digest"])[0].dropDuplicates(["digest"])
-        components = self._components(members, store(candidates.join(wanted, "digest").select("node", "text")))
+        components = self._components(members, cache(candidates.join(wanted, "digest").select("node", "text")))
 
         grouped = nodes.join(components, "node", "left").where(F.col("component").isNotNull() | (F.col("copies") > 1))
         grouped = grouped.select("digest", "doc_id", F.coalesce("component", "node").alias("component"))
         leader = F.min_by("digest", F.struct(id_order("doc_id"), "digest"))
-        named = with_group_values(store(grouped), ["component"], component_id=F.min("doc_id"), leader=leader)
-        return sketches, store(named.select("digest", "component_id", F.expr("digest = leader").alias("leads")))
+        named = with_group_values(cache(grouped), ["component"], component_id=F.min("doc_id"), leader=leader)
+        return sketches, cache(named.select("digest", "component_id", F.expr("digest = leader").alias("leads")))
 
     def _components(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """The ``component`` of each ``node`` that is linked to another."""
-        seats = self.steps.store(members.drop("bucket").distinct())
-        groups = seats.groupBy("group").agg(self._blocks(F.sum(self._weight())).alias("blocks"))
-        crowded = self.steps.store(groups.where("blocks > 1"))
+        seats = self.steps.cache(members.drop("bucket").distinct())
+        crowded = self._crowded(seats)
         # Two different deals of a crowded group, so that each ties together the cells of the other.
-        deals = F.when(F.col("blocks").isNull(), F.lit([0])).otherwise(F.lit([0, 1]))
+        deals = F.when(F.col("cells").isNull(), F.lit([0])).otherwise(F.lit([0, 1]))
         dealt = join_skewed(seats, crowded, ["group"], "left").withColumn("deal", F.explode(deals))
-        cell = F.xxhash64("group", "deal", F.pmod(F.xxhash64("group", "node", "deal"), "blocks"))
+        cell = F.xxhash64("group", "deal", F.pmod(F.xxhash64("group", "node", "deal"), "cells"))
         links = self._confirm(dealt.select("node", F.col("node").alias("label"), cell.alias("cell")), texts)
         components = connected_components(links)
         if crowded.isEmpty():
             return components
-        open_seats = self._still_open(join_skewed(members, crowded, ["group"], "semi"), components, texts)
-        if open_seats.isEmpty() or (more := self._confirm(self._block_pairs(open_seats), texts)).isEmpty():
+        crowds = join_skewed(members, crowded, ["group"], "semi").join(components, "node", "left")
+        divided = self._in_divided_buckets(crowds.withColumn("label", F.coalesce("component", "node")))
+        return components if divided.isEmpty() else self._completed(components, divided, texts)
+
+    def _completed(self, components: DataFrame, divided: DataFrame, texts: DataFrame) -> DataFrame:
+        """The components once the links that dealing missed in the divided buckets are added."""
+        nodes = self.steps.cache(divided.select("node", "n_shingles").distinct())
+        among = self.steps.cache(join_few(texts, nodes, ["node"], "inner"))
+        still_open = self._in_divided_buckets(divided.join(self._hopeless(among), "node", "anti"))
+        if still_open.isEmpty():
             return components
-        return connected_components(more.union(components))
+        more = self._confirm(self._block_pairs(self.steps.cache(still_open.drop("bucket").distinct())), among)
+        return components if more.isEmpty() else connected_components(more.union(components))
+
+    def _crowded(self, seats: DataFrame) -> DataFrame:
+        """Each ``group`` that is heavier than one block or than a task's fair share, and its number of ``cells``."""
+        weight = F.sum(self._weight())
+        for_balance = F.least(F.ceil(weight / fair_share(seats, self._weight())), F.floor(F.count("*") / _LEAST_DEALT))
+        groups = seats.groupBy("group").agg(F.greatest(self._blocks(weight), for_balance).alias("cells"))
+        return self.steps.cache(groups.where("cells > 1"))
 
     def _confirm(self, seats: DataFrame, texts: DataFrame) -> DataFrame:
         cells = seats.join(texts, "node").select("cell", "label", "text")
         return self.steps.store(map_groups(cells, "cell", self.similarity.links, "source bigint, target bigint"))
 
-    def _still_open(self, members: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
-        """The members of buckets that still span components, grouped anew by each bucket's least component.
+    def _in_divided_buckets(self, members: DataFrame) -> DataFrame:
+        """The members of buckets with more than one ``label``, grouped anew by each bucket's least."""
+        labelled = self.steps.cache(members.select("bucket", "node", "n_shingles", "label"))
+        buckets = labelled.groupBy("bucket").agg(F.min("label").alias("group"), F.max("label").alias("other"))
+        divided = self.steps.cache(buckets.where("group < other").drop("other"))
+        return self.steps.store(join_skewed(labelled, divided, ["bucket"], "inner"))
+
+    def _hopeless(self, texts: DataFrame) -> DataFrame:
+        """The nodes that have too many shingles which none of the other texts has, and so can be linked to none.
 
-        A text with too many shingles that no other member has can be linked to none of them. That settles, in linear
-        time, the crowds that merely share a passage.
+        That settles, in linear time, the crowds that merely share a passage.
         """
-        among = texts.join(members.select("node", "n_shingles").distinct(), "node")
-        hashed = with_computed(among, "hashes", self.similarity.shingle_hashes, F.col("text"), "array<bigint>")
+        hashed = with_computed(texts, "hashes", self.similarity.shingle_hashes, F.col("text"), "array<bigint>")
         holders = hashed.select("node", "n_shingles", F.explode("hashes").alias("shingle")).groupBy("shingle")
         unique = holders.agg(F.count("*").alias("size"), *(F.min(name).alias(name) for name in ("node", "n_shingles")))
         own = unique.where("size = 1").groupBy("node", "n_shingles").count()
-        hopeless = own.where(100 * F.col("count") > (100 - self.similarity.percent) * F.col("n_shingles"))
-
-        hopeful = members.join(hopeless, "node", "anti").join(components, "node", "left")
-        labelled = hopeful.select("bucket", "node", "n_shingles", F.coalesce("component", "node").alias("label"))
-        spans = with_group_values(self.steps.store(labelled), ["bucket"], group=F.min("label"), other=F.max("label"))
-        return self.steps.store(spans.where("group < other").select("group", "node", "n_shingles", "label").distinct())
+        return own.where(100 * F.col("count") > (100 - self.similarity.percent) * F.col("n_shingles"))
 
     def _block_pairs(self, seats: DataFrame) -> DataFrame:
         """Seat each block of a group with every other, except where both lie in the group's largest component."""
@@ -138,7 +155,7 @@ class _Search:
         draw = F.xxhash64("group", "node")
         block = F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
         partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
-        sized = join_skewed(seats, self.steps.store(groups), ["group"], "inner")
+        sized = join_skewed(seats, self.steps.cache(groups), ["group"], "inner")
         paired = sized.withColumn("with", F.explode(partners))
         cell = F.xxhash64("group", F.least(block, "with"), F.greatest(block, "with"))
         return paired.select("node", "label", cell.alias("cell"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,22 +13,37 @@ from emberlake.functions.names import unused_name
 from emberlake.session import JOB_SETTINGS, default_settings
 from emberlake.sources.scratch import staged
 
-# A stored step is never computed again, so its shuffle files can go at once and not at some later garbage collection.
-_STEP_SETTINGS = {**JOB_SETTINGS, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    **JOB_SETTINGS,
+    # A stored step is never computed again, so its shuffle files can go at once and not at a later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Let adaptive execution merge small partitions and split skewed ones in cached steps too.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 # The 64-bit words of a Bloom filter: 2 MiB. With more keys than this it would let too many rows pass to be of use.
 _FILTER_WORDS, _FILTER_KEYS = 1 << 18, 1 << 22
 
 
 class Steps:
-    """Stores the steps of one job in the shared checkpoint folder, where they outlive any executor."""
+    """Holds the intermediate tables of one job. They can be read until the job's block ends."""
 
     def __init__(self, cleanup: ExitStack):
         self._cleanup = cleanup
 
     def store(self, df: DataFrame) -> DataFrame:
-        """Compute the rows now. They can be read until the job's block ends."""
+        """Compute the rows now, into the shared checkpoint folder, where they outlive any executor."""
         return self._cleanup.enter_context(staged(df))
 
+    def cache(self, df: DataFrame) -> DataFrame:
+        """Compute the rows now, onto the executors' disks, which spares the shared folder a file for each task.
+
+        What is lost with an executor is computed again. Use it only for rows that follow from stored steps in a few
+        operations, and always in the same way.
+        """
+        self._cleanup.callback(df.persist(StorageLevel.DISK_ONLY).unpersist)
+        df.count()
+        return df
+
 
 @contextmanager
 def job_steps(spark: SparkSession) -> Iterator[Steps]:

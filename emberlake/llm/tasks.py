@@ -23,6 +23,8 @@ Result = TypeVar("Result")
 # Working arrays take some tens of bytes for each byte of text, so this keeps a task within a few hundred megabytes.
 BLOCK_BYTES = 2 << 20
 
+# Groups are hashed to tasks, so loads come out even only if each task gets several.
+_GROUPS_PER_TASK = 4
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -86,6 +88,12 @@ def map_groups(
     return map_blocks(df.repartition(key).sortWithinPartitions(key), on_partition, schema)
 
 
+def fair_share(df: DataFrame, load: Column) -> int:
+    """How much of the rows' total load one group of :func:`map_groups` can have without holding up its stage."""
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (df.agg(F.sum(load)).first()[0] or 0) // (_GROUPS_PER_TASK * tasks) + 1
+
+
 def _whole_groups(blocks: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
     for block in filter(len, blocks):

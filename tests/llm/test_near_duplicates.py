@@ -77,6 +77,21 @@ def test_groups_are_those_of_all_pairs_also_where_they_span_many_cells(spark, as
     assert sorted(groups.collect()) == all_pairs(texts, similarity)
 
 
+def test_a_crowd_that_dealing_connects_is_spread_out_and_not_looked_at_again(spark, monkeypatch):
+    largest_cells, map_groups = [], near_duplicates.map_groups
+
+    def measured(cells, key, *work):
+        largest_cells.append(max(row["count"] for row in cells.groupBy(key).count().collect()))
+        return map_groups(cells, key, *work)
+
+    monkeypatch.setattr(near_duplicates, "map_groups", measured)
+    monkeypatch.delattr(Similarity, "shingle_hashes")
+    crowd = [(n, f"{prose(1, 200)} w{n}") for n in range(600)]
+    groups = near_duplicates.near_duplicate_groups(documents(spark, crowd))
+    assert groups.groupBy("component_id").count().collect() == [(0, 600)]
+    assert len(largest_cells) == 1 and largest_cells[0] < 100
+
+
 def test_a_pair_exactly_at_the_limit_is_linked(spark):
     texts = [" ".join(f"{letter}{n}" for n in range(size)) for letter, size in zip("aabb", (102, 87, 102, 86))]
     groups = near_duplicates.near_duplicate_groups(documents(spark, enumerate(texts)), Similarity(3, 85))
