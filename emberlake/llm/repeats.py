@@ -3,13 +3,14 @@
 A suffix array of the whole corpus would be many times its size. But suffixes that agree in ``min_length`` bytes have
 the same anchor, so the array falls into independent parts, and a suffix whose anchor occurs once is in no repeat. The
 others travel as snippets to the task of their anchor, which sorts them and marks all but the earliest of each class
-of equals. An anchor too frequent for one task is shared out, and the survivors of its shares meet in a second sort.
+of equals. An anchor too frequent for one task is shared out, and the survivors of its shares meet in further sorts,
+as in a tournament, so that no cell grows with the corpus.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,13 @@ from emberlake.llm.arrays import binary_column, changes, flat_bytes, offsets_of,
 from emberlake.llm.expressions import let
 from emberlake.llm.suffix_sort import sorted_buckets
 from emberlake.llm.tables import Steps, job_steps, join_few, split_by_filter
-from emberlake.llm.tasks import id_order, map_blocks, map_groups, text_digest, whole_text
+from emberlake.llm.tasks import fair_share, id_order, map_blocks, map_groups, text_digest, whole_text
 from emberlake.operators.joins import join_skewed
 from emberlake.sources.scratch import stage
 
 SPANS = "removed_spans"
-# The snippets of one anchor are shared out once they have more bytes than this.
-SHARE_BYTES = 1 << 20
+# The snippets of one anchor are shared out beyond a task's fair share of bytes, which is held between these bounds.
+_LEAST_SHARE_BYTES, SHARE_BYTES = 1 << 14, 1 << 20
 
 # What names a document, and puts it in order: its id, and a hash of its text for ids that repeat.
 _DOCUMENT = ["id", "tag"]
@@ -53,9 +54,7 @@ def find_repeats(
     with job_steps(docs.sparkSession) as steps:
         copies = _later_copies(steps, texts, min_length)
         snippets = _snippets(steps, texts, join_few(texts, copies, _DOCUMENT, "anti"), min_length, share_bytes)
-        sorted_once = steps.store(_sort(snippets, min_length))
-        sorted_twice = _sort(_single_windows(sorted_once.where("NOT repeats"), min_length), min_length)
-        runs = copies.union(sorted_once.union(sorted_twice).where("repeats").select(*copies.columns))
+        runs = copies.union(_repeated_runs(steps, snippets, min_length, share_bytes))
         span = F.struct("start", (F.col("start") + F.col("windows") + min_length - 1).alias("end"))
         listed = runs.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list(span)).alias(SPANS))
         merged = stage(listed.withColumn(SPANS, _merged(F.col(SPANS))))
@@ -95,12 +94,12 @@ def _later_copies(steps: Steps, texts: DataFrame, length: int) -> DataFrame:
     windows = (F.octet_length("text") - length + 1).alias("windows")
     prints = steps.store(texts.select(*_DOCUMENT, F.lit(0).alias("start"), windows, text_digest().alias("digest")))
     copied = prints.groupBy("digest").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    later = join_skewed(prints, steps.store(copied), ["digest"], "inner").where("id > least")
-    return steps.store(later.select(*_DOCUMENT, "start", "windows").distinct())
+    later = join_skewed(prints, steps.cache(copied), ["digest"], "inner").where("id > least")
+    return steps.cache(later.select(*_DOCUMENT, "start", "windows").distinct())
 
 
 def _snippets(steps: Steps, texts: DataFrame, originals: DataFrame, length: int, share_bytes: int) -> DataFrame:
-    """The ``content`` of each run of windows whose anchor occurs more than once, and the ``cell`` that sorts it."""
+    """Each run of windows whose anchor occurs again: its ``content``, its ``cell``, and the anchor's ``shares``."""
 
     def name_windows(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks:
@@ -109,38 +108,50 @@ def _snippets(steps: Steps, texts: DataFrame, originals: DataFrame, length: int,
                 yield pa.record_batch({name: block[name].take(owners) for name in _DOCUMENT} | runs)
 
     runs = steps.store(map_blocks(originals, name_windows, f"{_RUN}, anchor bigint, uses int"))
-    shares = F.ceil(F.sum(F.col("windows") + length) / share_bytes).alias("shares")
-    frequent = runs.groupBy("anchor").agg(F.sum("uses").alias("uses"), shares).where("uses > 1").drop("uses")
-    share = F.pmod(F.xxhash64(*_DOCUMENT, "start"), "shares")
-    run = F.struct("start", "windows", F.xxhash64("anchor", share).alias("cell"), F.expr("shares > 1").alias("partial"))
-    suspects = join_few(runs, steps.store(frequent), ["anchor"], "inner")
+    anchors = runs.groupBy("anchor").agg(F.sum("uses").alias("uses"), F.sum(F.col("windows") + length).alias("bytes"))
+    frequent = steps.store(anchors.where("uses > 1").drop("uses"))
+    shares = F.ceil(F.col("bytes") / min(max(fair_share(frequent, F.col("bytes")), _LEAST_SHARE_BYTES), share_bytes))
+    run = F.struct("start", "windows", _cell(F.col("anchor"), shares), shares.alias("shares"))
+    suspects = join_few(runs, frequent, ["anchor"], "inner")
     wanted = steps.store(suspects.groupBy(*_DOCUMENT).agg(F.collect_set(run).alias("runs")))
 
     holders = split_by_filter(texts, wanted, _DOCUMENT)[0].withColumn("text", F.col("text").cast("binary"))
     listed = holders.dropDuplicates(_DOCUMENT).join(wanted, _DOCUMENT).select(*_DOCUMENT, "text", F.inline("runs"))
     content = F.substring("text", F.col("start") + 1, F.col("windows") + length - 1)
-    return listed.select(*_DOCUMENT, "start", "cell", "partial", content.alias("content"))
+    return listed.select(*_DOCUMENT, "start", "cell", "shares", content.alias("content"))
+
+
+def _repeated_runs(steps: Steps, snippets: DataFrame, length: int, share_bytes: int) -> DataFrame:
+    """Sort until every window has met its equals. Each share leaves one of a kind, so the next sort needs fewer."""
+    sorts, merged_at_once = [steps.store(_sort(snippets, length))], max(share_bytes // length, 2)
+    most_shares = sorts[0].agg(F.max("shares")).first()[0] or 1
+    while most_shares > 1:
+        most_shares = -(-most_shares // merged_at_once)
+        survivors = sorts[-1].where("NOT repeats").withColumn("shares", F.ceil(F.col("shares") / merged_at_once))
+        judged = _sort(_single_windows(survivors, length), length)
+        sorts.append(steps.store(judged) if most_shares > 1 else judged)
+    return reduce(DataFrame.union, sorts).where("repeats").select(*_DOCUMENT, "start", "windows")
 
 
 def _single_windows(survivors: DataFrame, length: int) -> DataFrame:
-    """Each window of the runs as a snippet of its own, in a cell that its whole content chooses."""
+    """Each window of the runs as a snippet of its own, in one of the cells that its whole content chooses."""
     windows = survivors.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
     content = F.substring("content", F.col("step") + 1, length)
-    return windows.select(
-        *_DOCUMENT,
-        F.expr("start + step").alias("start"),
-        F.xxhash64(content).alias("cell"),
-        F.lit(False).alias("partial"),
-        content.alias("content"),
-    )
+    singles = windows.select(*_DOCUMENT, F.expr("start + step").alias("start"), "shares", content.alias("content"))
+    return singles.select("*", _cell(F.col("content"), F.col("shares")))
+
+
+def _cell(key: Column, shares: Column) -> Column:
+    return F.xxhash64(key, F.pmod(F.xxhash64(*_DOCUMENT, "start"), shares)).alias("cell")
 
 
 def _sort(snippets: DataFrame, length: int) -> DataFrame:
-    return map_groups(snippets, "cell", partial(_judge, length), f"{_RUN}, repeats boolean, content binary")
+    judged = f"{_RUN}, shares bigint, repeats boolean, content binary"
+    return map_groups(snippets, "cell", partial(_judge, length), judged)
 
 
 def _judge(length: int, snippets: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The runs of windows that repeat and, with their content, those that are first only within a partial cell."""
+    """The runs of windows that repeat and, with their content, those that are first only within their share."""
     snippets = snippets.sort_by([(name, "ascending") for name in (*_DOCUMENT, "start")])
     data, offsets = flat_bytes(snippets["content"])
     counts = np.diff(offsets) - length + 1
@@ -151,7 +162,7 @@ def _judge(length: int, snippets: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
     firsts = np.flatnonzero(changes(repeated[starts], owners))
     windows, starts, owners = np.diff(firsts, append=len(starts)), starts[firsts], owners[firsts]
-    reported = repeated[starts] | snippets["partial"].to_numpy(zero_copy_only=False)[owners]
+    reported = repeated[starts] | (snippets["shares"].to_numpy()[owners] > 1)
     windows, starts, owners = windows[reported], starts[reported], owners[reported]
     sizes = np.where(repeated[starts], 0, windows + length - 1)
     yield pa.record_batch(
@@ -159,6 +170,7 @@ def _judge(length: int, snippets: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             **{name: snippets[name].take(owners) for name in _DOCUMENT},
             "start": (snippets["start"].to_numpy()[owners] + starts - offsets[owners]).astype(np.int32),
             "windows": windows.astype(np.int32),
+            "shares": snippets["shares"].take(owners),
             "repeats": repeated[starts],
             "content": binary_column(data[ranges(starts, sizes)], offsets_of(sizes)).cast(pa.binary()),
         }

@@ -59,6 +59,20 @@ def test_spans_are_exact_also_where_a_hot_passage_is_shared_out(spark, as_if_lar
     assert found.orderBy("doc_id").select(repeats.SPANS, repeats.kept_bytes()).collect() == plain_repeats(texts, length)
 
 
+def test_no_cell_of_any_sort_grows_with_the_documents_that_share_a_passage(spark, monkeypatch):
+    largest_cells, map_groups = [], repeats.map_groups
+
+    def measured(cells, key, *work):
+        largest_cells.append(max(row["count"] for row in cells.groupBy(key).count().collect()))
+        return map_groups(cells, key, *work)
+
+    monkeypatch.setattr(repeats, "map_groups", measured)
+    texts = [f"{n} {prose(0, 25)}{n}" for n in range(1500)]
+    found = repeats.find_repeats(documents(spark, enumerate(texts)), share_bytes=1500)
+    assert found.orderBy("doc_id").select(repeats.SPANS, repeats.kept_bytes()).collect() == plain_repeats(texts, 100)
+    assert max(largest_cells) < 50
+
+
 def test_a_character_that_a_span_touches_is_cut_whole(spark):
     passage = prose(0, 30)
     docs = documents(spark, [(1, f"Ā{passage}é"), (2, f"beforeÀ{passage}èafter")])
