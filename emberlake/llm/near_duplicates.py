@@ -23,8 +23,8 @@ from emberlake.sources.scratch import stage
 
 # The shingles in one block of a group, where each text counts as at least a 2000th of that.
 BLOCK_SHINGLES = 500_000
-# Balancing leaves each cell this many texts, which is enough for two random deals to connect near copies.
-_LEAST_DEALT = 32
+# Balancing leaves each block this many texts, which is enough for two random deals to connect near copies.
+_LEAST_TEXTS = 32
 
 
 def near_duplicate_groups(
@@ -77,7 +77,7 @@ class _Search:
 
         members = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
         buckets = members.groupBy("bucket").agg(F.min("node").alias("group"), F.count("*").alias("size"))
-        members = store(join_few(members, cache(buckets.where("size > 1").drop("size")), ["bucket"], "inner"))
+        members = store(join_few(members, store(buckets.where("size > 1").drop("size")), ["bucket"], "inner"))
         wanted = cache(nodes.join(members.select("node").distinct(), "node").select("digest", "node"))
         candidates = split_by_filter(texts, wanted, ["digest"])[0].dropDuplicates(["digest"])
         components = self._components(members, cache(candidates.join(wanted, "digest").select("node", "text")))
@@ -116,10 +116,8 @@ class _Search:
 
     def _crowded(self, seats: DataFrame) -> DataFrame:
         """Each ``group`` that is heavier than one block or than a task's fair share, and its number of ``cells``."""
-        weight = F.sum(self._weight())
-        for_balance = F.least(F.ceil(weight / fair_share(seats, self._weight())), F.floor(F.count("*") / _LEAST_DEALT))
-        groups = seats.groupBy("group").agg(F.greatest(self._blocks(weight), for_balance).alias("cells"))
-        return self.steps.cache(groups.where("cells > 1"))
+        cells = self._blocks(F.sum(self._weight()), F.count("*"), fair_share(seats, self._weight()))
+        return self.steps.cache(seats.groupBy("group").agg(cells.alias("cells")).where("cells > 1"))
 
     def _confirm(self, seats: DataFrame, texts: DataFrame) -> DataFrame:
         cells = seats.join(texts, "node").select("cell", "label", "text")
@@ -145,17 +143,24 @@ class _Search:
 
     def _block_pairs(self, seats: DataFrame) -> DataFrame:
         """Seat each block of a group with every other, except where both lie in the group's largest component."""
-        weights = seats.groupBy("group", "label").agg(F.sum(self._weight()).alias("weight"))
-        groups = weights.groupBy("group").agg(
-            F.max_by("label", "weight").alias("largest"),
-            self._blocks(F.max("weight")).alias("inner"),
-            self._blocks(F.sum("weight") - F.max("weight")).alias("outer"),
+        parts = seats.groupBy("group", "label").agg(F.sum(self._weight()).alias("weight"), F.count("*").alias("texts"))
+        totals = (F.sum(name).alias(name) for name in ("weight", "texts"))
+        largest = F.max(F.struct("weight", "texts", "label")).alias("largest")
+        weighed = self.steps.cache(parts.groupBy("group").agg(largest, *totals))
+        rest = F.col("weight") - F.col("largest.weight")
+        # The work of a cell is the product of its two blocks.
+        share = fair_share(weighed, rest.cast("double") * F.col("weight")) ** 0.5
+        groups = weighed.select(
+            "group",
+            F.col("largest.label").alias("largest"),
+            self._blocks(F.col("largest.weight"), F.col("largest.texts"), share).alias("inner"),
+            self._blocks(rest, F.col("texts") - F.col("largest.texts"), share).alias("outer"),
         )
         inside, inner, outer = F.col("label") == F.col("largest"), F.col("inner"), F.col("outer")
         draw = F.xxhash64("group", "node")
         block = F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
         partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
-        sized = join_skewed(seats, self.steps.cache(groups), ["group"], "inner")
+        sized = join_skewed(seats, groups, ["group"], "inner")
         paired = sized.withColumn("with", F.explode(partners))
         cell = F.xxhash64("group", F.least(block, "with"), F.greatest(block, "with"))
         return paired.select("node", "label", cell.alias("cell"))
@@ -163,5 +168,7 @@ class _Search:
     def _weight(self) -> Column:
         return F.least(F.greatest("n_shingles", F.lit(self.block_shingles // 2000)), F.lit(self.block_shingles))
 
-    def _blocks(self, weight: Column) -> Column:
-        return F.ceil(weight / self.block_shingles)
+    def _blocks(self, weight: Column, texts: Column, share: float) -> Column:
+        """Into how many blocks texts are cut: enough to bound each, and more where one would exceed its share."""
+        for_balance = F.least(F.ceil(weight / share), F.floor(texts / _LEAST_TEXTS))
+        return F.greatest(F.ceil(weight / self.block_shingles), for_balance)

@@ -38,7 +38,8 @@ class Steps:
         """Compute the rows now, onto the executors' disks, which spares the shared folder a file for each task.
 
         What is lost with an executor is computed again. Use it only for rows that follow from stored steps in a few
-        operations, and always in the same way.
+        operations, and always in the same way. They keep their partitioning, which stops adaptive execution from
+        splitting a join on that key: where it may be hot, store them or salt the join.
         """
         self._cleanup.callback(df.persist(StorageLevel.DISK_ONLY).unpersist)
         df.count()

@@ -22,6 +22,17 @@ def test_a_filtered_join_equals_a_plain_one(spark, monkeypatch, words, keys):
         assert_rows(tables.join_few(rows, table, ["key"], how), rows.join(table, "key", how).collect())
 
 
+def test_a_cached_step_is_computed_again_when_its_blocks_are_lost_and_is_freed_with_the_job(spark):
+    context = spark.sparkContext._jsc
+    others = set(context.getPersistentRDDs())
+    with tables.job_steps(spark) as steps:
+        sizes = steps.cache(steps.store(spark.range(100)).groupBy(F.col("id") % 4).count())
+        [own] = set(context.getPersistentRDDs()) - others
+        context.sc().env().blockManager().master().removeRdd(own, True)
+        assert_rows(sizes, [(remainder, 25) for remainder in range(4)])
+    assert own not in set(context.getPersistentRDDs())
+
+
 def test_no_group_is_cut_between_two_calls(spark):
     def sizes(block):
         return [pa.RecordBatch.from_struct_array(block["key"].value_counts())]
