@@ -92,12 +92,7 @@ class _Search:
         """The ``component`` of each ``node`` that is linked to another."""
         seats = self.steps.cache(members.drop("bucket").distinct())
         crowded = self._crowded(seats)
-        # Two different deals of a crowded group, so that each ties together the cells of the other.
-        deals = F.when(F.col("cells").isNull(), F.lit([0])).otherwise(F.lit([0, 1]))
-        dealt = join_skewed(seats, crowded, ["group"], "left").withColumn("deal", F.explode(deals))
-        cell = F.xxhash64("group", "deal", F.pmod(F.xxhash64("group", "node", "deal"), "cells"))
-        links = self._confirm(dealt.select("node", F.col("node").alias("label"), cell.alias("cell")), texts)
-        components = connected_components(links)
+        components = connected_components(self._confirm(self._dealt(seats, crowded), texts))
         if crowded.isEmpty():
             return components
         crowds = join_skewed(members, crowded, ["group"], "semi").join(components, "node", "left")
@@ -115,12 +110,23 @@ class _Search:
         return components if more.isEmpty() else connected_components(more.union(components))
 
     def _crowded(self, seats: DataFrame) -> DataFrame:
-        """Each ``group`` that is heavier than one block or than a task's fair share, and its number of ``cells``."""
-        cells = self._blocks(F.sum(self._weight()), F.count("*"), fair_share(seats, self._weight()))
-        return self.steps.cache(seats.groupBy("group").agg(cells.alias("cells")).where("cells > 1"))
+        """Each ``group`` that is heavier than one block or than a task's fair share, and its number of ``blocks``."""
+        blocks = self._blocks(F.sum(self._weight()), F.count("*"), fair_share(seats, self._weight()))
+        return self.steps.cache(seats.groupBy("group").agg(blocks.alias("blocks")).where("blocks > 1"))
+
+    def _dealt(self, seats: DataFrame, crowded: DataFrame) -> DataFrame:
+        """Give each group a cell. A crowded one is dealt twice, so that each deal ties together the other's cells."""
+
+        def cell(deal: Column) -> Column:
+            return F.xxhash64("group", deal, F.pmod(F.xxhash64("group", "node", deal), "blocks"))
+
+        deals = F.when(F.col("blocks").isNull(), F.lit([0])).otherwise(F.lit([0, 1]))
+        sized = join_skewed(seats, crowded, ["group"], "left")
+        return sized.select("node", F.col("node").alias("label"), F.transform(deals, cell).alias("cells"))
 
     def _confirm(self, seats: DataFrame, texts: DataFrame) -> DataFrame:
-        cells = seats.join(texts, "node").select("cell", "label", "text")
+        """The links found when each node's text is sent to all its ``cells``."""
+        cells = seats.join(texts, "node").select(F.explode("cells").alias("cell"), "label", "text")
         return self.steps.store(map_groups(cells, "cell", self.similarity.links, "source bigint, target bigint"))
 
     def _in_divided_buckets(self, members: DataFrame) -> DataFrame:
@@ -160,10 +166,8 @@ class _Search:
         draw = F.xxhash64("group", "node")
         block = F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
         partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
-        sized = join_skewed(seats, groups, ["group"], "inner")
-        paired = sized.withColumn("with", F.explode(partners))
-        cell = F.xxhash64("group", F.least(block, "with"), F.greatest(block, "with"))
-        return paired.select("node", "label", cell.alias("cell"))
+        cells = F.transform(partners, lambda mate: F.xxhash64("group", F.least(block, mate), F.greatest(block, mate)))
+        return join_skewed(seats, groups, ["group"], "inner").select("node", "label", cells.alias("cells"))
 
     def _weight(self) -> Column:
         return F.least(F.greatest("n_shingles", F.lit(self.block_shingles // 2000)), F.lit(self.block_shingles))
