@@ -55,7 +55,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     keyed = docs.withColumns({digest: text_digest(), keeper: id_order("doc_id")})
     alone = join_few(keyed, grouped.select(digest), [digest], "anti")
     keepers = grouped.where("leads").select(digest, id_order("component_id").alias(keeper))
-    leaders = join_few(keyed, keepers, [digest, keeper], "inner").dropDuplicates([digest])
+    # Dropping repeated rows and joining on the same keys takes one shuffle of the texts.
+    keys = [digest, keeper]
+    leaders = split_by_filter(keyed, keepers, keys)[0].dropDuplicates(keys).join(keepers, keys)
     return alone.unionByName(leaders).drop(digest, keeper)
 
 
