@@ -80,9 +80,7 @@ class _Search:
         members = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
         buckets = members.groupBy("bucket").agg(F.min("node").alias("group"), F.count("*").alias("size"))
         members = store(join_few(members, store(buckets.where("size > 1").drop("size")), ["bucket"], "inner"))
-        wanted = cache(nodes.join(members.select("node").distinct(), "node").select("digest", "node"))
-        candidates = split_by_filter(texts, wanted, ["digest"])[0].dropDuplicates(["digest"])
-        components = self._components(members, cache(candidates.join(wanted, "digest").select("node", "text")))
+        components = self._components(members, nodes.select("node", "digest"), texts.select("digest", "text"))
 
         grouped = nodes.join(components, "node", "left").where(F.col("component").isNotNull() | (F.col("copies") > 1))
         grouped = grouped.select("digest", "doc_id", F.coalesce("component", "node").alias("component"))
@@ -90,16 +88,20 @@ class _Search:
         named = with_group_values(cache(grouped), ["component"], component_id=F.min("doc_id"), leader=leader)
         return sketches, cache(named.select("digest", "component_id", F.expr("digest = leader").alias("leads")))
 
-    def _components(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+    def _components(self, members: DataFrame, digests: DataFrame, texts: DataFrame) -> DataFrame:
         """The ``component`` of each ``node`` that is linked to another."""
         seats = self.steps.cache(members.drop("bucket").distinct())
         crowded = self._crowded(seats)
-        components = connected_components(self._confirm(self._dealt(seats, crowded), texts))
+        wanted = self.steps.cache(digests.join(self._dealt(seats, crowded), "node"))
+        # The one shuffle that leaves out the copies of a text also tells it its cells.
+        candidates = split_by_filter(texts, wanted, ["digest"])[0].dropDuplicates(["digest"])
+        seated = self.steps.cache(candidates.join(wanted, "digest").drop("digest"))
+        components = connected_components(self._confirm(seated.withColumnRenamed("node", "label")))
         if crowded.isEmpty():
             return components
         crowds = join_skewed(members, crowded, ["group"], "semi").join(components, "node", "left")
         divided = self._in_divided_buckets(crowds.withColumn("label", F.coalesce("component", "node")))
-        return components if divided.isEmpty() else self._completed(components, divided, texts)
+        return components if divided.isEmpty() else self._completed(components, divided, seated.drop("cells"))
 
     def _completed(self, components: DataFrame, divided: DataFrame, texts: DataFrame) -> DataFrame:
         """The components once the links that dealing missed in the divided buckets are added."""
@@ -108,7 +110,8 @@ class _Search:
         still_open = self._in_divided_buckets(divided.join(self._hopeless(among), "node", "anti"))
         if still_open.isEmpty():
             return components
-        more = self._confirm(self._block_pairs(self.steps.cache(still_open.drop("bucket").distinct())), among)
+        seats = self._block_pairs(self.steps.cache(still_open.drop("bucket").distinct()))
+        more = self._confirm(seats.join(among, "node"))
         return components if more.isEmpty() else connected_components(more.union(components))
 
     def _crowded(self, seats: DataFrame) -> DataFrame:
@@ -117,18 +120,21 @@ class _Search:
         return self.steps.cache(seats.groupBy("group").agg(blocks.alias("blocks")).where("blocks > 1"))
 
     def _dealt(self, seats: DataFrame, crowded: DataFrame) -> DataFrame:
-        """Give each group a cell. A crowded one is dealt twice, so that each deal ties together the other's cells."""
+        """Each ``node`` with its ``cells``, at most two for each band.
+
+        A group is one cell. A crowded one is dealt twice, so that each deal ties together the other's cells.
+        """
 
         def cell(deal: Column) -> Column:
             return F.xxhash64("group", deal, F.pmod(F.xxhash64("group", "node", deal), "blocks"))
 
         deals = F.when(F.col("blocks").isNull(), F.lit([0])).otherwise(F.lit([0, 1]))
         sized = join_skewed(seats, crowded, ["group"], "left")
-        return sized.select("node", F.col("node").alias("label"), F.transform(deals, cell).alias("cells"))
+        return sized.groupBy("node").agg(F.flatten(F.collect_list(F.transform(deals, cell))).alias("cells"))
 
-    def _confirm(self, seats: DataFrame, texts: DataFrame) -> DataFrame:
-        """The links found when each node's text is sent to all its ``cells``."""
-        cells = seats.join(texts, "node").select(F.explode("cells").alias("cell"), "label", "text")
+    def _confirm(self, seated: DataFrame) -> DataFrame:
+        """The links found when each ``text`` is sent, with its ``label``, to all its ``cells``."""
+        cells = seated.select(F.explode("cells").alias("cell"), "label", "text")
         return self.steps.store(map_groups(cells, "cell", self.similarity.links, "source bigint, target bigint"))
 
     def _in_divided_buckets(self, members: DataFrame) -> DataFrame:
