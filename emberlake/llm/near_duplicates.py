@@ -107,7 +107,8 @@ class _Search:
         """The components once the links that dealing missed in the divided buckets are added."""
         nodes = self.steps.cache(divided.select("node", "n_shingles").distinct())
         among = self.steps.cache(join_few(texts, nodes, ["node"], "inner"))
-        still_open = self._in_divided_buckets(divided.join(self._hopeless(among), "node", "anti"))
+        # Nodes spread evenly over tasks, while a broadcast would leave the rows as uneven as their buckets.
+        still_open = self._in_divided_buckets(divided.join(self._hopeless(among).hint("merge"), "node", "anti"))
         if still_open.isEmpty():
             return components
         seats = self._block_pairs(self.steps.cache(still_open.drop("bucket").distinct()))
