@@ -1,4 +1,9 @@
-"""Minimizers: naming each window of a text after a short string inside it, so that equal windows get one name."""
+"""Naming each window of a text after a string inside it, its anchor, so that equal windows get one name.
+
+Anchors are mod-minimizers (Groot Koerkamp and Pibiri, "The mod-minimizer", 2024). The place of a window's least short
+word, modulo the number of places at which an anchor can start, chooses one. It fills more than half of the window, so
+it seldom repeats by chance, and yet adjoining windows agree on it almost as often as they would on a short one.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +13,11 @@ import numpy as np
 
 from emberlake.llm.arrays import changes, owners_of, ranges, scramble, sliding
 
-ANCHOR_BYTES = 32
+SHORTEST_WINDOW = 32
 
+_WORD_BYTES = 8
+# A window has this many words for each place at which its anchor can start. More give longer anchors, but shorter runs.
+_WORDS_PER_PLACE = 2
 # Windows are named in slabs that fit a processor's cache, and runs in periodic text are cut at about this length.
 _SLAB, _LONGEST_RUN = 1 << 16, 1 << 10
 _PLACE = np.uint64(0xFFFFFFFF)
@@ -21,30 +29,33 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[
     A run has the number of its ``text``, its ``start`` in it, how many ``windows`` it holds, the hash of the
     ``anchor``, and at how many places that string stands in it (``uses``).
     """
+    leeway = (length - _WORD_BYTES + 1) // _WORDS_PER_PLACE
     for first in range(0, len(data) - length + 1, _SLAB):
         lows = np.clip(offsets[:-1], first, first + _SLAB)
         counts = np.maximum(np.minimum(offsets[1:] - length + 1, first + _SLAB) - lows, 0)
         windows, owners = ranges(lows - first, counts), owners_of(counts)
-        hashes = _string_hashes(data[first : first + _SLAB + length - 1])
-        places = _least_places(hashes, length - ANCHOR_BYTES + 1)[windows]
+        words = sliding(data[first : first + _SLAB + length - 1], "<u8").astype(np.uint64)
+        least = _least_places(scramble(words), _WORDS_PER_PLACE * leeway)[windows]
+        places = least - (least - windows) // leeway * leeway
 
         moves = np.flatnonzero(changes(places))
-        begins = np.flatnonzero(changes(hashes[places[moves]], places[moves] // _LONGEST_RUN, owners[moves]))
+        hashes = _string_hashes(words, places[moves], length - leeway + 1)
+        begins = np.flatnonzero(changes(hashes, places[moves] // _LONGEST_RUN, owners[moves]))
         runs = moves[begins]
         yield {
             "text": owners[runs],
             "start": (first + windows[runs] - offsets[owners[runs]]).astype(np.int32),
             "windows": np.diff(runs, append=len(windows)).astype(np.int32),
-            "anchor": hashes[places[runs]].view(np.int64),
+            "anchor": hashes[begins].view(np.int64),
             "uses": np.diff(begins, append=len(moves)).astype(np.int32),
         }
 
 
-def _string_hashes(data: np.ndarray) -> np.ndarray:
-    hashes, width = sliding(data, "<u8").astype(np.uint64), 8
-    while width < ANCHOR_BYTES:
-        hashes, width = scramble(hashes[:-width] + np.uint64(width)) + hashes[width:], 2 * width
-    return scramble(hashes)
+def _string_hashes(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    hashes = np.zeros(len(starts), np.uint64)
+    for offset in range(0, width, _WORD_BYTES):
+        hashes = scramble(hashes + words[starts + min(offset, width - _WORD_BYTES)])
+    return hashes
 
 
 def _least_places(hashes: np.ndarray, reach: int) -> np.ndarray:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.functions.names import unused_name
-from emberlake.llm.anchors import ANCHOR_BYTES, anchor_runs
+from emberlake.llm.anchors import SHORTEST_WINDOW, anchor_runs
 from emberlake.llm.arrays import binary_column, changes, flat_bytes, offsets_of, owners_of, ranges
 from emberlake.llm.expressions import let
 from emberlake.llm.suffix_sort import sorted_buckets
@@ -47,8 +47,8 @@ def find_repeats(
     one document and get the same spans; different texts under one id are ordered by a hash. ``share_bytes`` sizes the
     tasks and does not change the result.
     """
-    if min_length < ANCHOR_BYTES:
-        raise ValueError(f"Repeats must have at least {ANCHOR_BYTES} bytes")
+    if min_length < SHORTEST_WINDOW:
+        raise ValueError(f"Repeats must have at least {SHORTEST_WINDOW} bytes")
     identity = [id_order("doc_id"), F.xxhash64(whole_text())]
     texts = docs.select(*identity, whole_text()).toDF(*_DOCUMENT, "text").where(F.octet_length("text") >= min_length)
     with job_steps(docs.sparkSession) as steps:

@@ -5,14 +5,17 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from emberlake.llm import queries, repeats
+from emberlake.llm import anchors, queries, repeats
+from emberlake.llm.arrays import flat_bytes
 from emberlake.llm.suffix_sort import sorted_buckets
 from tests.llm.corpus import documents, in_any_order, odd_documents, prose, with_clashing_columns
 
@@ -32,6 +35,34 @@ def plain_repeats(texts: list[str | None], length: int) -> list[tuple[list[tuple
     return results
 
 
+def named_runs(texts: list[bytes], length: int) -> list[dict[str, int]]:
+    slabs = anchors.anchor_runs(*flat_bytes(pa.array(texts, pa.binary())), length)
+    return [run for slab in slabs for run in pa.record_batch(slab).to_pylist()]
+
+
+@pytest.mark.parametrize("length", [32, 33, 100])
+def test_equal_windows_have_one_anchor_that_is_used_again(monkeypatch, length):
+    monkeypatch.setattr(anchors, "_SLAB", 257)
+    draw = random.Random(length)
+    parts = [b"", b"\0" * 70, b"ab" * 40, *(prose(n, 3 * n).encode() for n in range(9))]
+    texts = [b"".join(draw.choices(parts, k=draw.randrange(6))) for _ in range(60)] + [b"short"] * 200
+    names, uses = defaultdict(list), Counter()
+    for run in named_runs(texts, length):
+        uses[run["anchor"]] += run["uses"]
+        for start in range(run["start"], run["start"] + run["windows"]):
+            names[texts[run["text"]][start : start + length]].append(run["anchor"])
+    windows = Counter(text[start : start + length] for text in texts for start in range(len(text) - length + 1))
+    assert {window: len(found) for window, found in names.items()} == windows
+    assert all(len(set(found)) == 1 and uses[found[0]] >= len(found) for found in names.values())
+
+
+def test_a_common_phrase_of_half_a_window_is_no_reason_to_sort():
+    draw = random.Random(0)
+    phrase = draw.randbytes(50)
+    runs = named_runs([draw.randbytes(300) + phrase + draw.randbytes(300) for _ in range(50)], 100)
+    assert len({run["anchor"] for run in runs}) == len(runs) < sum(run["windows"] for run in runs) / 25
+
+
 @settings(deadline=None, database=None)
 @given(
     parts=st.lists(st.sampled_from([b"a" * 30, b"ab" * 11, b"\0" * 17, b"\xff", b"b", b"\0"]), min_size=8, max_size=40),
