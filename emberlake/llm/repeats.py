@@ -107,13 +107,16 @@ def _snippets(steps: Steps, texts: DataFrame, originals: DataFrame, length: int,
                 owners = runs.pop("text")
                 yield pa.record_batch({name: block[name].take(owners) for name in _DOCUMENT} | runs)
 
-    runs = steps.store(map_blocks(originals, name_windows, f"{_RUN}, anchor bigint, uses int"))
-    anchors = runs.groupBy("anchor").agg(F.sum("uses").alias("uses"), F.sum(F.col("windows") + length).alias("bytes"))
-    frequent = steps.store(anchors.where("uses > 1").drop("uses"))
-    shares = F.ceil(F.col("bytes") / min(max(fair_share(frequent, F.col("bytes")), _LEAST_SHARE_BYTES), share_bytes))
-    run = F.struct("start", "windows", _cell(F.col("anchor"), shares), shares.alias("shares"))
-    suspects = join_few(runs, frequent, ["anchor"], "inner")
-    wanted = steps.store(suspects.groupBy(*_DOCUMENT).agg(F.collect_set(run).alias("runs")))
+    # The runs of all texts are freed before any text is shuffled.
+    with job_steps(texts.sparkSession) as naming:
+        runs = naming.store(map_blocks(originals, name_windows, f"{_RUN}, anchor bigint, uses int"))
+        totals = F.sum("uses").alias("uses"), F.sum(F.col("windows") + length).alias("bytes")
+        frequent = naming.store(runs.groupBy("anchor").agg(*totals).where("uses > 1").drop("uses"))
+        share = min(max(fair_share(frequent, F.col("bytes")), _LEAST_SHARE_BYTES), share_bytes)
+        shares = F.ceil(F.col("bytes") / share)
+        run = F.struct("start", "windows", _cell(F.col("anchor"), shares), shares.alias("shares"))
+        suspects = join_few(runs, frequent, ["anchor"], "inner")
+        wanted = steps.store(suspects.groupBy(*_DOCUMENT).agg(F.collect_set(run).alias("runs")))
 
     holders = split_by_filter(texts, wanted, _DOCUMENT)[0].withColumn("text", F.col("text").cast("binary"))
     listed = holders.dropDuplicates(_DOCUMENT).join(wanted, _DOCUMENT).select(*_DOCUMENT, "text", F.inline("runs"))
