@@ -21,8 +21,6 @@ from emberlake.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
-_SLICE, _CARRY = "_slice", "_carry"
-
 
 def add_surrogate_key(df: DataFrame, order_by: Order, name: str, per_snapshot: bool = False) -> DataFrame:
     """Number the rows from 1 without gaps in the given order, over the whole table or anew in each snapshot."""
@@ -48,19 +46,19 @@ def add_dense_rank(
 
     ``spread_by`` does not affect ranks. It tells tied rows apart, so that a large tie is shared between tasks.
     """
-    df, greatest_first = _settled(df), F.desc(measure)
-    in_slice = F.dense_rank().over(Window.partitionBy(_SLICE, *within).orderBy(greatest_first)).cast("bigint")
+    df, greatest_first, part = _settled(df), F.desc(measure), unused_name([*df.columns, name], "slice")
+    in_slice = F.dense_rank().over(Window.partitionBy(part, *within).orderBy(greatest_first)).cast("bigint")
     if _in_one_task(df):
-        return _as_one_slice(df, name, in_slice)
-    rows = materialize(_sliced(df, [*within, greatest_first, *spread_by]).withColumn(name, in_slice))
-    slices = rows.groupBy(_SLICE, *within).agg(
+        return _as_one_slice(df, part, name, in_slice)
+    rows = materialize(_sliced(df, [*within, greatest_first, *spread_by], part).withColumn(name, in_slice))
+    slices = rows.groupBy(part, *within).agg(
         F.max(name).alias("ranks"), F.min_by(measure, name).alias("head"), F.max_by(measure, name).alias("tail")
     )
-    in_order = Window.partitionBy(*within).orderBy(_SLICE)
+    in_order = Window.partitionBy(*within).orderBy(part)
     tie_continues = F.col("tail").eqNullSafe(F.lead("head").over(in_order))
     completed = slices.withColumn("ranks", F.col("ranks") - tie_continues.cast("bigint"))
-    carries = completed.withColumn(_CARRY, F.sum("ranks").over(_earlier_slices(within)))
-    return _carry_in(rows, carries, within, name, operator.add)
+    carries = completed.withColumn(name, F.sum("ranks").over(_earlier_slices(within, part)))
+    return _carry_in(rows, carries, [part, *within], name, operator.add).drop(part)
 
 
 def top_n_per_group(df: DataFrame, within: Sequence[str], measure: str, n: int, name: str = "rank") -> DataFrame:
@@ -74,8 +72,9 @@ def top_n_per_group(df: DataFrame, within: Sequence[str], measure: str, n: int,
         return rows.withColumn(name, rank).where(F.col(name) <= n)
 
     # Each task prunes its own rows before the shuffle, and ties stay spread over the tasks they came from.
-    by_task = df.where(F.col(measure).isNotNull()).withColumn(_SLICE, F.spark_partition_id())
-    candidates = materialize(leading(by_task, *within, _SLICE).drop(_SLICE, name))
+    task = unused_name([*df.columns, name], "task")
+    by_task = df.where(F.col(measure).isNotNull()).withColumn(task, F.spark_partition_id())
+    candidates = materialize(leading(by_task, *within, task).drop(task, name))
     if _in_one_task(candidates):
         return leading(candidates, *within).withColumn(name, F.col(name).cast("bigint"))
     ranks = leading(candidates.select(*within, measure).distinct(), *within)
@@ -101,14 +100,14 @@ def _add_running(
     aggregate: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    so_far = Window.partitionBy(_SLICE, *within).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    df = _settled(df)
+    df, part = _settled(df), unused_name([*df.columns, name], "slice")
+    so_far = Window.partitionBy(part, *within).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     if _in_one_task(df):
-        return _as_one_slice(df, name, aggregate(value).over(so_far))
-    rows = materialize(_sliced(df, [*within, *order_by]).withColumn(name, aggregate(value).over(so_far)))
-    slices = rows.groupBy(_SLICE, *within).agg(aggregate(value).alias(value))
-    carries = slices.withColumn(_CARRY, aggregate(value).over(_earlier_slices(within)))
-    return _carry_in(rows, carries, within, name, combine)
+        return _as_one_slice(df, part, name, aggregate(value).over(so_far))
+    rows = materialize(_sliced(df, [*within, *order_by], part).withColumn(name, aggregate(value).over(so_far)))
+    slices = rows.groupBy(part, *within).agg(aggregate(value).alias(value))
+    carries = slices.withColumn(name, aggregate(value).over(_earlier_slices(within, part)))
+    return _carry_in(rows, carries, [part, *within], name, combine).drop(part)
 
 
 def _settled(df: DataFrame) -> DataFrame:
@@ -124,24 +123,25 @@ def _in_one_task(materialized: DataFrame) -> bool:
     return materialized.rdd.getNumPartitions() <= 1
 
 
-def _as_one_slice(df: DataFrame, name: str, in_slice: Column) -> DataFrame:
-    return df.withColumn(_SLICE, F.lit(0)).withColumn(name, in_slice).drop(_SLICE)
+def _as_one_slice(df: DataFrame, label: str, name: str, in_slice: Column) -> DataFrame:
+    return df.withColumn(label, F.lit(0)).withColumn(name, in_slice).drop(label)
 
 
-def _sliced(df: DataFrame, order_by: Order, label: str = _SLICE) -> DataFrame:
+def _sliced(df: DataFrame, order_by: Order, label: str) -> DataFrame:
     """Label rows with their range slice. Bounds are sampled, so the result must be materialized before reuse."""
     return df.repartitionByRange(*order_by).withColumn(label, F.spark_partition_id())
 
 
-def _earlier_slices(within: Sequence[str], label: str = _SLICE) -> WindowSpec:
+def _earlier_slices(within: Sequence[str], label: str) -> WindowSpec:
     return Window.partitionBy(*within).orderBy(label).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _carry_in(
-    rows: DataFrame, carries: DataFrame, within: Sequence[str], name: str, combine: Callable[[Column, Column], Column]
+    rows: DataFrame, carries: DataFrame, keys: Sequence[str], name: str, combine: Callable[[Column, Column], Column]
 ) -> DataFrame:
+    """Combine the column ``name`` of each row with that of the carry into its slice and group."""
+    carry = unused_name(rows.columns, "carry")
     # Only the first group of a slice can have begun earlier, so at most one carry per shuffle partition remains.
-    needed = carries.where(F.col(_CARRY).isNotNull()).select(_SLICE, *within, _CARRY)
-    joined = join_groups(rows, F.broadcast(needed), [_SLICE, *within], "left")
-    in_slice, carry = F.col(name), F.col(_CARRY)
-    return joined.withColumn(name, F.coalesce(combine(in_slice, carry), in_slice, carry)).drop(_SLICE, _CARRY)
+    needed = carries.where(F.col(name).isNotNull()).select(*keys, F.col(name).alias(carry))
+    joined = join_groups(rows, F.broadcast(needed), keys, "left")
+    return joined.withColumn(name, F.coalesce(combine(F.col(name), F.col(carry)), name, carry)).drop(carry)

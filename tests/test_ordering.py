@@ -93,3 +93,15 @@ def test_empty_tables(spark):
     assert ordering.add_surrogate_key(empty, ["id"], "key").isEmpty()
     assert ordering.add_dense_rank(empty, ["team"], "score", ["id"]).isEmpty()
     assert ordering.top_n_per_group(empty, ["team"], "score", 3).isEmpty()
+
+
+@pytest.mark.parametrize("tasks", [1, 3])
+def test_columns_named_like_helpers_are_kept(spark, tasks):
+    rows = spark.range(1, 7, numPartitions=tasks).selectExpr("id", "id % 2 AS _slice", "10 * id AS _carry")
+    outcomes = [
+        (ordering.add_dense_rank(rows, ["_slice"], "_carry", ["id"]), {1: 3, 2: 3, 3: 2, 4: 2, 5: 1, 6: 1}),
+        (ordering.top_n_per_group(rows, ["_slice"], "_carry", 1), {5: 1, 6: 1}),
+        (ordering.add_running_sum(rows, ["_slice"], ["_carry"], "id", "sum"), {1: 1, 2: 2, 3: 4, 4: 6, 5: 9, 6: 12}),
+    ]
+    for found, expected in outcomes:
+        assert sorted(found.collect()) == [(n, n % 2, 10 * n, value) for n, value in expected.items()]
