@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.functions.cells import as_number
-from emberlake.functions.names import quoted
+from emberlake.functions.names import quoted, unused_name
 from emberlake.functions.numeric import measure, ratio, total, without_nan
 from emberlake.model import IDENTITY_COLUMNS, SNAPSHOT
 from emberlake.operators.cleaning import with_optional_text
@@ -16,10 +16,11 @@ WORLD = "World"
 
 def grain_duplicates(silver: DataFrame) -> DataFrame:
     """The country-years that have several rows, telling exact repeats from rows that differ."""
-    variants = without_nan(silver).groupBy(*map(quoted, silver.columns)).agg(F.count("*").alias("_copies"))
-    surplus = F.col("_copies") - 1
+    copies = unused_name(silver.columns, "copies")
+    variants = without_nan(silver).groupBy(*map(quoted, silver.columns)).agg(F.count("*").alias(copies))
+    surplus = F.col(copies) - 1
     grains = variants.groupBy(SNAPSHOT, "country", "year").agg(
-        F.sum("_copies").alias("row_count"),
+        F.sum(copies).alias("row_count"),
         F.count("*").alias("distinct_rows"),
         total(F.when(surplus > 0, F.col("co2") * surplus)).alias("repeated_co2"),
         (~F.min("population").eqNullSafe(F.max("population"))).alias("population_conflict"),

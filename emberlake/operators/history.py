@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberlake.functions.names import unused_name
 from emberlake.model import SNAPSHOT
 
 
@@ -35,11 +36,11 @@ def consecutive_pairs(rows: DataFrame, calendar: DataFrame, keys: Sequence[str],
     ``old`` and ``new``. A struct is null on the side where the key is absent.
     """
     dated, by_date = _with_calendar(rows, calendar), Window.partitionBy(*keys).orderBy(SNAPSHOT)
-    current = F.struct(*values)
+    current, before, vanishes = F.struct(*values), *(unused_name(rows.columns, name) for name in ("old", "vanishes"))
     neighboured = dated.withColumns(
         {
-            "_old": F.when(F.lag(SNAPSHOT).over(by_date) == F.col("previous_date"), F.lag(current).over(by_date)),
-            "_vanishes": ~F.lead(SNAPSHOT).over(by_date).eqNullSafe(F.col("next_date")),
+            before: F.when(F.lag(SNAPSHOT).over(by_date) == F.col("previous_date"), F.lag(current).over(by_date)),
+            vanishes: ~F.lead(SNAPSHOT).over(by_date).eqNullSafe(F.col("next_date")),
         }
     )
 
@@ -47,8 +48,8 @@ def consecutive_pairs(rows: DataFrame, calendar: DataFrame, keys: Sequence[str],
         dates = F.col(later).alias(SNAPSHOT), F.col(earlier).alias("previous_date")
         return F.struct(*dates, old.alias("old"), new.alias("new"))
 
-    arrival = pair(SNAPSHOT, "previous_date", F.col("_old"), current)
-    departure = F.when(F.col("_vanishes"), pair("next_date", SNAPSHOT, current, F.lit(None)))
+    arrival = pair(SNAPSHOT, "previous_date", F.col(before), current)
+    departure = F.when(F.col(vanishes), pair("next_date", SNAPSHOT, current, F.lit(None)))
     return neighboured.select(*keys, F.inline(F.array(arrival, departure))).where(F.col("previous_date").isNotNull())
 
 
@@ -74,13 +75,14 @@ def versions(
         adjacent = F.coalesce(neighbour(SNAPSHOT).over(by_date) == F.col(expected_date), F.lit(False))
         return ~adjacent | changed(value, neighbour(value).over(by_date))
 
+    opens, closes = unused_name(rows.columns, "opens"), unused_name(rows.columns, "closes")
     marked = _with_calendar(rows, calendar).withColumns(
-        {"_opens": breaks(F.lag, "previous_date"), "_closes": breaks(F.lead, "next_date")}
+        {opens: breaks(F.lag, "previous_date"), closes: breaks(F.lead, "next_date")}
     )
     # Without the rows in the middle of runs, a run is closed by its first row or by the one after it.
-    valid_to = F.when(F.col("_closes"), F.col("next_date")).otherwise(F.lead("next_date").over(by_date))
-    ends = marked.where(F.col("_opens") | F.col("_closes")).withColumn("valid_to", valid_to)
-    return ends.where("_opens").select(*rows.columns, "valid_to").withColumnRenamed(SNAPSHOT, "valid_from")
+    valid_to = F.when(F.col(closes), F.col("next_date")).otherwise(F.lead("next_date").over(by_date))
+    ends = marked.where(F.col(opens) | F.col(closes)).withColumn("valid_to", valid_to)
+    return ends.where(opens).select(*rows.columns, "valid_to").withColumnRenamed(SNAPSHOT, "valid_from")
 
 
 def _with_calendar(rows: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from emberlake.functions.names import unused_name
 from emberlake.session import default_settings
 from emberlake.sources.batch_table import BatchTable
 from emberlake.sources.folder import Folder
@@ -68,9 +69,10 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregation merges copies before the
     shuffle, and a row is new as long as only one batch's timestamp has been seen with it.
     """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*stream.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-    return seen.where("_is_new").drop("_is_new")
+    batch_time, is_new = unused_name(stream.columns, "batch_time"), unused_name(stream.columns, "is_new")
+    stamped = stream.withColumn(batch_time, F.current_timestamp())
+    seen = stamped.groupBy(*stream.columns).agg((F.min(batch_time) == F.max(batch_time)).alias(is_new))
+    return seen.where(is_new).drop(is_new)
 
 
 def add_to_counters(table: BatchTable, batch_id: int, increments: DataFrame, keys: Sequence[str]) -> None:
