Shuffle single-row country-years once in grain_duplicates

Symptom: grain_duplicates shuffled 205 MB to check a table of 44 MB.
Evidence: Its two aggregates each had a shuffle and merged next to nothing: of 2,316,147 rows, 2,307,314 crossed the first (139 MB) and 2,076,507 the second (65 MB), for 38,544 result rows.
Fix: Ordinary rows are shuffled once by country and snapshot, where one sort drops the single rows and counts exact copies. Crowded keys, found by a pass over the key columns, are still merged before their shuffle. Nothing is broadcast.
Effect: at 1 GB of input CPU 406 -> 360 s, shuffle 2.44 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.89 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 470 -> 370 MB; at 6 GB of input CPU 1388 -> 840 s, shuffle 14.53 -> 6.22 GB, spill 0.63 -> 0.00 GB, read 2.62 -> 5.36 GB, longest task 31 -> 10 s, peak JVM execution memory of a task 885 -> 370 MB; with hot keys, at 1 GB of input CPU 348 -> 401 s, shuffle 2.28 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.97 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 470 -> 336 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlake.functions.cells import as_number
@@ -10,14 +10,20 @@ from emberlake.functions.names import quoted, unused_name
 from emberlake.functions.numeric import measure, ratio, total, without_nan
 from emberlake.model import IDENTITY_COLUMNS, SNAPSHOT
 from emberlake.operators.cleaning import with_optional_text
+from emberlake.operators.grouping import split_crowded
 
 WORLD = "World"
 
+_SERIES = ("country", SNAPSHOT)
+_GRAIN = (*_SERIES, "year")
+
 
 def grain_duplicates(silver: DataFrame) -> DataFrame:
     """The country-years that have several rows, telling exact repeats from rows that differ."""
     copies = unused_name(silver.columns, "copies")
-    variants = without_nan(silver).groupBy(*map(quoted, silver.columns)).agg(F.count("*").alias(copies))
+    sparse, crowded = split_crowded(without_nan(silver), _SERIES, _GRAIN)
+    merged = crowded.groupBy(*map(quoted, silver.columns)).agg(F.count("*").alias(copies))
+    variants = _repeated_variants(sparse.repartition(*_SERIES), copies).unionByName(merged)
     surplus = F.col(copies) - 1
     grains = variants.groupBy(SNAPSHOT, "country", "year").agg(
         F.sum(copies).alias("row_count"),
@@ -73,6 +79,18 @@ def profile_measures(silver: DataFrame) -> DataFrame:
     return measures.select(SNAPSHOT, "measure.*", F.coalesce(F.get("codes", "index"), F.lit(0)).alias("code_count"))
 
 
+def _repeated_variants(rows: DataFrame, copies: str) -> DataFrame:
+    """The distinct rows of the country-years that have several, each with its number of ``copies``, from one sort."""
+    keep = unused_name(rows.columns, "keep")
+    by_content = Window.partitionBy(*_GRAIN).orderBy(*(quoted(name) for name in rows.columns if name not in _GRAIN))
+    whole_grain = by_content.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    repeated = rows.withColumn(keep, F.count("*").over(whole_grain) > 1).where(keep)
+    # Identical rows tie: their rank is the place of the first, and the running count is the place of the last.
+    first, last = F.rank().over(by_content), F.count("*").over(by_content)
+    counted = repeated.withColumns({copies: last - first + 1, keep: F.row_number().over(by_content) == first})
+    return counted.where(keep).drop(keep)
+
+
 def _statistics(name: str, value: Column) -> Column:
     year_with_value = F.when(value.isNotNull(), F.col("year"))
     return F.struct(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
 from datetime import date
@@ -60,3 +61,8 @@ def final_plan(df: DataFrame) -> str:
     df.collect()
     explain = df.sparkSession._jvm.PythonSQLUtils.explainString
     return explain(df._jdf.queryExecution(), "formatted")
+
+
+def shuffled_rows(df: DataFrame) -> float:
+    """How many rows the shuffles of the plan move together, each counted to three digits."""
+    return sum(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", final_plan(df))))
