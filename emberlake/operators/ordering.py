Shuffle the running sum of emissions_inequality once, not twice

Symptom: emissions_inequality shuffled 146 MB for a table of 44 MB.
Evidence: The running sum moved 1,801,151 rows into range slices (53 MB), and its window, which cannot tell that a slice is already in one task, moved them all again (53 MB).
Fix: Rows are labelled by comparing them with the slice bounds and then shuffled once, each slice to its own task. There is about one bound per shuffle partition, and a large year is still cut into slices. Sort keys that state a direction keep the range shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 408 -> 423 s, shuffle 1.49 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1322 -> 1435 s, shuffle 8.95 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 361 -> 478 s, shuffle 1.24 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -9,6 +9,7 @@ found small enough for a single partition need no correcting, and skip those job
 from __future__ import annotations
 
 import operator
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -21,6 +22,9 @@ from emberlake.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+# The bounds between slices are chosen from as many rows per slice as Spark's range partitioning looks at.
+_ROWS_PER_BOUND = 100
+
 
 def add_surrogate_key(df: DataFrame, order_by: Order, name: str, per_snapshot: bool = False) -> DataFrame:
     """Number the rows from 1 without gaps in the given order, over the whole table or anew in each snapshot."""
@@ -104,7 +108,8 @@ def _add_running(
     so_far = Window.partitionBy(part, *within).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     if _in_one_task(df):
         return _as_one_slice(df, part, name, aggregate(value).over(so_far))
-    rows = materialize(_sliced(df, [*within, *order_by], part).withColumn(name, aggregate(value).over(so_far)))
+    labelled = _sliced_for_window(df, [*within, *order_by], part)
+    rows = materialize(labelled.withColumn(name, aggregate(value).over(so_far)))
     slices = rows.groupBy(part, *within).agg(aggregate(value).alias(value))
     carries = slices.withColumn(name, aggregate(value).over(_earlier_slices(within, part)))
     return _carry_in(rows, carries, [part, *within], name, combine).drop(part)
@@ -132,6 +137,34 @@ def _sliced(df: DataFrame, order_by: Order, label: str) -> DataFrame:
     return df.repartitionByRange(*order_by).withColumn(label, F.spark_partition_id())
 
 
+def _sliced_for_window(settled: DataFrame, order_by: Order, label: str) -> DataFrame:
+    """Like :func:`_sliced`, but shuffled by the label itself, so that a window over slices needs no second shuffle.
+
+    Rows are labelled by comparing them with the bounds, which works only for keys that state no sort direction.
+    """
+    if any(re.search("(ASC|DESC) NULLS", str(key)) for key in order_by):
+        return _sliced(settled, order_by, label)
+    starts = _slice_starts(settled, order_by, label)
+    slices = max(starts.select(F.size("starts")).first()[0], 1)
+    # A binary search for the last slice that starts at or before the row.
+    rows = settled.withColumn(label, F.lit(0))
+    for power in reversed(range(slices.bit_length())):
+        later = F.col(label) + 2**power
+        reached = F.get(starts.scalar(), later) <= F.struct(*order_by)
+        rows = rows.withColumn(label, F.when(reached, later).otherwise(F.col(label)))
+    return rows.repartitionById(slices, label)
+
+
+def _slice_starts(settled: DataFrame, order_by: Order, label: str) -> DataFrame:
+    """One row with the sorted keys at which slices of similar size start, about one for each shuffle partition."""
+    wanted = _ROWS_PER_BOUND * int(settled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = materialize(settled.sample(wanted / max(settled.count(), wanted)))
+    place = F.row_number().over(Window.partitionBy(label).orderBy(*order_by))
+    placed = _sliced(sample, order_by, label).select(F.struct(*order_by).alias("key"), place.alias("place"))
+    starts = placed.where(F.col("place") % _ROWS_PER_BOUND == 1)
+    return materialize(starts.agg(F.sort_array(F.collect_list("key")).alias("starts")))
+
+
 def _earlier_slices(within: Sequence[str], label: str) -> WindowSpec:
     return Window.partitionBy(*within).orderBy(label).rowsBetween(Window.unboundedPreceding, -1)
 

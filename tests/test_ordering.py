@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import random
 from itertools import accumulate
+from math import inf, nan
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from emberlake.operators import ordering
-from tests.builders import FEBRUARY, JANUARY, table
+from emberlake.sources.scratch import materialize
+from tests.builders import FEBRUARY, JANUARY, shuffled_rows, table
 from tests.comparison import assert_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -25,6 +28,19 @@ def scores():
             for i in range(3000)]
 
 
+@pytest.fixture
+def stored_steps(monkeypatch):
+    """The steps that the operators materialize, which the plan of their result no longer shows."""
+    steps = []
+
+    def recorded(df):
+        steps.append(df)
+        return materialize(df)
+
+    monkeypatch.setattr(ordering, "materialize", recorded)
+    return steps
+
+
 def with_ranks(rows):
     ladders = {team: sorted({s for _, t, s in rows if t == team}, reverse=True) for team in {row[1] for row in rows}}
     return [(i, team, score, ladders[team].index(score) + 1) for i, team, score in rows]
@@ -82,6 +98,27 @@ def test_running_aggregates_skip_nulls(spark, scores, operator, combine):
     assert_rows(operator(table(spark, SCHEMA, sparse), ["team"], ["id"], "score", "so_far"), expected)
 
 
+@pytest.mark.parametrize("merging", ["true", "false"])
+def test_a_running_sum_shuffles_its_rows_once_and_slices_a_large_group(spark, stored_steps, merging):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merging)
+    rows = spark.range(60_000, numPartitions=4).selectExpr("id", "2025 AS year", "1 AS one")
+    summed = ordering.add_running_sum(rows, ["year"], ["id"], "one", "so_far")
+    assert 60_000 <= sum(map(shuffled_rows, stored_steps)) < 63_000
+    assert summed.where("so_far = id + 1").count() == 60_000
+    assert max(size for _, size in stored_steps[-1].groupBy("_slice").count().collect()) < 15_000
+
+
+@pytest.mark.parametrize("direction", [F.col, F.desc])
+def test_a_running_sum_orders_odd_keys_as_a_plain_window_does(spark, direction):
+    odd = [None, nan, -inf, -1.0, -0.0, 0.0, inf]
+    rows = table(spark, SCHEMA, [(i, [None, "", "é"][i % 3], odd[i % 7]) for i in range(300)] * 2).repartition(3)
+    order_by = [direction("score"), "id"]
+    plain = F.sum("id").over(Window.partitionBy("team").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0))
+    summed = ordering.add_running_sum(rows, ["team"], order_by, "id", "so_far")
+    assert_rows(summed.select("id", "so_far"), list(map(tuple, rows.select("id", plain).collect())))
+    assert ordering.add_running_sum(materialize(rows).where("id < 0"), ["team"], order_by, "id", "so_far").isEmpty()
+
+
 def test_a_single_partition_is_ranked_without_slicing(spark, scores):
     rows, ranked = table(spark, SCHEMA, scores).coalesce(1), with_ranks(scores)
     assert_rows(ordering.add_dense_rank(rows, ["team"], "score", ["id"]), ranked)
