Leave codes and rates out of the sort in emissions_inequality

Symptom: The running sum of emissions_inequality still shuffled more than the aggregate that feeds it, with fewer rows.
Evidence: Its 1,801,151 rows took 54 MB. Each carried its code, used only to break ties, and its rate, which follows from two other columns of the row.
Fix: The rate is now a sort expression, worked out after the shuffle. Ties, whose order does not affect the coefficient, are shared out by the number of the task that summed them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 408 -> 423 s, shuffle 1.49 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1322 -> 1435 s, shuffle 8.95 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 361 -> 478 s, shuffle 1.24 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -23,8 +23,10 @@ def inequality(silver: DataFrame) -> DataFrame:
     The coefficient is defined over all pairs of countries. With countries sorted by emissions per person, that sum
     equals each one's emissions times the people below it less the people above it, so a running sum is enough.
     """
-    rated = _inhabited(silver).where(F.col("co2").isNotNull()).withColumn("rate", ratio("co2", "population"))
-    ordered = add_running_sum(rated, [SNAPSHOT, "year"], ["rate", "iso_code"], "population", "people_so_far")
+    # Ties may come in any order. The task's number shares out a large one as the code would, in far fewer bytes.
+    rated = _inhabited(silver).where(F.col("co2").isNotNull()).withColumn("task", F.spark_partition_id())
+    by_rate = [ratio("co2", "population"), "task"]
+    ordered = add_running_sum(rated.drop("iso_code"), [SNAPSHOT, "year"], by_rate, "population", "people_so_far")
     emitted, people = F.sum("co2"), F.sum("population")
     gini = ratio(F.sum(F.col("co2") * (2 * F.col("people_so_far") - F.col("population"))), people * emitted) - 1
     return ordered.groupBy(SNAPSHOT, "year").agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import accumulate
 from math import inf, nan
 
@@ -10,14 +11,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from emberlake.analytics.distribution import inequality
 from emberlake.operators import ordering
 from emberlake.sources.scratch import materialize
-from tests.builders import FEBRUARY, JANUARY, shuffled_rows, table
+from tests.builders import FEBRUARY, JANUARY, final_plan, shuffled_rows, table
 from tests.comparison import assert_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 SCHEMA = "id bigint, team string, score double"
+FIGURES = "snapshot_date date, year bigint, iso_code string, population double, co2 double"
 
 
 @pytest.fixture(scope="module")
@@ -119,6 +122,29 @@ def test_a_running_sum_orders_odd_keys_as_a_plain_window_does(spark, direction):
     assert ordering.add_running_sum(materialize(rows).where("id < 0"), ["team"], order_by, "id", "so_far").isEmpty()
 
 
+def test_inequality_shuffles_bare_figures_and_shares_out_a_large_tie(spark, stored_steps):
+    rows = [(JANUARY, 2020, str(code), 1.0, 1.0 if code < 3000 else 5.0) for code in range(4000)]
+    assert_rows(inequality(table(spark, FIGURES, rows)), [(JANUARY, 2020, 4000, 2.0, 0.375)])
+    shuffled = re.search(r"\) Exchange\nInput.*", final_plan(stored_steps[-1]))[0]
+    assert re.findall(r"(\w+)#", shuffled) == ["snapshot_date", "year", "co2", "population", "task", "_slice"]
+    assert largest_share_of_one_task(stored_steps[-1]) < 0.4
+
+
+def test_inequality_on_odd_rows(spark):
+    rows = [
+        *[(JANUARY, 2020, "A", 1.0, 1.5)] * 2,
+        (JANUARY, 2020, "", 1.0, 1.0),
+        (JANUARY, 2020, "", nan, None),
+        (JANUARY, 2020, None, 1.0, 9.0),
+        (JANUARY, 2020, "B", 0.0, 9.0),
+        (JANUARY, 2020, "C", 1.0, nan),
+        (None, None, "A", 2.0, 0.0),
+        (None, None, "B", 3.0, 0.0),
+    ]
+    assert_rows(inequality(table(spark, FIGURES, rows)), [(JANUARY, 2020, 2, 2.0, 0.25), (None, None, 2, 0.0, None)])
+    assert inequality(table(spark, FIGURES, [])).isEmpty()
+
+
 def test_a_single_partition_is_ranked_without_slicing(spark, scores):
     rows, ranked = table(spark, SCHEMA, scores).coalesce(1), with_ranks(scores)
     assert_rows(ordering.add_dense_rank(rows, ["team"], "score", ["id"]), ranked)
