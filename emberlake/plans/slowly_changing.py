Sum and compare in one shuffle in emissions_value_history

Symptom: emissions_value_history shuffled 61 MB for a table of 44 MB, of which it reads four columns.
Evidence: The sum per snapshot, code and year merged little and moved 1,955,044 rows (25 MB). The comparison of snapshots then moved 1,954,800 again by code and year, with two calendar dates added (35 MB).
Fix: Rows are shuffled once by code and year, and summed and compared on the same sort. Codes with many rows per year, found by a pass over the key columns, are still summed before that shuffle. Only the calendar is broadcast, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 359 -> 331 s, shuffle 0.73 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.24 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 1144 -> 934 s, shuffle 4.32 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 1.44 GB, longest task 15 -> 22 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 353 -> 356 s, shuffle 0.61 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.29 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from emberlake.functions.numeric import differs, measure
 from emberlake.model import REVISION_TOLERANCE, SNAPSHOT
 from emberlake.operators.cleaning import with_optional_text
+from emberlake.operators.grouping import split_crowded
 from emberlake.operators.history import snapshot_calendar, versions
 from emberlake.operators.ordering import add_surrogate_key
 from emberlake.sources.dates import latest_date, snapshot_of, table_dates
@@ -63,9 +64,8 @@ def publish_country_history(lake: Lake, silver: DataFrame) -> None:
 def publish_value_history(lake: Lake, silver: DataFrame) -> None:
     """Store each revision of each country-year total once, with the dates between which it held."""
     coded = silver.where(F.col("iso_code").isNotNull())
-    totals = coded.groupBy(SNAPSHOT, "iso_code", "year").agg(F.sum(measure("co2")).alias("total_co2"))
     revisions = versions(
-        totals,
+        _totals_in_date_order(coded),
         snapshot_calendar(silver),
         keys=["iso_code", "year"],
         value=F.col("total_co2"),
@@ -88,6 +88,18 @@ def code_attributes(silver: DataFrame) -> DataFrame:
     return chosen.select(SNAPSHOT, "country_id", "chosen.country", "chosen.continent")
 
 
+def _totals_in_date_order(coded: DataFrame) -> DataFrame:
+    """``total_co2`` per code, year and snapshot, already shuffled and sorted as the comparison of snapshots needs."""
+    grain = ["iso_code", "year", SNAPSHOT]
+    sparse, crowded = split_crowded(coded.select(*grain, measure("co2").alias("co2")), ["iso_code"], grain)
+    merged = crowded.groupBy(*grain).agg(F.sum("co2").alias("co2"))
+    figures = sparse.unionByName(merged).repartition("iso_code", "year")
+    # A window shares that one sort, where an aggregate would hold hash tables of all rows beside it.
+    same_day = Window.partitionBy(*grain).orderBy(SNAPSHOT)
+    summed = figures.withColumns({"total_co2": F.sum("co2").over(same_day), "place": F.row_number().over(same_day)})
+    return summed.where(F.col("place") == 1).select(*grain, "total_co2")
+
+
 def _merge_codes(dimension: DataFrame, codes: DataFrame, day: date) -> DataFrame:
     present = codes.drop(SNAPSHOT).withColumns({"last_seen": F.lit(day), "is_active": F.lit(True)})
     updated = present.join(dimension.select("country_id", "country_sk", "first_seen"), "country_id")

@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from emberlake.analytics import audits
 from emberlake.operators import grouping
-from tests.builders import FEBRUARY, JANUARY, shuffled_rows, table
+from emberlake.plans.slowly_changing import VALUE_HISTORY, publish_value_history
+from emberlake.sources.dates import NoSnapshotError
+from tests.builders import FEBRUARY, JANUARY, MARCH, shuffled_rows, table
 from tests.comparison import assert_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 PANEL_ROWS = 80_000
 GRAIN = ["snapshot_date", "country", "year"]
+FIGURES = "snapshot_date date, iso_code string, year bigint, co2 double"
 
 
 @pytest.fixture
@@ -90,3 +93,35 @@ def test_the_grain_check_on_odd_rows(spark):
     ]
     assert_rows(audits.grain_duplicates(table(spark, schema, rows)), expected)
     assert audits.grain_duplicates(table(spark, schema, [])).isEmpty()
+
+
+def test_the_value_history_shuffles_single_rows_once_and_sums_hot_ones_first(lake, panel, hot_rows, monkeypatch):
+    written = {}
+    monkeypatch.setattr(lake.gold, "write", lambda name, rows, day: written.update({name: rows}))
+    publish_value_history(lake, panel.unionByName(hot_rows))
+    history = written[VALUE_HISTORY]
+    assert PANEL_ROWS * 0.99 < shuffled_rows(history) < PANEL_ROWS * 1.05
+    assert_rows(history.where("iso_code = 'HOT'"), [("HOT", 2020, JANUARY, JANUARY.replace(day=2), 40_000.0)])
+
+
+@pytest.mark.usefixtures("any_split")
+def test_the_value_history_on_odd_rows(spark, lake):
+    rows = [
+        *[(JANUARY, "A", 2020, 1.5)] * 2,
+        *[(FEBRUARY, "A", 2020, co2) for co2 in (nan, 1.0, None, 2.0)],
+        (JANUARY, "", None, nan),
+        (JANUARY, "", None, None),
+        (FEBRUARY, "", None, 0.0),
+        (MARCH, None, 2020, 9.0),
+        (None, "A", 2020, 9.0),
+    ]
+    publish_value_history(lake, table(spark, FIGURES, rows))
+    expected = [("A", 2020, JANUARY, MARCH, 3.0), ("", None, JANUARY, FEBRUARY, None), ("", None, FEBRUARY, MARCH, 0.0)]
+    assert_rows(lake.gold.read(VALUE_HISTORY, MARCH).drop("snapshot_date"), expected)
+
+
+def test_the_value_history_without_codes_or_rows(spark, lake):
+    publish_value_history(lake, table(spark, FIGURES, [(JANUARY, None, 2020, 1.0)]))
+    assert lake.gold.read(VALUE_HISTORY).isEmpty()
+    with pytest.raises(NoSnapshotError):
+        publish_value_history(lake, table(spark, FIGURES, []))
